@@ -1,0 +1,19 @@
+"""What the KPIs have in common."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+from careledger.functions.basics import ratio
+from careledger.operators.totals import counts_with_total
+
+
+def rate_with_total(rows: DataFrame, by: Sequence[str], **counts: Column) -> DataFrame:
+    """Count the rows that meet each of two conditions; ``rate`` is the first count over the second."""
+    numerator, denominator = counts
+    return counts_with_total(rows, by, **counts).withColumn("rate", ratio(numerator, denominator))
+
+
+def median_and_p90(unit: str) -> dict[str, float]:
+    """The two percentiles that are reported for a duration: the typical case and the tail."""
+    return {f"median_{unit}": 0.5, f"p90_{unit}": 0.9}

@@ -1,0 +1,13 @@
+"""Deciding whether an input is large enough for its hot keys to matter."""
+
+from pyspark.sql import DataFrame
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Tell whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark is prepared to hold that much in every task, so there is no point in splitting it. No job
+    runs for the answer. With the threshold at -1 nothing is small.
+    """
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return threshold >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

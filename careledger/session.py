@@ -1,0 +1,29 @@
+"""A Spark session with the settings that suit these jobs."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+# The jobs give the same results under any settings. These only affect speed and display.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # No event is dropped as late, so stream state grows and belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. What ``settings`` or ``spark-submit`` specify wins over ``SQL_DEFAULTS``."""
+    builder = SparkSession.builder.appName("careledger").config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    specified = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not specified.contains(key):
+            spark.conf.set(key, value)
+    return spark

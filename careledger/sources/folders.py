@@ -1,0 +1,62 @@
+"""The few file operations that Spark's readers and writers do not offer.
+
+They go through the session's Hadoop file systems, so any location that Spark can write will do.
+"""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on shared storage, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._hadoop_path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob pattern."""
+        entries = self._files.globStatus(self._entry(pattern)) or []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def holds(self, pattern: str) -> bool:
+        """Tell whether any entry matches a name or glob pattern."""
+        return bool(self._files.globStatus(self._entry(pattern)))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a small new file appear whole or not at all. An existing file is never replaced."""
+        draft, final = self._entry(f"_draft-{uuid4().hex}"), self._entry(name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def make_temporary(self, label: str) -> Folder:
+        """Create a uniquely named subfolder that is removed when this application ends."""
+        folder = self / f"{label}-{uuid4().hex}"
+        self._files.mkdirs(folder._location)
+        self._files.deleteOnExit(folder._location)
+        return folder
+
+    def _entry(self, name: str):
+        return self._hadoop_path(self._location, name)

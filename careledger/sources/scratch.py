@@ -1,0 +1,33 @@
+"""Working storage that outlives an executor: folders under ``spark.checkpoint.dir``."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from careledger.sources.folders import Folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
+    """A new, empty folder that every executor can reach. It goes away with the application."""
+    return Folder(spark, _shared_root(spark)).make_temporary(f"careledger-{label}")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once and continue from a written copy.
+
+    This cuts the lineage, survives the loss of executors, and gives the planner true sizes.
+    """
+    path = f"{scratch_folder(rows.sparkSession, label).path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="careledger-"))
+    return context.getCheckpointDir()
