@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The jobs run unattended. Recording a Python call site for every column would double their planning time.
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # The jobs give the same results under any settings. These only affect speed and display.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,7 +21,7 @@ SQL_DEFAULTS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. What ``settings`` or ``spark-submit`` specify wins over ``SQL_DEFAULTS``."""
-    builder = SparkSession.builder.appName("careledger").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("careledger").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
