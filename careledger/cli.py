@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from careledger.catalog import all_queries
-from careledger.session import build_session
+from careledger.runtime.session import build_session
 from careledger.sources.exports import write_csv
 
 # How an option is read, by the type of the parameter behind it. Anything else is text.

@@ -7,7 +7,7 @@ from careledger.functions.basics import or_zero
 from careledger.functions.money import eur_total
 from careledger.operators.components import connected_components
 from careledger.operators.joins import lookup_join
-from careledger.sources.scratch import materialize
+from careledger.runtime.scratch import materialize
 
 
 def customer_profile(orders: DataFrame, consultations: DataFrame) -> DataFrame:

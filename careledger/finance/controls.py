@@ -10,7 +10,7 @@ from careledger.functions.basics import ratio
 from careledger.functions.billing import is_single_purchase
 from careledger.functions.money import EUR_TOTAL, eur_total
 from careledger.models.reconciliation import recognized_orders
-from careledger.operators.joins import lookup_join, pair_join
+from careledger.operators.joins import hot_keys, lookup_join, salted_join
 from careledger.operators.ordered import previous, with_running
 
 # An invoice id that belongs to the running sequence; the group is its number.
@@ -29,7 +29,8 @@ def uninvoiced_paid_orders(
 
     ``first_invoice_date`` tells an order billed late from one that was never billed.
     """
-    first_invoices = revenue_invoices(invoices).groupBy("order_id").agg(F.min("invoice_date").alias("first_invoice_date"))
+    first_date = F.min("invoice_date").alias("first_invoice_date")
+    first_invoices = revenue_invoices(invoices).groupBy("order_id").agg(first_date)
     deadline = F.date_add("order_paid_date", grace_days)
     return (
         lookup_join(recognized_orders(orders).where(deadline < as_of), first_invoices, ["order_id"])
@@ -56,10 +57,11 @@ def currency_consistency_violations(orders: DataFrame, invoices: DataFrame) -> D
     # Wrapped in a struct, a null currency is a value that can be joined on.
     order_rows = orders.select("order_id", F.struct("order_currency").alias("priced_in"), "order_amount")
     currencies = order_rows.select("order_id", "priced_in").distinct()
-    clashes = lookup_join(invoices, currencies, ["order_id"], "inner", spread_by=["invoice_id"]).where(
+    busy, repeated = hot_keys(invoices, ["order_id"]), hot_keys(orders, ["order_id"])
+    clashes = salted_join(invoices, currencies, ["order_id"], "inner", busy, spread_by=["invoice_id"]).where(
         ~F.col("invoice_currency").eqNullSafe(F.col("priced_in.order_currency"))
     )
-    return pair_join(clashes, order_rows, ["order_id", "priced_in"], spread_by=["invoice_id"]).select(
+    return salted_join(clashes, order_rows, ["order_id", "priced_in"], "inner", busy, repeated, ["invoice_id"]).select(
         "order_id",
         "invoice_id",
         "invoice_date",

@@ -8,7 +8,7 @@ from careledger.functions.basics import first_match, or_zero
 from careledger.functions.billing import canonical_id
 from careledger.operators.joins import lookup_join
 from careledger.operators.ordered import running_total, with_running
-from careledger.sources.scratch import materialize
+from careledger.runtime.scratch import materialize
 
 _PRICE_DAY = ["currency", "amount", "day"]
 

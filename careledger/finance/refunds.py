@@ -24,8 +24,8 @@ from careledger.functions.money import eur_total
 from careledger.models.operations import consultations_per_order
 from careledger.operators.joins import lookup_join
 from careledger.operators.ordered import first_per_key
+from careledger.runtime.scratch import materialize
 from careledger.sources.schemas import AMOUNT
-from careledger.sources.scratch import materialize
 
 # Why an order is a candidate.
 MISTYPED_ID = "mistyped_id"

@@ -11,7 +11,7 @@ from careledger.models.layers import Layers
 from careledger.models.operations import mart_ops_kpis
 from careledger.models.reconciliation import mart_revenue_reconciliation
 from careledger.operators.joins import lookup_join, null_safe_join
-from careledger.sources.scratch import materialize
+from careledger.runtime.scratch import materialize
 from careledger.sources.warehouse import Snapshot, Transaction
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from careledger.functions.basics import ratio
 from careledger.functions.desk import is_repeat_contact, resolved_hours
-from careledger.operators.joins import lookup_join, pair_join
+from careledger.operators.joins import hot_keys, lookup_join, salted_join
 from careledger.operators.percentiles import histogram, read_percentiles
 
 # What the mart shows of each side.
@@ -70,7 +70,8 @@ def join_consultations_orders(consultations: DataFrame, orders: DataFrame) -> Da
     ``order_id`` becomes the id of the order found, and the id that was named is ``linked_order_id``.
     """
     found = orders.withColumn("found_order_id", F.col("order_id"))
-    joined = pair_join(consultations, found, ["order_id"], "left", spread_by=["consultation_id"])
+    busy, repeated = hot_keys(consultations, ["order_id"]), hot_keys(orders, ["order_id"])
+    joined = salted_join(consultations, found, ["order_id"], "left", busy, repeated, spread_by=["consultation_id"])
     return joined.withColumnsRenamed({"order_id": "linked_order_id", "found_order_id": "order_id"})
 
 
@@ -81,10 +82,11 @@ def mart_ops_kpis(consultations: DataFrame, orders: DataFrame, show_link: bool =
     count. An order listed twice doubles its consultations. Order amounts repeat per consultation:
     take order KPIs from the orders themselves. ``show_link`` adds the id named as ``linked_order_id``.
     """
+    busy, repeated = hot_keys(consultations, ["order_id"]), hot_keys(orders, ["order_id"])
     # Counts meet the orders first, so the wide consultation rows are shuffled only once.
     known_orders = orders.select("order_id", F.col("order_id").alias("found_order_id"), *ORDER_COLUMNS)
-    named_orders = pair_join(consultations_per_order(consultations), known_orders, ["order_id"], "left")
-    return pair_join(consultations, named_orders, ["order_id"], "left", spread_by=["consultation_id"]).select(
+    named = salted_join(consultations_per_order(consultations), known_orders, ["order_id"], "left", hot_right=repeated)
+    return salted_join(consultations, named, ["order_id"], "left", busy, repeated, ["consultation_timestamp"]).select(
         *CONSULTATION_COLUMNS,
         "order_consultation_count",
         is_repeat_contact("order_consultation_count").alias("is_repeat_contact_order"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.operators.joins import lookup_join
-from careledger.sources.scratch import materialize
+from careledger.runtime.scratch import materialize
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:

@@ -2,28 +2,41 @@
 
 A catch-all order, or simply the null key, can hold a third of a table. Adaptive execution splits
 such a partition only in some plans: not in a full join, not on the right of a left join, and not
-when the other side comes straight from an aggregate on the same key. So these joins salt.
+when the other side comes straight from an aggregate on the same key. So these joins salt: a hot
+key's rows are dealt out into pieces, and its partners on the other side are copied to every piece.
 
-Hot keys are found by counting rows per hash bucket of the key. That pass reads only the key, is
-combined within each task, and returns at most ``BUCKETS`` numbers however large the table is.
+Hot keys are found in a sample. That decides only how the work is divided, never which rows result.
 """
 
 from collections.abc import Sequence
-from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.operators.sizing import is_small
+from careledger.runtime.sizing import is_small
 
-BUCKETS = 8192
+SAMPLE_FRACTION = 0.02
 
-# A bucket is cut into pieces of about 1/MAX_PIECES of the table, but of MIN_PIECE_ROWS at least.
-# Its partners are copied once per piece, which adds at most MAX_PIECES/BUCKETS to the other side.
-MAX_PIECES = 2048
+# A piece is a fraction of an average shuffle partition, as several can land in the same one.
+PIECES_PER_PARTITION = 4
 MIN_PIECE_ROWS = 500
 
-_SALT = "_salt"
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that have more rows than one piece, each with its number of ``pieces``; None if there are none.
+
+    There can be no more of them than pieces, so the result is bounded by the number of shuffle
+    partitions however large the table is.
+    """
+    if is_small(rows):
+        return None
+    spark = rows.sparkSession
+    all_pieces = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
+    piece = F.greatest(sampled.agg(F.sum("count")).scalar() / all_pieces, F.lit(MIN_PIECE_ROWS * SAMPLE_FRACTION))
+    pieces = F.ceil(F.col("count") / piece).cast("int").alias("pieces")
+    hot = sampled.select(*keys, pieces).where(F.col("pieces") > 1).toArrow()
+    return spark.createDataFrame(hot) if hot.num_rows else None
 
 
 def lookup_join(
@@ -31,33 +44,42 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts``, whose keys may be hot, to a ``lookup`` that has few rows per key.
 
-    The result equals ``facts.join(lookup, keys, how)`` for inner, left, left_semi, left_anti and
-    full joins. A hot key's rows are dealt out by their input partition and by the ``spread_by``
-    columns. Neither changes when a lost task is run again, as a random salt would.
+    A lookup that Spark will broadcast needs no salt. See ``salted_join`` for the other arguments.
     """
-    keys = list(keys)
-    needs_no_salt = is_small(facts) or (how != "full" and is_small(lookup))
-    return _salted_join(facts, lookup, keys, how, {} if needs_no_salt else _hot_buckets(facts, keys), spread_by)
+    is_broadcast = how != "full" and is_small(lookup)
+    return salted_join(facts, lookup, keys, how, None if is_broadcast else hot_keys(facts, keys), spread_by=spread_by)
 
 
-def pair_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_left: DataFrame | None = None,
+    hot_right: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """An inner or left join in which either side may repeat a key very often."""
-    keys = list(keys)
-    right = right.dropna(subset=keys)
-    hot_on_right = {} if is_small(right) else _hot_buckets(right, keys)
-    if not hot_on_right:
-        return lookup_join(left, right, keys, how, spread_by)
-
-    is_hot = _pieces(keys, hot_on_right) > 1
-    hot_left, hot_right = left.where(is_hot), right.where(is_hot)
-    joined = lookup_join(left.where(~is_hot), right.where(~is_hot), keys, how, spread_by)
-    joined = joined.unionByName(_salted_join(hot_right, hot_left, keys, "inner", hot_on_right))
-    if how == "inner":
-        return joined
-    unmatched = lookup_join(hot_left, hot_right.select(*keys).distinct(), keys, "left_anti", spread_by)
-    return joined.unionByName(unmatched, allowMissingColumns=True)
+    """The rows of ``left.join(right, keys, how)``, given the ``hot_keys`` of either side or both.
+
+    ``how`` is inner, left or full; without ``hot_right``, also left_semi or left_anti. Hot rows are dealt
+    out by their input partition and, on the left, by the ``spread_by`` columns. Neither changes when
+    a lost task is run again, as a random salt would.
+    """
+    salts = []
+    if hot_left is not None:
+        left, right = _deal(left, hot_left, "_left", spread_by), _copy(right, hot_left, "_left")
+        salts.append("_left")
+    if hot_right is not None:
+        left, right = _copy(left, hot_right, "_right"), _deal(right, hot_right, "_right", ())
+        salts.append("_right")
+
+    joined = left.join(right, [*keys, *salts], how)
+    for salt in salts:
+        if how == "full" or (how, salt) == ("left", "_right"):
+            # A copied row has partners in some piece, so a copy that found none is not an unmatched row.
+            joined = joined.where(F.isnull(f"{salt}_copies") | F.isnotnull(f"{salt}_pieces"))
+        joined = joined.drop(salt, f"{salt}_pieces", f"{salt}_copies")
+    return joined
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -65,43 +87,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
     Both sides get a shuffle of their own, so adaptive execution can split a hot key on the left.
     """
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: f"_other_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: list[str],
-    how: str,
-    hot_buckets: dict[int, int],
-    spread_by: Sequence[str] = (),
-) -> DataFrame:
-    if not hot_buckets:
-        return facts.join(lookup, keys, how)
-    if how == "full":
-        unmatched = lookup.join(facts.select(*keys).distinct(), keys, "left_anti")
-        matched = _salted_join(facts, lookup, keys, "left", hot_buckets, spread_by)
-        return matched.unionByName(unmatched, allowMissingColumns=True)
-
-    pieces = _pieces(keys, hot_buckets)
-    dealt = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *spread_by), pieces))
-    copied = lookup.dropna(subset=keys).withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
-
-
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
-
-
-def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The buckets that are too large for one task, each with its number of pieces."""
-    sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
-    piece_rows = max(sum(sizes.values()) / MAX_PIECES, MIN_PIECE_ROWS)
-    return {bucket: ceil(size / piece_rows) for bucket, size in sizes.items() if size > piece_rows}
+def _deal(rows: DataFrame, hot: DataFrame, salt: str, spread_by: Sequence[str]) -> DataFrame:
+    """Give each row of a hot key the number of one of its pieces, and every other row 0."""
+    keys, pieces = hot.columns[:-1], f"{salt}_pieces"
+    marked = null_safe_join(rows, F.broadcast(hot.toDF(*keys, pieces)), keys, "left")
+    return marked.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.coalesce(pieces, F.lit(1))))
 
 
-def _pieces(keys: Sequence[str], hot_buckets: dict[int, int]) -> Column:
-    by_bucket = ",".join(str(hot_buckets.get(bucket, 1)) for bucket in range(BUCKETS))
-    return F.split(F.lit(by_bucket), ",").cast("array<int>")[_bucket(keys)]
+def _copy(rows: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
+    """Repeat each row of a hot key for all its pieces. A null key has no partners and is not copied."""
+    keys, copies = hot.columns[:-1], f"{salt}_copies"
+    marked = rows.join(F.broadcast(hot.toDF(*keys, copies)), keys, "left")
+    return marked.withColumn(salt, F.explode(F.sequence(F.lit(0), F.coalesce(copies, F.lit(1)) - 1)))

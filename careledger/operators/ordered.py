@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from careledger.functions.basics import ColumnOrName, as_column, or_zero
 from careledger.operators.joins import null_safe_join
-from careledger.operators.sizing import is_small
-from careledger.sources.scratch import materialize
+from careledger.runtime.scratch import materialize
+from careledger.runtime.sizing import is_small
 
 _RANGE = "_range"
 
@@ -131,6 +131,10 @@ def _in_ranges(rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:
 
 def _carries(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: Mapping[str, Running]) -> DataFrame:
     """For each range that continues a key, what that key's earlier ranges have left behind."""
+    if keys:
+        # Only a key with which some range ends can go on in the next, and there is one such key per range.
+        last_keys = ranged.groupBy(_RANGE).agg(F.max(F.struct(*keys)).alias("last")).select("last.*")
+        ranged = null_safe_join(ranged, F.broadcast(last_keys), keys, "left_semi")
     position = F.struct(*order)
     summaries = ranged.groupBy(_RANGE, *keys).agg(
         *[output.summarize(output.value, position).alias(name) for name, output in outputs.items()]

@@ -14,7 +14,7 @@ from careledger.customers.retention import CHURN_DAYS
 from careledger.functions.basics import or_false, or_zero, quotient
 from careledger.operators.joins import lookup_join
 from careledger.predictions.risk import RiskModel
-from careledger.sources.scratch import materialize
+from careledger.runtime.scratch import materialize
 from careledger.sources.warehouse import Warehouse
 
 # The model learns from the subscribers as they stood so many days before the cutoff.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careledger.models.layers import Layers
 from careledger.predictions import churn, late_payment, sla_breach, volume
-from careledger.sources.scratch import materialize
+from careledger.runtime.scratch import materialize
 from careledger.sources.warehouse import Warehouse
 
 _CUTOFF = date(2025, 4, 1)

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.sources.scratch import materialize
+from careledger.runtime.scratch import materialize
 from careledger.sources.warehouse import Warehouse
 
 

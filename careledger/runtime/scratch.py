@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.sources.folders import Folder
+from careledger.runtime.folders import Folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
@@ -27,7 +27,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="careledger-"))
     return context.getCheckpointDir()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.operators.joins import lookup_join
-from careledger.sources.scratch import materialize
+from careledger.runtime.scratch import materialize
 
 # Up to this many types the system is solved directly; its matrix then takes at most 2 MB.
 MAX_DIRECT_TYPES = 500

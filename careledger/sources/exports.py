@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from careledger.functions.basics import first_match
-from careledger.sources.folders import Folder
+from careledger.runtime.folders import Folder
+from careledger.runtime.scratch import scratch_folder
 from careledger.sources.raw import MICRO_BATCH_BYTES, read_table
 from careledger.sources.schemas import AMOUNT, DAY, ENTITIES, INSTANT, TEXT
-from careledger.sources.scratch import scratch_folder
 from careledger.sources.warehouse import Transaction
 
 # What can become of a line, in the order in which it is tested.

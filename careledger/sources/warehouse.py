@@ -14,23 +14,22 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from posixpath import dirname
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careledger.operators.joins import null_safe_join
-from careledger.sources.folders import Folder
-from careledger.sources.scratch import scratch_folder
+from careledger.runtime.folders import Folder
+from careledger.runtime.scratch import scratch_folder
+from careledger.runtime.threads import side_by_side
 
 # Bookkeeping columns of a patch: the order of the upserts, and the mark of a key without rows.
 REVISION = "_revision"
@@ -98,10 +97,8 @@ class Transaction(Snapshot):
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace independent tables side by side, so that one's last tasks leave no cores idle."""
-        replace = inheritable_thread_target(self._root.spark)(self.replace)
-        with ThreadPoolExecutor(len(tables)) as pool:
-            list(pool.map(replace, tables.keys(), tables.values()))
+        """Replace tables that do not depend on each other, all at the same time."""
+        side_by_side(self._root.spark, *[partial(self.replace, name, rows) for name, rows in tables.items()])
 
     def replace_partition(self, name: str, rows: DataFrame, value: date) -> None:
         """Replace one partition by those ``rows`` that belong to it. No other file is touched."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from careledger.operators import joins
-from careledger.session import build_session
+from careledger.runtime.session import build_session
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
