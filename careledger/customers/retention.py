@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger import rules
-from careledger.functions.basics import or_false, or_zero, ratio
+from careledger.functions.basics import or_false, ratio
 from careledger.functions.clock import month_start, plus_hours, utc_midnight
+from careledger.functions.desk import contact_level
 from careledger.functions.money import eur_total
 from careledger.models.operations import consultations_per_order
 from careledger.operators.joins import lookup_join
@@ -59,11 +60,10 @@ def repeat_contact_outcomes(orders: DataFrame, consultations: DataFrame, placed_
 
     refunded = orders.where(F.col("order_refund_amount") > 0).select("order_id", F.lit(True).alias("is_refunded"))
     experience = consultations_per_order(consultations).join(refunded.distinct(), "order_id", "full")
-    level = F.least(or_zero("order_consultation_count"), F.lit(rules.REPEAT_CONTACT_THRESHOLD)).cast("int")
     came_back = or_false(F.col("next_order_at") <= plus_hours("order_timestamp", CHURN_DAYS * 24))
     return (
         lookup_join(followed, experience, ["order_id"], spread_by=["order_timestamp"])
-        .groupBy(level.alias("contact_level"))
+        .groupBy(contact_level("order_consultation_count").alias("contact_level"))
         .agg(
             F.count("*").alias("order_count"),
             F.count("is_refunded").alias("refunded_orders"),

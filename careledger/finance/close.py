@@ -11,6 +11,7 @@ from careledger.functions.clock import days_between, month_start
 from careledger.functions.money import eur_total
 from careledger.models.reconciliation import recognized_orders
 from careledger.operators.joins import lookup_join
+from careledger.operators.totals import among_cells
 
 # A day's net is narrowed to this before it meets a rate, so that the product keeps all 8 decimals.
 _DAILY_NET = "decimal(27,2)"
@@ -142,7 +143,7 @@ def month_end_receivables_aging(orders: DataFrame) -> DataFrame:
         .groupBy("order_date", month_start("order_paid_date").alias("paid_month"))
         .agg(F.count("*").alias("orders"), F.sum("order_amount_eur").alias("amount_eur"))
     )
-    final_month = orders.agg(month_start(F.max("order_date"))).scalar()
+    final_month = month_start(F.max("order_date").over(among_cells()))
     spans = cohorts.withColumns(
         {"first_month": month_start("order_date"), "last_month": F.least(final_month, F.add_months("paid_month", -1))}
     )

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger import rules
-from careledger.functions.basics import ratio
+from careledger.functions.basics import or_false, quotient, ratio
 from careledger.functions.billing import is_single_purchase
 from careledger.functions.money import EUR_TOTAL, eur_total
 from careledger.models.reconciliation import recognized_orders
 from careledger.operators.joins import hot_keys, lookup_join, salted_join
 from careledger.operators.ordered import previous, with_running
+from careledger.operators.totals import among_cells
 
 # An invoice id that belongs to the running sequence; the group is its number.
 INVOICE_NUMBER_PATTERN = r"\AINV-([0-9]{1,18})\z"
 
+# The sequence is examined in blocks of so many numbers.
+NUMBERS_PER_BLOCK = 4096
+
 
 def revenue_invoices(invoices: DataFrame) -> DataFrame:
     """The events that bill something to a named order."""
@@ -119,21 +123,33 @@ def order_invoice_ledger(invoices: DataFrame) -> DataFrame:
 
 
 def invoice_number_gaps(invoices: DataFrame) -> DataFrame:
-    """The ranges missing from the sequence of invoice numbers, which tax law requires to be unbroken."""
+    """The ranges missing from the sequence of invoice numbers, which tax law requires to be unbroken.
+
+    A number whose two neighbours are in its own block borders no gap. That rules out nearly all numbers
+    before the rest are put into one order.
+    """
     number = F.nullif(F.regexp_extract("invoice_id", INVOICE_NUMBER_PATTERN, 1), F.lit("")).cast("long")
     issued = (
         invoices.groupBy(number.alias("number"))
         .agg(F.min("invoice_date").alias("issued_on"))
         .where(F.isnotnull("number"))
     )
-    neighbours = with_running(issued, [], ["number"], before=previous(F.struct("number", "issued_on")))
-    return neighbours.select(
+    block = Window.partitionBy(quotient(F.col("number"), NUMBERS_PER_BLOCK)).orderBy("number")
+    run_ends = issued.withColumns(
+        {
+            "follows": or_false(F.lag("number").over(block) == F.col("number") - 1),
+            "is_followed": or_false(F.lead("number").over(block) == F.col("number") + 1),
+        }
+    ).where(~(F.col("follows") & F.col("is_followed")))
+    neighbours = with_running(run_ends, [], ["number"], before=previous(F.struct("number", "issued_on")))
+    missing = F.col("number") - F.col("before.number") - 1
+    return neighbours.where(~F.col("follows") & (missing > 0)).select(
         (F.col("before.number") + 1).alias("first_missing"),
         (F.col("number") - 1).alias("last_missing"),
-        (F.col("number") - F.col("before.number") - 1).alias("missing_count"),
+        missing.alias("missing_count"),
         F.col("before.issued_on").alias("date_before"),
         F.col("issued_on").alias("date_after"),
-    ).where(F.col("missing_count") > 0)
+    )
 
 
 def missing_invoice_outlier_days(orders: DataFrame, invoices: DataFrame, sigmas: float = 3.0) -> DataFrame:
@@ -147,7 +163,7 @@ def missing_invoice_outlier_days(orders: DataFrame, invoices: DataFrame, sigmas:
         .groupBy(F.col("order_paid_date").alias("paid_date"))
         .agg(F.count("*").alias("paid_orders"), F.count_if(F.isnull("is_billed")).alias("uninvoiced_orders"))
     )
-    calendar = Window.partitionBy(F.lit(0))
+    calendar = among_cells()
     usual = ratio(F.sum("uninvoiced_orders").over(calendar), F.sum("paid_orders").over(calendar))
     return days.withColumns(
         {

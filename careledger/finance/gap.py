@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger import rules
@@ -10,6 +10,7 @@ from careledger.functions.basics import first_match, or_zero, ratio
 from careledger.functions.money import EUR_TOTAL, eur_total
 from careledger.models.reconciliation import recognized_orders
 from careledger.operators.ordered import first_per_key
+from careledger.operators.totals import among_cells
 
 DRILL_PATH = ("revenue_month", "user_country", "product_name", "discrepancy_type")
 
@@ -30,7 +31,7 @@ def gap_summary(mart: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def revenue_gap_by_type(mart: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each discrepancy type's gap, with its share and rank by absolute size within the ``by`` group."""
-    types = Window.partitionBy(*by or [F.lit(0)])
+    types = among_cells(by)
     largest_first = types.orderBy(F.desc("absolute_gap_eur"), "discrepancy_type")
     return (
         gap_summary(mart, [*by, "discrepancy_type"])
@@ -121,6 +122,7 @@ def discrepancy_review_sample(mart: DataFrame, per_type: int, seed: int) -> Data
         .groupBy("discrepancy_type", "order_id")
         .agg(eur_total("absolute_revenue_diff_eur").alias("absolute_gap_eur"))
     )
+    # There are six types of discrepancy, which bounds the broadcast.
     sizes = population.groupBy("discrepancy_type").agg(F.count("*").alias("population_size"))
     lot = F.xxhash64(F.lit(seed), "discrepancy_type", "order_id")
     drawn = first_per_key(population, ["discrepancy_type"], [lot, "order_id"], per_type, "draw_no")

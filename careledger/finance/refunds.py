@@ -17,13 +17,14 @@ few. That loses nothing: no other member can reach a refund's best few.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careledger import rules
 from careledger.functions.basics import or_false, or_zero
 from careledger.functions.billing import canonical_id
+from careledger.functions.desk import contact_level
 from careledger.functions.money import eur_total
 from careledger.models.operations import consultations_per_order
 from careledger.operators.joins import lookup_join
 from careledger.operators.ordered import first_per_key
+from careledger.operators.totals import among_cells
 from careledger.runtime.scratch import materialize
 from careledger.sources.schemas import AMOUNT
 
@@ -142,10 +143,9 @@ def order_profiles(orders: DataFrame, refunds: DataFrame, consultations: DataFra
 
 def order_weights(profiles: DataFrame) -> DataFrame:
     """The possible candidates, each with the ``weight`` of the first factor."""
-    level = F.least("consultation_count", F.lit(rules.REPEAT_CONTACT_THRESHOLD))
-    levelled = profiles.withColumn("level", level)
+    levelled = profiles.withColumn("level", contact_level("consultation_count"))
     is_refunded = F.col("invoiced") > 0
-    all_levels = Window.partitionBy(F.lit(0))
+    all_levels = among_cells()
     unrecorded_share = (F.sum("unrecorded").over(all_levels) + 1) / (F.sum("refunded").over(all_levels) + 2)
     chances = (
         levelled.groupBy("level")

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from careledger import rules
-from careledger.functions.basics import ColumnOrName, as_column, band_label, code_label
+from careledger.functions.basics import ColumnOrName, as_column, band_label, code_label, or_zero
 
 
 def status_category(status: ColumnOrName) -> Column:
@@ -55,6 +55,17 @@ def resolved_hours() -> Column:
     return F.when(F.col("is_resolved"), F.col("calendar_resolution_hours"))
 
 
+def has_credible_end() -> Column:
+    """Whether a staged consultation is closed, at a known time that is not before its opening."""
+    is_closed = F.col("current_status").isin(*rules.CLOSED_STATUSES)
+    return is_closed & (F.col("resolution_timestamp") >= F.col("consultation_timestamp"))
+
+
 def is_repeat_contact(contacts: ColumnOrName, threshold: int = rules.REPEAT_CONTACT_THRESHOLD) -> Column:
     """Whether so many contacts on one matter point to a process that failed."""
     return as_column(contacts) >= threshold
+
+
+def contact_level(contacts: ColumnOrName) -> Column:
+    """An order's number of consultations, with null as 0 and all repeat contact as one highest level."""
+    return F.least(or_zero(contacts), F.lit(rules.REPEAT_CONTACT_THRESHOLD)).cast("int")

@@ -7,24 +7,20 @@ grouping by an attribute of the order.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careledger import rules
 from careledger.functions.basics import ratio
 from careledger.functions.desk import is_repeat_contact, resolved_hours, stuck_reasons
-from careledger.kpis.common import median_and_p90, rate_with_total
-from careledger.models.operations import consultations_per_order, linked_consultations
-from careledger.operators.joins import lookup_join
+from careledger.kpis.measures import counted_rows, median_and_p90, rate, rate_with_total
+from careledger.models.operations import linked_consultations
 from careledger.operators.percentiles import percentiles_with_total
-from careledger.operators.totals import counts_with_total
+from careledger.operators.totals import counts_with_total, sums_with_total
 
 
 def consultation_resolution_rate(consultations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Resolved rows, over rows that have a consultation id."""
-    return rate_with_total(
-        consultations, by, resolved_count=F.col("is_resolved"), total_consultations=F.isnotnull("consultation_id")
-    )
+    return rate_with_total(consultations, by, "consultation_resolution_rate")
 
 
 def resolution_time_percentiles(consultations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -34,57 +30,48 @@ def resolution_time_percentiles(consultations: DataFrame, by: Sequence[str] = ()
 
 def sla_breach_rate(consultations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Consultations resolved later than the target, over all resolved ones."""
-    return rate_with_total(
-        consultations, by, breached_count=F.col("is_sla_breached"), resolved_count=F.col("is_resolved")
-    )
+    return rate_with_total(consultations, by, "sla_breach_rate")
 
 
-def on_time_resolution_rate(
-    consultations: DataFrame, by: Sequence[str] = (), limit_hours: float = rules.SLA_HOURS
-) -> DataFrame:
+def on_time_resolution_rate(consultations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The headline KPI: consultations resolved within the target, over all and over resolved ones.
 
     The first rate also falls when cases are left open; the second judges only finished work.
     """
-    counts = counts_with_total(
-        consultations,
-        by,
-        on_time_count=resolved_hours() <= limit_hours,
-        resolved_count=F.col("is_resolved"),
-        total_consultations=F.isnotnull("consultation_id"),
-    )
-    return counts.withColumns(
-        {
-            "rate_of_all": ratio("on_time_count", "total_consultations"),
-            "rate_of_resolved": ratio("on_time_count", "resolved_count"),
-        }
+    counts = counted_rows("on_time_count", "resolved_count", "total_consultations")
+    return counts_with_total(consultations, by, **counts).withColumns(
+        {"rate_of_all": rate("on_time_rate"), "rate_of_resolved": ratio("on_time_count", "resolved_count")}
     )
 
 
 def stuck_queue_rate(consultations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows in an open status, over rows that have a consultation id."""
-    return rate_with_total(
-        consultations, by, stuck_count=F.col("is_stuck"), total_consultations=F.isnotnull("consultation_id")
-    )
+    return rate_with_total(consultations, by, "stuck_queue_rate")
 
 
 def stuck_queue_breakdown(consultations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How much of the stuck queue is blocked on payment, and how much waits for the customer."""
     flags = stuck_reasons("current_status")
     reasons = {name: flags[name] for name in ("payment_blocked", "waiting_customer")}
-    counts = counts_with_total(consultations, by, stuck_count=F.col("is_stuck"), **reasons)
+    counts = counts_with_total(consultations, by, **counted_rows("stuck_count"), **reasons)
     return counts.withColumns({f"{name}_share": ratio(name, "stuck_count") for name in reasons})
 
 
 def repeat_contact_rate(consultations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Consultations on orders with repeat contact, over all that name an order.
 
-    An order's contacts are counted over all groups together.
+    An order's contacts are counted over all groups together. They are summed per order and group
+    first, so even the busiest order brings only one row per group to the window.
     """
-    repeats = consultations_per_order(consultations).where(is_repeat_contact("order_consultation_count"))
-    return rate_with_total(
-        lookup_join(linked_consultations(consultations), repeats, ["order_id"], spread_by=["consultation_id"]),
-        by,
-        repeat_consultations=F.isnotnull("order_consultation_count"),
-        linked_consultations=F.isnotnull("consultation_id"),
+    order_groups = (
+        linked_consultations(consultations)
+        .groupBy("order_id", *by)
+        .agg(F.count("*").alias("row_count"), F.count("consultation_id").alias("contacts"))
+        .withColumn("is_repeat", is_repeat_contact(F.sum("contacts").over(Window.partitionBy("order_id"))))
+    )
+    groups = order_groups.groupBy(*by).agg(
+        F.sum(F.when(F.col("is_repeat"), F.col("row_count"))).alias("repeat_consultations"),
+        F.sum("contacts").alias("linked_consultations"),
     )
+    counts = ("repeat_consultations", "linked_consultations")
+    return sums_with_total(groups, by, *counts).withColumn("rate", ratio(*counts))

@@ -8,27 +8,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger import rules
 from careledger.functions.basics import ratio
 from careledger.functions.desk import is_repeat_contact
 from careledger.functions.money import eur_total
-from careledger.kpis.common import median_and_p90, rate_with_total
+from careledger.kpis.measures import counted_rows, median_and_p90, rate_with_total
 from careledger.models.operations import consultations_per_order
 from careledger.models.reconciliation import recognized_orders
 from careledger.operators.joins import lookup_join
 from careledger.operators.percentiles import percentiles_with_total
+from careledger.operators.totals import counts_with_total
 
 
 def order_completion_rate(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows whose status says paid in full, over rows that have an order id."""
-    is_paid = F.col("order_status") == rules.PAID
-    return rate_with_total(orders, by, paid_orders=is_paid, total_orders=F.isnotnull("order_id"))
+    return rate_with_total(orders, by, "order_completion_rate")
 
 
 def partial_payment_rate(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows whose status says partly paid, over rows that have an order id."""
-    is_partial = F.col("order_status") == rules.PARTIALLY_PAID
-    return rate_with_total(orders, by, partially_paid_orders=is_partial, total_orders=F.isnotnull("order_id"))
+    return rate_with_total(orders, by, "partial_payment_rate")
 
 
 def payment_collection_lag(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -39,12 +37,9 @@ def payment_collection_lag(orders: DataFrame, by: Sequence[str] = ()) -> DataFra
 def repeat_contact_order_rate(orders: DataFrame, consultations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Orders that drew repeat contact, over all orders, with or without consultations."""
     repeats = consultations_per_order(consultations).where(is_repeat_contact("order_consultation_count"))
-    return rate_with_total(
-        lookup_join(orders, repeats, ["order_id"]),
-        by,
-        repeat_orders=F.isnotnull("order_consultation_count"),
-        total_orders=F.isnotnull("order_id"),
-    )
+    flagged = lookup_join(orders, repeats, ["order_id"])
+    counts = {"repeat_orders": F.isnotnull("order_consultation_count"), **counted_rows("total_orders")}
+    return counts_with_total(flagged, by, **counts).withColumn("rate", ratio(*counts))
 
 
 def refund_rate(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger.functions.clock import month_start, week_start
-from careledger.kpis import consultations, distributions, orders
+from careledger.kpis import consultations, distributions, orders, scorecard
 from careledger.models.layers import Layers
 from careledger.models.operations import mart_assignee_load
 
@@ -76,6 +76,12 @@ def assignee_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_assignee_load(_consultations(spark, data_dir), ["consultation_month"])
 
 
+def monthly_kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every KPI month by month, with its change since the month before."""
+    layers = Layers.read(spark, data_dir)
+    return scorecard.monthly_kpi_scorecard(layers.int_orders, layers.int_consultations)
+
+
 def order_volume_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of orders per product."""
     return distributions.order_volume_by_product(Layers.read(spark, data_dir).stg_orders)

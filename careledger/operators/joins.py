@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.runtime.sizing import is_small
+from careledger.runtime.sizing import is_small, shuffle_partitions
 
 SAMPLE_FRACTION = 0.02
 
@@ -31,7 +31,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if is_small(rows):
         return None
     spark = rows.sparkSession
-    all_pieces = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
     sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
     piece = F.greatest(sampled.agg(F.sum("count")).scalar() / all_pieces, F.lit(MIN_PIECE_ROWS * SAMPLE_FRACTION))
     pieces = F.ceil(F.col("count") / piece).cast("int").alias("pieces")
@@ -50,6 +50,11 @@ def lookup_join(
     return salted_join(facts, lookup, keys, how, None if is_broadcast else hot_keys(facts, keys), spread_by=spread_by)
 
 
+def named_in(rows: DataFrame, mentions: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """The rows whose non-null key occurs in ``mentions``. For a small batch of those, ``rows`` are not shuffled."""
+    return lookup_join(rows, mentions.select(key).distinct(), [key], "left_semi", spread_by)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from careledger.functions.basics import ColumnOrName, as_column, or_zero
 from careledger.operators.joins import null_safe_join
 from careledger.runtime.scratch import materialize
-from careledger.runtime.sizing import is_small
+from careledger.runtime.sizing import is_small, shuffle_partitions
 
 _RANGE = "_range"
 
@@ -65,7 +65,8 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **o
     ranged = _in_ranges(rows, [*keys, *order])
     # There is at most one carry per cut, so their number is bounded by the shuffle partitions.
     carries = F.broadcast(_carries(ranged, keys, order, outputs))
-    within_range = ranged.withColumns(_accumulated(outputs, [_RANGE, *keys], order))
+    one_range_per_task = ranged.repartitionById(shuffle_partitions(rows.sparkSession), _RANGE)
+    within_range = one_range_per_task.withColumns(_accumulated(outputs, [_RANGE, *keys], order))
     resumed = [output.resume(F.col(f"_past_{name}"), F.col(name)).alias(name) for name, output in outputs.items()]
     return null_safe_join(within_range, carries, [_RANGE, *keys], "left").select(*rows.columns, *resumed)
 

@@ -50,29 +50,53 @@ def read_percentiles(
         sizes = cells.groupBy(*keys).agg(F.sum(WEIGHT).alias("_size"))
         ranked = null_safe_join(with_running(cells, keys, [VALUE], _through=running_total(WEIGHT)), sizes, keys)
     else:
-        in_order = Window.partitionBy(*keys).orderBy(VALUE)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = cells.withColumns({"_through": F.sum(WEIGHT).over(so_far), "_size": F.sum(WEIGHT).over(whole)})
+        ranked = ranked_cells(cells, keys)
     percentiles = [_percentile(fraction).alias(name) for name, fraction in fractions.items()]
     return ranked.groupBy(*keys).agg(*aggregates, *percentiles)
 
 
 def percentiles_with_total(
-    rows: DataFrame, by: Sequence[str], value: Column, count_name: str, fractions: Mapping[str, float]
+    rows: DataFrame,
+    by: Sequence[str],
+    value: Column,
+    count_name: str,
+    fractions: Mapping[str, float],
+    **conditions: Column,
 ) -> DataFrame:
-    """The number of values and their percentiles, per group and in one row with ``is_total`` true."""
+    """The number of values and their percentiles, per group and in one row with ``is_total`` true.
+
+    The rows that meet any further conditions are counted in the same pass.
+    """
     keys = [IS_TOTAL, *by]
-    cells = merge_cells(also_in_total(histogram(rows, by, value), by), keys)
-    return read_percentiles(cells, keys, fractions, F.sum(WEIGHT).alias(count_name))
+    cells = merge_cells(also_in_total(histogram(rows, by, value, **conditions), by), keys, list(conditions))
+    counts = [F.sum(name).alias(name) for name in conditions]
+    return read_percentiles(cells, keys, fractions, F.sum(WEIGHT).alias(count_name), *counts)
 
 
-def _percentile(fraction: float) -> Column:
-    position = (F.col("_size") - 1) * fraction
+def ranked_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each cell of a histogram its group's size and the count up to and including the cell."""
+    in_order = Window.partitionBy(*keys).orderBy(VALUE)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return cells.withColumns({"_through": F.sum(WEIGHT).over(so_far), "_size": F.sum(WEIGHT).over(whole)})
+
+
+def decides_percentile(fraction: float) -> Column:
+    """Whether one of the ``ranked_cells`` holds a value between which the percentile interpolates."""
+    position = _position(fraction)
+    return _covers(F.floor(position)) | _covers(F.ceil(position))
 
-    def value_at(index: Column) -> Column:
-        covers = (F.col("_through") - F.col(WEIGHT) <= index) & (index < F.col("_through"))
-        return F.max(F.when(covers, F.col(VALUE).cast("double")))
 
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+def _position(fraction: float) -> Column:
+    return (F.col("_size") - 1) * fraction
+
+
+def _covers(index: Column) -> Column:
+    return (F.col("_through") - F.col(WEIGHT) <= index) & (index < F.col("_through"))
+
+
+def _percentile(fraction: float) -> Column:
+    position, value = _position(fraction), F.col(VALUE).cast("double")
+    below = F.max(F.when(_covers(F.floor(position)), value))
+    above = F.max(F.when(_covers(F.ceil(position)), value))
     return below + (above - below) * F.max(position - F.floor(position))

@@ -6,7 +6,7 @@ resulting cells gives the same numbers for a fraction of the work.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from careledger.functions.basics import or_zero, ratio
@@ -30,16 +30,25 @@ def also_in_total(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 def counts_with_total(rows: DataFrame, by: Sequence[str], **conditions: Column) -> DataFrame:
     """Count the rows that meet each condition, per group and in one row with ``is_total`` true."""
     cells = rows.groupBy(*by).agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()])
-    sums = [or_zero(F.sum(name)).alias(name) for name in conditions]
-    return also_in_total(cells, by).groupBy(IS_TOTAL, *by).agg(*sums)
+    return sums_with_total(cells, by, *conditions)
+
+
+def sums_with_total(cells: DataFrame, by: Sequence[str], *counts: str) -> DataFrame:
+    """Add up counts, per group and in one row with ``is_total`` true."""
+    return also_in_total(cells, by).groupBy(IS_TOTAL, *by).agg(*[or_zero(F.sum(name)).alias(name) for name in counts])
+
+
+def among_cells(within: Sequence[str] = ()) -> WindowSpec:
+    """A window over the rows of an aggregate, per group or over all of them.
+
+    One task reads each window, so use it only where a list of labels or the calendar bounds the rows.
+    """
+    return Window.partitionBy(*within or [F.lit(0)])
 
 
 def with_share(cells: DataFrame, measure: str, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add each cell's share of a measure, overall or among the few cells of its ``within`` group."""
-    if within:
-        whole = F.sum(measure).over(Window.partitionBy(*within))
-    else:
-        whole = cells.agg(F.sum(measure)).scalar()
+    """Add each cell's share of a measure, among the few cells of its ``within`` group or among any number."""
+    whole = F.sum(measure).over(among_cells(within)) if within else cells.agg(F.sum(measure)).scalar()
     return cells.withColumn(name, ratio(measure, whole))
 
 

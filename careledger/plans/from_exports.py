@@ -1,13 +1,9 @@
 """The finance and operations jobs, from folders of CSV exports to their reports."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from careledger.finance.gap import gap_summary
-from careledger.kpis import consultations as desk_kpis
-from careledger.kpis import orders as order_kpis
+from careledger.kpis.scorecard import KPI_NAMES, all_kpis
 from careledger.models.layers import Layers
 from careledger.sources.exports import load_exports, read_lines
 from careledger.sources.warehouse import Warehouse
@@ -38,33 +34,4 @@ def ops_dashboard(spark: SparkSession, orders_dir: str, consultations_dir: str,
                 "mart_assignee_load": layers.mart_assignee_load,
             }
         )
-    return headline_kpis(pending.read("int_orders"), layers.int_consultations)
-
-
-def headline_kpis(orders: DataFrame, consultations: DataFrame) -> DataFrame:
-    """The overall value of every KPI, in one row. Each is measured at its own grain, not on a join."""
-    totals = [
-        _figures(order_kpis.order_completion_rate(orders), order_completion_rate="rate", total_orders="total_orders"),
-        _figures(order_kpis.partial_payment_rate(orders), partial_payment_rate="rate"),
-        _figures(order_kpis.payment_collection_lag(orders), median_days="median_days", p90_days="p90_days"),
-        _figures(
-            desk_kpis.on_time_resolution_rate(consultations),
-            on_time_rate="rate_of_all",
-            total_consultations="total_consultations",
-        ),
-        _figures(desk_kpis.consultation_resolution_rate(consultations), consultation_resolution_rate="rate"),
-        _figures(
-            desk_kpis.resolution_time_percentiles(consultations), median_hours="median_hours", p90_hours="p90_hours"
-        ),
-        _figures(desk_kpis.sla_breach_rate(consultations), sla_breach_rate="rate"),
-        _figures(desk_kpis.stuck_queue_rate(consultations), stuck_queue_rate="rate"),
-        _figures(desk_kpis.repeat_contact_rate(consultations), repeat_contact_rate="rate"),
-    ]
-    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), totals)
-    first = ["total_orders", "total_consultations", "on_time_rate"]
-    names = first + [name for name in stacked.columns if name not in first]
-    return stacked.agg(*[F.max(name).alias(name) for name in names])
-
-
-def _figures(total: DataFrame, **columns: str) -> DataFrame:
-    return total.select(*[F.col(column).alias(name) for name, column in columns.items()])
+    return all_kpis(pending.read("int_orders"), layers.int_consultations).select(*KPI_NAMES)

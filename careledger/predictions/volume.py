@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.functions.basics import or_zero
+from careledger.functions.clock import utc_midnight
 
 # A day's weight halves with every so many days of age. The weekly rhythm changes more slowly than the level.
 TREND_HALF_LIFE_DAYS = 42
@@ -64,15 +65,15 @@ def volume_forecast(consultations: DataFrame, first_day: date, days: int) -> Dat
 
 def _daily_volumes(consultations: DataFrame, first_day: date, days: int) -> DataFrame:
     """For each stage with a past, its volume on every day from its first on, by ``offset`` from ``first_day``."""
-    counted = (
-        consultations.where(F.col("consultation_date") < first_day + timedelta(days))
-        .groupBy("lifecycle_stage", F.datediff("consultation_date", F.lit(first_day)).alias("offset"))
-        .agg(F.count("*").alias("actual_count"))
-    )
-    calendars = (
-        counted.groupBy("lifecycle_stage")
-        .agg(F.min("offset").alias("first_offset"))
-        .where(F.col("first_offset") < 0)
-        .select("lifecycle_stage", F.explode(F.sequence("first_offset", F.lit(days - 1))).alias("offset"))
+    stage = Window.partitionBy("lifecycle_stage").orderBy("active_day")
+    until_next_active_day = F.sequence("active_day", F.lead("active_day", 1, days).over(stage) - 1)
+    return (
+        consultations.where(F.col("consultation_timestamp") < utc_midnight(first_day + timedelta(days)))
+        .groupBy("lifecycle_stage", F.datediff("consultation_date", F.lit(first_day)).alias("active_day"))
+        .count()
+        .withColumns({"has_past": F.min("active_day").over(stage) < 0, "offsets": until_next_active_day})
+        .where("has_past")
+        .withColumn("offset", F.explode("offsets"))
+        .withColumn("actual_count", F.when(F.col("offset") == F.col("active_day"), F.col("count")).otherwise(0))
+        .select("lifecycle_stage", "offset", "actual_count")
     )
-    return calendars.join(counted, ["lifecycle_stage", "offset"], "left").withColumn("actual_count", or_zero("actual_count"))

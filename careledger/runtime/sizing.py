@@ -1,6 +1,6 @@
-"""Deciding whether an input is large enough for its hot keys to matter."""
+"""Whether an input is large enough for its hot keys to matter, and into how many parts the cluster cuts one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -11,3 +11,8 @@ def is_small(rows: DataFrame) -> bool:
     """
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return threshold >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle, which the cluster's settings fit to the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

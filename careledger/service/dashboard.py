@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.functions.basics import ratio
 from careledger.functions.desk import resolved_hours
-from careledger.kpis.common import median_and_p90
+from careledger.kpis.measures import counted_rows, median_and_p90, rate
 from careledger.operators.percentiles import VALUE, WEIGHT, histogram, read_percentiles
 from careledger.operators.totals import in_trailing_windows
 
@@ -23,12 +22,7 @@ def ops_kpi_cube(mart: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -
     ``rolled_up`` has one bit per dimension that is summed over, the first dimension being the highest.
     Percentiles cannot be added up but histograms can, so the mart is read once, into the finest one.
     """
-    counts = {
-        "total_consultations": F.isnotnull("consultation_id"),
-        "resolved_count": F.col("is_resolved"),
-        "stuck_count": F.col("is_stuck"),
-        "breached_count": F.col("is_sla_breached"),
-    }
+    counts = counted_rows("total_consultations", "resolved_count", "stuck_count", "breached_count")
     sums = [F.sum(name).alias(name) for name in counts]
     levels = [
         [VALUE, *(name for bit, name in enumerate(dimensions) if kept >> bit & 1)]
@@ -43,9 +37,9 @@ def ops_kpi_cube(mart: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -
     return read_percentiles(cells, keys, fractions, *sums).select(
         *keys,
         *counts,
-        ratio("resolved_count", "total_consultations").alias("resolution_rate"),
-        ratio("stuck_count", "total_consultations").alias("stuck_rate"),
-        ratio("breached_count", "resolved_count").alias("breach_rate"),
+        rate("consultation_resolution_rate").alias("resolution_rate"),
+        rate("stuck_queue_rate").alias("stuck_rate"),
+        rate("sla_breach_rate").alias("breach_rate"),
         *fractions,
     )
 

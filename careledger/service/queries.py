@@ -25,6 +25,11 @@ def rolling_resolution_sla(spark: SparkSession, data_dir: str, days: int = 28) -
     return resolution.rolling_resolution_sla(Layers.read(spark, data_dir).int_consultations, days)
 
 
+def resolution_curve(spark: SparkSession, data_dir: str, as_of: date = date(2025, 7, 1)) -> DataFrame:
+    """Per lifecycle stage, the share resolved, lost or still open after each day of waiting, stuck cases included."""
+    return resolution.resolution_curve(Layers.read(spark, data_dir).int_consultations, as_of, ["lifecycle_stage"])
+
+
 def approx_resolution_percentiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """A one-pass estimate of each assignee's median and 90th percentile of resolution hours."""
     consultations = Layers.read(spark, data_dir).int_consultations
@@ -59,6 +64,12 @@ def payment_blocked_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return queues.payment_blocked_revenue(layers.int_orders, layers.stg_consultations)
 
 
+def repeat_contact_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the desk's work the orders with three or more consultations take."""
+    layers = Layers.read(spark, data_dir)
+    return queues.repeat_contact_workload(layers.stg_orders, layers.int_consultations)
+
+
 def ops_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The desk's KPIs by month, lifecycle stage and product, with all subtotals."""
     return dashboard.ops_kpi_cube(Layers.read(spark, data_dir).mart_ops_kpis)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from careledger import rules
 from careledger.functions.basics import ratio
 from careledger.functions.clock import days_between, utc_date
-from careledger.functions.desk import stuck_reasons
+from careledger.functions.desk import contact_level, has_credible_end, stuck_reasons
 from careledger.functions.money import eur_total
 from careledger.operators.joins import lookup_join, null_safe_join
 from careledger.operators.ordered import first_per_key, running_total, with_running
+from careledger.operators.totals import among_cells
 
 
 def daily_open_backlog(consultations: DataFrame) -> DataFrame:
@@ -20,9 +21,7 @@ def daily_open_backlog(consultations: DataFrame) -> DataFrame:
     Rows with an unknown status, and closed ones without a credible end, are left out. Every stage
     covers the same unbroken calendar. After one aggregate, all the work is on that calendar.
     """
-    closes = F.col("current_status").isin(*rules.CLOSED_STATUSES) & (
-        F.col("resolution_timestamp") >= F.col("consultation_timestamp")
-    )
+    closes = has_credible_end()
     opening_and_closing = F.array("consultation_date", F.when(closes, F.col("resolution_date")))
     movements = (
         consultations.where(F.isnotnull("consultation_timestamp") & (F.col("is_stuck") | closes))
@@ -34,7 +33,7 @@ def daily_open_backlog(consultations: DataFrame) -> DataFrame:
     active_days = movements.groupBy("report_date", "lifecycle_stage").agg(*daily_sums)
 
     # Each active day is followed by the quiet days up to the next; a stage's first is also led by them.
-    calendar = Window.partitionBy(F.lit(0))
+    calendar = among_cells()
     stage = Window.partitionBy("lifecycle_stage").orderBy("report_date")
     is_first = F.row_number().over(stage) == 1
     spans = active_days.withColumns(
@@ -121,3 +120,35 @@ def payment_blocked_revenue(orders: DataFrame, consultations: DataFrame) -> Data
         )
         .withColumn("blocked_share", ratio("blocked_net_eur", "net_eur"))
     )
+
+
+def repeat_contact_workload(orders: DataFrame, consultations: DataFrame) -> DataFrame:
+    """How the desk's order-linked work divides among known orders with few and with many consultations.
+
+    ``workload_factor`` is a level's share of the consultations over its share of the orders: at 3, such an
+    order takes three times the work of an average one. Each order id counts once.
+    """
+    mentions = orders.select("order_id", F.lit(True).alias("is_order")).unionByName(
+        consultations.where(F.isnotnull("consultation_id")).select("order_id", "is_stuck"), allowMissingColumns=True
+    )
+    levels = (
+        mentions.where(F.isnotnull("order_id"))
+        .groupBy("order_id")
+        .agg(
+            F.bool_or("is_order").alias("is_known"),
+            F.count_if(F.isnull("is_order")).alias("contacts"),
+            F.count_if("is_stuck").alias("stuck"),
+        )
+        .where("is_known")
+        .groupBy(contact_level("contacts").alias("contact_level"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.sum("contacts").alias("consultation_count"),
+            F.sum("stuck").alias("stuck_count"),
+        )
+    )
+    shares = {
+        f"{noun}_share": ratio(f"{noun}_count", F.sum(f"{noun}_count").over(among_cells()))
+        for noun in ("order", "consultation")
+    }
+    return levels.withColumns(shares).withColumn("workload_factor", ratio("consultation_share", "order_share"))

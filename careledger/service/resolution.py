@@ -1,19 +1,32 @@
 """How long consultations take to resolve. All functions take the modelled consultations."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger import rules
-from careledger.functions.basics import ratio
-from careledger.functions.clock import business_hours, local_weekday
-from careledger.kpis.common import median_and_p90
-from careledger.operators.percentiles import VALUE, WEIGHT, histogram, merge_cells, read_percentiles
+from careledger.functions.basics import or_zero, quotient, ratio
+from careledger.functions.clock import MICROS_PER_DAY, business_hours, local_weekday, micros_between, utc_midnight
+from careledger.functions.desk import has_credible_end
+from careledger.kpis.measures import median_and_p90
+from careledger.operators.percentiles import (
+    VALUE,
+    WEIGHT,
+    decides_percentile,
+    histogram,
+    merge_cells,
+    ranked_cells,
+    read_percentiles,
+)
 from careledger.operators.totals import IS_TOTAL, also_in_total, in_trailing_windows
 
 CLOCKS = ("calendar", "business")
 
+# How finely durations are banded on a logarithmic scale. It affects only speed.
+BANDS_PER_LOG_HOUR = 3
+
 
 def business_resolution_hours(consultations: DataFrame, zone: str = rules.DESK_TIME_ZONE) -> DataFrame:
     """Each consultation's duration on the calendar and within the desk's opening hours."""
@@ -46,21 +59,29 @@ def business_vs_calendar_sla(consultations: DataFrame, zone: str = rules.DESK_TI
     )
 
 
-def rolling_resolution_sla(consultations: DataFrame, days: int, limit_hours: float = rules.SLA_HOURS) -> DataFrame:
-    """For each day with a resolution, the on-time share and exact 90th percentile of the trailing days."""
+def rolling_resolution_sla(consultations: DataFrame, days: int) -> DataFrame:
+    """For each day with a resolution, the on-time share and exact 90th percentile of the trailing days.
+
+    Copying every duration into all its windows would multiply the rows by ``days``. So windows are first
+    built from a few dozen bands per day, and single durations are fetched only for the band in which
+    a window's percentile lies.
+    """
+    fraction = 0.9
+    band = F.floor(F.asinh(VALUE) * BANDS_PER_LOG_HOUR)
     daily = histogram(_measured(consultations), ["resolution_date"], F.col("calendar_resolution_hours"))
-    windowed = in_trailing_windows(daily, "resolution_date", days)
-    ends_window = (F.col("report_date") == F.col("resolution_date")).cast("int")
-    cells = merge_cells(windowed.withColumn("on_last_day", ends_window), ["report_date"], ["on_last_day"])
-    windows = read_percentiles(
-        cells,
-        ["report_date"],
-        {"p90_hours": 0.9},
-        F.sum(WEIGHT).alias("resolved_count"),
-        F.sum(F.when(F.col(VALUE) <= limit_hours, F.col(WEIGHT)).otherwise(0)).alias("on_time_count"),
-        F.sum("on_last_day").alias("on_last_day"),
+    daily = daily.withColumn("band", band)
+
+    window_days = F.sequence(F.date_sub("report_date", days - 1), "report_date")
+    wanted = ranked_cells(_window_bands(daily, days), ["report_date"]).withColumn(
+        "resolution_date", F.explode_outer(F.when(decides_percentile(fraction), window_days))
+    )
+    exact = daily.withColumnsRenamed({VALUE: "hours", WEIGHT: "cases"})
+    is_exact = F.isnotnull("resolution_date")
+    refined = wanted.join(exact, ["resolution_date", "band"], "left").withColumns(
+        {VALUE: F.coalesce("hours", VALUE), WEIGHT: F.when(is_exact, or_zero("cases")).otherwise(F.col(WEIGHT))}
     )
-    return windows.where(F.col("on_last_day") > 0).select(
+    counts = [F.sum(WEIGHT).alias("resolved_count"), F.max("on_time_count").alias("on_time_count")]
+    return read_percentiles(refined, ["report_date"], {"p90_hours": fraction}, *counts).select(
         "report_date",
         "resolved_count",
         "on_time_count",
@@ -69,6 +90,50 @@ def rolling_resolution_sla(consultations: DataFrame, days: int, limit_hours: flo
     )
 
 
+def resolution_curve(consultations: DataFrame, as_of: date, by: Sequence[str]) -> DataFrame:
+    """For each group, the share of consultations resolved, lost or still open after each day of waiting.
+
+    Percentiles of resolved consultations ignore those that are stuck, and so flatter the desk. Here an
+    open one counts as waiting until ``as_of`` and as unobserved from then on (the Aalen-Johansen estimator).
+    Day 1 is the first 24 hours. Days on which nothing ends get no row, as the shares do not move.
+    """
+    horizon = utc_midnight(as_of)
+    has_ended = has_credible_end() & (F.col("resolution_timestamp") <= horizon)
+    last_seen = F.when(has_ended, F.col("resolution_timestamp")).otherwise(horizon)
+    waited = micros_between("consultation_timestamp", last_seen)
+    # An open consultation has been observed only for the days that it has completed.
+    last_day = F.when(has_ended, quotient(waited - 1, MICROS_PER_DAY) + 1).otherwise(quotient(waited, MICROS_PER_DAY))
+    exits = (
+        consultations.where((F.col("consultation_timestamp") < horizon) & (F.col("is_stuck") | has_credible_end()))
+        .groupBy(*by, last_day.alias("waiting_day"))
+        .agg(
+            F.count("*").alias("exits"),
+            F.count_if(has_ended & F.col("is_resolved")).alias("resolved_count"),
+            F.count_if(has_ended & F.col("is_closed_unresolved")).alias("lost_count"),
+        )
+    )
+    day_by_day = Window.partitionBy(*by).orderBy("waiting_day")
+    waiting = F.sum("exits").over(Window.partitionBy(*by).orderBy(F.desc("waiting_day")))
+    ended = F.col("resolved_count") + F.col("lost_count")
+    open_before = F.lag("open_share", 1, 1.0).over(day_by_day)
+    return (
+        exits.withColumn("waiting_count", waiting)
+        .where(ended > 0)
+        .withColumn("open_share", F.product(1 - ratio(ended, "waiting_count")).over(day_by_day))
+        .withColumn("share_per_case", open_before / F.col("waiting_count"))
+        .select(
+            *by,
+            "waiting_day",
+            "waiting_count",
+            "resolved_count",
+            "lost_count",
+            F.sum(F.col("share_per_case") * F.col("resolved_count")).over(day_by_day).alias("resolved_share"),
+            F.sum(F.col("share_per_case") * F.col("lost_count")).over(day_by_day).alias("lost_share"),
+            "open_share",
+        )
+    )
+
+
 def approx_resolution_percentiles(consultations: DataFrame, by: Sequence[str], rank_error: float) -> DataFrame:
     """Estimate the median and 90th percentile in one pass, per group and overall.
 
@@ -92,3 +157,18 @@ def _measured(consultations: DataFrame) -> DataFrame:
     return consultations.where(
         F.col("is_resolved") & F.isnotnull("consultation_timestamp") & F.isnotnull("resolution_timestamp")
     )
+
+
+def _window_bands(daily: DataFrame, days: int) -> DataFrame:
+    """The coarse histogram of each window that ends on a day with a resolution, beside its on-time count."""
+    on_time = F.when(F.col(VALUE) <= rules.SLA_HOURS, F.col(WEIGHT)).otherwise(0)
+    merged = [F.min(VALUE).alias(VALUE), F.sum(WEIGHT).alias(WEIGHT), F.sum("on_time").alias("on_time")]
+    daily_bands = daily.withColumn("on_time", on_time).groupBy("resolution_date", "band").agg(*merged)
+    window = Window.partitionBy("report_date")
+    return (
+        in_trailing_windows(daily_bands, "resolution_date", days)
+        .groupBy("report_date", "band")
+        .agg(*merged, F.max("resolution_date").alias("last_day"))
+        .withColumns({"on_time_count": F.sum("on_time").over(window), "last_day": F.max("last_day").over(window)})
+        .where(F.col("last_day") == F.col("report_date"))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careledger import rules
 from careledger.functions.basics import ratio
 from careledger.functions.clock import MICROS_PER_HOUR, micros_between
-from careledger.kpis.common import median_and_p90
+from careledger.kpis.measures import median_and_p90
 from careledger.operators.ordered import previous, running_max, with_running
 from careledger.operators.percentiles import VALUE, WEIGHT, histogram, read_percentiles
 

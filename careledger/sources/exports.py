@@ -1,68 +1,33 @@
-"""CSV exports of the source systems.
+"""CSV exports of the source systems: finding their files, reading them and loading them into tables.
 
-The format: one record per line; commas; optional double quotes around a whole field, inner ones
-doubled; an empty field is null; UTC timestamps; amounts with at most two decimals.
-
-Spark's CSV reader repairs bad quoting and rounds amounts without a word, which would turn a
-damaged line into a wrong figure. So files are read line by line, each line is parsed with
-``from_csv`` against the entity's declared schema, and a line that breaks the format is set aside
-with the reason. No line affects another.
+Spark's CSV reader repairs bad quoting and rounds amounts without a word, which would turn a damaged
+line into a wrong figure. So the files are read line by line. A line that breaks the export format is
+set aside with the reason, and the others are parsed as CSV under the entity's declared schema.
 """
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
 
-from careledger.functions.basics import first_match
 from careledger.runtime.folders import Folder
 from careledger.runtime.scratch import scratch_folder
+from careledger.sources.export_format import CSV_OPTIONS, SKIPPED, VERDICTS, fault, header_line, is_sound, verdict
 from careledger.sources.raw import MICRO_BATCH_BYTES, read_table
-from careledger.sources.schemas import AMOUNT, DAY, ENTITIES, INSTANT, TEXT
+from careledger.sources.schemas import ENTITIES
 from careledger.sources.warehouse import Transaction
 
-# What can become of a line, in the order in which it is tested.
-SKIPPED, BAD_QUOTE, BAD_WIDTH, BAD_VALUE, ACCEPTED = VERDICTS = (
-    "skipped",
-    "bad_quote",
-    "bad_width",
-    "bad_value",
-    "accepted",
-)
-
-# One field. The quantifiers are possessive so that very long lines need no deep backtracking stack.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-
-# How values must be written. The cast then decides whether a date or time really exists.
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_VALUE_PATTERNS = {DAY: _DATE, INSTANT: _DATE + r" \d\d:\d\d:\d\d", AMOUNT: r"-?\d{1,16}(\.\d\d?)?"}
-
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_TRUSTED_FILE = {**_DIALECT, "header": "true", "timeZone": "UTC"}
-
 
 def read_raw_csv(spark: SparkSession, path: str, entity: str) -> DataFrame:
     """Read files that are trusted to be sound. The first malformed record fails the job."""
-    reader = spark.read.schema(ENTITIES[entity]).options(**_TRUSTED_FILE)
-    return reader.csv(path, mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.schema(ENTITIES[entity]).options(**CSV_OPTIONS)
+    return reader.csv(path, header=True, mode="FAILFAST", enforceSchema=False)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder of CSV files that ``read_raw_csv`` or a spreadsheet can read."""
-    rows.write.options(**_TRUSTED_FILE).csv(path, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-
-
-def restore_exports(archive: DataFrame) -> str:
-    """Turn an archive of ``file_name`` and ``line`` back into files and return their scratch folder.
-
-    Each export becomes a folder ``file_name=NAME`` of parts, so a huge one is written in parallel.
-    """
-    path = f"{scratch_folder(archive.sparkSession, 'exports').path}/files"
-    archive.select("file_name", "line").write.partitionBy("file_name").text(path, lineSep="\r\n")
-    return path
+    rows.write.options(**CSV_OPTIONS).csv(path, header=True, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
 def export_folder(spark: SparkSession, data_dir: str, entity: str) -> str:
@@ -77,6 +42,18 @@ def export_folder(spark: SparkSession, data_dir: str, entity: str) -> str:
     return restore_exports(read_table(spark, data_dir, name))
 
 
+def restore_exports(archive: DataFrame) -> str:
+    """Turn an archive of ``file_name`` and ``line`` back into files and return their scratch folder.
+
+    Each export becomes a folder ``file_name=NAME`` of parts, so a huge one is written in parallel. The
+    name is percent-encoded, as not every file system takes every character.
+    """
+    path = f"{scratch_folder(archive.sparkSession, 'exports').path}/files"
+    lines = archive.select(F.url_encode("file_name").alias("file_name"), "line")
+    lines.write.partitionBy("file_name").text(path, lineSep="\r\n")
+    return path
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and ``line`` of every line in a folder of exports, whole or in parts."""
     return _lines(spark.read, Folder(spark, folder))
@@ -87,83 +64,25 @@ def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = MICRO_BATC
     return _lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes), Folder(spark, folder))
 
 
-def _lines(reader, folder: Folder) -> DataFrame:
-    if folder.holds("file_name=*"):
-        schema, file_name = "line string, file_name string", F.coalesce("file_name", F.lit(""))
-    else:
-        # File metadata is percent-encoded as in a URI, where a plus sign stands for itself.
-        schema = "line string"
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    line = F.col("line")
-    without_line_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    lines = reader.schema(schema).text(folder.path, lineSep="\n")
-    return lines.select(file_name.alias("file_name"), without_line_end.alias("line"))
-
-
-def header_line(entity: str) -> str:
-    """The first line of a sound export."""
-    return ",".join(ENTITIES[entity].names)
+def accepted_rows(lines: DataFrame, entity: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per sound line, after the ``keep`` columns of the line."""
+    record = F.from_csv("line", ENTITIES[entity].simpleString(), CSV_OPTIONS).alias("record")
+    return lines.where(is_sound(F.col("line"), entity)).select(*keep, record).select(*keep, "record.*")
 
 
-def parse_lines(lines: DataFrame, entity: str) -> DataFrame:
-    """Add each line's ``verdict`` and its typed ``record``, which counts only if it is accepted."""
-    schema = ENTITIES[entity]
+def rejected_lines(lines: DataFrame, entity: str) -> DataFrame:
+    """The damaged lines, each with its file and the reason."""
     line = F.col("line")
-    as_text = StructType([StructField(name, TEXT) for name in schema.names])
-    record = F.struct(*[_typed(F.col("_text")[field.name], field).alias(field.name) for field in schema])
-    invalid_values = [
-        F.col("_text")[field.name].isNotNull() & F.col("record")[field.name].isNull()
-        for field in schema
-        if field.dataType != TEXT
-    ]
-    misshapen = F.when(_is_whole_match(line, f"{_FIELD}(?:,{_FIELD})*+"), BAD_WIDTH).otherwise(BAD_QUOTE)
-    verdict = first_match(
-        [
-            (line.isin("", header_line(entity)), SKIPPED),
-            (~_is_whole_match(line, f"{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}"), misshapen),
-            (reduce(or_, invalid_values), BAD_VALUE),
-        ],
-        ACCEPTED,
-    )
-    # Filters are not pushed through a generator, so one on the verdict cannot repeat the parsing.
-    outcome = F.inline(F.array(F.struct(verdict.alias("verdict"), "record")))
-    return (
-        lines.withColumn("_text", F.from_csv(line, as_text.simpleString(), _DIALECT))
-        .withColumn("record", record)
-        .select(*lines.columns, outcome)
-    )
-
-
-def _typed(text: Column, field: StructField) -> Column:
-    """A field's value, or null if it is not written as the format demands."""
-    if field.dataType == TEXT:
-        return text
-    zoned = F.concat(text, F.lit("Z")) if field.dataType == INSTANT else text
-    return F.when(_is_whole_match(text, _VALUE_PATTERNS[field.dataType]), zoned.try_cast(field.dataType))
-
-
-def _is_whole_match(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A(?:{pattern})\z")
-
-
-def accepted_rows(parsed: DataFrame, *line_columns: str) -> DataFrame:
-    """The typed rows among parsed lines, after any columns of the line that are asked for."""
-    return parsed.where(F.col("verdict") == ACCEPTED).select(*line_columns, "record.*")
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The damaged ones among parsed lines, each with its file and the reason."""
-    damaged = F.col("verdict").isin(BAD_QUOTE, BAD_WIDTH, BAD_VALUE)
-    return parsed.where(damaged).select("file_name", F.col("verdict").alias("reason"), "line")
+    unsound = lines.where(~is_sound(line, entity)).select("file_name", fault(line, entity).alias("reason"), line)
+    return unsound.where(F.col("reason") != SKIPPED)
 
 
 def load_exports(pending: Transaction, lines_by_entity: Mapping[str, DataFrame]) -> None:
     """Replace each entity's typed table, and ``ENTITY_quarantine`` with its damaged lines."""
     tables = {}
     for entity, lines in lines_by_entity.items():
-        parsed = parse_lines(lines, entity)
-        tables[entity] = accepted_rows(parsed)
-        tables[f"{entity}_quarantine"] = rejected_lines(parsed)
+        tables[entity] = accepted_rows(lines, entity)
+        tables[f"{entity}_quarantine"] = rejected_lines(lines, entity)
     pending.replace_all(tables)
 
 
@@ -171,11 +90,23 @@ def audit_archive(archive: DataFrame, entity: str) -> DataFrame:
     """Per archived file: whether line 1 is the right header, and how many lines meet each verdict."""
     is_header = (F.col("line_no") == 1) & (F.col("line") == header_line(entity))
     return (
-        parse_lines(archive, entity)
+        archive.withColumn("verdict", verdict(F.col("line"), entity))
         .groupBy(F.lit(entity).alias("entity"), "file_name")
         .agg(
             F.bool_or(is_header).alias("header_ok"),
             F.count("*").alias("line_count"),
-            *[F.count_if(F.col("verdict") == verdict).alias(f"{verdict}_lines") for verdict in VERDICTS],
+            *[F.count_if(F.col("verdict") == name).alias(f"{name}_lines") for name in VERDICTS],
         )
     )
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
+    if folder.holds("file_name=*"):
+        schema, encoded_name = "line string, file_name string", F.coalesce("file_name", F.lit(""))
+    else:
+        # File metadata is percent-encoded as in a URI, where a plus sign stands for itself.
+        schema, encoded_name = "line string", F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    line = F.col("line")
+    without_line_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    lines = reader.schema(schema).text(folder.path, lineSep="\n")
+    return lines.select(F.url_decode(encoded_name).alias("file_name"), without_line_end.alias("line"))

@@ -18,7 +18,6 @@ def quality_report(orders: DataFrame, invoices: DataFrame, consultations: DataFr
     A row may fail several checks, and all rows of a repeated id fail.
     """
     invoice_key = invoice_surrogate_key("order_id", "invoice_id", "invoice_status", "refund_amount")
-    known_orders = orders.select("order_id").dropna().distinct().withColumn("is_known", F.lit(True))
     results = [
         _row_checks(
             "shop_orders",
@@ -28,7 +27,6 @@ def quality_report(orders: DataFrame, invoices: DataFrame, consultations: DataFr
             other_currency=_has_no_rate("order_currency"),
             paid_before_order=utc_date("order_paid_date") < utc_date("order_date"),
         ),
-        _repeats("shop_orders", orders, F.col("order_id"), "repeated_id"),
         _row_checks(
             "invoices",
             invoices,
@@ -36,8 +34,6 @@ def quality_report(orders: DataFrame, invoices: DataFrame, consultations: DataFr
             null_amount=F.isnull("total_invoice_gross") | F.isnull("refund_amount"),
             other_currency=_has_no_rate("invoice_currency"),
         ),
-        _repeats("invoices", invoices, invoice_key, "repeated_key"),
-        _unknown_orders("invoices", invoices, known_orders),
         _row_checks(
             "consultations",
             consultations,
@@ -46,8 +42,9 @@ def quality_report(orders: DataFrame, invoices: DataFrame, consultations: DataFr
             done_without_end=(F.col("current_status") == rules.DONE) & F.isnull("resolution_time"),
             ends_before_start=F.col("resolution_time") < F.col("consultation_date"),
         ),
-        _repeats("consultations", consultations, F.col("consultation_id"), "repeated_id"),
-        _unknown_orders("consultations", consultations, known_orders),
+        _repeat_check("invoices", invoices, invoice_key, "repeated_key"),
+        _repeat_check("consultations", consultations, F.col("consultation_id"), "repeated_id"),
+        _order_id_checks(shop_orders=orders, invoices=invoices, consultations=consultations),
     ]
     return reduce(DataFrame.unionByName, results)
 
@@ -57,24 +54,36 @@ def _has_no_rate(currency: str) -> Column:
 
 
 def _row_checks(table: str, rows: DataFrame, **failures: Column) -> DataFrame:
-    return _tally(table, rows.withColumn("count", F.lit(1)), failures)
+    return _in_one_pass(rows, *[_outcome(table, check, fails, F.lit(1)) for check, fails in failures.items()])
 
 
-def _repeats(table: str, rows: DataFrame, key: Column, check: str) -> DataFrame:
+def _repeat_check(table: str, rows: DataFrame, key: Column, check: str) -> DataFrame:
     per_key = rows.groupBy(key.alias("key")).count()
-    return _tally(table, per_key, {check: F.isnotnull("key") & (F.col("count") > 1)})
-
-
-def _unknown_orders(table: str, rows: DataFrame, known_orders: DataFrame) -> DataFrame:
-    per_order = rows.groupBy("order_id").count().join(known_orders, "order_id", "left")
-    return _tally(table, per_order, {"unknown_order": F.isnotnull("order_id") & F.isnull("is_known")})
-
-
-def _tally(table: str, counted: DataFrame, failures: dict[str, Column]) -> DataFrame:
-    """Evaluate several checks in one pass over rows that each stand for ``count`` raw rows."""
-    checks = [
-        F.struct(F.lit(check).alias("check_name"), or_zero(F.sum(F.when(fails, F.col("count")))).alias("failed_rows"))
-        for check, fails in failures.items()
-    ]
-    totals = counted.agg(F.array(*checks).alias("checks"), or_zero(F.sum("count")).alias("total_rows"))
-    return totals.select(F.lit(table).alias("table_name"), F.inline("checks"), "total_rows")
+    return _in_one_pass(per_key, _outcome(table, check, F.isnotnull("key") & (F.col("count") > 1), F.col("count")))
+
+
+def _order_id_checks(**tables: DataFrame) -> DataFrame:
+    """Repeated and unknown order ids. Counting each id's rows in all tables at once needs no join."""
+    mentions = [rows.select("order_id", F.lit(name).alias("source")) for name, rows in tables.items()]
+    row_counts = [F.count_if(F.col("source") == name).alias(name) for name in tables]
+    is_id, order_rows = F.isnotnull("order_id"), F.col("shop_orders")
+    return _in_one_pass(
+        reduce(DataFrame.union, mentions).groupBy("order_id").agg(*row_counts),
+        _outcome("shop_orders", "repeated_id", is_id & (order_rows > 1), order_rows),
+        _outcome("invoices", "unknown_order", is_id & (order_rows == 0), F.col("invoices")),
+        _outcome("consultations", "unknown_order", is_id & (order_rows == 0), F.col("consultations")),
+    )
+
+
+def _outcome(table: str, check: str, fails: Column, raw_rows: Column) -> Column:
+    """Aggregate: a line of the report, over rows that each stand for so many ``raw_rows``."""
+    return F.struct(
+        F.lit(table).alias("table_name"),
+        F.lit(check).alias("check_name"),
+        or_zero(F.sum(F.when(fails, raw_rows))).alias("failed_rows"),
+        or_zero(F.sum(raw_rows)).alias("total_rows"),
+    )
+
+
+def _in_one_pass(rows: DataFrame, *outcomes: Column) -> DataFrame:
+    return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

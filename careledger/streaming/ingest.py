@@ -9,7 +9,7 @@ from careledger.incremental.changes import append_once, first_deliveries
 from careledger.models.intermediate import int_invoices
 from careledger.models.staging import stg_consultations, stg_invoices
 from careledger.operators.joins import lookup_join
-from careledger.sources.exports import accepted_rows, parse_lines, rejected_lines
+from careledger.sources.exports import accepted_rows, rejected_lines
 from careledger.sources.warehouse import Transaction
 from careledger.streaming.sink import StreamJob
 
@@ -17,11 +17,12 @@ from careledger.streaming.sink import StreamJob
 def consultation_exports(lines: DataFrame, table: str = "ingested_consultations") -> StreamJob:
     """Append the sound lines of consultation exports, staged, and the damaged ones to ``TABLE_quarantine``."""
 
-    def apply(pending: Transaction, parsed: DataFrame) -> None:
-        pending.append(table, stg_consultations(accepted_rows(parsed, "file_name"), keep=("file_name",)))
-        pending.append(f"{table}_quarantine", rejected_lines(parsed))
+    def apply(pending: Transaction, batch: DataFrame) -> None:
+        origin = ("file_name",)
+        pending.append(table, stg_consultations(accepted_rows(batch, "consultations", origin), origin))
+        pending.append(f"{table}_quarantine", rejected_lines(batch, "consultations"))
 
-    return StreamJob(table, parse_lines(lines, "consultations"), apply)
+    return StreamJob(table, lines, apply)
 
 
 def invoice_events(additions: DataFrame, table: str = "ingested_invoice_events") -> StreamJob:

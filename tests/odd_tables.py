@@ -11,7 +11,7 @@ from decimal import Decimal
 from random import Random
 
 from careledger import rules
-from careledger.sources.exports import header_line
+from careledger.sources.export_format import header_line
 from tests.builders import archived, at
 
 # The last two sort differently by code point than by UTF-16 unit; the two before are one name in two forms.
