@@ -11,6 +11,7 @@ from careledger.sources.exports import write_csv
 
 # How an option is read, by the type of the parameter behind it. Anything else is text.
 _READERS = {int: int, float: float, date: date.fromisoformat}
+_TARGET_HELP = "the warehouse folder; without it, no table is kept"
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -25,9 +26,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder for the result; without it, the first rows are printed")
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="of the output")
         for setting in list(inspect.signature(query).parameters.values())[2:]:
-            about = "the warehouse folder; without it, nothing is kept" if setting.name == "target" else "default: %(default)s"
-            option = f"--{setting.name.replace('_', '-')}"
-            command.add_argument(option, type=_READERS.get(setting.annotation, str), default=setting.default, help=about)
+            command.add_argument(
+                f"--{setting.name.replace('_', '-')}",
+                type=_READERS.get(setting.annotation, str),
+                default=setting.default,
+                help=_TARGET_HELP if setting.name == "target" else "default: %(default)s",
+            )
     return parser
 
 

@@ -25,14 +25,14 @@ def apply_in_batches(
         F.count("*"), F.bit_xor(F.xxhash64(*arrivals.columns)), F.percentile_approx("at", quantiles)
     ).first()
 
-    progress = warehouse.snapshot().progress.get(job)
+    progress = warehouse.snapshot().bookmarks.get(job)
     if not progress or progress["feeds"] != [row_count, checksum]:
         progress = {"feeds": [row_count, checksum], "cuts": sorted(set((cuts or [])[:-1])), "applied": 0}
     limits = [None, *progress["cuts"], None]
     for number in range(progress["applied"], len(limits) - 1):
         with warehouse.transaction() as pending:
             apply(pending, *[_arrived_in(feed, limits[number], limits[number + 1]) for feed in feeds])
-            pending.progress[job] = {**progress, "applied": number + 1}
+            pending.bookmarks[job] = {**progress, "applied": number + 1}
 
 
 def _position(feed: DataFrame) -> str:

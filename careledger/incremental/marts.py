@@ -10,8 +10,9 @@ from careledger.incremental.tables import InvoiceRollup
 from careledger.models.layers import Layers
 from careledger.models.operations import mart_ops_kpis
 from careledger.models.reconciliation import mart_revenue_reconciliation
-from careledger.operators.joins import lookup_join, null_safe_join
+from careledger.operators.joins import named_in, null_safe_join
 from careledger.runtime.scratch import materialize
+from careledger.runtime.threads import side_by_side
 from careledger.sources.warehouse import Snapshot, Transaction
 
 
@@ -41,13 +42,15 @@ class CurrentReconciliation:
 
     def apply(self, pending: Transaction, order_changes: DataFrame, invoice_additions: DataFrame) -> None:
         """Apply a batch of each feed."""
-        changed_orders = self._orders.merge(pending, order_changes)
-        changed_groups = self._groups.apply(pending, invoice_additions)
-        touched = changed_orders.select("order_id").union(changed_groups.select("order_id")).distinct()
-        reworked = self._reconcile(
-            lookup_join(self._orders.rows(pending), touched, ["order_id"], "left_semi"),
-            null_safe_join(self._groups.rows(pending), touched, ["order_id"], "left_semi"),
+        changed_orders, changed_groups = side_by_side(
+            pending.spark,
+            lambda: self._orders.merge(pending, order_changes),
+            lambda: self._groups.apply(pending, invoice_additions),
         )
+        touched = changed_orders.select("order_id").union(changed_groups.select("order_id")).distinct()
+        orders = materialize(named_in(self._orders.rows(pending), touched, "order_id"), "touched-orders")
+        groups = null_safe_join(self._groups.rows(pending), touched, ["order_id"], "left_semi")
+        reworked = self._reconcile(orders, groups)
         units = touched.withColumn("is_anonymous_order", F.lit(False))
         pending.upsert(self.table, reworked, units.columns, clear=units)
 
@@ -87,19 +90,25 @@ class CurrentOpsMart:
     def apply(self, pending: Transaction, consultation_changes: DataFrame, order_changes: DataFrame) -> None:
         """Apply a batch of each feed."""
         before = self._consultations.rows(pending)
-        changed = self._consultations.merge(pending, consultation_changes)
-        changed_orders = self._orders.merge(pending, order_changes)
-        replaced = lookup_join(before, changed.select("consultation_id"), ["consultation_id"], "left_semi")
-        links = replaced.unionByName(live_rows(changed)).unionByName(
-            changed_orders.select("order_id"), allowMissingColumns=True
+        changed, changed_orders = side_by_side(
+            pending.spark,
+            lambda: self._consultations.merge(pending, consultation_changes),
+            lambda: self._orders.merge(pending, order_changes),
         )
-        touched = materialize(links.select(_unit("order_id")).distinct(), "touched")
-        consultations = self._consultations.rows(pending).select("*", _unit("order_id"))
-        orders = self._orders.rows(pending).withColumn("unit", _order_unit("order_id"))
-        reworked = self._build(
-            lookup_join(consultations, touched, ["unit"], "left_semi", spread_by=["consultation_id"]),
-            lookup_join(orders, touched, ["unit"], "left_semi"),
+        old_and_new = named_in(before, changed, "consultation_id").unionByName(live_rows(changed))
+        units = old_and_new.select(_unit("order_id")).union(changed_orders.select(_order_unit("order_id")))
+        touched = materialize(units.distinct(), "touched")
+
+        def touched_rows(rows: DataFrame, unit: Column) -> DataFrame:
+            """Written down, so that the stored table is read once however often the mart reads these."""
+            return materialize(named_in(rows.withColumn("unit", unit), touched, "unit"), "touched-rows")
+
+        consultations, orders = side_by_side(
+            pending.spark,
+            lambda: touched_rows(self._consultations.rows(pending), _unit("order_id")),
+            lambda: touched_rows(self._orders.rows(pending), _order_unit("order_id")),
         )
+        reworked = self._build(consultations, orders)
         pending.upsert(self.table, reworked, ["unit"], clear=touched)
 
     def rows(self, stored: Snapshot) -> DataFrame:

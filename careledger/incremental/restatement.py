@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from careledger.finance.gap import reconciliation_run_diff
 from careledger.incremental.changes import with_additions, with_changes
 from careledger.models.layers import Layers
-from careledger.operators.joins import lookup_join
+from careledger.operators.joins import named_in
 from careledger.sources.warehouse import Warehouse
 
 PUBLISHED_MART = "published_revenue_reconciliation"
@@ -15,14 +15,14 @@ PUBLISHED_MART = "published_revenue_reconciliation"
 
 def caught_up_mart(orders: DataFrame, invoices: DataFrame, changes: DataFrame, additions: DataFrame) -> DataFrame:
     """The reconciliation mart of the snapshots together with their whole feeds."""
-    layers = Layers.of(shop_orders=with_changes(orders, changes, "order_id"), invoices=with_additions(invoices, additions))
-    return layers.mart_revenue_reconciliation
+    orders, invoices = with_changes(orders, changes, "order_id"), with_additions(invoices, additions)
+    return Layers.of(shop_orders=orders, invoices=invoices).mart_revenue_reconciliation
 
 
 def effect_of_feeds(orders: DataFrame, invoices: DataFrame, changes: DataFrame, additions: DataFrame) -> DataFrame:
     """The orders whose discrepancy the feeds open, clear or change. Only orders that they name are reconciled."""
-    named = changes.select("order_id").union(additions.select("order_id")).distinct()
-    orders, invoices = (lookup_join(rows, named, ["order_id"], "left_semi") for rows in (orders, invoices))
+    named = changes.select("order_id").union(additions.select("order_id"))
+    orders, invoices = named_in(orders, named, "order_id"), named_in(invoices, named, "order_id")
     before = Layers.of(shop_orders=orders, invoices=invoices).mart_revenue_reconciliation
     return reconciliation_run_diff(before, caught_up_mart(orders, invoices, changes, additions))
 

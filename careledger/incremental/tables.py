@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from careledger.incremental.changes import Mirror, append_once
 from careledger.models.intermediate import INVOICE_GROUP_KEYS, as_invoice_groups, merge_invoice_groups
 from careledger.models.layers import Layers
-from careledger.operators.joins import lookup_join, null_safe_join
+from careledger.operators.joins import named_in, null_safe_join
 from careledger.service.statuses import status_changes, status_periods
 from careledger.sources.warehouse import Snapshot, Transaction
 
@@ -76,8 +76,8 @@ class StatusHistory:
     def apply(self, pending: Transaction, changes: DataFrame) -> None:
         """Merge a batch of consultation changes."""
         log = f"{self.table}_changes"
-        touched = append_once(pending, log, status_changes(changes), "change_id").select("consultation_id").distinct()
-        affected = lookup_join(pending.read(log), touched, ["consultation_id"], "left_semi", spread_by=["change_id"])
+        added = append_once(pending, log, status_changes(changes), "change_id")
+        affected = named_in(pending.read(log), added, "consultation_id", spread_by=["change_id"])
         pending.upsert(self.table, status_periods(affected), ["consultation_id"])
 
     def rows(self, stored: Snapshot) -> DataFrame:

@@ -16,15 +16,14 @@ PAYMENT_TERM_DAYS = 30
 # A customer's record counts how many of their orders were still unpaid so many hours after placing.
 WAITING_HOURS = {"placed": 0, "waited_hours": 6, "waited_days": 10 * 24, "overdue": (PAYMENT_TERM_DAYS + 1) * 24}
 _DELAYS = tuple(WAITING_HOURS)[1:]
+_TERMS = ("product_name", "user_country", "order_currency")
 
 MODEL = RiskModel(
     "late_payment_risk",
     outcome="paid_late",
     features=(
-        "product_name",
-        "user_country",
-        "order_currency",
-        "log_amount",
+        *_TERMS,
+        "price_class",
         *[f"times_{name}" for name in WAITING_HOURS],
         *[f"share_{name}" for name in _DELAYS],
     ),
@@ -37,9 +36,7 @@ def orders_with_record(orders: DataFrame) -> DataFrame:
     Orders and the marks that they leave on the record form one timeline per customer. A mark is timed
     when it becomes known, and an order sees only marks strictly before it, so never its own.
     """
-    terms = F.struct(
-        F.col("order_timestamp").alias("at"), "customer_id", "product_name", "user_country", "order_currency", "order_amount"
-    )
+    terms = F.struct(F.col("order_timestamp").alias("at"), "customer_id", *_TERMS, "order_amount")
     placed = (
         orders.where(F.isnotnull("order_id"))
         .groupBy("order_id")
@@ -52,17 +49,21 @@ def orders_with_record(orders: DataFrame) -> DataFrame:
     )
     entries = [F.struct(F.lit(None).cast("string").alias("mark"), F.col("at").alias("known_at"))]
     entries += [_mark(name, hours) for name, hours in WAITING_HOURS.items()]
-    timeline = placed.select("*", F.inline(F.array_compact(F.array(*entries))))
+    order = F.when(F.isnull("mark"), F.struct("order_id", "at", "paid_at", *_TERMS, "order_amount"))
+    timeline = placed.select("*", F.inline(F.array_compact(F.array(*entries)))).select(
+        "customer_id", "known_at", "mark", order.alias("order")
+    )
     counts = {name: running_total((F.col("mark") == name).cast("int")) for name in WAITING_HOURS}
     placed_on = utc_date("at")
     return (
         with_running(timeline, ["customer_id"], ["known_at", "mark"], **counts)
         .where(F.isnull("mark"))
+        .select("order.*", *counts)
         .withColumns(
             {
                 "placed_on": placed_on,
                 "paid_late": ~or_false(F.datediff(utc_date("paid_at"), placed_on) <= PAYMENT_TERM_DAYS),
-                "log_amount": F.log1p(F.abs("order_amount")),
+                "price_class": F.floor(F.asinh("order_amount") * 2).cast("string"),
                 **{f"times_{name}": F.least(name, F.lit(4)).cast("string") for name in WAITING_HOURS},
                 **{f"share_{name}": F.col(name) / (F.col("placed") + 1) for name in _DELAYS},
             }

@@ -21,7 +21,9 @@ def sla_breach_risk_model(
     return sla_breach.score(consultations, cutoff, warehouse)
 
 
-def churn_risk_model(spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = _CUTOFF) -> DataFrame:
+def churn_risk_model(
+    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = _CUTOFF
+) -> DataFrame:
     """Score each subscriber at the cutoff for their risk of not ordering again within 90 days."""
     layers, warehouse = Layers.read(spark, data_dir), Warehouse(spark, target)
     days = [*churn.training_days(cutoff), cutoff]

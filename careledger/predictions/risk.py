@@ -30,21 +30,27 @@ class RiskModel:
     """The precision of each coefficient's normal prior. It matters for rare categories only."""
 
     def fit(self, examples: DataFrame, warehouse: Warehouse) -> None:
-        """Learn from examples with a known outcome, and make the result the warehouse's current model."""
+        """Learn from examples with a known outcome, and make the result the warehouse's current model.
+
+        Equal examples are counted first, so every pass of the solver reads far fewer, weighted rows.
+        """
+        label = F.col(self.outcome).cast("double").alias("label")
+        counted = examples.where(F.isnotnull(self.outcome)).groupBy(label, *self.features).count()
         # One featureless example of each outcome keeps the fit defined when the past is empty or one-sided.
-        neutral = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-        labelled = examples.select(F.col(self.outcome).cast("double").alias("label"), *self.features).dropna(subset="label")
-        training = materialize(labelled.unionByName(neutral, allowMissingColumns=True), "examples")
+        outcomes = examples.sparkSession.range(2, numPartitions=1)
+        neutral = outcomes.select(F.col("id").cast("double").alias("label"), F.lit(1).alias("count"))
+        training = materialize(counted.unionByName(neutral, allowMissingColumns=True), "examples")
+        penalty = self.prior_strength / training.agg(F.sum("count")).first()[0]
         stages = [
             FeatureHasher(inputCols=list(self.features), outputCol="features", numFeatures=self.hash_slots),
-            LogisticRegression(regParam=self.prior_strength / training.count(), standardization=False, tol=1e-5),
+            LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-5),
         ]
         folder = f"_models/{self.name}/{uuid4().hex}"
         Pipeline(stages=stages).fit(training).save(f"{warehouse.root.path}/{folder}")
         with warehouse.transaction() as pending:
-            pending.progress[self.name] = folder
+            pending.bookmarks[self.name] = folder
 
     def score(self, rows: DataFrame, warehouse: Warehouse, column: str) -> DataFrame:
         """Add the outcome's probability under the warehouse's current model."""
-        model = PipelineModel.load(f"{warehouse.root.path}/{warehouse.snapshot().progress[self.name]}")
+        model = PipelineModel.load(f"{warehouse.root.path}/{warehouse.snapshot().bookmarks[self.name]}")
         return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(column))

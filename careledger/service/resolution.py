@@ -21,6 +21,7 @@ from careledger.operators.percentiles import (
     read_percentiles,
 )
 from careledger.operators.totals import IS_TOTAL, also_in_total, in_trailing_windows
+from careledger.runtime.scratch import materialize
 
 CLOCKS = ("calendar", "business")
 
@@ -69,7 +70,7 @@ def rolling_resolution_sla(consultations: DataFrame, days: int) -> DataFrame:
     fraction = 0.9
     band = F.floor(F.asinh(VALUE) * BANDS_PER_LOG_HOUR)
     daily = histogram(_measured(consultations), ["resolution_date"], F.col("calendar_resolution_hours"))
-    daily = daily.withColumn("band", band)
+    daily = materialize(daily.withColumn("band", band), "daily-durations")
 
     window_days = F.sequence(F.date_sub("report_date", days - 1), "report_date")
     wanted = ranked_cells(_window_bands(daily, days), ["report_date"]).withColumn(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger import rules
-from careledger.functions.basics import ratio
+from careledger.functions.basics import or_false, ratio
 from careledger.functions.clock import MICROS_PER_HOUR, micros_between
 from careledger.kpis.measures import median_and_p90
 from careledger.operators.ordered import previous, running_max, with_running
@@ -33,8 +33,9 @@ def status_periods(changes: DataFrame) -> DataFrame:
         valid_from=running_max("changed_at"),
         before=previous(F.struct("op", "current_status")),
     )
-    continues = (F.col("before.op") != rules.DELETE) & F.col("before.current_status").eqNullSafe(F.col("current_status"))
-    boundaries = logged.where(is_delete | ~continues.eqNullSafe(True)).drop("before", "changed_at")
+    same_status = F.col("before.current_status").eqNullSafe(F.col("current_status"))
+    continues = or_false((F.col("before.op") != rules.DELETE) & same_status)
+    boundaries = logged.where(is_delete | ~continues).drop("before", "changed_at")
     newest_first = boundaries.withColumn("age", F.bitwise_not("change_id"))
     periods = with_running(newest_first, ["consultation_id"], ["age"], valid_to=previous("valid_from"))
     return periods.where(~is_delete).select(

@@ -55,10 +55,11 @@ class Snapshot:
     """The tables as of one commit. Later commits do not alter what it reads."""
 
     def __init__(self, root: Folder, commit: Mapping):
+        self.spark = root.spark
         self._root = root
         self.tables = {name: Table(**table) for name, table in commit.get("tables", {}).items()}
-        self.progress: dict[str, object] = commit.get("progress", {})
-        """How far each job has got. It is committed together with the rows."""
+        self.bookmarks: dict[str, object] = commit.get("bookmarks", {})
+        """What each job notes for its next run, such as its last batch. It is committed with the rows."""
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -69,14 +70,18 @@ class Snapshot:
             rows = self._latest_revisions(table, rows).where(F.col(CLEARED).isNull())
         return rows.select(*columns)
 
+    def create_views(self) -> None:
+        """Make every table available to Spark SQL under its name, for this session."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(REVISION, "long").add(CLEARED, "boolean")
-        spark = self._root.spark
         paths = sorted(f"{self._root.path}/{folder}" for folder in folders)
         if not (table.partition_column and paths):
-            return spark.read.schema(schema).parquet(*paths)
+            return self.spark.read.schema(schema).parquet(*paths)
         writes = [
-            spark.read.schema(schema).option("basePath", write).parquet(*partitions)
+            self.spark.read.schema(schema).option("basePath", write).parquet(*partitions)
             for write, partitions in groupby(paths, dirname)
         ]
         return reduce(DataFrame.unionByName, writes)
@@ -98,7 +103,7 @@ class Transaction(Snapshot):
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace tables that do not depend on each other, all at the same time."""
-        side_by_side(self._root.spark, *[partial(self.replace, name, rows) for name, rows in tables.items()])
+        side_by_side(self.spark, *[partial(self.replace, name, rows) for name, rows in tables.items()])
 
     def replace_partition(self, name: str, rows: DataFrame, value: date) -> None:
         """Replace one partition by those ``rows`` that belong to it. No other file is touched."""
@@ -166,7 +171,7 @@ class Warehouse:
         pending = Transaction(self.root, self._load(number))
         yield pending
         tables = {name: asdict(table) for name, table in pending.tables.items()}
-        commit = json.dumps({"tables": tables, "progress": pending.progress})
+        commit = json.dumps({"tables": tables, "bookmarks": pending.bookmarks})
         self._commits.publish_text(_commit_name(number + 1), commit)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

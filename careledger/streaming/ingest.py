@@ -8,7 +8,8 @@ from careledger.functions.basics import first_match
 from careledger.incremental.changes import append_once, first_deliveries
 from careledger.models.intermediate import int_invoices
 from careledger.models.staging import stg_consultations, stg_invoices
-from careledger.operators.joins import lookup_join
+from careledger.operators.joins import lookup_join, named_in
+from careledger.runtime.scratch import cached
 from careledger.sources.exports import accepted_rows, rejected_lines
 from careledger.sources.warehouse import Transaction
 from careledger.streaming.sink import StreamJob
@@ -42,13 +43,10 @@ def currency_gate(
     order_states = orders.unionByName(order_changes.where(F.col("op") != rules.DELETE).select(*orders.columns))
 
     def apply(pending: Transaction, batch: DataFrame) -> None:
-        judged = currency_verdicts(first_deliveries(pending, batch, "event_id", table, quarantine), order_states)
-        judged.persist()
-        try:
+        events = first_deliveries(pending, batch, "event_id", table, quarantine)
+        with cached(currency_verdicts(events, named_in(order_states, batch, "order_id"))) as judged:
             pending.append(table, judged.where(F.col("verdict") == "passed"))
             pending.append(quarantine, judged.where(F.col("verdict") != "passed"))
-        finally:
-            judged.unpersist()
 
     return StreamJob(table, additions, apply)
 

@@ -12,6 +12,7 @@ from careledger.functions.clock import utc_date
 from careledger.functions.money import EUR_TOTAL, eur_total, fx_to_eur, net_revenue
 from careledger.incremental.changes import append_once
 from careledger.models.layers import Layers
+from careledger.operators.joins import named_in
 from careledger.sources.warehouse import Transaction
 from careledger.streaming.sink import StreamJob
 
@@ -33,7 +34,11 @@ def daily_invoice_revenue(invoices: DataFrame, table: str = "daily_invoice_reven
 
 
 def order_balances(
-    order_changes: DataFrame, additions: DataFrame, orders: DataFrame, invoices: DataFrame, table: str = "order_balances"
+    order_changes: DataFrame,
+    additions: DataFrame,
+    orders: DataFrame,
+    invoices: DataFrame,
+    table: str = "order_balances",
 ) -> StreamJob:
     """Keep every order's net revenue beside its invoiced net; ``is_in_feed`` marks those that a feed named.
 
@@ -92,7 +97,9 @@ def uninvoiced_payments(
     """
     is_billing = F.col("total_invoice_gross") > 0
     payments = order_changes.where((F.col("op") != rules.DELETE) & F.isnotnull("order_paid_date")).select(
-        "order_id", utc_date("order_paid_date").alias("paid_date"), is_single_purchase("product_name").alias("is_priority")
+        "order_id",
+        utc_date("order_paid_date").alias("paid_date"),
+        is_single_purchase("product_name").alias("is_priority"),
     )
     billings = additions.where(is_billing).select("order_id", utc_date("received_at").alias("billed_on"))
     per_order = (
@@ -108,10 +115,11 @@ def uninvoiced_payments(
 
     def apply(pending: Transaction, changed: DataFrame) -> None:
         deadline = F.date_add("paid_date", grace_days)
+        billed_before = named_in(invoices.where(is_billing), changed, "order_id").select("order_id").distinct()
         alerts = (
             changed.withColumn("paid_date", F.explode("paid_dates"))
             .where(F.isnull("billed_on") | (F.col("billed_on") > deadline))
-            .join(invoices.where(is_billing).select("order_id").distinct(), "order_id", "left_anti")
+            .join(billed_before, "order_id", "left_anti")
             .select(
                 "order_id",
                 "paid_date",

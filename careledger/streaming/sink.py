@@ -1,11 +1,13 @@
 """Writing a stream into a warehouse exactly once."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from careledger.runtime.scratch import cached
 from careledger.sources.warehouse import Transaction, Warehouse
 
 
@@ -49,15 +51,9 @@ class StreamJob:
         return warehouse.read(self.table)
 
     def _commit(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-        if number <= warehouse.snapshot().progress.get(self.table, -1):
-            # The rows are stored, but Spark saves its own state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        if self.is_aggregate:
-            batch.persist()
-        try:
-            with warehouse.transaction() as pending:
-                self.apply(pending, batch)
-                pending.progress[self.table] = number
-        finally:
-            batch.unpersist()
+        # A stateful batch is computed exactly once, even if it is stored already: that is when Spark saves its state.
+        with cached(batch) if self.is_aggregate else nullcontext():
+            if number > warehouse.snapshot().bookmarks.get(self.table, -1):
+                with warehouse.transaction() as pending:
+                    self.apply(pending, batch)
+                    pending.bookmarks[self.table] = number

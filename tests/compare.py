@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from careledger.sources.schemas import RAW_TABLES
@@ -53,7 +54,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """Demand equal column names, types and rows. Only floats may differ, in their last digits."""
     actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    assert_rows(actual, tuples(expected))
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    for name, found, wanted in zip(actual.column_names, _sorted(actual).columns, _sorted(expected).columns):
+        if not found.equals(wanted.cast(found.type)):
+            for one, other in zip(found.to_pylist(), wanted.to_pylist()):
+                assert _equal(one, other), f"{name}: {one!r} != {other!r}"
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
@@ -68,6 +73,13 @@ def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
 
+def _sorted(table: pa.Table) -> pa.Table:
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    rounded = [pc.round(column, 6) for column in table.columns if pa.types.is_floating(column.type)]
+    keys = pa.table({str(number): column for number, column in enumerate(exact + rounded)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
 def _columns(table: pa.Table) -> list[str]:
     return [f"{field.name} {field.type}".replace("large_", "") for field in table.schema]
 

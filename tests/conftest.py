@@ -69,6 +69,7 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 def at_scale(spark, monkeypatch) -> Iterator[None]:
     """Make small inputs take the plans of large ones, in a session that is not on UTC."""
     monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 10)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -54,6 +54,9 @@ class _Maker:
     def arrival(self) -> datetime:
         return at("2025-06-26") + timedelta(days=self.random.randrange(36), seconds=self.pick(SECONDS_LATER))
 
+    def exchange_rate(self) -> Decimal:
+        return Decimal(self.random.randrange(10**5, 10**7)) / 10**6
+
     def with_nulls(self, row: dict) -> dict:
         return {name: None if self.chance(0.06) else value for name, value in row.items()}
 
@@ -78,7 +81,8 @@ class _Maker:
         issued = self.instant().date() + timedelta(self.pick(DAYS_LATER))
         number = self.random.randrange(self.size * 2)
         is_refund = self.chance(0.25)
-        odd_ids = [f"INV-{number:018d}", f"INV-{number:019d}", f"inv-{number}", f"INV-{number}\n", "INV-" + "9" * 18, ""]
+        padded = [f"INV-{number:018d}", f"INV-{number:019d}"]
+        odd_ids = [*padded, f"inv-{number}", f"INV-{number}\n", "INV-" + "9" * 18, ""]
         return self.with_nulls(
             {
                 "invoice_id": None if is_refund else self.pick([f"INV-{number}"] * 30 + odd_ids),
@@ -120,7 +124,8 @@ class _Maker:
         for change_id in range(self.size):
             op, row = self.pick(["insert"] * 3 + ["update"] * 4 + ["delete", "delete", "DELETE"]), make()
             payload = {key: row[key]} if op == "delete" and self.chance(0.7) else row
-            rows.append({**dict.fromkeys(row), **payload, "change_id": change_id, "changed_at": self.arrival(), "op": op})
+            header = {"change_id": change_id, "changed_at": self.arrival(), "op": op}
+            rows.append({**dict.fromkeys(row), **payload, **header})
         return self.with_repeats(rows)
 
     def additions(self) -> list[dict]:
@@ -160,7 +165,7 @@ def odd_tables(seed: int, size: int = 240) -> dict[str, list[dict]]:
         "invoices_csv": make.exports(make.invoice, "invoices"),
         "consultations_csv": make.exports(make.consultation, "consultations"),
         "fx_rates": [
-            {"rate_date": quoted, "currency": currency, "eur_rate": Decimal(make.random.randrange(10**5, 10**7)) / 10**6}
+            {"rate_date": quoted, "currency": currency, "eur_rate": make.exchange_rate()}
             for quoted in quoted_days
             for currency in ("CHF", "GBP", "EUR")
         ],
