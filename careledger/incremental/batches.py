@@ -2,37 +2,70 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careledger.sources.warehouse import Warehouse
+from careledger.sources.warehouse import Snapshot, Transaction, Warehouse
 
 DEFAULT_BATCHES = 3
 
 
-def apply_in_batches(
-    warehouse: Warehouse, job: str, feeds: Sequence[DataFrame], apply: Callable[..., object], batches: int
-) -> None:
-    """Cut the feeds into time spans of about equal size and commit ``apply(pending, *spans)`` for each.
+class IncrementalTable(Protocol):
+    """A stored table that starts from raw ``snapshots`` and follows raw ``feeds``."""
+
+    table: str
+    snapshots: ClassVar[tuple[str, ...]]
+    feeds: ClassVar[tuple[str, ...]]
+
+    def start(self, pending: Transaction, *snapshots: DataFrame) -> None:
+        """Store what the first batch builds on."""
+
+    def apply(self, pending: Transaction, *batches: DataFrame) -> object:
+        """Apply one batch of each feed. Rows that were applied before change nothing."""
+
+    def rows(self, stored: Snapshot) -> DataFrame:
+        """The table's current rows."""
+
+
+def catch_up(
+    job: IncrementalTable, raw_table: Callable[[str], DataFrame], warehouse: Warehouse, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Cut the job's feeds into time spans of about equal size, commit them one by one, and return its table.
 
     A rerun on the same feeds skips the committed spans. If the feeds have grown, all spans are offered
-    again, because late rows can fall into any of them; ``apply`` must ignore what it already knows.
+    again, because late rows can fall into any of them; only the new rows cause any rework.
     """
-    arrivals = reduce(DataFrame.union, [feed.select(_arrival(feed).alias("at"), _position(feed)) for feed in feeds])
-    quantiles = [step / batches for step in range(1, batches + 1)]
-    row_count, checksum, cuts = arrivals.agg(
-        F.count("*"), F.bit_xor(F.xxhash64(*arrivals.columns)), F.percentile_approx("at", quantiles)
-    ).first()
+    if not warehouse.holds(job.table):
+        with warehouse.transaction() as pending:
+            job.start(pending, *map(raw_table, job.snapshots))
 
-    progress = warehouse.snapshot().bookmarks.get(job)
-    if not progress or progress["feeds"] != [row_count, checksum]:
-        progress = {"feeds": [row_count, checksum], "cuts": sorted(set((cuts or [])[:-1])), "applied": 0}
+    feeds = [raw_table(name) for name in job.feeds]
+    fingerprint, cuts = _fingerprint_and_cuts(feeds, batches)
+    progress = warehouse.snapshot().bookmarks.get(job.table)
+    if not progress or progress["feeds"] != fingerprint:
+        progress = {"feeds": fingerprint, "cuts": cuts, "applied": 0}
     limits = [None, *progress["cuts"], None]
     for number in range(progress["applied"], len(limits) - 1):
         with warehouse.transaction() as pending:
-            apply(pending, *[_arrived_in(feed, limits[number], limits[number + 1]) for feed in feeds])
-            pending.bookmarks[job] = {**progress, "applied": number + 1}
+            job.apply(pending, *[_arrived_in(feed, limits[number], limits[number + 1]) for feed in feeds])
+            pending.bookmarks[job.table] = {**progress, "applied": number + 1}
+    return job.rows(warehouse.snapshot())
+
+
+def _fingerprint_and_cuts(feeds: Sequence[DataFrame], batches: int) -> tuple[list[int], list[int]]:
+    """What tells these feeds from grown ones, and the instants between their batches in microseconds."""
+    if batches < 1:
+        raise ValueError(f"A feed takes at least one batch, not {batches}")
+    arrivals = reduce(DataFrame.union, [feed.select(F.unix_micros(_clock(feed)), _position(feed)) for feed in feeds])
+    quantiles = [step / batches for step in range(1, batches + 1)]
+    row_count, checksum, ends = (
+        arrivals.toDF("at", "position")
+        .agg(F.count("*"), F.bit_xor(F.xxhash64("at", "position")), F.percentile_approx("at", quantiles))
+        .first()
+    )
+    return [row_count, checksum], sorted(set(ends[:-1])) if ends else []
 
 
 def _position(feed: DataFrame) -> str:
@@ -43,10 +76,6 @@ def _clock(feed: DataFrame) -> Column:
     return F.col("changed_at" if "changed_at" in feed.columns else "received_at")
 
 
-def _arrival(feed: DataFrame) -> Column:
-    return F.unix_micros(_clock(feed))
-
-
 def _arrived_in(feed: DataFrame, after: int | None, until: int | None) -> DataFrame:
     if after is not None:
         feed = feed.where(_clock(feed) > F.timestamp_micros(F.lit(after)))

@@ -25,6 +25,8 @@ class CurrentReconciliation:
     """
 
     table: str = "current_revenue_reconciliation"
+    snapshots = ("shop_orders", "invoices")
+    feeds = ("order_changes", "invoice_additions")
 
     @property
     def _orders(self) -> Mirror:
@@ -73,6 +75,8 @@ class CurrentOpsMart:
     """
 
     table: str = "current_ops_kpis"
+    snapshots = ("consultations", "shop_orders")
+    feeds = ("consultation_changes", "order_changes")
 
     @property
     def _consultations(self) -> Mirror:

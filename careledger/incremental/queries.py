@@ -3,63 +3,59 @@
 The first run stores the snapshots. Later runs resume, or pick up what the feeds have gained.
 """
 
-from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger.finance.gap import gap_summary
 from careledger.incremental import restatement
-from careledger.incremental.batches import DEFAULT_BATCHES, apply_in_batches
+from careledger.incremental.batches import DEFAULT_BATCHES, catch_up
 from careledger.incremental.marts import CurrentOpsMart, CurrentReconciliation
 from careledger.incremental.tables import CurrentOrders, InvoiceRollup, StatusHistory
 from careledger.models.layers import Layers
 from careledger.sources.raw import read_table
 from careledger.sources.warehouse import Warehouse
 
-_BILLING_SNAPSHOTS = ("shop_orders", "invoices")
-_BILLING_FEEDS = ("order_changes", "invoice_additions")
-
 
 def merge_order_changes(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Upsert new orders, payments, refunds and deletions into the stored orders."""
-    return _catch_up(spark, data_dir, target, batches, CurrentOrders(), ["shop_orders"], ["order_changes"])
+    return catch_up(CurrentOrders(), partial(read_table, spark, data_dir), Warehouse(spark, target), batches)
 
 
 def consultation_status_history(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep a history of every status that a consultation went through, with validity periods."""
-    return _catch_up(spark, data_dir, target, batches, StatusHistory(), [], ["consultation_changes"])
+    return catch_up(StatusHistory(), partial(read_table, spark, data_dir), Warehouse(spark, target), batches)
 
 
 def incremental_invoice_rollup(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Fold new and back-dated invoice events into the stored invoice groups."""
-    return _catch_up(spark, data_dir, target, batches, InvoiceRollup(), ["invoices"], ["invoice_additions"])
+    return catch_up(InvoiceRollup(), partial(read_table, spark, data_dir), Warehouse(spark, target), batches)
 
 
 def incremental_reconciliation_mart(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep the reconciliation mart current from the order and invoice feeds."""
-    return _catch_up(spark, data_dir, target, batches, CurrentReconciliation(), _BILLING_SNAPSHOTS, _BILLING_FEEDS)
+    return catch_up(CurrentReconciliation(), partial(read_table, spark, data_dir), Warehouse(spark, target), batches)
 
 
 def incremental_ops_mart(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep the operations mart current from the consultation and order feeds."""
-    snapshots, feeds = ["consultations", "shop_orders"], ["consultation_changes", "order_changes"]
-    return _catch_up(spark, data_dir, target, batches, CurrentOpsMart(), snapshots, feeds)
+    return catch_up(CurrentOpsMart(), partial(read_table, spark, data_dir), Warehouse(spark, target), batches)
 
 
 def reconciliation_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose discrepancy opened, cleared or changed between the snapshots and the feeds' end."""
-    return restatement.effect_of_feeds(*_read(spark, data_dir, _BILLING_SNAPSHOTS + _BILLING_FEEDS))
+    return restatement.effect_of_feeds(*_billing_tables(spark, data_dir))
 
 
 def backfill_revenue_month(
@@ -69,28 +65,12 @@ def backfill_revenue_month(
     warehouse = Warehouse(spark, target)
     if not warehouse.holds(restatement.PUBLISHED_MART):
         restatement.publish_by_month(warehouse, Layers.read(spark, data_dir).mart_revenue_reconciliation)
-    caught_up = restatement.caught_up_mart(*_read(spark, data_dir, _BILLING_SNAPSHOTS + _BILLING_FEEDS))
+    caught_up = restatement.caught_up_mart(*_billing_tables(spark, data_dir))
     restatement.restate_month(warehouse, caught_up, month)
     published = warehouse.read(restatement.PUBLISHED_MART)
     return gap_summary(published, ["revenue_month", "discrepancy_type"]).drop("reconciled_count")
 
 
-def _read(spark: SparkSession, data_dir: str, names: Sequence[str]) -> list[DataFrame]:
+def _billing_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    names = ("shop_orders", "invoices", "order_changes", "invoice_additions")
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def _catch_up(
-    spark: SparkSession,
-    data_dir: str,
-    target: str | None,
-    batches: int,
-    job: CurrentOrders | InvoiceRollup | StatusHistory | CurrentReconciliation | CurrentOpsMart,
-    snapshots: Sequence[str],
-    feeds: Sequence[str],
-) -> DataFrame:
-    warehouse = Warehouse(spark, target)
-    if snapshots and not warehouse.holds(job.table):
-        with warehouse.transaction() as pending:
-            job.start(pending, *_read(spark, data_dir, snapshots))
-    apply_in_batches(warehouse, job.table, _read(spark, data_dir, feeds), job.apply, batches)
-    return job.rows(warehouse.snapshot())

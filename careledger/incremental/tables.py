@@ -18,6 +18,8 @@ class CurrentOrders:
     """The orders table. Changes without an order id cannot be applied and go to ``TABLE_quarantine``."""
 
     table: str = "current_orders"
+    snapshots = ("shop_orders",)
+    feeds = ("order_changes",)
 
     @property
     def _mirror(self) -> Mirror:
@@ -42,6 +44,8 @@ class InvoiceRollup:
     """The invoice groups. The events folded in so far are kept in ``TABLE_events``, to spot redeliveries."""
 
     table: str = "current_invoice_groups"
+    snapshots = ("invoices",)
+    feeds = ("invoice_additions",)
 
     def start(self, pending: Transaction, invoices: DataFrame) -> None:
         """Store the snapshot's groups."""
@@ -72,6 +76,11 @@ class StatusHistory:
     """
 
     table: str = "consultation_status_history"
+    snapshots = ()
+    feeds = ("consultation_changes",)
+
+    def start(self, pending: Transaction) -> None:
+        """Store nothing: the snapshot does not say since when a consultation has had its status."""
 
     def apply(self, pending: Transaction, changes: DataFrame) -> None:
         """Merge a batch of consultation changes."""

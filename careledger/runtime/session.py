@@ -4,8 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The jobs run unattended. Recording a Python call site for every column would double their planning time.
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The jobs run unattended. Recording a Python call site for every column would double their planning time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch of a feed generates the same classes, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 # The jobs give the same results under any settings. These only affect speed and display.
 SQL_DEFAULTS = {

@@ -5,7 +5,12 @@ empty field is null; real dates and UTC timestamps; amounts with at most two dec
 is recognised by one pattern, so only the few others cost more, and no line affects another.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from careledger.functions.basics import first_match
 from careledger.sources.schemas import AMOUNT, DAY, ENTITIES, INSTANT
@@ -28,6 +33,9 @@ CSV_OPTIONS = {
 # Any one field. The quantifiers are possessive so that very long lines need no deep backtracking stack.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
+# Spark's CSV parser takes these two characters for the end of its input.
+_PARSER_END_MARKS = ("\u0000", "\uffff")
+
 # The days that every year has, and the years that also have 29 February.
 _MONTH_AND_DAY = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 _LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
@@ -67,5 +75,21 @@ def verdict(line: Column, entity: str) -> Column:
     return first_match([(is_sound(line, entity), ACCEPTED)], fault(line, entity))
 
 
+def record(line: Column, entity: str) -> Column:
+    """The fields of a sound line, as a struct of the entity's declared schema."""
+    schema = ENTITIES[entity]
+    cut_out = F.struct(*[_field(line, index, field.dataType).alias(field.name) for index, field in enumerate(schema)])
+    misleads_parser = reduce(or_, map(line.contains, _PARSER_END_MARKS))
+    return F.when(misleads_parser, cut_out).otherwise(F.from_csv(line, schema.simpleString(), CSV_OPTIONS))
+
+
+def _field(line: Column, index: int, data_type: DataType) -> Column:
+    """One field of a sound line, found by pattern. It is exact for any text, but slower than the parser."""
+    written = F.regexp_extract(line, rf"\A(?:{_FIELD},){{{index}}}({_FIELD})", 1)
+    unquoted = F.replace(F.regexp_replace(written, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    text = F.nullif(unquoted, F.lit(""))
+    return (F.concat(text, F.lit("Z")) if data_type == INSTANT else text).cast(data_type)
+
+
 def _is_whole_match(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")

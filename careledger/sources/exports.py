@@ -13,7 +13,16 @@ from pyspark.sql.streaming import DataStreamReader
 
 from careledger.runtime.folders import Folder
 from careledger.runtime.scratch import scratch_folder
-from careledger.sources.export_format import CSV_OPTIONS, SKIPPED, VERDICTS, fault, header_line, is_sound, verdict
+from careledger.sources.export_format import (
+    CSV_OPTIONS,
+    SKIPPED,
+    VERDICTS,
+    fault,
+    header_line,
+    is_sound,
+    record,
+    verdict,
+)
 from careledger.sources.raw import MICRO_BATCH_BYTES, read_table
 from careledger.sources.schemas import ENTITIES
 from careledger.sources.warehouse import Transaction
@@ -66,8 +75,9 @@ def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = MICRO_BATC
 
 def accepted_rows(lines: DataFrame, entity: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per sound line, after the ``keep`` columns of the line."""
-    record = F.from_csv("line", ENTITIES[entity].simpleString(), CSV_OPTIONS).alias("record")
-    return lines.where(is_sound(F.col("line"), entity)).select(*keep, record).select(*keep, "record.*")
+    line = F.col("line")
+    parsed = lines.where(is_sound(line, entity)).select(*keep, record(line, entity).alias("record"))
+    return parsed.select(*keep, "record.*")
 
 
 def rejected_lines(lines: DataFrame, entity: str) -> DataFrame:

@@ -102,6 +102,11 @@ def layers(spark: SparkSession, **tables: Sequence[dict]) -> Layers:
     return Layers(lambda name: frame(spark, name, tables.get(name, [])))
 
 
+def raw_rows(data_dir: str, table: str) -> list[dict]:
+    """The rows of a raw table of a data folder."""
+    return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
+
+
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     """Make a data folder with one file per raw table; tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
@@ -113,6 +118,9 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
 def land(folder: Path, **tables: Sequence[dict]) -> str:
     """Let one more file arrive in each of the given raw tables of a data folder."""
     for name, rows in tables.items():
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet" / f"{uuid4().hex}.parquet")
+        table, file_name = folder / f"{name}.parquet", f"{uuid4().hex}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        # A running stream must not see the file before it is complete.
+        pq.write_table(arrow_table(name, rows), table / f"_{file_name}")
+        (table / f"_{file_name}").rename(table / file_name)
     return str(folder)

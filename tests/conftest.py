@@ -2,23 +2,26 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
-from careledger.operators import joins
 from careledger.runtime.session import build_session
+from careledger.sources.warehouse import Warehouse
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
+from tests.sessions import plans_for_large_inputs
 
 pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -52,30 +55,19 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the duration of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+@pytest.fixture
+def target(tmp_path) -> str:
+    return str(tmp_path / "warehouse")
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch) -> Iterator[None]:
-    """Make small inputs take the plans of large ones, in a session that is not on UTC."""
-    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 10)
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-    }
-    with configured(spark, settings):
+def warehouse(spark, target) -> Warehouse:
+    return Warehouse(spark, target)
+
+
+@pytest.fixture
+def at_scale(spark) -> Iterator[None]:
+    with plans_for_large_inputs(spark):
         yield
 
 

@@ -1,34 +1,63 @@
-"""Every query whose result SQL can state is compared with that statement."""
+"""Every query whose result SQL can state is compared with that statement, on three sets of tables."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from careledger.catalog import all_queries
 from careledger.sql_specs import has_sql_spec
 from tests.compare import assert_same_rows, specified
+from tests.sessions import plans_for_large_inputs
 
 QUERIES = all_queries()
 SPECIFIED = [name for name in QUERIES if has_sql_spec(name)]
 JOBS = [name for name in SPECIFIED if not QUERIES[name].__module__.endswith("traces")]
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_data(spark, small_dir, name):
-    assert_same_rows(QUERIES[name](spark, small_dir), specified(name, small_dir))
+def run_selected(request, spark: SparkSession, data_dir: str) -> dict[str, Future]:
+    """Run the queries of a class's selected tests several at a time, as one alone leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+class TestOnSampleData:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, small_dir):
+        return run_selected(request, spark, small_dir)
+
+    @pytest.mark.parametrize("name", SPECIFIED)
+    def test_matches_its_sql(self, results, small_dir, name):
+        assert_same_rows(results[name].result(), specified(name, small_dir))
+
 
+class TestOnOddRowsWithThePlansForLargeInputs:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, odd_dir):
+        with plans_for_large_inputs(spark):
+            return run_selected(request, spark, odd_dir)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_odd_rows_with_the_plans_for_large_inputs(spark, odd_dir, at_scale, name):
-    expected = specified(name, odd_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+    @pytest.mark.parametrize("name", JOBS)
+    def test_matches_its_sql(self, results, odd_dir, name):
+        expected = specified(name, odd_dir)
+        assert expected.num_rows > 0
+        assert_same_rows(results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), specified(name, empty_dir))
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, empty_dir):
+        return run_selected(request, spark, empty_dir)
 
+    @pytest.mark.parametrize("name", JOBS)
+    def test_matches_its_sql(self, results, empty_dir, name):
+        assert_same_rows(results[name].result(), specified(name, empty_dir))
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SPECIFIED])
-def test_other_queries_accept_empty_tables(spark, empty_dir, name):
-    fixed_rows = {"approx_resolution_percentiles": 1, "stuck_outcome_probabilities": 6}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SPECIFIED])
+    def test_query_without_sql_returns_only_its_fixed_rows(self, results, name):
+        fixed_rows = {"approx_resolution_percentiles": 1, "stuck_outcome_probabilities": 6}
+        assert results[name].result().num_rows == fixed_rows.get(name, 0)
