@@ -11,7 +11,7 @@ from careledger.functions.clock import month_start, plus_hours, utc_midnight
 from careledger.functions.desk import contact_level
 from careledger.functions.money import eur_total
 from careledger.models.operations import consultations_per_order
-from careledger.operators.joins import lookup_join
+from careledger.operators.joins import hot_keys, salted_join
 from careledger.operators.ordered import asof_join
 
 # A subscriber who places no order for this long has left.
@@ -60,9 +60,10 @@ def repeat_contact_outcomes(orders: DataFrame, consultations: DataFrame, placed_
 
     refunded = orders.where(F.col("order_refund_amount") > 0).select("order_id", F.lit(True).alias("is_refunded"))
     experience = consultations_per_order(consultations).join(refunded.distinct(), "order_id", "full")
+    repeated_ids = hot_keys(orders, ["order_id"])
     came_back = or_false(F.col("next_order_at") <= plus_hours("order_timestamp", CHURN_DAYS * 24))
     return (
-        lookup_join(followed, experience, ["order_id"], spread_by=["order_timestamp"])
+        salted_join(followed, experience, ["order_id"], "left", repeated_ids, spread_by=["order_timestamp"])
         .groupBy(contact_level("order_consultation_count").alias("contact_level"))
         .agg(
             F.count("*").alias("order_count"),

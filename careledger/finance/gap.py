@@ -9,6 +9,7 @@ from careledger import rules
 from careledger.functions.basics import first_match, or_zero, ratio
 from careledger.functions.money import EUR_TOTAL, eur_total
 from careledger.models.reconciliation import recognized_orders
+from careledger.operators.joins import stacked
 from careledger.operators.ordered import first_per_key
 from careledger.operators.totals import among_cells
 
@@ -47,8 +48,9 @@ def revenue_gap_total(mart: DataFrame, orders: DataFrame) -> DataFrame:
 
     Revenue is taken from the orders, because the mart repeats an order for each of its invoice groups.
     """
-    amounts = mart.select("revenue_diff_eur", "absolute_revenue_diff_eur").unionByName(
-        recognized_orders(orders).select("order_net_revenue_eur"), allowMissingColumns=True
+    amounts = stacked(
+        mart.select("revenue_diff_eur", "absolute_revenue_diff_eur"),
+        recognized_orders(orders).select("order_net_revenue_eur"),
     )
     totals = amounts.agg(*gap_totals(), eur_total("order_net_revenue_eur").alias("net_revenue_eur"))
     return totals.withColumns(
@@ -62,8 +64,10 @@ def revenue_gap_total(mart: DataFrame, orders: DataFrame) -> DataFrame:
 def revenue_gap_drilldown(mart: DataFrame, path: Sequence[str] = DRILL_PATH) -> DataFrame:
     """The gap at every depth of a drill path. ``drill_depth`` tells a subtotal from a null in the data."""
     depth = sum(1 - F.grouping(dimension) for dimension in path).alias("drill_depth")
+    # A rollup of nothing has no grand total, so one cell without rows is added.
+    empty_cell = mart.sparkSession.range(1, numPartitions=1).toDF("row_count")
     levels = (
-        gap_summary(mart, path)
+        stacked(gap_summary(mart, path), empty_cell)
         .rollup(*path)
         .agg(
             depth,
@@ -71,6 +75,7 @@ def revenue_gap_drilldown(mart: DataFrame, path: Sequence[str] = DRILL_PATH) ->
             ratio(F.sum("reconciled_count"), F.sum("row_count")).alias("reconciled_rate"),
             *[eur_total(gap).alias(gap) for gap in ("gap_eur", "absolute_gap_eur")],
         )
+        .where((F.col("row_count") > 0) | (F.col("drill_depth") == 0))
     )
     return levels.select("drill_depth", *path, "row_count", "reconciled_rate", "gap_eur", "absolute_gap_eur")
 
@@ -81,13 +86,9 @@ def order_level_reconciliation(orders: DataFrame, invoices: DataFrame) -> DataFr
     Of an order's rows the smallest net counts: a refunded state wins over an older, unrefunded one.
     Both systems' rows go through one aggregate, which needs no join.
     """
-    entries = (
-        recognized_orders(orders)
-        .select("order_id", "order_net_revenue_eur", F.lit(True).alias("is_order"))
-        .unionByName(
-            invoices.select("order_id", "invoice_net_revenue_eur", F.lit(False).alias("is_order")),
-            allowMissingColumns=True,
-        )
+    entries = stacked(
+        recognized_orders(orders).select("order_id", "order_net_revenue_eur", F.lit(True).alias("is_order")),
+        invoices.select("order_id", "invoice_net_revenue_eur", F.lit(False).alias("is_order")),
     )
     outcome = first_match(
         [

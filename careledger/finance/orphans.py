@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger import rules
-from careledger.functions.basics import first_match, or_zero
+from careledger.functions.basics import first_match, or_false, or_zero
 from careledger.functions.billing import canonical_id
-from careledger.operators.joins import lookup_join
+from careledger.operators.joins import hot_keys, lookup_join, salted_join
 from careledger.operators.ordered import running_total, with_running
 from careledger.runtime.scratch import materialize
 
@@ -24,11 +24,13 @@ def orphan_invoice_causes(orders: DataFrame, invoices: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.bool_or("is_recognized_revenue").alias("is_paid"))
     )
-    spellings = known.groupBy(canonical_id("order_id").alias("canonical_id")).agg(F.min("order_id").alias("meant_id"))
-    orphans = (
-        lookup_join(invoices, known, ["order_id"], spread_by=["invoice_id", "invoice_date"])
-        .where(~F.col("is_paid").eqNullSafe(True))
-        .withColumn("canonical_id", F.when(F.isnull("is_paid"), canonical_id("order_id")))
+    spelling = canonical_id("order_id").alias("canonical_id")
+    spellings = known.groupBy(spelling).agg(F.min("order_id").alias("meant_id"))
+    spread_by = ["invoice_id", "invoice_date"]
+    orphans = lookup_join(invoices, known, ["order_id"], spread_by=spread_by).where(~or_false("is_paid"))
+    hot_spellings = hot_keys(invoices.select(spelling), ["canonical_id"])
+    explained = salted_join(
+        orphans.select("*", spelling), spellings, ["canonical_id"], "left", hot_spellings, spread_by=spread_by
     )
     cause = first_match(
         [
@@ -38,14 +40,14 @@ def orphan_invoice_causes(orders: DataFrame, invoices: DataFrame) -> DataFrame:
         ],
         "unknown_order",
     )
-    return lookup_join(orphans, spellings, ["canonical_id"], spread_by=["invoice_id", "invoice_date"]).select(
+    return explained.select(
         "invoice_id",
         "order_id",
         "invoice_date",
         F.col("invoice_refund_date").alias("refund_date"),
         F.col("invoice_net_revenue_eur").alias("net_eur"),
         cause.alias("cause"),
-        F.col("meant_id").alias("suggested_order_id"),
+        F.when(F.isnull("is_paid"), F.col("meant_id")).alias("suggested_order_id"),
     )
 
 

@@ -9,12 +9,12 @@ percentage. Its likelihood is the product of three factors, all learned from ref
 * the amount: how common a refund of that percentage is;
 * the date: how common that delay after the payment is.
 
-Thousands of orders share a list price, so refunds are never paired with orders. Orders of one day
-and amount differ only in the first factor, so each such block is reduced to its total and its best
-few. That loses nothing: no other member can reach a refund's best few.
+Thousands of orders share a list price, so refunds are never paired with orders. Candidates travel in
+pools, each reduced to its size, its total likelihood and a shortlist of its best few. Every further
+factor is the same for all members of a pool, so no other member can reach a refund's best few.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.functions.basics import or_false, or_zero
@@ -22,7 +22,7 @@ from careledger.functions.billing import canonical_id
 from careledger.functions.desk import contact_level
 from careledger.functions.money import eur_total
 from careledger.models.operations import consultations_per_order
-from careledger.operators.joins import lookup_join
+from careledger.operators.joins import lookup_join, stacked
 from careledger.operators.ordered import first_per_key
 from careledger.operators.totals import among_cells
 from careledger.runtime.scratch import materialize
@@ -35,7 +35,9 @@ SHARE_OF_PRICE = "share_of_price"
 
 # All that the likelihood knows about a refund. Refunds that agree in it share one ranking.
 _TRAITS = ["currency", "refund_amount", "dated", "is_backdated"]
-_BLOCK = ["evidence", "refundable", "currency", "paid_date"]
+_PRICE = ["evidence", "refundable", "currency"]
+_PRICE_PAID = [*_PRICE, "paid_date"]
+_PRICE_REFUNDED = [*_PRICE, "dated", "is_backdated"]
 _CANDIDATE = ["order_id", "customer_id", "paid_date", "consultation_count", "evidence"]
 
 
@@ -104,16 +106,13 @@ def refund_events(invoices: DataFrame) -> DataFrame:
 def order_profiles(orders: DataFrame, refunds: DataFrame, consultations: DataFrame) -> DataFrame:
     """One row per order id, with the amount that a further refund event could reverse."""
     terms = F.struct("order_paid_date", "order_currency", "order_amount", "customer_id")
-    entries = [
+    entries = stacked(
         orders.select("order_id", terms.alias("terms"), "order_refund_amount"),
         refunds.select("order_id", "refund_amount"),
         consultations_per_order(consultations),
-    ]
+    )
     merged = (
-        entries[0]
-        .unionByName(entries[1], allowMissingColumns=True)
-        .unionByName(entries[2], allowMissingColumns=True)
-        .where(F.isnotnull("order_id"))
+        entries.where(F.isnotnull("order_id"))
         .groupBy("order_id")
         .agg(
             F.max("terms").alias("terms"),
@@ -157,7 +156,8 @@ def order_weights(profiles: DataFrame) -> DataFrame:
         .select("level", ((F.col("refunded") + 1) / (F.col("orders") + 2) * unrecorded_share).alias("chance"))
     )
     weight = F.when(F.col("evidence") == UNINVOICED_REFUND, 1.0).otherwise(F.col("chance"))
-    return levelled.dropna(subset=_BLOCK).join(F.broadcast(chances), "level").withColumn("weight", weight)
+    # There are four contact levels, which bounds the broadcast.
+    return levelled.dropna(subset=_PRICE_PAID).join(F.broadcast(chances), "level").withColumn("weight", weight)
 
 
 def percent_odds(known: DataFrame) -> DataFrame:
@@ -184,44 +184,58 @@ def delay_counts(known: DataFrame) -> DataFrame:
 
 
 def _rank(traits: DataFrame, profiles: DataFrame, known: DataFrame, per_refund: int) -> DataFrame:
-    candidates = order_weights(profiles)
-    best = first_per_key(candidates, _BLOCK, [F.desc("weight"), "order_id"], per_refund, "place")
-    shortlists = best.groupBy(*_BLOCK).agg(
-        F.collect_list(F.struct("order_id", "customer_id", "consultation_count", "weight")).alias("shortlist")
+    """Pool the orders by price and payment day, then by price and refund date, then by kind of refund."""
+    paid = materialize(_order_pools(order_weights(profiles), per_refund), "order-pools")
+    fitting_prices = materialize(traits.join(_possible_refunds(paid, known), "refund_amount"), "fitting-prices")
+
+    # The calendar bounds the delays, and the rows that either side has for one price.
+    earlier_days = (
+        fitting_prices.select(*_PRICE_REFUNDED)
+        .distinct()
+        .join(paid, _PRICE)
+        .withColumn("delay", F.datediff("dated", "paid_date"))
+        .where(F.col("delay") >= 0)
+        .join(F.broadcast(delay_counts(known)), ["is_backdated", "delay"], "left")
+    )
+    delay_odds = or_zero("times_seen") + 1 / (F.col("delay") + 1) ** 2
+    refunded = _merged_pools(earlier_days, _PRICE_REFUNDED, delay_odds, per_refund)
+    pools = _merged_pools(fitting_prices.join(refunded, _PRICE_REFUNDED), _TRAITS, F.col("amount_odds"), per_refund)
+    return (
+        pools.select("*", F.posexplode("shortlist").alias("place", "entry"))
+        .select(*_TRAITS, "place", "total", "candidate_count", "entry.*")
+        .withColumns({"candidate_rank": F.col("place") + 1, "probability": -F.col("cost") / F.col("total")})
+        .drop("place", "cost", "total")
+    )
+
+
+def _order_pools(candidates: DataFrame, per_refund: int) -> DataFrame:
+    """One pool per price and payment day. An entry's ``cost`` is minus its likelihood, so the best sorts first."""
+    best = first_per_key(candidates, _PRICE_PAID, [F.desc("weight"), "order_id"], per_refund, "place")
+    entry = F.struct((-F.col("weight")).alias("cost"), *_CANDIDATE)
+    shortlists = best.groupBy(*_PRICE_PAID).agg(F.collect_list(entry).alias("shortlist"))
+    sums = [F.sum("weight").alias("total"), F.count("*").alias("candidate_count")]
+    return candidates.groupBy(*_PRICE_PAID).agg(*sums).join(shortlists, _PRICE_PAID)
+
+
+def _merged_pools(pools: DataFrame, keys: list[str], factor: Column, per_refund: int) -> DataFrame:
+    """Multiply each pool's likelihoods by its factor and merge those of a key, which must be few."""
+    entries = F.transform("shortlist", lambda entry: entry.withField("cost", entry["cost"] * factor))
+    return pools.groupBy(*keys).agg(
+        F.sum(F.col("total") * factor).alias("total"),
+        F.sum("candidate_count").alias("candidate_count"),
+        F.slice(F.sort_array(F.flatten(F.collect_list(entries))), 1, per_refund).alias("shortlist"),
     )
-    totals = candidates.groupBy(*_BLOCK).agg(F.sum("weight").alias("block_weight"), F.count("*").alias("block_size"))
-    blocks = materialize(totals.join(shortlists, _BLOCK), "refund-blocks")
 
-    # An amount can be rounded either way to whole cents.
+
+def _possible_refunds(pools: DataFrame, known: DataFrame) -> DataFrame:
+    """Every whole percentage of each refundable amount, rounded either way to cents, with its odds."""
     exact = F.col("refundable") * F.col("percent").cast("decimal(3,0)") / 100
     in_cents = F.array_distinct(F.array(F.floor(exact, 2).cast(AMOUNT), F.ceil(exact, 2).cast(AMOUNT)))
-    offers = (
-        blocks.select("evidence", "refundable")
+    return (
+        pools.select("evidence", "refundable")
         .distinct()
         .join(F.broadcast(percent_odds(known)), "evidence")
         .withColumn("refund_amount", F.explode(in_cents))
         .groupBy("evidence", "refundable", "refund_amount")
         .agg(F.sum("amount_odds").alias("amount_odds"))
     )
-
-    # Both sides of this join have at most a calendar of rows per currency and amount.
-    delay_odds = or_zero("times_seen") + 1 / (F.col("delay") + 1) ** 2
-    fitting = (
-        traits.join(offers, "refund_amount")
-        .join(blocks, ["evidence", "refundable", "currency"])
-        .withColumn("delay", F.datediff("dated", "paid_date"))
-        .where(F.col("delay") >= 0)
-        .join(delay_counts(known), ["is_backdated", "delay"], "left")
-        .withColumn("odds", F.col("amount_odds") * delay_odds)
-    )
-    same_traits = Window.partitionBy(*_TRAITS)
-    scored = fitting.withColumns(
-        {
-            "all_odds": F.sum(F.col("odds") * F.col("block_weight")).over(same_traits),
-            "candidate_count": F.sum("block_size").over(same_traits),
-        }
-    ).select("*", F.inline("shortlist"))
-    likelihood = F.col("odds") * F.col("weight")
-    ranked = first_per_key(scored, _TRAITS, [likelihood.desc(), "order_id"], per_refund, "candidate_rank")
-    probability = (likelihood / F.col("all_odds")).alias("probability")
-    return ranked.select(*_TRAITS, "candidate_rank", *_CANDIDATE, probability, "candidate_count")

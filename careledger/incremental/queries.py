@@ -13,7 +13,6 @@ from careledger.incremental import restatement
 from careledger.incremental.batches import DEFAULT_BATCHES, catch_up
 from careledger.incremental.marts import CurrentOpsMart, CurrentReconciliation
 from careledger.incremental.tables import CurrentOrders, InvoiceRollup, StatusHistory
-from careledger.models.layers import Layers
 from careledger.sources.raw import read_table
 from careledger.sources.warehouse import Warehouse
 
@@ -55,22 +54,20 @@ def incremental_ops_mart(
 
 def reconciliation_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose discrepancy opened, cleared or changed between the snapshots and the feeds' end."""
-    return restatement.effect_of_feeds(*_billing_tables(spark, data_dir))
+    return restatement.effect_of_feeds(_billing(spark, data_dir))
 
 
 def backfill_revenue_month(
     spark: SparkSession, data_dir: str, target: str | None = None, month: date = date(2025, 6, 1)
 ) -> DataFrame:
     """Restate one published month with the late data of the feeds, and report all months' gaps."""
-    warehouse = Warehouse(spark, target)
+    warehouse, billing = Warehouse(spark, target), _billing(spark, data_dir)
     if not warehouse.holds(restatement.PUBLISHED_MART):
-        restatement.publish_by_month(warehouse, Layers.read(spark, data_dir).mart_revenue_reconciliation)
-    caught_up = restatement.caught_up_mart(*_billing_tables(spark, data_dir))
-    restatement.restate_month(warehouse, caught_up, month)
+        restatement.publish_by_month(warehouse, billing.snapshot_mart())
+    restatement.restate_month(warehouse, billing, month)
     published = warehouse.read(restatement.PUBLISHED_MART)
     return gap_summary(published, ["revenue_month", "discrepancy_type"]).drop("reconciled_count")
 
 
-def _billing_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    names = ("shop_orders", "invoices", "order_changes", "invoice_additions")
-    return [read_table(spark, data_dir, name) for name in names]
+def _billing(spark: SparkSession, data_dir: str) -> restatement.Billing:
+    return restatement.Billing(*[read_table(spark, data_dir, name) for name in restatement.Billing._fields])

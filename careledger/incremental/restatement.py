@@ -1,30 +1,55 @@
 """What late data does to a reconciliation that has already been published."""
 
+from __future__ import annotations
+
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from careledger.finance.gap import reconciliation_run_diff
 from careledger.incremental.changes import with_additions, with_changes
 from careledger.models.layers import Layers
-from careledger.operators.joins import named_in
+from careledger.operators.joins import null_safe_join, stacked
+from careledger.runtime.scratch import materialize
 from careledger.sources.warehouse import Warehouse
 
 PUBLISHED_MART = "published_revenue_reconciliation"
 
 
-def caught_up_mart(orders: DataFrame, invoices: DataFrame, changes: DataFrame, additions: DataFrame) -> DataFrame:
-    """The reconciliation mart of the snapshots together with their whole feeds."""
-    orders, invoices = with_changes(orders, changes, "order_id"), with_additions(invoices, additions)
-    return Layers.of(shop_orders=orders, invoices=invoices).mart_revenue_reconciliation
+class Billing(NamedTuple):
+    """The raw snapshots of both systems, and the feeds that follow them."""
+
+    shop_orders: DataFrame
+    invoices: DataFrame
+    order_changes: DataFrame
+    invoice_additions: DataFrame
+
+    def snapshot_mart(self) -> DataFrame:
+        """The reconciliation mart before the feeds."""
+        return Layers.of(shop_orders=self.shop_orders, invoices=self.invoices).mart_revenue_reconciliation
 
+    def caught_up_mart(self) -> DataFrame:
+        """The reconciliation mart after the whole feeds."""
+        return Layers.of(
+            shop_orders=with_changes(self.shop_orders, self.order_changes, "order_id"),
+            invoices=with_additions(self.invoices, self.invoice_additions),
+        ).mart_revenue_reconciliation
 
-def effect_of_feeds(orders: DataFrame, invoices: DataFrame, changes: DataFrame, additions: DataFrame) -> DataFrame:
+    def narrowed_to(self, *mentions: DataFrame) -> Billing:
+        """Keep only the snapshot rows of the mentioned order ids, null included. Their mart rows stay the same."""
+        named = materialize(stacked(*[rows.select("order_id") for rows in mentions]).distinct(), "order-ids")
+        return self._replace(
+            shop_orders=null_safe_join(self.shop_orders, named, ["order_id"], "left_semi"),
+            invoices=null_safe_join(self.invoices, named, ["order_id"], "left_semi"),
+        )
+
+
+def effect_of_feeds(billing: Billing) -> DataFrame:
     """The orders whose discrepancy the feeds open, clear or change. Only orders that they name are reconciled."""
-    named = changes.select("order_id").union(additions.select("order_id"))
-    orders, invoices = named_in(orders, named, "order_id"), named_in(invoices, named, "order_id")
-    before = Layers.of(shop_orders=orders, invoices=invoices).mart_revenue_reconciliation
-    return reconciliation_run_diff(before, caught_up_mart(orders, invoices, changes, additions))
+    named = billing.narrowed_to(billing.order_changes, billing.invoice_additions)
+    return reconciliation_run_diff(named.snapshot_mart(), named.caught_up_mart())
 
 
 def publish_by_month(warehouse: Warehouse, mart: DataFrame) -> None:
@@ -33,9 +58,20 @@ def publish_by_month(warehouse: Warehouse, mart: DataFrame) -> None:
         pending.replace(PUBLISHED_MART, mart, partition_column="revenue_month")
 
 
-def restate_month(warehouse: Warehouse, mart: DataFrame, month: date) -> None:
-    """Replace one published month by its rows in a newer mart, even if there are none."""
+def restate_month(warehouse: Warehouse, billing: Billing, month: date) -> None:
+    """Replace one published month by its rows after the feeds, even if there are none.
+
+    Only orders for which some row of a snapshot or feed is dated in that month are reconciled again.
+    """
     if month.day != 1:
         raise ValueError(f"A revenue month is named by its first day, not by {month}")
+    all_rows = Layers.of(
+        shop_orders=stacked(billing.shop_orders, billing.order_changes),
+        invoices=stacked(billing.invoices, billing.invoice_additions),
+    )
+    concerned = billing.narrowed_to(
+        all_rows.int_orders.where(F.col("order_revenue_month") == month),
+        all_rows.int_invoices.where(F.col("invoice_revenue_month") == month),
+    )
     with warehouse.transaction() as pending:
-        pending.replace_partition(PUBLISHED_MART, mart, month)
+        pending.replace_partition(PUBLISHED_MART, concerned.caught_up_mart(), month)

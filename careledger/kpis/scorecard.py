@@ -1,7 +1,6 @@
 """The whole tree of KPIs at once, from one pass over the orders and two over the consultations."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from careledger.functions.clock import month_start
 from careledger.functions.desk import resolved_hours
 from careledger.kpis.consultations import repeat_contact_rate
 from careledger.kpis.measures import RATES, counted_rows, median_and_p90, rate
+from careledger.operators.joins import stacked
 from careledger.operators.percentiles import percentiles_with_total
 from careledger.operators.totals import IS_TOTAL
 
@@ -32,13 +32,12 @@ def all_kpis(orders: DataFrame, consultations: DataFrame, by: Sequence[str] = ()
     """
     order_counts = ("total_orders", "paid_orders", "partially_paid_orders")
     desk_counts = ("total_consultations", "on_time_count", "resolved_count", "breached_count", "stuck_count")
-    parts = [
+    parts = stacked(
         _counts_and_percentiles(orders, by, F.col("days_to_payment"), "days", order_counts),
         _counts_and_percentiles(consultations, by, resolved_hours(), "hours", desk_counts),
         repeat_contact_rate(consultations, by).withColumnRenamed("rate", "repeat_contact_rate"),
-    ]
-    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
-    rated = stacked.withColumns({name: rate(name) for name in RATES})
+    )
+    rated = parts.withColumns({name: rate(name) for name in RATES})
     return rated.groupBy(IS_TOTAL, *by).agg(*[F.max(name).alias(name) for name in KPI_NAMES])
 
 

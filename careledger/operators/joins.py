@@ -9,6 +9,7 @@ Hot keys are found in a sample. That decides only how the work is divided, never
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +98,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def stacked(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, with null in the columns that a table lacks.
+
+    Aggregating them by a shared key does the work of a join, with hot keys combined before the shuffle.
+    """
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+
+
 def _deal(rows: DataFrame, hot: DataFrame, salt: str, spread_by: Sequence[str]) -> DataFrame:
     """Give each row of a hot key the number of one of its pieces, and every other row 0."""
     keys, pieces = hot.columns[:-1], f"{salt}_pieces"

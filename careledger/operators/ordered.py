@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.functions.basics import ColumnOrName, as_column, or_zero
-from careledger.operators.joins import null_safe_join
+from careledger.operators.joins import null_safe_join, stacked
 from careledger.runtime.scratch import materialize
 from careledger.runtime.sizing import is_small, shuffle_partitions
 
@@ -94,7 +94,7 @@ def asof_join(
     mark_rows = marks.dropna(subset=[*keys, mark_time]).select(
         *keys, *timeline(mark_time, forward), F.struct(*payload).alias("_mark")
     )
-    merged = probes.select("*", *timeline(probe_time, not forward)).unionByName(mark_rows, allowMissingColumns=True)
+    merged = stacked(probes.select("*", *timeline(probe_time, not forward)), mark_rows)
     matched = with_running(merged, keys, ["_time", "_goes_last", "_mark"], _match=previous("_mark"))
     return matched.where(F.col("_mark").isNull()).select(*probes.columns, "_match.*")
 

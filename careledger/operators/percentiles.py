@@ -19,13 +19,17 @@ VALUE = "_value"
 WEIGHT = "_weight"
 
 
-def histogram(rows: DataFrame, keys: Sequence[str], value: Column, **conditions: Column) -> DataFrame:
+def histogram(
+    rows: DataFrame, keys: Sequence[str], value: Column, copies: Column | int = 1, **conditions: Column
+) -> DataFrame:
     """Count each value per group, along with the rows that meet any further conditions.
 
-    Null values get a cell of weight 0, which keeps a group without measurements in the result.
+    A row stands for so many ``copies``. Null values get a cell of weight 0, which keeps a group without
+    measurements in the result.
     """
-    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return rows.withColumn(VALUE, value).groupBy(*keys, VALUE).agg(F.count(VALUE).alias(WEIGHT), *counts)
+    counted = {WEIGHT: F.isnotnull(VALUE), **conditions}
+    counts = [F.sum(F.when(condition, copies).otherwise(0)).alias(name) for name, condition in counted.items()]
+    return rows.withColumn(VALUE, value).groupBy(*keys, VALUE).agg(*counts)
 
 
 def merge_cells(cells: DataFrame, keys: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:

@@ -55,12 +55,13 @@ def training_days(cutoff: date) -> list[date]:
 
 def train(subscribers: DataFrame, cutoff: date, warehouse: Warehouse) -> None:
     """Fit and store the model on those ``subscribers_as_of`` whose outcome was known at the cutoff."""
-    MODEL.fit(subscribers.where(F.date_add("as_of", CHURN_DAYS) <= cutoff), warehouse)
+    with warehouse.transaction() as pending:
+        MODEL.fit(subscribers.where(F.date_add("as_of", CHURN_DAYS) <= cutoff), pending)
 
 
 def score(subscribers: DataFrame, cutoff: date, warehouse: Warehouse) -> DataFrame:
     """Score the ``subscribers_as_of`` the cutoff."""
-    scored = MODEL.score(subscribers.where(F.col("as_of") == cutoff), warehouse, "churn_probability")
+    scored = MODEL.score(subscribers.where(F.col("as_of") == cutoff), warehouse.snapshot(), "churn_probability")
     return scored.select("customer_id", "churned", "churn_probability")
 
 

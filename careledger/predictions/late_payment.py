@@ -76,12 +76,14 @@ def train(examples: DataFrame, cutoff: date, warehouse: Warehouse) -> None:
 
     Younger orders are left out even if already paid, as they would show only the punctual ones.
     """
-    MODEL.fit(examples.where(F.date_add("placed_on", PAYMENT_TERM_DAYS) < cutoff), warehouse)
+    with warehouse.transaction() as pending:
+        MODEL.fit(examples.where(F.date_add("placed_on", PAYMENT_TERM_DAYS) < cutoff), pending)
 
 
 def score(examples: DataFrame, first_day: date, last_day: date, warehouse: Warehouse) -> DataFrame:
     """Score those ``orders_with_record`` that were placed in a period."""
-    scored = MODEL.score(examples.where(F.col("placed_on").between(first_day, last_day)), warehouse, "late_probability")
+    in_period = examples.where(F.col("placed_on").between(first_day, last_day))
+    scored = MODEL.score(in_period, warehouse.snapshot(), "late_probability")
     return scored.select("order_id", "placed_on", "paid_late", "late_probability")
 
 

@@ -7,11 +7,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.runtime.scratch import materialize
-from careledger.sources.warehouse import Warehouse
+from careledger.sources.warehouse import Snapshot, Transaction
+
+HASH_SLOTS = 2**14
 
 
 @dataclass(frozen=True)
@@ -25,32 +27,31 @@ class RiskModel:
     name: str
     outcome: str
     features: tuple[str, ...]
-    hash_slots: int = 2**14
     prior_strength: float = 2.0
     """The precision of each coefficient's normal prior. It matters for rare categories only."""
 
-    def fit(self, examples: DataFrame, warehouse: Warehouse) -> None:
+    def fit(self, examples: DataFrame, pending: Transaction, weight: Column | int = 1) -> None:
         """Learn from examples with a known outcome, and make the result the warehouse's current model.
 
         Equal examples are counted first, so every pass of the solver reads far fewer, weighted rows.
         """
         label = F.col(self.outcome).cast("double").alias("label")
-        counted = examples.where(F.isnotnull(self.outcome)).groupBy(label, *self.features).count()
+        alike = examples.where(F.isnotnull(self.outcome)).groupBy(label, *self.features)
+        counted = alike.agg(F.sum(F.lit(weight)).alias("count"))
         # One featureless example of each outcome keeps the fit defined when the past is empty or one-sided.
         outcomes = examples.sparkSession.range(2, numPartitions=1)
         neutral = outcomes.select(F.col("id").cast("double").alias("label"), F.lit(1).alias("count"))
         training = materialize(counted.unionByName(neutral, allowMissingColumns=True), "examples")
         penalty = self.prior_strength / training.agg(F.sum("count")).first()[0]
         stages = [
-            FeatureHasher(inputCols=list(self.features), outputCol="features", numFeatures=self.hash_slots),
+            FeatureHasher(inputCols=list(self.features), outputCol="features", numFeatures=HASH_SLOTS),
             LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-5),
         ]
         folder = f"_models/{self.name}/{uuid4().hex}"
-        Pipeline(stages=stages).fit(training).save(f"{warehouse.root.path}/{folder}")
-        with warehouse.transaction() as pending:
-            pending.bookmarks[self.name] = folder
+        Pipeline(stages=stages).fit(training).save(f"{pending.root.path}/{folder}")
+        pending.bookmarks[self.name] = folder
 
-    def score(self, rows: DataFrame, warehouse: Warehouse, column: str) -> DataFrame:
-        """Add the outcome's probability under the warehouse's current model."""
-        model = PipelineModel.load(f"{warehouse.root.path}/{warehouse.snapshot().bookmarks[self.name]}")
+    def score(self, rows: DataFrame, stored: Snapshot, column: str) -> DataFrame:
+        """Add the outcome's probability under the stored model."""
+        model = PipelineModel.load(f"{stored.root.path}/{stored.bookmarks[self.name]}")
         return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(column))

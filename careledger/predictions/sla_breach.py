@@ -1,4 +1,8 @@
-"""Which consultations will be resolved later than the target."""
+"""Which consultations will be resolved later than the target.
+
+Assignees grow in number with the business, so the model has no coefficient for each. Their track
+records are a table that is stored with the model and joined to the cases as one number.
+"""
 
 from datetime import date
 
@@ -6,18 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger import rules
-from careledger.functions.basics import quotient
+from careledger.functions.basics import or_zero, quotient, ratio
 from careledger.functions.clock import local_hour, local_weekday, utc_midnight
 from careledger.functions.desk import resolved_hours
+from careledger.operators.joins import lookup_join
 from careledger.predictions.risk import RiskModel
+from careledger.runtime.scratch import materialize
 from careledger.sources.warehouse import Warehouse
 
-MODEL = RiskModel(
-    "sla_breach_risk",
-    outcome="breached",
-    features=("consultation_type", "assignee", "has_linked_order", "weekday", "shift"),
-    hash_slots=2**16,
-)
+TRACK_RECORDS = "sla_breach_track_records"
+
+# A track record is read as if it also held so many breaches that were all to be expected.
+PRIOR_BREACHES = 3
+
+_CIRCUMSTANCES = ("consultation_type", "has_linked_order", "weekday", "shift")
+MODEL = RiskModel("sla_breach_risk", outcome="breached", features=(*_CIRCUMSTANCES, "track_record"))
 
 
 def cases(consultations: DataFrame) -> DataFrame:
@@ -35,15 +42,35 @@ def cases(consultations: DataFrame) -> DataFrame:
     )
 
 
+def track_records(counted_cases: DataFrame) -> DataFrame:
+    """Per assignee, the logarithm of their breaches over those expected for their mix of types."""
+    breaches = or_zero(F.sum(F.when(F.col("breached"), F.col("count"))))
+    usual = counted_cases.groupBy("consultation_type").agg(ratio(breaches, F.sum("count")).alias("usual_rate"))
+    expected = F.sum(F.col("count") * F.col("usual_rate"))
+    # It is rounded so that the examples of similar assignees can be counted together.
+    record = F.round(F.log((breaches + PRIOR_BREACHES) / (expected + PRIOR_BREACHES)), 1)
+    return (
+        lookup_join(counted_cases, usual, ["consultation_type"], "inner", spread_by=["assignee"])
+        .groupBy("assignee")
+        .agg(record.alias("track_record"))
+    )
+
+
 def train(consultations: DataFrame, cutoff: date, warehouse: Warehouse) -> None:
     """Fit and store the model on consultations that were opened and resolved before the cutoff."""
     before = utc_midnight(cutoff)
     past = consultations.where((F.col("consultation_timestamp") < before) & (F.col("resolution_timestamp") < before))
-    MODEL.fit(cases(past.where("is_resolved")), warehouse)
+    alike = cases(past.where("is_resolved")).groupBy("assignee", *_CIRCUMSTANCES, "breached")
+    counted = materialize(alike.count(), "past-cases")
+    with warehouse.transaction() as pending:
+        records = pending.replace(TRACK_RECORDS, track_records(counted))
+        MODEL.fit(counted.join(records, "assignee", "left"), pending, weight=F.col("count"))
 
 
 def score(consultations: DataFrame, cutoff: date, warehouse: Warehouse) -> DataFrame:
     """Score the consultations first opened from the cutoff on. ``breached`` is null until one is resolved."""
+    stored = warehouse.snapshot()
     recent = cases(consultations).where(F.col("opened_at") >= utc_midnight(cutoff))
-    scored = MODEL.score(recent, warehouse, "breach_probability")
+    described = lookup_join(recent, stored.read(TRACK_RECORDS), ["assignee"], spread_by=["consultation_id"])
+    scored = MODEL.score(described, stored, "breach_probability")
     return scored.select("consultation_id", "opened_at", "breached", "breach_probability")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careledger.functions.desk import resolved_hours
 from careledger.kpis.measures import counted_rows, median_and_p90, rate
+from careledger.operators.joins import lookup_join
 from careledger.operators.percentiles import VALUE, WEIGHT, histogram, read_percentiles
 from careledger.operators.totals import in_trailing_windows
 
@@ -16,12 +17,16 @@ CUBE_DIMENSIONS = ("consultation_month", "lifecycle_stage", "product_name")
 SKETCH_PRECISION = 15
 
 
-def ops_kpi_cube(mart: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
-    """The desk's KPIs for every combination of the dimensions, with all subtotals.
+def ops_kpi_cube(consultations: DataFrame, orders: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
+    """The KPIs of the operations mart for every combination of the dimensions, with all subtotals.
 
     ``rolled_up`` has one bit per dimension that is summed over, the first dimension being the highest.
-    Percentiles cannot be added up but histograms can, so the mart is read once, into the finest one.
+    Percentiles cannot be added up but histograms can, so the rows are read once, into the finest one.
+    Where the mart would repeat a consultation for each row of its order, it is weighted instead.
     """
+    of_order = [name for name in dimensions if name not in consultations.columns]
+    listings = orders.groupBy("order_id", *of_order).agg(F.count("*").alias("listings"))
+    rows = lookup_join(consultations, listings, ["order_id"], spread_by=["calendar_resolution_hours"])
     counts = counted_rows("total_consultations", "resolved_count", "stuck_count", "breached_count")
     sums = [F.sum(name).alias(name) for name in counts]
     levels = [
@@ -29,7 +34,7 @@ def ops_kpi_cube(mart: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -
         for kept in range(2 ** len(dimensions))
     ]
     cells = (
-        histogram(mart, dimensions, resolved_hours(), **counts)
+        histogram(rows, dimensions, resolved_hours(), F.coalesce("listings", F.lit(1)), **counts)
         .groupingSets(levels, VALUE, *dimensions)
         .agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum(WEIGHT).alias(WEIGHT), *sums)
     )

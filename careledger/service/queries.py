@@ -72,7 +72,8 @@ def repeat_contact_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ops_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The desk's KPIs by month, lifecycle stage and product, with all subtotals."""
-    return dashboard.ops_kpi_cube(Layers.read(spark, data_dir).mart_ops_kpis)
+    layers = Layers.read(spark, data_dir)
+    return dashboard.ops_kpi_cube(layers.int_consultations, layers.int_orders)
 
 
 def approx_customers_in_contact(

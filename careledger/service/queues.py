@@ -10,7 +10,7 @@ from careledger.functions.basics import ratio
 from careledger.functions.clock import days_between, utc_date
 from careledger.functions.desk import contact_level, has_credible_end, stuck_reasons
 from careledger.functions.money import eur_total
-from careledger.operators.joins import lookup_join, null_safe_join
+from careledger.operators.joins import lookup_join, null_safe_join, stacked
 from careledger.operators.ordered import first_per_key, running_total, with_running
 from careledger.operators.totals import among_cells
 
@@ -128,8 +128,9 @@ def repeat_contact_workload(orders: DataFrame, consultations: DataFrame) -> Data
     ``workload_factor`` is a level's share of the consultations over its share of the orders: at 3, such an
     order takes three times the work of an average one. Each order id counts once.
     """
-    mentions = orders.select("order_id", F.lit(True).alias("is_order")).unionByName(
-        consultations.where(F.isnotnull("consultation_id")).select("order_id", "is_stuck"), allowMissingColumns=True
+    mentions = stacked(
+        orders.select("order_id", F.lit(True).alias("is_order")),
+        consultations.where(F.isnotnull("consultation_id")).select("order_id", "is_stuck"),
     )
     levels = (
         mentions.where(F.isnotnull("order_id"))

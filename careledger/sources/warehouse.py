@@ -35,8 +35,8 @@ from careledger.runtime.threads import side_by_side
 REVISION = "_revision"
 CLEARED = "_cleared"
 
-# Beyond this many patches, or appended folders, a table's are merged into one.
-MAX_FRAGMENTS = 32
+# Whenever a table has gained so many appends or patches of the same rank, they are merged into one.
+MERGE_FAN_IN = 16
 
 
 @dataclass
@@ -49,6 +49,7 @@ class Table:
     keys: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     revision: int = 0
+    """The number of appends or upserts since it was last written whole. A table takes only one of the two."""
 
 
 class Snapshot:
@@ -56,7 +57,7 @@ class Snapshot:
 
     def __init__(self, root: Folder, commit: Mapping):
         self.spark = root.spark
-        self._root = root
+        self.root = root
         self.tables = {name: Table(**table) for name, table in commit.get("tables", {}).items()}
         self.bookmarks: dict[str, object] = commit.get("bookmarks", {})
         """What each job notes for its next run, such as its last batch. It is committed with the rows."""
@@ -65,10 +66,9 @@ class Snapshot:
         """The current rows of a table."""
         table = self.tables[name]
         columns = StructType.fromJson(table.schema).names
-        rows = self._scan(table, table.folders + table.patches)
-        if table.patches:
-            rows = self._latest_revisions(table, rows).where(F.col(CLEARED).isNull())
-        return rows.select(*columns)
+        if not table.patches:
+            return self._scan(table, table.folders).select(*columns)
+        return self._patched(table, table.folders, table.patches).where(F.isnull(CLEARED)).select(*columns)
 
     def create_views(self) -> None:
         """Make every table available to Spark SQL under its name, for this session."""
@@ -77,7 +77,7 @@ class Snapshot:
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(REVISION, "long").add(CLEARED, "boolean")
-        paths = sorted(f"{self._root.path}/{folder}" for folder in folders)
+        paths = sorted(f"{self.root.path}/{folder}" for folder in folders)
         if not (table.partition_column and paths):
             return self.spark.read.schema(schema).parquet(*paths)
         writes = [
@@ -86,9 +86,10 @@ class Snapshot:
         ]
         return reduce(DataFrame.unionByName, writes)
 
-    def _latest_revisions(self, table: Table, rows: DataFrame) -> DataFrame:
-        latest = self._scan(table, table.patches).groupBy(*table.keys).agg(F.max(REVISION).alias("_latest"))
-        compared = null_safe_join(rows, latest, table.keys, "left")
+    def _patched(self, table: Table, folders: list[str], patches: list[str]) -> DataFrame:
+        """Each key's rows from the latest patch that has any, else from the folders."""
+        latest = self._scan(table, patches).groupBy(*table.keys).agg(F.max(REVISION).alias("_latest"))
+        compared = null_safe_join(self._scan(table, folders + patches), latest, table.keys, "left")
         return compared.where(F.col(REVISION).eqNullSafe(F.col("_latest"))).drop("_latest")
 
 
@@ -115,11 +116,11 @@ class Transaction(Snapshot):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as stored."""
         table = self.tables.setdefault(name, Table(rows.schema.jsonValue()))
-        if len(table.folders) > MAX_FRAGMENTS:
-            fragments = self._scan(table, table.folders[1:]).drop(REVISION, CLEARED)
-            table.folders[1:] = self._write(name, fragments)
+        table.revision += 1
         added = self._write(name, rows)
         table.folders += added
+        if due := _due_for_merging(table.revision):
+            table.folders[-due:] = self._write(name, self._scan(table, table.folders[-due:]).select(*rows.columns))
         return self._scan(table, added).select(*rows.columns)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], clear: DataFrame | None = None) -> DataFrame:
@@ -130,22 +131,22 @@ class Transaction(Snapshot):
         """
         table = self.tables.setdefault(name, Table(rows.schema.jsonValue()))
         table.keys = list(keys)
-        if len(table.patches) >= MAX_FRAGMENTS:
-            table.patches = self._write(name, self._latest_revisions(table, self._scan(table, table.patches)))
         patch = rows.to(StructType.fromJson(table.schema).toNullable())
         if clear is not None:
             patch = patch.unionByName(clear.select(*keys, F.lit(True).alias(CLEARED)), allowMissingColumns=True)
         table.revision += 1
         added = self._write(name, patch.withColumn(REVISION, F.lit(table.revision).cast("long")))
         table.patches += added
+        if due := _due_for_merging(table.revision):
+            table.patches[-due:] = self._write(name, self._patched(table, [], table.patches[-due:]))
         return self._scan(table, added).where(F.col(CLEARED).isNull()).select(*rows.columns)
 
     def _write(self, name: str, rows: DataFrame, partition_column: str | None = None) -> list[str]:
         folder = f"{name}/{uuid4().hex}"
-        rows.write.parquet(f"{self._root.path}/{folder}", partitionBy=partition_column)
+        rows.write.parquet(f"{self.root.path}/{folder}", partitionBy=partition_column)
         if partition_column is None:
             return [folder]
-        return [f"{folder}/{partition}" for partition in (self._root / folder).names(f"{partition_column}=*")]
+        return [f"{folder}/{partition}" for partition in (self.root / folder).names(f"{partition_column}=*")]
 
 
 class Warehouse:
@@ -209,5 +210,16 @@ class Warehouse:
         return json.loads(self._commits.read_text(_commit_name(number))) if number else {}
 
 
+def _due_for_merging(revision: int) -> int:
+    """How many of a table's newest writes to merge now, like the digits that carry in a counter.
+
+    So a stream that has run n batches leaves about log n folders, and has rewritten each row as often.
+    """
+    carries = 0
+    while revision % MERGE_FAN_IN ** (carries + 1) == 0:
+        carries += 1
+    return carries * (MERGE_FAN_IN - 1) + 1 if carries else 0
+
+
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"

@@ -4,14 +4,16 @@ Tables and checkpoint are kept in the warehouse at ``target``, so the next run r
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger import rules
+from careledger.incremental.marts import CurrentReconciliation
 from careledger.sources.exports import export_folder, stream_lines
 from careledger.sources.raw import read_table, stream_table
 from careledger.sources.warehouse import Warehouse
-from careledger.streaming import desk, ingest, revenue
+from careledger.streaming import desk, ingest, marts, revenue
 
 _CLOSING_DATE = date(2025, 8, 1)
 
@@ -55,6 +57,14 @@ def stream_order_balance(spark: SparkSession, data_dir: str, target: str | None
     return revenue.changing_balances(job.catch_up(Warehouse(spark, target)))
 
 
+def stream_reconciliation_mart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Keep the whole reconciliation mart current as files of the order and invoice feeds land."""
+    mart, warehouse = CurrentReconciliation(), Warehouse(spark, target)
+    job = marts.following(mart, partial(read_table, spark, data_dir), partial(stream_table, spark, data_dir))
+    job.catch_up(warehouse)
+    return mart.rows(warehouse.snapshot())
+
+
 def stream_uninvoiced_alerts(
     spark: SparkSession,
     data_dir: str,

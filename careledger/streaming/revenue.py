@@ -12,7 +12,7 @@ from careledger.functions.clock import utc_date
 from careledger.functions.money import EUR_TOTAL, eur_total, fx_to_eur, net_revenue
 from careledger.incremental.changes import append_once
 from careledger.models.layers import Layers
-from careledger.operators.joins import named_in
+from careledger.operators.joins import named_in, stacked
 from careledger.sources.warehouse import Transaction
 from careledger.streaming.sink import StreamJob
 
@@ -46,9 +46,7 @@ def order_balances(
     """
 
     def seed(pending: Transaction) -> None:
-        entries = orders.select("order_id", _order_net()).unionByName(
-            invoices.select("order_id", _invoice_net()), allowMissingColumns=True
-        )
+        entries = stacked(orders.select("order_id", _order_net()), invoices.select("order_id", _invoice_net()))
         nets = [eur_total(name).alias(name) for name in ("order_net_eur", "invoice_net_eur")]
         unchanged = [F.lit(None).cast("long").alias("change_id"), F.lit(False).alias("is_in_feed")]
         pending.replace(table, entries.where(F.isnotnull("order_id")).groupBy("order_id").agg(*nets, *unchanged))
@@ -56,12 +54,12 @@ def order_balances(
     def apply(pending: Transaction, batch: DataFrame) -> None:
         delivered = batch.where(F.isnotnull("event_id")).select("event_id", "order_id", "invoice_net_eur")
         events = append_once(pending, f"{table}_events", delivered, "event_id")
-        entries = events.unionByName(batch.where(F.isnotnull("change_id")), allowMissingColumns=True)
+        entries = stacked(events, batch.where(F.isnotnull("change_id")))
         so_far = pending.read(table).join(entries.select("order_id").distinct(), "order_id", "left_semi")
         # The stored row competes with its own change, or as the snapshot with none, which sorts first.
         latest = F.max(F.when(F.isnull("event_id"), F.struct("change_id", "order_net_eur")))
         balances = (
-            so_far.unionByName(entries, allowMissingColumns=True)
+            stacked(so_far, entries)
             .groupBy("order_id")
             .agg(
                 or_zero(latest["order_net_eur"]).cast(EUR_TOTAL).alias("order_net_eur"),
@@ -73,7 +71,7 @@ def order_balances(
         pending.upsert(table, balances, ["order_id"])
 
     changes = order_changes.select("change_id", "order_id", _order_net(F.col("op") != rules.DELETE))
-    both = changes.unionByName(additions.select("event_id", "order_id", _invoice_net()), allowMissingColumns=True)
+    both = stacked(changes, additions.select("event_id", "order_id", _invoice_net()))
     return StreamJob(table, both.where(F.isnotnull("order_id")), apply, seed)
 
 
@@ -103,7 +101,7 @@ def uninvoiced_payments(
     )
     billings = additions.where(is_billing).select("order_id", utc_date("received_at").alias("billed_on"))
     per_order = (
-        payments.unionByName(billings, allowMissingColumns=True)
+        stacked(payments, billings)
         .where(F.isnotnull("order_id"))
         .groupBy("order_id")
         .agg(

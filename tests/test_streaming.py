@@ -18,6 +18,7 @@ STREAMS = {
     "stream_currency_gate": (["invoice_additions"], ["shop_orders", "order_changes"]),
     "stream_daily_invoice_revenue": (["invoices"], []),
     "stream_order_balance": (["order_changes", "invoice_additions"], ["shop_orders", "invoices"]),
+    "stream_reconciliation_mart": (["order_changes", "invoice_additions"], ["shop_orders", "invoices"]),
     "stream_uninvoiced_alerts": (["order_changes", "invoice_additions"], ["invoices"]),
     "stream_stuck_queue": (["consultation_changes"], ["consultations"]),
     "stream_repeat_contact_orders": (["consultations"], []),

@@ -55,7 +55,7 @@ def test_the_later_of_two_writers_is_refused(spark, warehouse, target):
 
 
 def test_upserts_behave_like_edits_of_a_list_across_merged_patches(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_FRAGMENTS", 2)
+    monkeypatch.setattr(storage, "MERGE_FAN_IN", 2)
     random, keys = Random(1), [None, "", "a", "b", "c", "d", "e"]
     expected = [(key, 0) for key in keys * 2]
     warehouse.replace("table", pairs(spark, expected))
@@ -73,7 +73,7 @@ def test_upserts_behave_like_edits_of_a_list_across_merged_patches(spark, wareho
 
 
 def test_many_appends_are_merged_without_losing_a_row(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_FRAGMENTS", 2)
+    monkeypatch.setattr(storage, "MERGE_FAN_IN", 2)
     for number in range(7):
         with warehouse.transaction() as pending:
             assert_rows(pending.append("log", spark.range(number, number + 1)), [(number,)])
