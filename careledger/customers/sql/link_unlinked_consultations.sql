@@ -1,9 +1,9 @@
+WITH placed AS (
+    SELECT customer_id AS buyer, order_date AS suggested_order_date, max(order_id) AS suggested_order_id
+    FROM shop_orders
+    WHERE order_id NOTNULL
+    GROUP BY customer_id, order_date
+)
 SELECT consultation_id, customer_id, consultation_date, suggested_order_id, suggested_order_date
-FROM (SELECT * FROM consultations WHERE order_id ISNULL) AS c
-LEFT JOIN LATERAL (
-    SELECT o.order_id AS suggested_order_id, order_date AS suggested_order_date
-    FROM shop_orders AS o
-    WHERE o.customer_id = c.customer_id AND o.order_id NOTNULL AND order_date <= consultation_date
-    ORDER BY order_date DESC, o.order_id DESC
-    LIMIT 1
-) ON true
+FROM (SELECT * FROM consultations WHERE order_id ISNULL)
+ASOF LEFT JOIN placed ON customer_id = buyer AND consultation_date >= suggested_order_date

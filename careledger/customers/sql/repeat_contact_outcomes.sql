@@ -7,12 +7,9 @@ WITH subscriptions AS (
     SELECT least(3, (SELECT count(consultation_id) FROM consultations AS c WHERE c.order_id = s.order_id))::INT
                AS contact_level,
            EXISTS (FROM shop_orders AS o WHERE o.order_id = s.order_id AND refund_amount > 0) AS refunded,
-           NOT EXISTS (
-               FROM shop_orders AS o
-               WHERE o.customer_id = s.customer_id
-                 AND epoch_us(o.order_date) - epoch_us(s.order_date) BETWEEN 1 AND 90 * 86400000000
-           ) AS churned
+           ifnull(later.order_date > s.order_date + to_hours(90 * 24), true) AS churned
     FROM subscriptions AS s
+    ASOF LEFT JOIN shop_orders AS later ON later.customer_id = s.customer_id AND s.order_date < later.order_date
 )
 SELECT contact_level, count() AS order_count,
        count() FILTER (refunded) AS refunded_orders, count() FILTER (churned) AS churned_orders,

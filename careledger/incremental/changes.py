@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger import rules
-from careledger.operators.joins import lookup_join
+from careledger.operators.joins import lookup_join, named_in
 from careledger.operators.ordered import first_per_key
-from careledger.sources.warehouse import Snapshot, Transaction
+from careledger.sources.warehouse import RowFilter, Snapshot, Transaction
 
 
 def latest_changes(changes: DataFrame, key: str) -> DataFrame:
@@ -64,9 +64,13 @@ class Mirror:
         """The table to store before the first change, by name."""
         return {self.table: snapshot.withColumns({"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)})}
 
-    def rows(self, stored: Snapshot) -> DataFrame:
-        """The source table's current rows."""
-        return live_rows(stored.read(self.table))
+    def rows(self, stored: Snapshot, narrow: RowFilter | None = None) -> DataFrame:
+        """The source table's current rows, or those that ``narrow`` keeps."""
+        return live_rows(stored.read(self.table, narrow))
+
+    def rows_named_in(self, stored: Snapshot, mentions: DataFrame) -> DataFrame:
+        """The current rows of the ids that occur in ``mentions``."""
+        return self.rows(stored, lambda rows: named_in(rows, mentions, self.key))
 
     def merge(self, pending: Transaction, changes: DataFrame) -> DataFrame:
         """Apply a batch. Returns one row for each id that it really changed, deleted ones included."""

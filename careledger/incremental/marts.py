@@ -50,7 +50,7 @@ class CurrentReconciliation:
             lambda: self._groups.apply(pending, invoice_additions),
         )
         touched = changed_orders.select("order_id").union(changed_groups.select("order_id")).distinct()
-        orders = materialize(named_in(self._orders.rows(pending), touched, "order_id"), "touched-orders")
+        orders = materialize(self._orders.rows_named_in(pending, touched), "touched-orders")
         groups = null_safe_join(self._groups.rows(pending), touched, ["order_id"], "left_semi")
         reworked = self._reconcile(orders, groups)
         units = touched.withColumn("is_anonymous_order", F.lit(False))
@@ -93,24 +93,24 @@ class CurrentOpsMart:
 
     def apply(self, pending: Transaction, consultation_changes: DataFrame, order_changes: DataFrame) -> None:
         """Apply a batch of each feed."""
-        before = self._consultations.rows(pending)
         changed, changed_orders = side_by_side(
             pending.spark,
             lambda: self._consultations.merge(pending, consultation_changes),
             lambda: self._orders.merge(pending, order_changes),
         )
-        old_and_new = named_in(before, changed, "consultation_id").unionByName(live_rows(changed))
+        old_and_new = self._consultations.rows_named_in(pending.before, changed).unionByName(live_rows(changed))
         units = old_and_new.select(_unit("order_id")).union(changed_orders.select(_order_unit("order_id")))
         touched = materialize(units.distinct(), "touched")
 
-        def touched_rows(rows: DataFrame, unit: Column) -> DataFrame:
+        def touched_rows(mirror: Mirror, unit: Column) -> DataFrame:
             """Written down, so that the stored table is read once however often the mart reads these."""
-            return materialize(named_in(rows.withColumn("unit", unit), touched, "unit"), "touched-rows")
+            rows = mirror.rows(pending, lambda stored: named_in(stored.withColumn("unit", unit), touched, "unit"))
+            return materialize(rows, "touched-rows")
 
         consultations, orders = side_by_side(
             pending.spark,
-            lambda: touched_rows(self._consultations.rows(pending), _unit("order_id")),
-            lambda: touched_rows(self._orders.rows(pending), _order_unit("order_id")),
+            lambda: touched_rows(self._consultations, _unit("order_id")),
+            lambda: touched_rows(self._orders, _order_unit("order_id")),
         )
         reworked = self._build(consultations, orders)
         pending.upsert(self.table, reworked, ["unit"], clear=touched)

@@ -39,9 +39,9 @@ class Billing(NamedTuple):
 
     def narrowed_to(self, *mentions: DataFrame) -> Billing:
         """Keep only the snapshot rows of the mentioned order ids, null included. Their mart rows stay the same."""
-        named = materialize(stacked(*[rows.select("order_id") for rows in mentions]).distinct(), "order-ids")
+        named = stacked(*[rows.select("order_id") for rows in mentions]).distinct()
         return self._replace(
-            shop_orders=null_safe_join(self.shop_orders, named, ["order_id"], "left_semi"),
+            shop_orders=materialize(null_safe_join(self.shop_orders, named, ["order_id"], "left_semi"), "named-orders"),
             invoices=null_safe_join(self.invoices, named, ["order_id"], "left_semi"),
         )
 

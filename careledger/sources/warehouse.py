@@ -13,8 +13,9 @@ time. Nothing is ever deleted: ``Warehouse.unused_folders`` lists what a retenti
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial, reduce
@@ -38,6 +39,8 @@ CLEARED = "_cleared"
 # Whenever a table has gained so many appends or patches of the same rank, they are merged into one.
 MERGE_FAN_IN = 16
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass
 class Table:
@@ -62,13 +65,18 @@ class Snapshot:
         self.bookmarks: dict[str, object] = commit.get("bookmarks", {})
         """What each job notes for its next run, such as its last batch. It is committed with the rows."""
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, narrow: RowFilter | None = None) -> DataFrame:
+        """The current rows of a table, or those that ``narrow`` keeps.
+
+        Narrowing comes first, so that only the rows that are wanted are checked against the patches.
+        """
         table = self.tables[name]
-        columns = StructType.fromJson(table.schema).names
-        if not table.patches:
-            return self._scan(table, table.folders).select(*columns)
-        return self._patched(table, table.folders, table.patches).where(F.isnull(CLEARED)).select(*columns)
+        rows = self._scan(table, table.folders + table.patches)
+        if narrow:
+            rows = narrow(rows)
+        if table.patches:
+            rows = self._not_superseded(rows, table, table.patches).where(F.isnull(CLEARED))
+        return rows.select(*StructType.fromJson(table.schema).names)
 
     def create_views(self) -> None:
         """Make every table available to Spark SQL under its name, for this session."""
@@ -86,16 +94,20 @@ class Snapshot:
         ]
         return reduce(DataFrame.unionByName, writes)
 
-    def _patched(self, table: Table, folders: list[str], patches: list[str]) -> DataFrame:
-        """Each key's rows from the latest patch that has any, else from the folders."""
+    def _not_superseded(self, rows: DataFrame, table: Table, patches: Sequence[str]) -> DataFrame:
         latest = self._scan(table, patches).groupBy(*table.keys).agg(F.max(REVISION).alias("_latest"))
-        compared = null_safe_join(self._scan(table, folders + patches), latest, table.keys, "left")
+        compared = null_safe_join(rows, latest, table.keys, "left")
         return compared.where(F.col(REVISION).eqNullSafe(F.col("_latest"))).drop("_latest")
 
 
 class Transaction(Snapshot):
     """Writes that become visible together. Its own reads already include them."""
 
+    def __init__(self, root: Folder, commit: Mapping):
+        super().__init__(root, deepcopy(commit))
+        self.before = Snapshot(root, commit)
+        """The tables as they were when the transaction began."""
+
     def replace(self, name: str, rows: DataFrame, partition_column: str | None = None) -> DataFrame:
         """Replace a table whole, optionally split by a date column, and return the stored rows."""
         folders = self._write(name, rows, partition_column)
@@ -138,7 +150,8 @@ class Transaction(Snapshot):
         added = self._write(name, patch.withColumn(REVISION, F.lit(table.revision).cast("long")))
         table.patches += added
         if due := _due_for_merging(table.revision):
-            table.patches[-due:] = self._write(name, self._patched(table, [], table.patches[-due:]))
+            newest = table.patches[-due:]
+            table.patches[-due:] = self._write(name, self._not_superseded(self._scan(table, newest), table, newest))
         return self._scan(table, added).where(F.col(CLEARED).isNull()).select(*rows.columns)
 
     def _write(self, name: str, rows: DataFrame, partition_column: str | None = None) -> list[str]:

@@ -9,7 +9,6 @@ from careledger import rules
 from careledger.functions.clock import plus_hours, utc_midnight
 from careledger.functions.desk import is_repeat_contact, stuck_reasons
 from careledger.incremental.changes import Mirror, live_rows
-from careledger.operators.joins import named_in
 from careledger.operators.ordered import first_per_key
 from careledger.sources.warehouse import Transaction
 from careledger.streaming.sink import StreamJob
@@ -40,9 +39,8 @@ def stuck_queues(changes: DataFrame, consultations: DataFrame, table: str = "stu
         pending.replace_all({**cases.seed(open_cases), table: queues(movements(open_cases, 1))})
 
     def apply(pending: Transaction, batch: DataFrame) -> None:
-        before = cases.rows(pending)
         changed = cases.merge(pending, batch)
-        replaced = named_in(before, changed, "consultation_id")
+        replaced = cases.rows_named_in(pending.before, changed)
         entries = pending.read(table).union(movements(replaced, -1)).union(movements(live_rows(changed), 1))
         pending.replace(table, queues(entries))
 
