@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from careledger.functions.basics import ratio
 from careledger.functions.clock import MICROS_PER_HOUR, micros_between
 from careledger.functions.desk import is_repeat_contact
+from careledger.operators.joins import hot_keys, stacked
 from careledger.operators.ordered import asof_join, previous, with_running
 from careledger.operators.totals import with_share
 
@@ -13,15 +14,20 @@ _CONTACT = ("customer_id", "consultation_timestamp", "consultation_id")
 
 
 def lifecycle_stage_transitions(consultations: DataFrame) -> DataFrame:
-    """How often, for how many customers and how fast one lifecycle stage is followed by another."""
-    contacts = consultations.select(*_CONTACT, F.col("lifecycle_stage").alias("to_stage")).dropna().distinct()
-    contact = F.struct(F.col("to_stage").alias("stage"), F.col("consultation_timestamp").alias("at"))
-    in_order = ["consultation_timestamp", "consultation_id", "to_stage"]
+    """How often, for how many customers and how fast one lifecycle stage is followed by another.
+
+    Copies of a contact sort next to each other, so they are skipped there and need no shuffle of their own.
+    """
+    contacts = consultations.select(*_CONTACT, "lifecycle_stage").dropna()
+    in_order = ["consultation_timestamp", "consultation_id", "lifecycle_stage"]
+    contact = F.struct(*in_order)
+    gap = micros_between("before.consultation_timestamp", "consultation_timestamp")
+    stages = [F.col("before.lifecycle_stage").alias("from_stage"), F.col("lifecycle_stage").alias("to_stage")]
     transitions = (
-        with_running(contacts, ["customer_id"], in_order, before=previous(contact))
-        .where(F.isnotnull("before"))
-        .groupBy(F.col("before.stage").alias("from_stage"), "to_stage", "customer_id")
-        .agg(F.count("*").alias("moves"), F.sum(micros_between("before.at", "consultation_timestamp")).alias("micros"))
+        with_running(contacts, ["customer_id"], in_order, hot_keys(contacts, ["customer_id"]), before=previous(contact))
+        .where(F.col("before") != contact)
+        .groupBy(*stages, "customer_id")
+        .agg(F.count("*").alias("moves"), F.sum(gap).alias("micros"))
         .groupBy("from_stage", "to_stage")
         .agg(
             F.sum("moves").alias("transition_count"),
@@ -80,4 +86,5 @@ def link_unlinked_consultations(consultations: DataFrame, orders: DataFrame) ->
         F.col("order_id").alias("suggested_order_id"),
         F.col("order_timestamp").alias("suggested_order_date"),
     )
-    return asof_join(unlinked, placed, ["customer_id"], "consultation_date", "suggested_order_date")
+    busy = hot_keys(stacked(unlinked, placed), ["customer_id"])
+    return asof_join(unlinked, placed, ["customer_id"], "consultation_date", "suggested_order_date", busy)

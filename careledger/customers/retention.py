@@ -56,7 +56,10 @@ def repeat_contact_outcomes(orders: DataFrame, consultations: DataFrame, placed_
         .distinct()
     )
     reorders = orders.select("customer_id", F.col("order_timestamp").alias("next_order_at"))
-    followed = asof_join(subscriptions, reorders, ["customer_id"], "order_timestamp", "next_order_at", forward=True)
+    busy = hot_keys(orders, ["customer_id"])
+    followed = asof_join(
+        subscriptions, reorders, ["customer_id"], "order_timestamp", "next_order_at", busy, forward=True
+    )
 
     refunded = orders.where(F.col("order_refund_amount") > 0).select("order_id", F.lit(True).alias("is_refunded"))
     experience = consultations_per_order(consultations).join(refunded.distinct(), "order_id", "full")

@@ -11,7 +11,7 @@ from careledger.functions.billing import is_single_purchase
 from careledger.functions.money import EUR_TOTAL, eur_total
 from careledger.models.reconciliation import recognized_orders
 from careledger.operators.joins import hot_keys, lookup_join, salted_join
-from careledger.operators.ordered import previous, with_running
+from careledger.operators.ordered import previous, with_running_in_ranges
 from careledger.operators.totals import among_cells
 
 # An invoice id that belongs to the running sequence; the group is its number.
@@ -141,7 +141,7 @@ def invoice_number_gaps(invoices: DataFrame) -> DataFrame:
             "is_followed": or_false(F.lead("number").over(block) == F.col("number") + 1),
         }
     ).where(~(F.col("follows") & F.col("is_followed")))
-    neighbours = with_running(run_ends, [], ["number"], before=previous(F.struct("number", "issued_on")))
+    neighbours = with_running_in_ranges(run_ends, [], ["number"], before=previous(F.struct("number", "issued_on")))
     missing = F.col("number") - F.col("before.number") - 1
     return neighbours.where(~F.col("follows") & (missing > 0)).select(
         (F.col("before.number") + 1).alias("first_missing"),

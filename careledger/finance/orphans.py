@@ -65,10 +65,11 @@ def orphan_invoice_matching(
     place in which invoice queue an order gets, and an equi-join on that place finds the partner.
     """
     candidates = materialize(_unclaimed(orders, invoices), "unclaimed")
-    queued = with_running(candidates, ["is_order", *_PRICE_DAY], ["id"], place=running_total(F.lit(1)))
-    planned = lookup_join(
-        queued.where("is_order"), _queue_plan(candidates, max_lag_days), _PRICE_DAY, "inner", spread_by=["id"]
-    )
+    queue = ["is_order", *_PRICE_DAY]
+    crowded = hot_keys(candidates, queue)
+    queued = with_running(candidates, queue, ["id"], crowded, place=running_total(F.lit(1)))
+    plan = _queue_plan(candidates, max_lag_days).withColumn("is_order", F.lit(True))
+    planned = salted_join(queued.where("is_order"), plan, queue, "inner", crowded, spread_by=["id"])
     turn = first_match(
         (
             F.col("place") <= F.col(f"orders_served_{lag}"),

@@ -1,8 +1,8 @@
 """Running values along each key's ordered rows, without putting a whole key into one task.
 
-A window partitioned by customer sorts the catch-all customer's rows in a single task. Here the
-table is instead cut into equal ranges of (key, order). Windows run within a range, and the few
-keys that straddle a cut get the value reached in their earlier ranges carried in.
+A window partitioned by customer sorts the catch-all customer's rows in a single task. So only the
+ordinary keys get such a window. The rows of hot keys are cut into equal ranges of (key, order), windows
+run within a range, and a key that straddles a cut gets the value reached in its earlier ranges carried in.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -54,11 +54,22 @@ def previous(value: ColumnOrName) -> Running:
     )
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs: Running) -> DataFrame:
-    """Add running values per key, in ascending ``order`` with nulls first.
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: DataFrame | None, **outputs: Running
+) -> DataFrame:
+    """Add running values per key, in ascending ``order`` with nulls first. Rows that tie follow in any order.
 
-    Without keys, all rows form one sequence. Rows that tie in ``order`` follow in any order.
+    ``hot`` are the ``hot_keys``, which are cheapest to find in the table from which the rows derive.
     """
+    if hot is None:
+        return rows.withColumns(_accumulated(outputs, keys, order))
+    ordinary_rows, hot_rows = (null_safe_join(rows, F.broadcast(hot), keys, how) for how in ("left_anti", "left_semi"))
+    ordinary = ordinary_rows.withColumns(_accumulated(outputs, keys, order))
+    return ordinary.unionByName(with_running_in_ranges(hot_rows, keys, order, **outputs))
+
+
+def with_running_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs: Running) -> DataFrame:
+    """Like ``with_running``, where all keys count as hot. Without keys, all rows form one sequence."""
     if is_small(rows):
         return rows.withColumns(_accumulated(outputs, keys or [F.lit(0)], order))
 
@@ -77,13 +88,14 @@ def asof_join(
     keys: Sequence[str],
     probe_time: str,
     mark_time: str,
+    hot: DataFrame | None,
     forward: bool = False,
 ) -> DataFrame:
     """Add to each probe the columns of its key's latest mark at or before it.
 
     With ``forward``, it is the earliest mark strictly after it. Among marks of the same instant the
     greatest wins. Null keys and times match nothing. Both tables are merged into one timeline, so no
-    pair of rows is ever formed.
+    pair of rows is ever formed. ``hot`` are the ``hot_keys`` of the two together.
     """
     sign = -1 if forward else 1
     payload = [name for name in marks.columns if name not in keys]
@@ -95,7 +107,7 @@ def asof_join(
         *keys, *timeline(mark_time, forward), F.struct(*payload).alias("_mark")
     )
     merged = stacked(probes.select("*", *timeline(probe_time, not forward)), mark_rows)
-    matched = with_running(merged, keys, ["_time", "_goes_last", "_mark"], _match=previous("_mark"))
+    matched = with_running(merged, keys, ["_time", "_goes_last", "_mark"], hot, _match=previous("_mark"))
     return matched.where(F.col("_mark").isNull()).select(*probes.columns, "_match.*")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from careledger.functions.basics import or_zero
 from careledger.operators.joins import null_safe_join
-from careledger.operators.ordered import running_total, with_running
+from careledger.operators.ordered import running_total, with_running_in_ranges
 from careledger.operators.totals import IS_TOTAL, also_in_total
 
 VALUE = "_value"
@@ -52,7 +52,8 @@ def read_percentiles(
     """
     if continuous:
         sizes = cells.groupBy(*keys).agg(F.sum(WEIGHT).alias("_size"))
-        ranked = null_safe_join(with_running(cells, keys, [VALUE], _through=running_total(WEIGHT)), sizes, keys)
+        counted = with_running_in_ranges(cells, keys, [VALUE], _through=running_total(WEIGHT))
+        ranked = null_safe_join(counted, sizes, keys)
     else:
         ranked = ranked_cells(cells, keys)
     percentiles = [_percentile(fraction).alias(name) for name, fraction in fractions.items()]

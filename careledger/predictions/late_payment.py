@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careledger.functions.basics import or_false
 from careledger.functions.clock import plus_hours, utc_date
+from careledger.operators.joins import hot_keys
 from careledger.operators.ordered import running_total, with_running
 from careledger.predictions.risk import RiskModel
 from careledger.sources.warehouse import Warehouse
@@ -56,7 +57,7 @@ def orders_with_record(orders: DataFrame) -> DataFrame:
     counts = {name: running_total((F.col("mark") == name).cast("int")) for name in WAITING_HOURS}
     placed_on = utc_date("at")
     return (
-        with_running(timeline, ["customer_id"], ["known_at", "mark"], **counts)
+        with_running(timeline, ["customer_id"], ["known_at", "mark"], hot_keys(orders, ["customer_id"]), **counts)
         .where(F.isnull("mark"))
         .select("order.*", *counts)
         .withColumns(

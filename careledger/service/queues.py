@@ -10,7 +10,7 @@ from careledger.functions.basics import ratio
 from careledger.functions.clock import days_between, utc_date
 from careledger.functions.desk import contact_level, has_credible_end, stuck_reasons
 from careledger.functions.money import eur_total
-from careledger.operators.joins import lookup_join, null_safe_join, stacked
+from careledger.operators.joins import hot_keys, lookup_join, null_safe_join, stacked
 from careledger.operators.ordered import first_per_key, running_total, with_running
 from careledger.operators.totals import among_cells
 
@@ -92,7 +92,7 @@ def assignee_peak_load(consultations: DataFrame) -> DataFrame:
     )
     ends = F.stack(F.lit(2), "consultation_timestamp", F.lit(1), "resolution_timestamp", F.lit(-1))
     steps = handled.select("assignee", ends.alias("at", "step"))
-    loads = with_running(steps, ["assignee"], ["at", "step"], load=running_total("step"))
+    loads = with_running(steps, ["assignee"], ["at", "step"], hot_keys(steps, ["assignee"]), load=running_total("step"))
     highest_then_earliest = F.struct((-F.col("load")).alias("depth"), "at")
     return (
         loads.where(F.col("step") > 0)

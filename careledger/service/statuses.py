@@ -9,14 +9,15 @@ from careledger import rules
 from careledger.functions.basics import or_false, ratio
 from careledger.functions.clock import MICROS_PER_HOUR, micros_between
 from careledger.kpis.measures import median_and_p90
+from careledger.operators.joins import hot_keys
 from careledger.operators.ordered import previous, running_max, with_running
 from careledger.operators.percentiles import VALUE, WEIGHT, histogram, read_percentiles
 
 
 def status_changes(changes: DataFrame) -> DataFrame:
-    """Each change of a known consultation once, with the columns that its history needs."""
+    """The changes that name a consultation, with the columns that its history needs."""
     columns = ("change_id", "changed_at", "op", "consultation_id", "current_status", "assignee")
-    return changes.where(F.isnotnull("consultation_id")).select(*columns).distinct()
+    return changes.where(F.isnotnull("consultation_id")).select(*columns)
 
 
 def status_periods(changes: DataFrame) -> DataFrame:
@@ -24,12 +25,15 @@ def status_periods(changes: DataFrame) -> DataFrame:
 
     The log position orders the changes. The writers' clocks can run behind, so a change takes effect
     at the latest time seen so far, which keeps periods from overlapping. A delete ends a period.
+    A redelivered change follows its own copy and so starts nothing.
     """
+    busy = hot_keys(changes, ["consultation_id"])
     is_delete = F.col("op") == rules.DELETE
     logged = with_running(
         changes,
         ["consultation_id"],
         ["change_id"],
+        busy,
         valid_from=running_max("changed_at"),
         before=previous(F.struct("op", "current_status")),
     )
@@ -37,7 +41,7 @@ def status_periods(changes: DataFrame) -> DataFrame:
     continues = or_false((F.col("before.op") != rules.DELETE) & same_status)
     boundaries = logged.where(is_delete | ~continues).drop("before", "changed_at")
     newest_first = boundaries.withColumn("age", F.bitwise_not("change_id"))
-    periods = with_running(newest_first, ["consultation_id"], ["age"], valid_to=previous("valid_from"))
+    periods = with_running(newest_first, ["consultation_id"], ["age"], busy, valid_to=previous("valid_from"))
     return periods.where(~is_delete).select(
         "change_id",
         "consultation_id",
@@ -64,15 +68,14 @@ def time_in_status(periods: DataFrame) -> DataFrame:
 
 
 def status_moves(changes: DataFrame) -> DataFrame:
-    """How often consultations went from each known status straight to each other one."""
+    """How often consultations went from each known status straight to each other one. A redelivery is no move."""
     is_known = F.col("current_status").isin(*rules.OPEN_STATUSES, *rules.CLOSED_STATUSES)
-    observed = (
-        changes.where(F.isnotnull("consultation_id") & (F.col("op") != rules.DELETE) & is_known)
-        .select("consultation_id", "change_id", F.col("current_status").alias("to_status"))
-        .distinct()
+    observed = changes.where(F.isnotnull("consultation_id") & (F.col("op") != rules.DELETE) & is_known).select(
+        "consultation_id", "change_id", F.col("current_status").alias("to_status")
     )
+    busy = hot_keys(observed, ["consultation_id"])
     return (
-        with_running(observed, ["consultation_id"], ["change_id"], from_status=previous("to_status"))
+        with_running(observed, ["consultation_id"], ["change_id"], busy, from_status=previous("to_status"))
         .where(F.col("from_status") != F.col("to_status"))
         .groupBy("from_status", "to_status")
         .agg(F.count("*").alias("move_count"))

@@ -63,6 +63,12 @@ def stopping_at_commit(number: int, after_it: bool = False) -> Iterator[None]:
         yield
 
 
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle files, as it does those of an executor that has died."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan with each operator's details."""
     with redirect_stdout(io.StringIO()) as printed:

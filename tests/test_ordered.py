@@ -6,11 +6,20 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from careledger.operators.ordered import asof_join, first_per_key, previous, running_max, running_total, with_running
+from careledger.operators.joins import hot_keys
+from careledger.operators.ordered import (
+    asof_join,
+    first_per_key,
+    previous,
+    running_max,
+    running_total,
+    with_running,
+    with_running_in_ranges,
+)
 from tests.compare import assert_rows
 from tests.sessions import largest_task_share, plan_of
 
-KEYS = ["hot"] * 12 + [None] * 4 + ["", "a", "b", "z"]
+KEYS = ["hot"] * 36 + [None] * 12 + [""] * 3 + list("abcdefghz")
 
 
 def random_rows(seed, count=400):
@@ -35,17 +44,21 @@ def test_running_values_equal_those_of_a_loop(spark, either_plan, keys):
         expected.append((*row.values(), sum(earlier), max(earlier, default=None), before))
 
     outputs = {"total": running_total("value"), "highest": running_max("value"), "before": previous("value")}
-    assert_rows(with_running(spark.createDataFrame(pa.Table.from_pylist(rows)), keys, ["step"], **outputs), expected)
+    table = spark.createDataFrame(pa.Table.from_pylist(rows))
+    assert_rows(with_running_in_ranges(table, keys, ["step"], **outputs), expected)
+    if keys:
+        assert_rows(with_running(table, keys, ["step"], hot_keys(table, keys), **outputs), expected)
 
 
 def test_one_key_is_split_over_all_tasks(spark, at_scale):
     rows = spark.range(40_000).withColumn("key", F.lit("only"))
-    assert largest_task_share(with_running(rows, ["key"], ["id"], total=running_total("id"))) < 0.25
+    totals = with_running(rows, ["key"], ["id"], hot_keys(rows, ["key"]), total=running_total("id"))
+    assert largest_task_share(totals) < 0.25
 
 
 def test_copies_of_one_row_are_split_and_still_numbered_through(spark, at_scale):
     copies = spark.range(4000, numPartitions=16).select(F.lit("only").alias("key"), (F.col("id") * 0).alias("step"))
-    numbered = with_running(copies, ["key"], ["step"], place=running_total(F.lit(1)))
+    numbered = with_running(copies, ["key"], ["step"], hot_keys(copies, ["key"]), place=running_total(F.lit(1)))
     assert largest_task_share(numbered) <= 0.25
     assert_rows(numbered.select("place"), [(place,) for place in range(1, 4001)])
 
@@ -68,7 +81,8 @@ def test_asof_join_equals_a_search_through_all_marks(spark, either_plan, forward
         table = spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=["key", time, name]))
         return table.withColumn(time, F.timestamp_seconds(time))
 
-    joined = asof_join(timed(probes, "asked", "probe"), timed(marks, "set", "mark"), ["key"], "asked", "set", forward)
+    asking, marking = timed(probes, "asked", "probe"), timed(marks, "set", "mark")
+    joined = asof_join(asking, marking, ["key"], "asked", "set", hot_keys(asking, ["key"]), forward)
     assert_rows(joined.select("probe", "mark"), [(number, best_mark(key, time)) for key, time, number in probes])
 
 
