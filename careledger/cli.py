@@ -29,6 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 f"--{setting.name.replace('_', '-')}",
                 type=_READERS.get(setting.annotation, str),
+                nargs="*" if isinstance(setting.default, tuple) else None,
                 default=setting.default,
                 help=_TARGET_HELP if setting.name == "target" else "default: %(default)s",
             )

@@ -1,5 +1,6 @@
 """The finance reports and controls over the raw tables of ``data_dir``."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,9 @@ from careledger.finance import close, controls, gap, orphans, refunds
 from careledger.models.layers import Layers
 
 
-def revenue_gap_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue gap of each discrepancy type, largest first."""
-    return gap.revenue_gap_by_type(Layers.read(spark, data_dir).mart_revenue_reconciliation)
+def revenue_gap_by_type(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
+    """The revenue gap of each discrepancy type, largest first, overall or within groups of mart rows."""
+    return gap.revenue_gap_by_type(Layers.read(spark, data_dir).mart_revenue_reconciliation, by)
 
 
 def revenue_gap_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ class Booking(NamedTuple):
 
 def invoice_type(gross: ColumnOrName, refund: ColumnOrName) -> Column:
     """Whether an event bills money, pays some back or does neither."""
-    cases = [(as_column(gross) > 0, "Revenue Invoice"), (as_column(refund) > 0, "Refund Invoice")]
-    return first_match(cases, "Others")
+    cases = [(as_column(gross) > 0, rules.REVENUE_INVOICE), (as_column(refund) > 0, rules.REFUND_INVOICE)]
+    return first_match(cases, rules.OTHER_INVOICE)
 
 
 def invoice_surrogate_key(

@@ -1,4 +1,10 @@
-"""The KPIs over the raw tables of ``data_dir``, each grouped as on the operations dashboard."""
+"""The KPIs over the raw tables of ``data_dir``.
+
+They are grouped as on the operations dashboard unless ``by`` names other columns: those of the modelled
+orders and ``order_month``, or those of the modelled consultations and ``week_start``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,73 +13,73 @@ from careledger.kpis import consultations, distributions, orders, scorecard
 from careledger.models.layers import Layers
 from careledger.models.operations import mart_assignee_load
 
+Columns = Sequence[str]
+
 
-def order_completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_completion_rate(spark: SparkSession, data_dir: str, by: Columns = ("order_month",)) -> DataFrame:
     """The share of orders that are fully paid, by the month in which they were placed."""
-    rows = Layers.read(spark, data_dir).stg_orders.withColumn("order_month", month_start("order_date"))
-    return orders.order_completion_rate(rows, ["order_month"])
+    return orders.order_completion_rate(_orders(spark, data_dir), by)
 
 
-def partial_payment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def partial_payment_rate(spark: SparkSession, data_dir: str, by: Columns = ("user_country",)) -> DataFrame:
     """The share of orders that are only partly paid, by country."""
-    return orders.partial_payment_rate(Layers.read(spark, data_dir).stg_orders, ["user_country"])
+    return orders.partial_payment_rate(_orders(spark, data_dir), by)
 
 
-def payment_collection_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_collection_lag(spark: SparkSession, data_dir: str, by: Columns = ("product_name",)) -> DataFrame:
     """Median and 90th percentile of the days from order to payment, by product."""
-    return orders.payment_collection_lag(Layers.read(spark, data_dir).int_orders, ["product_name"])
+    return orders.payment_collection_lag(_orders(spark, data_dir), by)
 
 
-def repeat_contact_order_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_contact_order_rate(spark: SparkSession, data_dir: str, by: Columns = ("product_name",)) -> DataFrame:
     """The share of orders that drew three or more consultations, by product."""
-    layers = Layers.read(spark, data_dir)
-    return orders.repeat_contact_order_rate(layers.stg_orders, layers.stg_consultations, ["product_name"])
+    contacts = Layers.read(spark, data_dir).stg_consultations
+    return orders.repeat_contact_order_rate(_orders(spark, data_dir), contacts, by)
 
 
-def refund_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def refund_rate(spark: SparkSession, data_dir: str, by: Columns = ("product_name",)) -> DataFrame:
     """The refunded share of paid orders and of their value, by revenue month and product."""
-    return orders.refund_rate(Layers.read(spark, data_dir).int_orders, ["product_name"])
+    return orders.refund_rate(_orders(spark, data_dir), by)
 
 
-def consultation_resolution_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def consultation_resolution_rate(spark: SparkSession, data_dir: str, by: Columns = ("lifecycle_stage",)) -> DataFrame:
     """The share of consultations that are resolved, by lifecycle stage."""
-    return consultations.consultation_resolution_rate(_consultations(spark, data_dir), ["lifecycle_stage"])
+    return consultations.consultation_resolution_rate(_consultations(spark, data_dir), by)
 
 
-def resolution_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolution_time_percentiles(spark: SparkSession, data_dir: str, by: Columns = ("consultation_month",)) -> DataFrame:
     """Median and 90th percentile of the hours to resolve a consultation, by opening month."""
-    return consultations.resolution_time_percentiles(_consultations(spark, data_dir), ["consultation_month"])
+    return consultations.resolution_time_percentiles(_consultations(spark, data_dir), by)
 
 
-def sla_breach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_breach_rate(spark: SparkSession, data_dir: str, by: Columns = ("consultation_type",)) -> DataFrame:
     """The share of resolved consultations that took over 72 hours, by consultation type."""
-    return consultations.sla_breach_rate(_consultations(spark, data_dir), ["consultation_type"])
+    return consultations.sla_breach_rate(_consultations(spark, data_dir), by)
 
 
-def on_time_resolution_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def on_time_resolution_rate(spark: SparkSession, data_dir: str, by: Columns = ("week_start",)) -> DataFrame:
     """The share of consultations resolved within 72 hours, by opening week."""
-    rows = _consultations(spark, data_dir).withColumn("week_start", week_start("consultation_date"))
-    return consultations.on_time_resolution_rate(rows, ["week_start"])
+    return consultations.on_time_resolution_rate(_consultations(spark, data_dir), by)
 
 
-def stuck_queue_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_queue_rate(spark: SparkSession, data_dir: str, by: Columns = ("consultation_month",)) -> DataFrame:
     """The share of consultations that are still open, by opening month."""
-    return consultations.stuck_queue_rate(_consultations(spark, data_dir), ["consultation_month"])
+    return consultations.stuck_queue_rate(_consultations(spark, data_dir), by)
 
 
-def stuck_queue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_queue_breakdown(spark: SparkSession, data_dir: str, by: Columns = ("lifecycle_stage",)) -> DataFrame:
     """What the open consultations are waiting for, by lifecycle stage."""
-    return consultations.stuck_queue_breakdown(_consultations(spark, data_dir), ["lifecycle_stage"])
+    return consultations.stuck_queue_breakdown(_consultations(spark, data_dir), by)
 
 
-def repeat_contact_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_contact_rate(spark: SparkSession, data_dir: str, by: Columns = ("consultation_month",)) -> DataFrame:
     """The share of order-linked consultations on orders with three or more, by opening month."""
-    return consultations.repeat_contact_rate(_consultations(spark, data_dir), ["consultation_month"])
+    return consultations.repeat_contact_rate(_consultations(spark, data_dir), by)
 
 
-def assignee_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignee_load(spark: SparkSession, data_dir: str, by: Columns = ("consultation_month",)) -> DataFrame:
     """Each assignee's load, resolution rate, stuck rate and median hours, by opening month."""
-    return mart_assignee_load(_consultations(spark, data_dir), ["consultation_month"])
+    return mart_assignee_load(_consultations(spark, data_dir), by)
 
 
 def monthly_kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +111,9 @@ def lag_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Layers.read(spark, data_dir).int_orders.withColumn("order_month", month_start("order_date"))
+
+
 def _consultations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers.read(spark, data_dir).int_consultations
+    return Layers.read(spark, data_dir).int_consultations.withColumn("week_start", week_start("consultation_date"))

@@ -1,7 +1,11 @@
-WITH priced AS (
+-- The payment-lag bands, with their first and last day.
+WITH bands (label, lowest, highest) AS (
+    VALUES ('a. Invalid', '-inf'::DOUBLE, -1), ('b. 0-30 days', 0, 30), ('c. 31-60 days', 31, 60),
+           ('d. 61-90 days', 61, 90), ('f. 90+ days', 91, 'inf'::DOUBLE)
+), priced AS (
     SELECT *, if(order_currency = 'CHF', 1.09, 1.00)::DECIMAL(19, 2) AS rate FROM $stg_orders
 )
-SELECT * EXCLUDE (order_refund_amount, order_status, rate),
+SELECT priced.* EXCLUDE (order_refund_amount, order_status, rate),
        (order_amount * rate)::DECIMAL(22, 4) AS order_amount_eur,
        order_refund_amount,
        (order_refund_amount * rate)::DECIMAL(22, 4) AS order_refund_amount_eur,
@@ -12,7 +16,5 @@ SELECT * EXCLUDE (order_refund_amount, order_status, rate),
        (order_paid_date - order_date)::BIGINT AS days_to_payment,
        (order_amount::DECIMAL(19, 2) - order_refund_amount)::DECIMAL(19, 2) AS order_net_revenue,
        (order_net_revenue * rate)::DECIMAL(23, 4) AS order_net_revenue_eur,
-       ifnull(['a. Invalid', 'b. 0-30 days', 'c. 31-60 days', 'd. 61-90 days', 'f. 90+ days'][
-           1 + (days_to_payment >= 0)::INT + (days_to_payment > 30)::INT + (days_to_payment > 60)::INT
-             + (days_to_payment > 90)::INT], 'e. Unpaid') AS days_to_payment_bucket
-FROM priced
+       ifnull(label, 'e. Unpaid') AS days_to_payment_bucket
+FROM priced LEFT JOIN bands ON order_paid_date - order_date BETWEEN lowest AND highest

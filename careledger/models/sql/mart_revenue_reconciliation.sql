@@ -1,19 +1,25 @@
-SELECT * EXCLUDE (earned, billed),
+-- The invoice-lag bands, with their first and last day.
+WITH bands (label, lowest, highest) AS (
+    VALUES ('b. 0-30 days', '-inf'::DOUBLE, 30), ('c. 31-60 days', 31, 60), ('d. 61-90 days', 61, 90),
+           ('e. 90+ days', 91, 'inf'::DOUBLE)
+), paired AS (
+    SELECT *, order_net_revenue_eur AS earned, invoice_net_revenue_eur AS billed FROM $join_orders_invoices
+)
+SELECT paired.* EXCLUDE (earned, billed),
        (ifnull(earned, 0) - ifnull(billed, 0))::DECIMAL(38, 4) AS revenue_diff_eur,
        (invoice_date - order_date)::BIGINT AS invoice_lag_days,
-       coalesce(
-           if(earned ISNULL AND billed > 0, '1. invoice_without_order', NULL),
-           if(earned ISNULL AND billed < 0, '2. refund_without_order', NULL),
-           if(earned NOTNULL AND billed ISNULL, '3. missing_invoice', NULL),
-           if(revenue_diff_eur = 0, '6. no_mismatch', NULL),
-           if(order_currency <> invoice_currency, '4. currency_and_revenue_mismatch', NULL),
-           if(ifnull(order_refund_amount_eur, 0) <> ifnull(invoice_refund_amount_eur, 0),
-              '5. revenue_mismatch_refund', '7. revenue_mismatch')
-       ) AS discrepancy_type,
+       CASE
+           WHEN earned ISNULL AND billed > 0 THEN '1. invoice_without_order'
+           WHEN earned ISNULL AND billed < 0 THEN '2. refund_without_order'
+           WHEN earned NOTNULL AND billed ISNULL THEN '3. missing_invoice'
+           WHEN revenue_diff_eur = 0 THEN '6. no_mismatch'
+           WHEN order_currency <> invoice_currency THEN '4. currency_and_revenue_mismatch'
+           WHEN ifnull(order_refund_amount_eur, 0) <> ifnull(invoice_refund_amount_eur, 0)
+               THEN '5. revenue_mismatch_refund'
+           ELSE '7. revenue_mismatch'
+       END AS discrepancy_type,
        revenue_diff_eur = 0 AND billed NOTNULL AS is_reconciled,
-       total_invoice_events >= 2 AS has_multiple_invoice_events,
-       ifnull(['b. 0-30 days', 'c. 31-60 days', 'd. 61-90 days', 'e. 90+ days'][
-           1 + (invoice_lag_days > 30)::INT + (invoice_lag_days > 60)::INT + (invoice_lag_days > 90)::INT],
-           'a. not_invoiced') AS invoice_lag_bucket,
+       total_invoice_events > 1 AS has_multiple_invoice_events,
+       ifnull(label, 'a. not_invoiced') AS invoice_lag_bucket,
        abs(revenue_diff_eur) AS absolute_revenue_diff_eur
-FROM (SELECT *, order_net_revenue_eur AS earned, invoice_net_revenue_eur AS billed FROM $join_orders_invoices)
+FROM paired LEFT JOIN bands ON invoice_date - order_date BETWEEN lowest AND highest

@@ -27,6 +27,11 @@ SINGLE_PURCHASE_PRODUCT = "occ_once"
 PAID = "paid"
 PARTIALLY_PAID = "partially_paid"
 
+# Labels of the kinds of invoice event.
+REVENUE_INVOICE = "Revenue Invoice"
+REFUND_INVOICE = "Refund Invoice"
+OTHER_INVOICE = "Others"
+
 # Status codes of the consultation desk, and the category in which each is reported.
 DONE = "done"
 LOST_STATUSES = ("canceled", "rejected")

@@ -11,9 +11,9 @@ from careledger.sources.schemas import ENTITIES
 from careledger.sources.warehouse import Warehouse
 
 
-def scan_table(spark: SparkSession, data_dir: str, table: str = "shop_orders") -> DataFrame:
-    """Show a raw table as it is, under its declared schema."""
-    return read_table(spark, data_dir, table)
+def scan_table(spark: SparkSession, data_dir: str, target: str | None = None, table: str = "shop_orders") -> DataFrame:
+    """Show a table that a job has stored in the target or, without a target, a raw one under its declared schema."""
+    return Warehouse(spark, target).read(table) if target else read_table(spark, data_dir, table)
 
 
 def replace_table(spark: SparkSession, data_dir: str, target: str | None = None, table: str = "invoices") -> DataFrame:

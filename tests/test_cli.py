@@ -28,9 +28,15 @@ def test_settings_reach_the_report_and_its_rows_are_written(data_dir, tmp_path,
     assert [row["order_id"] for part in parts for row in part] == flagged
 
 
-def test_a_job_keeps_its_table_in_the_target(data_dir, target, warehouse):
+def test_a_kpi_can_be_grouped_by_other_columns(spark, data_dir, tmp_path):
+    cli.main(["order_completion_rate", data_dir, "--by", "customer_id", "user_country", "--output", f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(False, "C", "DE", 2, 2, 1.0), (True, None, None, 2, 2, 1.0)])
+
+
+def test_a_table_that_one_run_stores_can_be_exported_by_another(spark, data_dir, target, tmp_path):
     cli.main(["stg_customers", data_dir, "--target", target])
-    assert_rows(warehouse.read("stg_customers"), [("C", "DE")])
+    cli.main(["scan_table", data_dir, "--target", target, "--table", "stg_customers", "--output", f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [("C", "DE")])
 
 
 def test_the_help_lists_every_job(capsys):
