@@ -43,14 +43,15 @@ def catch_up(
 
     feeds = [raw_table(name) for name in job.feeds]
     fingerprint, cuts = _fingerprint_and_cuts(feeds, batches)
-    progress = warehouse.snapshot().bookmarks.get(job.table)
+    bookmark = f"spans of {job.table}"
+    progress = warehouse.snapshot().bookmarks.get(bookmark)
     if not progress or progress["feeds"] != fingerprint:
         progress = {"feeds": fingerprint, "cuts": cuts, "applied": 0}
     limits = [None, *progress["cuts"], None]
     for number in range(progress["applied"], len(limits) - 1):
         with warehouse.transaction() as pending:
             job.apply(pending, *[_arrived_in(feed, limits[number], limits[number + 1]) for feed in feeds])
-            pending.bookmarks[job.table] = {**progress, "applied": number + 1}
+            pending.bookmarks[bookmark] = {**progress, "applied": number + 1}
     return job.rows(warehouse.snapshot())
 
 

@@ -11,7 +11,7 @@ from careledger.models.layers import Layers
 from careledger.models.operations import mart_ops_kpis
 from careledger.models.reconciliation import mart_revenue_reconciliation
 from careledger.operators.joins import named_in, null_safe_join
-from careledger.runtime.scratch import materialize
+from careledger.runtime.scratch import materialize, scratch_folder
 from careledger.runtime.threads import side_by_side
 from careledger.sources.warehouse import Snapshot, Transaction
 
@@ -50,11 +50,11 @@ class CurrentReconciliation:
             lambda: self._groups.apply(pending, invoice_additions),
         )
         touched = changed_orders.select("order_id").union(changed_groups.select("order_id")).distinct()
-        orders = materialize(self._orders.rows_named_in(pending, touched), "touched-orders")
-        groups = null_safe_join(self._groups.rows(pending), touched, ["order_id"], "left_semi")
-        reworked = self._reconcile(orders, groups)
         units = touched.withColumn("is_anonymous_order", F.lit(False))
-        pending.upsert(self.table, reworked, units.columns, clear=units)
+        groups = null_safe_join(self._groups.rows(pending), touched, ["order_id"], "left_semi")
+        with scratch_folder(pending.spark, "batch") as work:
+            orders = materialize(self._orders.rows_named_in(pending, touched), "orders", work)
+            pending.upsert(self.table, self._reconcile(orders, groups), units.columns, clear=units)
 
     def rows(self, stored: Snapshot) -> DataFrame:
         """The current mart."""
@@ -100,20 +100,20 @@ class CurrentOpsMart:
         )
         old_and_new = self._consultations.rows_named_in(pending.before, changed).unionByName(live_rows(changed))
         units = old_and_new.select(_unit("order_id")).union(changed_orders.select(_order_unit("order_id")))
-        touched = materialize(units.distinct(), "touched")
-
-        def touched_rows(mirror: Mirror, unit: Column) -> DataFrame:
-            """Written down, so that the stored table is read once however often the mart reads these."""
-            rows = mirror.rows(pending, lambda stored: named_in(stored.withColumn("unit", unit), touched, "unit"))
-            return materialize(rows, "touched-rows")
-
-        consultations, orders = side_by_side(
-            pending.spark,
-            lambda: touched_rows(self._consultations, _unit("order_id")),
-            lambda: touched_rows(self._orders, _order_unit("order_id")),
-        )
-        reworked = self._build(consultations, orders)
-        pending.upsert(self.table, reworked, ["unit"], clear=touched)
+        with scratch_folder(pending.spark, "batch") as work:
+            touched = materialize(units.distinct(), "units", work)
+
+            def touched_rows(mirror: Mirror, unit: Column) -> DataFrame:
+                """Written down, so that the stored table is read once however often the mart reads these."""
+                rows = mirror.rows(pending, lambda stored: named_in(stored.withColumn("unit", unit), touched, "unit"))
+                return materialize(rows, mirror.table, work)
+
+            consultations, orders = side_by_side(
+                pending.spark,
+                lambda: touched_rows(self._consultations, _unit("order_id")),
+                lambda: touched_rows(self._orders, _order_unit("order_id")),
+            )
+            pending.upsert(self.table, self._build(consultations, orders), ["unit"], clear=touched)
 
     def rows(self, stored: Snapshot) -> DataFrame:
         """The current mart."""

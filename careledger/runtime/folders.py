@@ -51,12 +51,21 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def make_temporary(self, label: str) -> Folder:
-        """Create a uniquely named subfolder that is removed when this application ends."""
-        folder = self / f"{label}-{uuid4().hex}"
-        self._files.mkdirs(folder._location)
-        self._files.deleteOnExit(folder._location)
-        return folder
-
     def _entry(self, name: str):
         return self._hadoop_path(self._location, name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder. It is removed when its ``with`` block ends, or else with the application."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid4().hex}")
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

@@ -6,20 +6,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.runtime.folders import Folder
+from careledger.runtime.folders import Folder, TemporaryFolder
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new, empty folder that every executor can reach. It goes away with the application."""
-    return Folder(spark, _shared_root(spark)).make_temporary(f"careledger-{label}")
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new, empty folder that every executor can reach."""
+    return TemporaryFolder(Folder(spark, _shared_root(spark)), f"careledger-{label}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once and continue from a written copy.
+def materialize(rows: DataFrame, label: str, within: TemporaryFolder | None = None) -> DataFrame:
+    """Compute rows once and continue from a written copy, in a scratch folder of its own unless one is given.
 
     This cuts the lineage, survives the loss of executors, and gives the planner true sizes.
     """
-    path = f"{scratch_folder(rows.sparkSession, label).path}/rows"
+    folder = within or scratch_folder(rows.sparkSession, "rows")
+    path = f"{folder.path}/{label}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -28,8 +29,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows in Spark's cache for the duration of a block. Lost parts are computed again.
 
-    Unlike ``materialize`` it leaves nothing behind, which suits a stream that runs for months. The cache is
-    filled at once, so that the planner knows the batch's size when it chooses joins.
+    The cache is filled at once, so that the planner knows the batch's size when it chooses joins.
     """
     rows.persist()
     try:

@@ -1,5 +1,6 @@
 """Working storage lies in the folder that the cluster shares."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -28,3 +29,12 @@ def test_a_cached_batch_is_released_even_if_its_block_fails(spark):
         assert rows.storageLevel.useDisk
         raise Stopped
     assert not rows.storageLevel.useDisk
+
+
+def test_a_block_removes_its_own_folder_and_no_other(spark):
+    kept = materialize(spark.range(1), "kept")
+    with scratch_folder(spark, "batch") as work:
+        materialize(spark.range(1), "numbers", work)
+        assert work.holds("numbers")
+    assert not Path(work.path).exists()
+    assert_rows(kept, [(0,)])

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from careledger.incremental.queries import incremental_reconciliation_mart
 from careledger.sources.raw import stream_table
 from careledger.streaming import desk, queries, revenue
 from tests.builders import addition, at, change, consultation, day, invoice, land, order
@@ -92,6 +93,15 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path, warehouse
     assert_rows(warehouse.read(job.table), [("A", 4, at("2025-01-01"), at("2025-01-04"), at("2025-01-05"))])
 
 
+def test_a_stream_can_take_over_a_mart_from_the_batch_job(spark, tmp_path, target):
+    data_dir = land(tmp_path, shop_orders=[order()], invoices=[], order_changes=[])
+    land(tmp_path, invoice_additions=[addition(1, invoice(gross=40))])
+    incremental_reconciliation_mart(spark, data_dir, target)
+    land(tmp_path, invoice_additions=[addition(2, invoice(gross=9))])
+    mart = queries.stream_reconciliation_mart(spark, data_dir, target)
+    assert_rows(mart.select("total_invoice_events", "is_reconciled"), [(2, True)])
+
+
 def test_an_invoice_received_in_time_but_delivered_late_withdraws_its_alert(spark, tmp_path, target):
     payments = [change(number, "insert", order(name, order_paid_date="2025-07-01")) for number, name in enumerate("AB")]
     data_dir = land(tmp_path, invoices=[], invoice_additions=[], order_changes=payments)
