@@ -52,19 +52,20 @@ def linked_customer_accounts(orders: DataFrame, consultations: DataFrame) -> Dat
         .union(consultations.select("order_id", "customer_id"))
         .where(F.isnotnull("customer_id"))
     )
-    memberships = materialize(mentions.distinct(), "memberships")
-    on_orders = memberships.where(F.isnotnull("order_id"))
-    shared_orders = (
+    on_orders = mentions.where(F.isnotnull("order_id"))
+    shared_orders = materialize(
         on_orders.groupBy("order_id")
-        .agg(F.min("customer_id").alias("first_account"), F.count("*").alias("accounts"))
-        .where(F.col("accounts") > 1)
+        .agg(F.min("customer_id").alias("first_account"), F.max("customer_id").alias("last_account"))
+        .where(F.col("first_account") != F.col("last_account"))
+        .drop("last_account"),
+        "shared-orders",
     )
     links = lookup_join(on_orders, shared_orders, ["order_id"], "inner", spread_by=["customer_id"])
     members = connected_components(links.select("customer_id", "first_account")).toDF("customer_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     grouped = lookup_join(members, sizes, ["group_id"], "inner", spread_by=["customer_id"])
     return (
-        memberships.select("customer_id")
+        mentions.select("customer_id")
         .distinct()
         .join(grouped, "customer_id", "left")
         .select(

@@ -68,7 +68,7 @@ def rolling_resolution_sla(consultations: DataFrame, days: int) -> DataFrame:
     a window's percentile lies.
     """
     fraction = 0.9
-    band = F.floor(F.asinh(VALUE) * BANDS_PER_LOG_HOUR)
+    band = F.floor(F.signum(VALUE) * F.log1p(F.abs(VALUE)) * BANDS_PER_LOG_HOUR)
     daily = histogram(_measured(consultations), ["resolution_date"], F.col("calendar_resolution_hours"))
     daily = materialize(daily.withColumn("band", band), "daily-durations")
 

@@ -8,7 +8,7 @@ from careledger.functions.basics import first_match
 from careledger.incremental.changes import append_once, first_deliveries
 from careledger.models.intermediate import int_invoices
 from careledger.models.staging import stg_consultations, stg_invoices
-from careledger.operators.joins import lookup_join, named_in
+from careledger.operators.joins import hot_keys, named_in, salted_join
 from careledger.runtime.scratch import cached
 from careledger.sources.exports import accepted_rows, rejected_lines
 from careledger.sources.warehouse import Transaction
@@ -58,7 +58,8 @@ def currency_verdicts(events: DataFrame, order_states: DataFrame) -> DataFrame:
     known = priced.select("order_id").distinct().withColumn("is_known", F.lit(True))
     allowed = priced.distinct().withColumn("is_allowed", F.lit(True))
     checked = events.withColumn("currency", F.struct(F.col("invoice_currency").alias("code")))
-    checked = lookup_join(checked, known, ["order_id"], spread_by=["event_id"])
-    checked = lookup_join(checked, allowed, ["order_id", "currency"], spread_by=["event_id"])
+    busy = hot_keys(events, ["order_id"])
+    checked = salted_join(checked, known, ["order_id"], "left", busy, spread_by=["event_id"])
+    checked = salted_join(checked, allowed, ["order_id", "currency"], "left", busy, spread_by=["event_id"])
     verdict = first_match([(F.col("is_allowed"), "passed"), (F.col("is_known"), "currency_mismatch")], "unknown_order")
     return checked.select(*events.columns, verdict.alias("verdict"))
