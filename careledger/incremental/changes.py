@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger import rules
-from careledger.operators.joins import lookup_join, named_in
+from careledger.operators.joins import lookup_join
 from careledger.operators.ordered import first_per_key
 from careledger.sources.warehouse import RowFilter, Snapshot, Transaction
 
@@ -69,19 +69,19 @@ class Mirror:
         return live_rows(stored.read(self.table, narrow))
 
     def rows_named_in(self, stored: Snapshot, mentions: DataFrame) -> DataFrame:
-        """The current rows of the ids that occur in ``mentions``."""
-        return self.rows(stored, lambda rows: named_in(rows, mentions, self.key))
+        """The current rows of the non-null ids that occur in ``mentions``."""
+        return live_rows(stored.read_named_in(self.table, mentions.where(F.isnotnull(self.key)), [self.key]))
 
     def merge(self, pending: Transaction, changes: DataFrame) -> DataFrame:
         """Apply a batch. Returns one row for each id that it really changed, deleted ones included."""
-        stored = pending.read(self.table)
-        decided = stored.where(F.isnotnull("change_id")).select(self.key, F.col("change_id").alias("decided_by"))
+        changed_before = pending.read(self.table, lambda rows: rows.where(F.isnotnull("change_id")))
+        decided = changed_before.select(self.key, F.col("change_id").alias("decided_by"))
         newer = (
             latest_changes(changes, self.key)
             .join(decided, self.key, "left")
             .where(F.isnull("decided_by") | (F.col("change_id") > F.col("decided_by")))
         )
-        return pending.upsert(self.table, newer.select(*stored.columns), [self.key])
+        return pending.upsert(self.table, newer.select(*changed_before.columns), [self.key])
 
 
 def live_rows(mirrored: DataFrame) -> DataFrame:

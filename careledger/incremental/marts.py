@@ -1,6 +1,7 @@
 """The two marts, kept current by reworking only the orders and consultations that a batch touches."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from careledger.incremental.tables import InvoiceRollup
 from careledger.models.layers import Layers
 from careledger.models.operations import mart_ops_kpis
 from careledger.models.reconciliation import mart_revenue_reconciliation
-from careledger.operators.joins import named_in, null_safe_join
+from careledger.operators.joins import named_in
 from careledger.runtime.scratch import materialize, scratch_folder
 from careledger.runtime.threads import side_by_side
-from careledger.sources.warehouse import Snapshot, Transaction
+from careledger.sources.warehouse import ROW_IN_FILE, RowFilter, Snapshot, Transaction
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class CurrentReconciliation:
         )
         touched = changed_orders.select("order_id").union(changed_groups.select("order_id")).distinct()
         units = touched.withColumn("is_anonymous_order", F.lit(False))
-        groups = null_safe_join(self._groups.rows(pending), touched, ["order_id"], "left_semi")
+        groups = pending.read_named_in(self._groups.table, touched, ["order_id"])
         with scratch_folder(pending.spark, "batch") as work:
             orders = materialize(self._orders.rows_named_in(pending, touched), "orders", work)
             pending.upsert(self.table, self._reconcile(orders, groups), units.columns, clear=units)
@@ -102,16 +103,13 @@ class CurrentOpsMart:
         units = old_and_new.select(_unit("order_id")).union(changed_orders.select(_order_unit("order_id")))
         with scratch_folder(pending.spark, "batch") as work:
             touched = materialize(units.distinct(), "units", work)
-
-            def touched_rows(mirror: Mirror, unit: Column) -> DataFrame:
-                """Written down, so that the stored table is read once however often the mart reads these."""
-                rows = mirror.rows(pending, lambda stored: named_in(stored.withColumn("unit", unit), touched, "unit"))
-                return materialize(rows, mirror.table, work)
-
+            consultations = self._consultations.rows(pending, _in_units(touched, _unit("order_id")))
+            orders = self._orders.rows(pending, _in_units(touched, _order_unit("order_id")))
+            # Written down, so that the stored tables are read once however often the mart reads these rows.
             consultations, orders = side_by_side(
                 pending.spark,
-                lambda: touched_rows(self._consultations, _unit("order_id")),
-                lambda: touched_rows(self._orders, _order_unit("order_id")),
+                partial(materialize, consultations, "consultations", work),
+                partial(materialize, orders, "orders", work),
             )
             pending.upsert(self.table, self._build(consultations, orders), ["unit"], clear=touched)
 
@@ -133,3 +131,7 @@ def _order_unit(order_id: str) -> Column:
 def _unit(order_id: str) -> Column:
     """The name of the set of rows that are replaced together with a consultation's."""
     return F.coalesce(_order_unit(order_id), F.concat(F.lit("consultation "), "consultation_id")).alias("unit")
+
+
+def _in_units(units: DataFrame, unit: Column) -> RowFilter:
+    return lambda rows: named_in(rows.withColumn("unit", unit), units, ["unit"], spread_by=[ROW_IN_FILE])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from careledger.finance.gap import reconciliation_run_diff
 from careledger.incremental.changes import with_additions, with_changes
 from careledger.models.layers import Layers
-from careledger.operators.joins import null_safe_join, stacked
+from careledger.operators.joins import named_in, stacked
 from careledger.runtime.scratch import materialize
 from careledger.sources.warehouse import Warehouse
 
@@ -39,10 +39,10 @@ class Billing(NamedTuple):
 
     def narrowed_to(self, *mentions: DataFrame) -> Billing:
         """Keep only the snapshot rows of the mentioned order ids, null included. Their mart rows stay the same."""
-        named = stacked(*[rows.select("order_id") for rows in mentions]).distinct()
+        named = materialize(stacked(*[rows.select("order_id") for rows in mentions]).distinct(), "order-ids")
         return self._replace(
-            shop_orders=materialize(null_safe_join(self.shop_orders, named, ["order_id"], "left_semi"), "named-orders"),
-            invoices=null_safe_join(self.invoices, named, ["order_id"], "left_semi"),
+            shop_orders=materialize(named_in(self.shop_orders, named, ["order_id"]), "named-orders"),
+            invoices=named_in(self.invoices, named, ["order_id"], spread_by=["invoice_date"]),
         )
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from careledger.incremental.changes import Mirror, append_once
 from careledger.models.intermediate import INVOICE_GROUP_KEYS, as_invoice_groups, merge_invoice_groups
 from careledger.models.layers import Layers
-from careledger.operators.joins import named_in, null_safe_join
 from careledger.service.statuses import status_changes, status_periods
 from careledger.sources.warehouse import Snapshot, Transaction
 
@@ -58,8 +57,7 @@ class InvoiceRollup:
         """
         events = append_once(pending, f"{self.table}_events", additions, "event_id")
         added = as_invoice_groups(Layers.of(invoices=events).int_invoices)
-        touched = added.select(*INVOICE_GROUP_KEYS).distinct()
-        so_far = null_safe_join(self.rows(pending).select(*added.columns), touched, INVOICE_GROUP_KEYS, "left_semi")
+        so_far = pending.read_named_in(self.table, added, INVOICE_GROUP_KEYS).select(*added.columns)
         return pending.upsert(self.table, merge_invoice_groups(so_far.unionByName(added)), INVOICE_GROUP_KEYS)
 
     def rows(self, stored: Snapshot) -> DataFrame:
@@ -86,7 +84,7 @@ class StatusHistory:
         """Merge a batch of consultation changes."""
         log = f"{self.table}_changes"
         added = append_once(pending, log, status_changes(changes), "change_id")
-        affected = named_in(pending.read(log), added, "consultation_id", spread_by=["change_id"])
+        affected = pending.read_named_in(log, added, ["consultation_id"])
         pending.upsert(self.table, status_periods(affected), ["consultation_id"])
 
     def rows(self, stored: Snapshot) -> DataFrame:

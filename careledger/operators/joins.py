@@ -51,9 +51,18 @@ def lookup_join(
     return salted_join(facts, lookup, keys, how, None if is_broadcast else hot_keys(facts, keys), spread_by=spread_by)
 
 
-def named_in(rows: DataFrame, mentions: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
-    """The rows whose non-null key occurs in ``mentions``. For a small batch of those, ``rows`` are not shuffled."""
-    return lookup_join(rows, mentions.select(key).distinct(), [key], "left_semi", spread_by)
+def null_safe_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """A ``lookup_join`` other than a full one in which null keys match each other, as they do inside a struct."""
+    key = F.struct(*keys).alias("_key")
+    details = [name for name in lookup.columns if name not in keys]
+    return lookup_join(facts.select(key, "*"), lookup.select(key, *details), ["_key"], how, spread_by).drop("_key")
+
+
+def named_in(rows: DataFrame, mentions: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+    """The rows whose keys, null included, occur in ``mentions``. If those are few, ``rows`` are not shuffled."""
+    return null_safe_lookup(rows, mentions.select(*keys).distinct(), keys, "left_semi", spread_by)
 
 
 def salted_join(
@@ -89,10 +98,7 @@ def salted_join(
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, left_semi or left_anti join in which null keys match each other.
-
-    Both sides get a shuffle of their own, so adaptive execution can split a hot key on the left.
-    """
+    """An inner, left, left_semi or left_anti join without salt in which null keys match each other."""
     renamed = {key: f"_other_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

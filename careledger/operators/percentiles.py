@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.functions.basics import or_zero
-from careledger.operators.joins import null_safe_join
+from careledger.operators.joins import null_safe_lookup
 from careledger.operators.ordered import running_total, with_running_in_ranges
 from careledger.operators.totals import IS_TOTAL, also_in_total
+from careledger.runtime.scratch import materialize
 
 VALUE = "_value"
 WEIGHT = "_weight"
@@ -51,9 +52,10 @@ def read_percentiles(
     count. For values with no such bound, pass ``continuous`` to split long histograms over tasks.
     """
     if continuous:
+        cells = materialize(cells, "histogram")
         sizes = cells.groupBy(*keys).agg(F.sum(WEIGHT).alias("_size"))
         counted = with_running_in_ranges(cells, keys, [VALUE], _through=running_total(WEIGHT))
-        ranked = null_safe_join(counted, sizes, keys)
+        ranked = null_safe_lookup(counted, sizes, keys, spread_by=[VALUE])
     else:
         ranked = ranked_cells(cells, keys)
     percentiles = [_percentile(fraction).alias(name) for name, fraction in fractions.items()]

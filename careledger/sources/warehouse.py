@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from itertools import groupby
 from posixpath import dirname
 from uuid import uuid4
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from careledger.operators.joins import null_safe_join
+from careledger.operators.joins import named_in, null_safe_lookup, stacked
 from careledger.runtime.folders import Folder
 from careledger.runtime.scratch import scratch_folder
 from careledger.runtime.threads import side_by_side
@@ -36,6 +36,9 @@ from careledger.runtime.threads import side_by_side
 REVISION = "_revision"
 CLEARED = "_cleared"
 
+# Scans carry each row's position in its file, by which even exact copies can be spread over tasks.
+ROW_IN_FILE = "_row_in_file"
+
 # Whenever a table has gained so many appends or patches of the same rank, they are merged into one.
 MERGE_FAN_IN = 16
 
@@ -78,6 +81,10 @@ class Snapshot:
             rows = self._not_superseded(rows, table, table.patches).where(F.isnull(CLEARED))
         return rows.select(*StructType.fromJson(table.schema).names)
 
+    def read_named_in(self, name: str, mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows whose keys, null included, occur in ``mentions``."""
+        return self.read(name, lambda rows: named_in(rows, mentions, keys, spread_by=[ROW_IN_FILE]))
+
     def create_views(self) -> None:
         """Make every table available to Spark SQL under its name, for this session."""
         for name in self.tables:
@@ -86,18 +93,19 @@ class Snapshot:
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(REVISION, "long").add(CLEARED, "boolean")
         paths = sorted(f"{self.root.path}/{folder}" for folder in folders)
-        if not (table.partition_column and paths):
-            return self.spark.read.schema(schema).parquet(*paths)
-        writes = [
-            self.spark.read.schema(schema).option("basePath", write).parquet(*partitions)
-            for write, partitions in groupby(paths, dirname)
-        ]
-        return reduce(DataFrame.unionByName, writes)
+        if table.partition_column and paths:
+            scans = [
+                self.spark.read.schema(schema).option("basePath", write).parquet(*partitions)
+                for write, partitions in groupby(paths, dirname)
+            ]
+        else:
+            scans = [self.spark.read.schema(schema).parquet(*paths)]
+        return stacked(*[scan.withColumn(ROW_IN_FILE, F.col("_metadata.row_index")) for scan in scans])
 
     def _not_superseded(self, rows: DataFrame, table: Table, patches: Sequence[str]) -> DataFrame:
         latest = self._scan(table, patches).groupBy(*table.keys).agg(F.max(REVISION).alias("_latest"))
-        compared = null_safe_join(rows, latest, table.keys, "left")
-        return compared.where(F.col(REVISION).eqNullSafe(F.col("_latest"))).drop("_latest")
+        compared = null_safe_lookup(rows, latest, table.keys, spread_by=[ROW_IN_FILE])
+        return compared.where(F.col(REVISION).eqNullSafe(F.col("_latest"))).drop("_latest", ROW_IN_FILE)
 
 
 class Transaction(Snapshot):
@@ -207,7 +215,8 @@ class Warehouse:
         tables = self.snapshot().tables.values()
         in_use = {folder for table in tables for folder in table.folders + table.patches}
         in_use |= {dirname(folder) for folder in in_use}
-        written = [f"{name}/{write}" for name in self.root.names("[!_]*") for write in (self.root / name).names()]
+        names, any_write_id = self.root.names("[!_]*"), "[0-9a-f]" * 32
+        written = [f"{name}/{write}" for name in names for write in (self.root / name).names(any_write_id)]
         return [f"{self.root.path}/{folder}" for folder in written if folder not in in_use]
 
     def _latest_number(self) -> int:

@@ -56,8 +56,7 @@ def repeat_contact_orders(consultations: DataFrame, table: str = "repeat_contact
 
     def apply(pending: Transaction, batch: DataFrame) -> None:
         if tallies in pending.tables:
-            so_far = pending.read(tallies).join(batch.select("order_id").distinct(), "order_id", "left_semi")
-            batch = so_far.unionByName(batch)
+            batch = pending.read_named_in(tallies, batch, ["order_id"]).unionByName(batch)
         updated = pending.upsert(tallies, _merge_tallies(batch), ["order_id"])
         flagged = updated.where(is_repeat_contact("consultation_count")).select(
             "order_id",

@@ -44,7 +44,7 @@ def currency_gate(
 
     def apply(pending: Transaction, batch: DataFrame) -> None:
         events = first_deliveries(pending, batch, "event_id", table, quarantine)
-        with cached(currency_verdicts(events, named_in(order_states, batch, "order_id"))) as judged:
+        with cached(currency_verdicts(events, named_in(order_states, batch, ["order_id"]))) as judged:
             pending.append(table, judged.where(F.col("verdict") == "passed"))
             pending.append(quarantine, judged.where(F.col("verdict") != "passed"))
 

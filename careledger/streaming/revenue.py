@@ -55,7 +55,7 @@ def order_balances(
         delivered = batch.where(F.isnotnull("event_id")).select("event_id", "order_id", "invoice_net_eur")
         events = append_once(pending, f"{table}_events", delivered, "event_id")
         entries = stacked(events, batch.where(F.isnotnull("change_id")))
-        so_far = pending.read(table).join(entries.select("order_id").distinct(), "order_id", "left_semi")
+        so_far = pending.read_named_in(table, entries, ["order_id"])
         # The stored row competes with its own change, or as the snapshot with none, which sorts first.
         latest = F.max(F.when(F.isnull("event_id"), F.struct("change_id", "order_net_eur")))
         balances = (
@@ -113,7 +113,7 @@ def uninvoiced_payments(
 
     def apply(pending: Transaction, changed: DataFrame) -> None:
         deadline = F.date_add("paid_date", grace_days)
-        billed_before = named_in(invoices.where(is_billing), changed, "order_id").select("order_id").distinct()
+        billed_before = named_in(invoices.where(is_billing), changed, ["order_id"]).select("order_id").distinct()
         alerts = (
             changed.withColumn("paid_date", F.explode("paid_dates"))
             .where(F.isnull("billed_on") | (F.col("billed_on") > deadline))

@@ -82,9 +82,9 @@ def test_a_small_lookup_is_broadcast_without_salt(spark, facts):
     assert "BroadcastHashJoin" in plan and "Generate" not in plan
 
 
-def test_named_in_keeps_each_mentioned_row_once(spark, either_plan):
-    rows = keyed(spark, ["a", "a", "b", None], "fact")
-    assert_rows(named_in(rows, keyed(spark, ["a", "a", None], "detail"), "key"), [("a", 0), ("a", 1)])
+def test_named_in_keeps_each_mentioned_row_once(spark, either_plan, facts):
+    mentioned = named_in(facts, keyed(spark, ["hot", "hot", None], "detail"), ["key"], ["fact"])
+    assert_same_rows(mentioned, facts.where("key = 'hot' OR key IS NULL"))
 
 
 def test_null_safe_join_tells_null_from_empty(spark):

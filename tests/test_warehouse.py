@@ -12,7 +12,7 @@ from careledger.sources import warehouse as storage
 from careledger.sources.warehouse import Warehouse
 from tests.builders import day
 from tests.compare import assert_rows
-from tests.sessions import Stopped, configured, largest_task_share
+from tests.sessions import Stopped, largest_task_share
 
 JANUARY, FEBRUARY = day("2025-01-01"), day("2025-02-01")
 
@@ -116,15 +116,10 @@ def test_narrowing_never_brings_back_a_superseded_row(spark, warehouse):
         assert_rows(pending.before.read("table"), [("a", 1), ("b", 1)])
 
 
-def test_adaptive_execution_splits_a_hot_key_when_patches_are_too_large_to_broadcast(spark, warehouse, at_scale):
+def test_a_hot_key_is_split_when_patches_are_too_large_to_broadcast(spark, warehouse, at_scale):
     key = F.when(F.col("id") % 2 == 0, F.col("id")).cast("string").alias("key")
     warehouse.replace("table", spark.range(200_000, numPartitions=8).select(key, F.xxhash64("id").alias("value")))
     with warehouse.transaction() as pending:
         pending.upsert("table", pairs(spark, [("0", 0)]), ["key"])
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        "spark.sql.files.minPartitionNum": "8",
-    }
-    with configured(spark, scaled_down):
-        assert largest_task_share(warehouse.read("table")) < 0.2
+    assert largest_task_share(warehouse.read("table")) < 0.2
+    assert warehouse.read("table").count() == 200_000
