@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger import rules
-from careledger.functions.basics import or_false, quotient, ratio
+from careledger.functions.basics import first_match, or_false, or_zero, quotient, ratio
 from careledger.functions.billing import is_single_purchase
 from careledger.functions.money import EUR_TOTAL, eur_total
 from careledger.models.reconciliation import recognized_orders
-from careledger.operators.joins import hot_keys, lookup_join, salted_join
+from careledger.operators.joins import hot_keys, lookup_join, salted_join, stacked
 from careledger.operators.ordered import previous, with_running_in_ranges
 from careledger.operators.totals import among_cells
 
@@ -77,6 +77,33 @@ def currency_consistency_violations(orders: DataFrame, invoices: DataFrame) -> D
     )
 
 
+def refund_mismatches(orders: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Paid orders whose refund differs between the two systems, and which of them lacks it.
+
+    Of an order's rows the greatest refund counts, as its latest state. Its refund events are summed.
+    """
+    events = invoices.where(F.col("invoice_refund_amount") != 0)
+    entries = stacked(
+        recognized_orders(orders).select("order_id", "is_recognized_revenue", "order_refund_amount_eur"),
+        events.select("order_id", "invoice_refund_amount_eur", "invoice_refund_date"),
+    )
+    recorded, invoiced = F.col("order_refund_eur"), F.col("invoice_refund_eur")
+    cause = first_match([(invoiced == 0, "not_invoiced"), (recorded == 0, "not_on_order")], "amounts_differ")
+    return (
+        entries.where(F.isnotnull("order_id"))
+        .groupBy("order_id")
+        .agg(
+            F.bool_or("is_recognized_revenue").alias("is_paid"),
+            or_zero(F.max("order_refund_amount_eur")).cast(EUR_TOTAL).alias("order_refund_eur"),
+            eur_total("invoice_refund_amount_eur").alias("invoice_refund_eur"),
+            F.max("invoice_refund_date").alias("last_refund_date"),
+        )
+        .where(F.col("is_paid") & (recorded != invoiced))
+        .withColumns({"difference_eur": recorded - invoiced, "cause": cause})
+        .drop("is_paid")
+    )
+
+
 def duplicate_billing_suspects(invoices: DataFrame) -> DataFrame:
     """Orders billed the same amount under several invoice numbers, with the possible overcharge."""
     charge = ["order_id", "invoice_currency", "invoice_gross_amount", "invoice_gross_amount_eur"]

@@ -75,6 +75,11 @@ def currency_consistency_violations(spark: SparkSession, data_dir: str) -> DataF
     return controls.currency_consistency_violations(layers.stg_orders, layers.stg_invoices)
 
 
+def refund_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid orders whose refund is missing from one system or differs between the two."""
+    return controls.refund_mismatches(*_orders_and_invoices(spark, data_dir))
+
+
 def duplicate_billing_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders billed the same amount under several invoice numbers."""
     return controls.duplicate_billing_suspects(Layers.read(spark, data_dir).int_invoices)

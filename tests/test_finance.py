@@ -95,6 +95,17 @@ def test_another_currency_is_a_violation_even_at_equal_value(spark):
     assert_rows(violations.select("order_currency", "invoice_currency"), [("CHF", "EUR"), (None, "EUR")])
 
 
+def test_a_refund_mismatch_names_the_system_that_lacks_it(spark):
+    refunds = {"agreed": (10, [4, 6]), "unbilled": (10, []), "unrecorded": (0, [7]), "short": (10, [4])}
+    orders = [order("agreed"), *[order(name, refund_amount=recorded) for name, (recorded, _) in refunds.items()]]
+    events = [invoice(name, 0, amount) for name, (_, amounts) in refunds.items() for amount in amounts]
+    mismatches = controls.refund_mismatches(*modelled(spark, orders, [*events, invoice("orphan", 0, 5)]))
+    assert_rows(
+        mismatches.select("order_id", "difference_eur", "cause"),
+        [("unbilled", 10, "not_invoiced"), ("unrecorded", -7, "not_on_order"), ("short", 6, "amounts_differ")],
+    )
+
+
 def test_a_repeated_row_is_no_second_bill(spark):
     invoices = [invoice("copied")] * 2 + [invoice("billed", invoice_id=f"INV-{number}") for number in (2, 3, 3, 4)]
     suspects = controls.duplicate_billing_suspects(modelled(spark, invoices=invoices)[1])
