@@ -24,7 +24,6 @@ MODEL = RiskModel(
     "churn_risk",
     outcome="churned",
     features=("silence", "orders", "is_last_paid", "order_contacts", "recent_contacts", "open_cases", "slow_cases"),
-    prior_strength=1.0,
 )
 
 

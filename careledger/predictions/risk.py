@@ -15,6 +15,9 @@ from careledger.sources.warehouse import Snapshot, Transaction
 
 HASH_SLOTS = 2**14
 
+# It does not fade as the examples grow, so the solver needs a few dozen passes at any size.
+RIDGE_PENALTY = 0.01
+
 
 @dataclass(frozen=True)
 class RiskModel:
@@ -27,8 +30,6 @@ class RiskModel:
     name: str
     outcome: str
     features: tuple[str, ...]
-    prior_strength: float = 2.0
-    """The precision of each coefficient's normal prior. It matters for rare categories only."""
 
     def fit(self, examples: DataFrame, pending: Transaction, weight: Column | int = 1) -> None:
         """Learn from examples with a known outcome, and make the result the warehouse's current model.
@@ -42,10 +43,9 @@ class RiskModel:
         outcomes = examples.sparkSession.range(2, numPartitions=1)
         neutral = outcomes.select(F.col("id").cast("double").alias("label"), F.lit(1).alias("count"))
         training = materialize(counted.unionByName(neutral, allowMissingColumns=True), "examples")
-        penalty = self.prior_strength / training.agg(F.sum("count")).first()[0]
         stages = [
             FeatureHasher(inputCols=list(self.features), outputCol="features", numFeatures=HASH_SLOTS),
-            LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-5),
+            LogisticRegression(weightCol="count", regParam=RIDGE_PENALTY, tol=1e-5),
         ]
         folder = f"_models/{self.name}/{uuid4().hex}"
         Pipeline(stages=stages).fit(training).save(f"{pending.root.path}/{folder}")
