@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careledger.runtime.folders import Folder, TemporaryFolder
 
+CACHED_ROWS_PER_TASK = 250_000
+
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new, empty folder that every executor can reach."""
@@ -29,12 +31,12 @@ def materialize(rows: DataFrame, label: str, within: TemporaryFolder | None = No
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows in Spark's cache for the duration of a block. Lost parts are computed again.
 
-    The cache is filled at once, so that the planner knows the batch's size when it chooses joins.
+    The cache is filled at once. So the planner knows the batch's size when it chooses joins, and a small
+    batch can be handled by few tasks instead of leaving one tiny file per shuffle partition.
     """
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
-        yield rows
+        yield rows.coalesce(rows.count() // CACHED_ROWS_PER_TASK + 1)
     finally:
         rows.unpersist()
 

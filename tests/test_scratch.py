@@ -7,7 +7,7 @@ import pytest
 
 from careledger.runtime.scratch import cached, materialize, scratch_folder
 from tests.compare import assert_rows
-from tests.sessions import Stopped
+from tests.sessions import Stopped, largest_task_share
 
 
 def test_materialized_rows_are_read_back_from_the_checkpoint_folder(spark):
@@ -31,6 +31,11 @@ def test_a_cached_batch_is_released_even_if_its_block_fails(spark):
     assert not rows.storageLevel.useDisk
 
 
+def test_a_small_cached_batch_takes_one_task(spark):
+    with cached(spark.range(100, numPartitions=20)) as rows:
+        assert rows.count() == 100 and largest_task_share(rows) == 1
+
+
 def test_a_block_removes_its_own_folder_and_no_other(spark):
     kept = materialize(spark.range(1), "kept")
     with scratch_folder(spark, "batch") as work:
