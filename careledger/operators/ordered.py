@@ -18,6 +18,9 @@ from careledger.runtime.sizing import is_small, shuffle_partitions
 
 _RANGE = "_range"
 
+# A function of rows, keys, order and named ``Running`` values, such as ``with_running_in_ranges``.
+AddRunning = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -61,23 +64,32 @@ def with_running(
 
     ``hot`` are the ``hot_keys``, which are cheapest to find in the table from which the rows derive.
     """
+    return stacked(*[add(part, keys, order, **outputs) for part, add in ordinary_and_hot(rows, keys, hot)])
+
+
+def ordinary_and_hot(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> list[tuple[DataFrame, AddRunning]]:
+    """The rows of ordinary keys and those of hot keys, each with the function that adds its running values.
+
+    Work that takes several passes along the same keys splits once, so that the ordinary rows are shuffled once.
+    """
     if hot is None:
-        return rows.withColumns(_accumulated(outputs, keys, order))
-    ordinary_rows, hot_rows = (null_safe_join(rows, F.broadcast(hot), keys, how) for how in ("left_anti", "left_semi"))
-    ordinary = ordinary_rows.withColumns(_accumulated(outputs, keys, order))
-    return ordinary.unionByName(with_running_in_ranges(hot_rows, keys, order, **outputs))
+        return [(rows, _with_running_in_one_window)]
+    return [
+        (null_safe_join(rows, F.broadcast(hot), keys, "left_anti"), _with_running_in_one_window),
+        (null_safe_join(rows, F.broadcast(hot), keys, "left_semi"), with_running_in_ranges),
+    ]
 
 
 def with_running_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs: Running) -> DataFrame:
     """Like ``with_running``, where all keys count as hot. Without keys, all rows form one sequence."""
     if is_small(rows):
-        return rows.withColumns(_accumulated(outputs, keys or [F.lit(0)], order))
+        return _with_running_in_one_window(rows, keys, order, **outputs)
 
     ranged = _in_ranges(rows, [*keys, *order])
     # There is at most one carry per cut, so their number is bounded by the shuffle partitions.
     carries = F.broadcast(_carries(ranged, keys, order, outputs))
     one_range_per_task = ranged.repartitionById(shuffle_partitions(rows.sparkSession), _RANGE)
-    within_range = one_range_per_task.withColumns(_accumulated(outputs, [_RANGE, *keys], order))
+    within_range = _with_running_in_one_window(one_range_per_task, [_RANGE, *keys], order, **outputs)
     resumed = [output.resume(F.col(f"_past_{name}"), F.col(name)).alias(name) for name, output in outputs.items()]
     return null_safe_join(within_range, carries, [_RANGE, *keys], "left").select(*rows.columns, *resumed)
 
@@ -122,14 +134,15 @@ def first_per_key(
     return numbered.where(F.col(position) <= limit)
 
 
-def _accumulated(
-    outputs: Mapping[str, Running], partition: Sequence[ColumnOrName], order: Sequence[str]
-) -> dict[str, Column]:
-    window = Window.partitionBy(*partition).orderBy(*order)
-    return {
+def _with_running_in_one_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs: Running
+) -> DataFrame:
+    window = Window.partitionBy(*keys or [F.lit(0)]).orderBy(*order)
+    values = {
         name: output.accumulate(output.value).over(window.rowsBetween(Window.unboundedPreceding, output.last_row))
         for name, output in outputs.items()
     }
+    return rows.withColumns(values)
 
 
 def _in_ranges(rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from careledger.functions.clock import plus_hours, utc_date
 from careledger.operators.joins import hot_keys
 from careledger.operators.ordered import running_total, with_running
 from careledger.predictions.risk import RiskModel
+from careledger.runtime.scratch import materialize
 from careledger.sources.warehouse import Warehouse
 
 PAYMENT_TERM_DAYS = 30
@@ -38,7 +39,7 @@ def orders_with_record(orders: DataFrame) -> DataFrame:
     when it becomes known, and an order sees only marks strictly before it, so never its own.
     """
     terms = F.struct(F.col("order_timestamp").alias("at"), "customer_id", *_TERMS, "order_amount")
-    placed = (
+    placed = materialize(
         orders.where(F.isnotnull("order_id"))
         .groupBy("order_id")
         .agg(
@@ -46,13 +47,16 @@ def orders_with_record(orders: DataFrame) -> DataFrame:
             F.min("order_paid_timestamp").alias("paid_at"),
         )
         .where(F.isnotnull("terms"))
-        .select("order_id", "paid_at", "terms.*")
+        .select("order_id", "paid_at", "terms.*"),
+        "placed-orders",
     )
     entries = [F.struct(F.lit(None).cast("string").alias("mark"), F.col("at").alias("known_at"))]
     entries += [_mark(name, hours) for name, hours in WAITING_HOURS.items()]
     order = F.when(F.isnull("mark"), F.struct("order_id", "at", "paid_at", *_TERMS, "order_amount"))
-    timeline = placed.select("*", F.inline(F.array_compact(F.array(*entries)))).select(
-        "customer_id", "known_at", "mark", order.alias("order")
+    timeline = (
+        placed.select("*", F.inline(F.array(*entries)))
+        .where(F.isnotnull("known_at"))
+        .select("customer_id", "known_at", "mark", order.alias("order"))
     )
     counts = {name: running_total((F.col("mark") == name).cast("int")) for name in WAITING_HOURS}
     placed_on = utc_date("at")

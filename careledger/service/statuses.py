@@ -9,8 +9,8 @@ from careledger import rules
 from careledger.functions.basics import or_false, ratio
 from careledger.functions.clock import MICROS_PER_HOUR, micros_between
 from careledger.kpis.measures import median_and_p90
-from careledger.operators.joins import hot_keys
-from careledger.operators.ordered import previous, running_max, with_running
+from careledger.operators.joins import hot_keys, stacked
+from careledger.operators.ordered import AddRunning, ordinary_and_hot, previous, running_max, with_running
 from careledger.operators.percentiles import VALUE, WEIGHT, histogram, read_percentiles
 
 
@@ -27,13 +27,16 @@ def status_periods(changes: DataFrame) -> DataFrame:
     at the latest time seen so far, which keeps periods from overlapping. A delete ends a period.
     A redelivered change follows its own copy and so starts nothing.
     """
-    busy = hot_keys(changes, ["consultation_id"])
+    parts = ordinary_and_hot(changes, ["consultation_id"], hot_keys(changes, ["consultation_id"]))
+    return stacked(*[_periods(part, add_running) for part, add_running in parts])
+
+
+def _periods(changes: DataFrame, add_running: AddRunning) -> DataFrame:
     is_delete = F.col("op") == rules.DELETE
-    logged = with_running(
+    logged = add_running(
         changes,
         ["consultation_id"],
         ["change_id"],
-        busy,
         valid_from=running_max("changed_at"),
         before=previous(F.struct("op", "current_status")),
     )
@@ -41,7 +44,7 @@ def status_periods(changes: DataFrame) -> DataFrame:
     continues = or_false((F.col("before.op") != rules.DELETE) & same_status)
     boundaries = logged.where(is_delete | ~continues).drop("before", "changed_at")
     newest_first = boundaries.withColumn("age", F.bitwise_not("change_id"))
-    periods = with_running(newest_first, ["consultation_id"], ["age"], busy, valid_to=previous("valid_from"))
+    periods = add_running(newest_first, ["consultation_id"], ["age"], valid_to=previous("valid_from"))
     return periods.where(~is_delete).select(
         "change_id",
         "consultation_id",
