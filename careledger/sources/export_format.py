@@ -33,8 +33,8 @@ CSV_OPTIONS = {
 # Any one field. The quantifiers are possessive so that very long lines need no deep backtracking stack.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-# Spark's CSV parser takes these two characters for the end of its input.
-_PARSER_END_MARKS = ("\u0000", "\uffff")
+# Spark's CSV parser takes the first two for the end of its input, and drops a byte-order mark from its start.
+_PARSER_MARKS = ("\u0000", "\uffff", "\ufeff")
 
 # The days that every year has, and the years that also have 29 February.
 _MONTH_AND_DAY = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
@@ -79,7 +79,7 @@ def record(line: Column, entity: str) -> Column:
     """The fields of a sound line, as a struct of the entity's declared schema."""
     schema = ENTITIES[entity]
     cut_out = F.struct(*[_field(line, index, field.dataType).alias(field.name) for index, field in enumerate(schema)])
-    misleads_parser = reduce(or_, map(line.contains, _PARSER_END_MARKS))
+    misleads_parser = reduce(or_, map(line.contains, _PARSER_MARKS))
     return F.when(misleads_parser, cut_out).otherwise(F.from_csv(line, schema.simpleString(), CSV_OPTIONS))
 
 

@@ -58,7 +58,9 @@ def restore_exports(archive: DataFrame) -> str:
     name is percent-encoded, as not every file system takes every character.
     """
     path = f"{scratch_folder(archive.sparkSession, 'exports').path}/files"
-    lines = archive.select(F.url_encode("file_name").alias("file_name"), "line")
+    # Readers drop a byte-order mark from the start of a part, so an empty line goes before one.
+    line = F.when(F.col("line").startswith("\ufeff"), F.concat(F.lit("\n"), "line")).otherwise(F.col("line"))
+    lines = archive.select(F.url_encode("file_name").alias("file_name"), line.alias("line"))
     lines.write.partitionBy("file_name").text(path, lineSep="\r\n")
     return path
 

@@ -73,6 +73,8 @@ class Snapshot:
 
         Narrowing comes first, so that only the rows that are wanted are checked against the patches.
         """
+        if name not in self.tables:
+            raise LookupError(f"{self.root.path} has no table {name!r}; it has {sorted(self.tables)}")
         table = self.tables[name]
         rows = self._scan(table, table.folders + table.patches)
         if narrow:

@@ -71,7 +71,8 @@ def test_exactly_the_days_of_the_calendar_are_accepted(spark):
 
 def test_any_text_survives_the_trip_through_files(spark, at_scale):
     random = Random(1)
-    alphabet = ['"', '"', ",", " ", "\t", "\\", "#", "'", "a", "ü", "\U0001f9f4", "\r", "\0", "\uffff", "null"]
+    invisible = [" ", "\t", "\r", "\0", "\uffff", "\ufeff"]
+    alphabet = ['"', '"', ",", "\\", "#", "'", "a", "ü", "\U0001f9f4", "null", *invisible]
     texts = [["".join(random.choices(alphabet, k=random.randrange(5))) for _ in range(6)] for _ in range(3000)]
     texts.append(['""' * 50_000, "x" * 100_000, "", "", "", ""])
     # This time does not exist on the session's clock.
@@ -112,6 +113,12 @@ def test_restored_files_keep_their_names(spark):
     assert_rows(exports.read_lines(spark, exports.restore_exports(archive)), [(name, "line") for name in names])
 
 
+def test_an_archived_line_keeps_a_leading_byte_order_mark_wherever_it_stands(spark):
+    folder = exports.restore_exports(lines_of(spark, ["\ufeff" + SOUND_INVOICE] * 2).coalesce(1))
+    loaded = exports.accepted_rows(exports.read_lines(spark, folder), "invoices")
+    assert_rows(loaded.select("invoice_id"), [("\ufeffINV-1",)] * 2)
+
+
 def test_the_audit_wants_the_header_on_the_first_line(spark):
     header = header_line("invoices")
     files = archived("good", [header, SOUND_INVOICE, "", "x"]) + archived("late", [SOUND_INVOICE, header, '"'])

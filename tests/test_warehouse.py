@@ -108,6 +108,12 @@ def test_stored_tables_can_be_queried_by_name(spark, warehouse):
     assert_rows(spark.sql("SELECT sum(id) FROM stored_numbers"), [(6,)])
 
 
+def test_asking_for_an_unknown_table_names_the_known_ones(spark, warehouse):
+    warehouse.replace("numbers", spark.range(1))
+    with pytest.raises(LookupError, match="no table 'number'.*'numbers'"):
+        warehouse.read("number")
+
+
 def test_narrowing_never_brings_back_a_superseded_row(spark, warehouse):
     warehouse.replace("table", pairs(spark, [("a", 1), ("b", 1)]))
     with warehouse.transaction() as pending:
