@@ -80,6 +80,9 @@ def salted_join(
     out by their input partition and, on the left, by the ``spread_by`` columns. Neither changes when
     a lost task is run again, as a random salt would.
     """
+    supported = ("inner", "left", "full", *(("left_semi", "left_anti") if hot_right is None else ()))
+    if how not in supported:
+        raise ValueError(f"A salted join of these tables can be {', '.join(supported)}, but not {how}")
     salts = []
     if hot_left is not None:
         left, right = _deal(left, hot_left, "_left", spread_by), _copy(right, hot_left, "_left")

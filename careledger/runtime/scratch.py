@@ -24,7 +24,7 @@ def materialize(rows: DataFrame, label: str, within: TemporaryFolder | None = No
     folder = within or scratch_folder(rows.sparkSession, "rows")
     path = f"{folder.path}/{label}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -1,13 +1,13 @@
 """Writing a stream into a warehouse exactly once."""
 
-from collections.abc import Callable
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from careledger.runtime.scratch import cached
+from careledger.runtime.scratch import cached, materialize, scratch_folder
 from careledger.sources.warehouse import Transaction, Warehouse
 
 
@@ -52,8 +52,20 @@ class StreamJob:
 
     def _commit(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         # A stateful batch is computed exactly once, even if it is stored already: that is when Spark saves its state.
-        with cached(batch) if self.is_aggregate else nullcontext():
+        with _written_down(batch, warehouse.root.spark) if self.is_aggregate else nullcontext(batch) as rows:
             if number > warehouse.snapshot().bookmarks.get(self.table, -1):
                 with warehouse.transaction() as pending:
-                    self.apply(pending, batch)
+                    self.apply(pending, rows)
                     pending.bookmarks[self.table] = number
+
+
+@contextmanager
+def _written_down(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """A stateful batch as a few scratch files.
+
+    Caching alone is not enough: a plan that uses the batch twice misses the cache and updates the state again.
+    """
+    with scratch_folder(spark, "batch") as work:
+        with cached(batch) as rows:
+            written = materialize(rows, "changed-groups", work)
+        yield written

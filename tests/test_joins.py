@@ -54,6 +54,12 @@ def test_keys_may_be_hot_on_either_side_or_both(spark, at_scale, facts, how):
     assert_same_rows(salted, facts.join(right, "key", how))
 
 
+@pytest.mark.parametrize("how", ["right", "left_semi"])
+def test_a_join_that_copies_would_falsify_is_refused(at_scale, facts, how):
+    with pytest.raises(ValueError, match=f"not {how}"):
+        salted_join(facts, facts, ["key"], how, hot_right=hot_keys(facts, ["key"]))
+
+
 def test_a_composite_key_that_is_partly_null_matches_nothing(spark, at_scale, facts):
     left = facts.withColumn("part", F.lit(1))
     right = keyed(spark, ["hot", None], "detail").withColumn("part", F.lit(1))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from careledger.incremental.queries import incremental_reconciliation_mart
-from careledger.sources.raw import stream_table
+from careledger.sources.raw import read_table, stream_table
 from careledger.streaming import desk, queries, revenue
 from tests.builders import addition, at, change, consultation, day, invoice, land, order
 from tests.compare import assert_rows, assert_same_rows, specified
@@ -79,6 +79,19 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, warehouse):
     assert warehouse.snapshot().bookmarks[job.table] == 2
 
 
+def test_a_small_stateful_batch_is_stored_as_one_file(spark, odd_dir):
+    assert len(queries.stream_daily_invoice_revenue(spark, odd_dir).inputFiles()) == 1
+
+
+def test_state_is_updated_once_however_often_a_job_uses_its_batch(spark, tmp_path, warehouse):
+    payment = change(1, "insert", order())
+    data_dir = land(tmp_path, invoices=[invoice("B")], invoice_additions=[], order_changes=[payment])
+    feeds = [stream_table(spark, data_dir, name) for name in ("order_changes", "invoice_additions")]
+    running = revenue.uninvoiced_payments(*feeds, read_table(spark, data_dir, "invoices")).start(warehouse)
+    running.awaitTermination()
+    assert [progress.stateOperators[0].numRowsUpdated for progress in running.recentProgress] == [1]
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path, warehouse):
     contacts = [consultation(consultation_date=f"2025-01-0{number}") for number in (5, 3, 4, 1)]
     job = desk.repeat_contact_orders(stream_table(spark, land(tmp_path, consultations=contacts[:2]), "consultations"))
