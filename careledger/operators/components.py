@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.operators.joins import lookup_join
-from careledger.runtime.scratch import materialize
+from careledger.runtime.scratch import materialize, scratch_folder
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """For two columns of linked nodes, each ``node`` with the smallest one of its ``component``.
 
-    A node that is linked only to itself or to null does not appear.
+    A node that is linked only to itself or to null does not appear. Only the last iteration's edges stay on disk.
     """
-    edges = materialize(_oriented(pairs).distinct(), "edges")
+    current = scratch_folder(pairs.sparkSession, "edges")
+    edges = materialize(_oriented(pairs).distinct(), "edges", current)
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
+        with current as outdated:
+            current = scratch_folder(pairs.sparkSession, "edges")
+            edges = materialize(_small_star(materialize(_large_star(edges), "halfway", outdated)), "edges", current)
     centres = edges.select("low").distinct().select("low", "low")
     return edges.select("high", "low").union(centres).toDF("node", "component")
 

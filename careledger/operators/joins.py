@@ -31,12 +31,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     if is_small(rows):
         return None
-    spark = rows.sparkSession
+    sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys)
+    return counted_hot_keys(sampled.agg((F.count("*") / SAMPLE_FRACTION).alias("_rows")), keys, "_rows")
+
+
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str], rows: str) -> DataFrame | None:
+    """The ``hot_keys`` of a table whose ``rows`` per key have been counted already."""
+    spark = counts.sparkSession
     all_pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
-    sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
-    piece = F.greatest(sampled.agg(F.sum("count")).scalar() / all_pieces, F.lit(MIN_PIECE_ROWS * SAMPLE_FRACTION))
-    pieces = F.ceil(F.col("count") / piece).cast("int").alias("pieces")
-    hot = sampled.select(*keys, pieces).where(F.col("pieces") > 1).toArrow()
+    piece = F.greatest(counts.agg(F.sum(rows)).scalar() / all_pieces, F.lit(MIN_PIECE_ROWS))
+    pieces = F.ceil(F.col(rows) / piece).cast("int").alias("pieces")
+    hot = counts.select(*keys, pieces).where(F.col("pieces") > 1).toArrow()
     return spark.createDataFrame(hot) if hot.num_rows else None
 
 

@@ -42,13 +42,17 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a small new file appear whole or not at all. An existing file is never replaced."""
-        draft, final = self._entry(f"_draft-{uuid4().hex}"), self._entry(name)
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a file or folder that was just written here its final name. An existing entry is never replaced."""
+        if self._files.exists(self._entry(name)) or not self._files.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def _entry(self, name: str):
