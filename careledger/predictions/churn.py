@@ -17,7 +17,7 @@ from careledger.predictions.risk import RiskModel
 from careledger.runtime.scratch import materialize
 from careledger.sources.warehouse import Warehouse
 
-# The model learns from the subscribers as they stood so many days before the cutoff.
+# By default the model learns from the subscribers as they stood so many days before the cutoff.
 TRAINING_LOOKBACKS = tuple(CHURN_DAYS + days for days in (0, 45, 90, 135))
 
 MODEL = RiskModel(
@@ -47,9 +47,11 @@ def subscribers_as_of(orders: DataFrame, consultations: DataFrame, days: Sequenc
     )
 
 
-def training_days(cutoff: date) -> list[date]:
-    """The days whose subscribers' outcomes were all known at the cutoff."""
-    return [cutoff - timedelta(lookback) for lookback in TRAINING_LOOKBACKS]
+def training_days(cutoff: date, lookbacks: Sequence[int] = TRAINING_LOOKBACKS) -> list[date]:
+    """The days so far before the cutoff. Each gives one labelled row per customer at most, which bounds the sample."""
+    if not lookbacks or min(lookbacks) < CHURN_DAYS:
+        raise ValueError(f"An outcome takes {CHURN_DAYS} days to show, so there must be lookbacks and none shorter")
+    return [cutoff - timedelta(lookback) for lookback in sorted(set(lookbacks))]
 
 
 def train(subscribers: DataFrame, cutoff: date, warehouse: Warehouse) -> None:

@@ -1,5 +1,6 @@
 """Learn from the past in ``data_dir`` and predict. Fitted models are kept in the warehouse at ``target``."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,18 @@ def sla_breach_risk_model(
 
 
 def churn_risk_model(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = _CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: date = _CUTOFF,
+    lookbacks: Sequence[int] = churn.TRAINING_LOOKBACKS,
 ) -> DataFrame:
-    """Score each subscriber at the cutoff for their risk of not ordering again within 90 days."""
+    """Score each subscriber at the cutoff for their risk of not ordering again within 90 days.
+
+    The model learns from all subscribers as they stood ``lookbacks`` days before the cutoff.
+    """
     layers, warehouse = Layers.read(spark, data_dir), Warehouse(spark, target)
-    days = [*churn.training_days(cutoff), cutoff]
+    days = [*churn.training_days(cutoff, lookbacks), cutoff]
     subscribers = churn.subscribers_as_of(layers.stg_orders, layers.int_consultations, days)
     churn.train(subscribers, cutoff, warehouse)
     return churn.score(subscribers, cutoff, warehouse)

@@ -8,31 +8,25 @@ Given the type effects, each assignee effect is a shrunken mean. Substituting th
 system with one unknown per type, however many assignees there are.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.operators.joins import lookup_join
-from careledger.runtime.scratch import materialize
-
-# Up to this many types the system is solved directly; its matrix then takes at most 2 MB.
-MAX_DIRECT_TYPES = 500
+from careledger.operators.joins import hot_keys, salted_join
+from careledger.runtime.scratch import materialize, scratch_folder
 
-# Beyond that, conjugate gradients run until the residual has shrunk by this factor.
+# Conjugate gradients run until the residual has shrunk by this factor.
 TOLERANCE = 1e-13
-MAX_ITERATIONS = 1000
 
 _TYPE = "consultation_type"
 
 
-def case_mix_factors(consultations: DataFrame, penalty: float, max_direct_types: int = MAX_DIRECT_TYPES) -> DataFrame:
+def case_mix_factors(consultations: DataFrame, penalty: float) -> DataFrame:
     """Per assignee: measured cases, their geometric mean hours, and the ``time_factor``.
 
     A factor above 1 means slower than colleagues on the same types. The factors' geometric mean is 1.
     """
+    if not penalty > 0:
+        raise ValueError(f"Only a positive penalty makes the factors unique, not {penalty}")
     hours = F.col("calendar_resolution_hours")
     cells = materialize(
         consultations.where(F.col("is_resolved") & (hours > 0))
@@ -41,16 +35,13 @@ def case_mix_factors(consultations: DataFrame, penalty: float, max_direct_types:
         .agg(F.count("*").alias("cases"), F.sum(F.log(hours)).alias("log_hours")),
         "case-mix",
     )
-    types = [name for (name,) in cells.select(_TYPE).distinct().take(max_direct_types + 1)]
-    if len(types) <= max_direct_types:
-        type_effects = _solve_directly(cells, types, penalty)
-    else:
-        type_effects = _solve_iteratively(cells, penalty)
+    common_types = hot_keys(cells, [_TYPE])
+    type_effects = _type_effects(cells, penalty, common_types, hot_keys(cells, ["assignee"]))
 
     cases, log_hours = F.sum("cases"), F.sum("log_hours")
     unexplained = log_hours - F.sum(F.col("cases") * F.col("effect"))
     return (
-        lookup_join(cells, type_effects, [_TYPE], "inner", spread_by=["assignee"])
+        salted_join(cells, type_effects, [_TYPE], "inner", common_types, spread_by=["assignee"])
         .groupBy("assignee")
         .agg(
             cases.alias("measured_count"),
@@ -60,64 +51,37 @@ def case_mix_factors(consultations: DataFrame, penalty: float, max_direct_types:
     )
 
 
-def _solve_directly(cells: DataFrame, types: list[str], penalty: float) -> DataFrame:
-    """Sum the system's matrix and right-hand side over the assignees in their tasks, and solve it."""
-    spark, size = cells.sparkSession, len(types)
-
-    def partial_system(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = np.zeros((size, size + 1))
-        for batch in batches:
-            mixes = batch.column("mix")
-            slot, cell_cases, cell_hours = (field.to_numpy() for field in mixes.flatten().flatten())
-            owner = mixes.value_parent_indices().to_numpy()
-            cases, log_hours = np.zeros((2, len(mixes), size))
-            cases[owner, slot], log_hours[owner, slot] = cell_cases, cell_hours
-            shrunk = cases / (cases.sum(axis=1, keepdims=True) + penalty)
-            system[:, :size] += np.diag(cases.sum(axis=0)) - shrunk.T @ cases
-            system[:, size] += log_hours.sum(axis=0) - shrunk.T @ log_hours.sum(axis=1)
-        entries = np.flatnonzero(system)
-        yield pa.record_batch({"entry": entries, "value": system.flat[entries]})
-
-    names = pa.array(types, pa.string())
-    slots = spark.createDataFrame(pa.table({_TYPE: names, "slot": np.arange(size)}))
-    summed = (
-        cells.join(F.broadcast(slots), _TYPE)
-        .groupBy("assignee")
-        .agg(F.collect_list(F.struct("slot", "cases", "log_hours")).alias("mix"))
-        .mapInArrow(partial_system, "entry long, value double")
-        .groupBy("entry")
-        .agg(F.sum("value"))
-    )
-    system = np.zeros((size, size + 1))
-    for entry, value in summed.collect():
-        system.flat[entry] = value
-    return spark.createDataFrame(pa.table({_TYPE: names, "effect": np.linalg.solve(system[:, :size], system[:, size])}))
+def _type_effects(
+    cells: DataFrame, penalty: float, common_types: DataFrame | None, all_rounders: DataFrame | None
+) -> DataFrame:
+    """Solve the system by preconditioned conjugate gradients, with every vector a table of one row per type.
 
-
-def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
-    """Solve the same system by conjugate gradients, with every vector a table of one row per type."""
+    Its matrix is positive definite, so the iteration converges. The last two arguments are the cells' hot keys.
+    """
 
     def beyond_assignees(cell_totals: DataFrame, name: str) -> DataFrame:
         """Per type, what remains of its cells' ``total`` once each assignee has absorbed their part."""
         absorbed = cell_totals.groupBy("assignee").agg((F.sum("total") / (F.sum("cases") + penalty)).alias("own"))
         return (
-            lookup_join(cell_totals, absorbed, ["assignee"], "inner", spread_by=[_TYPE])
+            salted_join(cell_totals, absorbed, ["assignee"], "inner", all_rounders, spread_by=[_TYPE])
             .groupBy(_TYPE)
             .agg(F.sum(F.col("total") - F.col("cases") * F.col("own")).alias(name), F.sum("cases").alias("scale"))
         )
 
     effect, residual, direction, image, scale = map(F.col, ("effect", "residual", "direction", "image", "scale"))
     start = beyond_assignees(cells.withColumn("total", F.col("log_hours")), "residual")
-    state = materialize(start.withColumns({"effect": F.lit(0.0), "direction": residual / scale}), "case-mix")
-    initial_error = error = state.agg(F.sum(residual * residual / scale)).first()[0]
-    for _ in range(MAX_ITERATIONS):
-        if error <= initial_error * TOLERANCE**2:
-            return state.select(_TYPE, "effect")
-        along = lookup_join(cells, state.select(_TYPE, "direction"), [_TYPE], "inner", spread_by=["assignee"])
+    current = scratch_folder(cells.sparkSession, "case-mix")
+    state = materialize(start.withColumns({"effect": F.lit(0.0), "direction": residual / scale}), "state", current)
+    initial_error = error = state.agg(F.sum(residual * residual / scale)).first()[0] or 0.0
+    while error > initial_error * TOLERANCE**2:
+        directions = state.select(_TYPE, "direction")
+        along = salted_join(cells, directions, [_TYPE], "inner", common_types, spread_by=["assignee"])
         images = beyond_assignees(along.withColumn("total", F.col("cases") * direction), "image").drop("scale")
-        state = materialize(state.drop("image").join(images, _TYPE), "case-mix")
+        with current:
+            current = scratch_folder(cells.sparkSession, "case-mix")
+            state = materialize(state.drop("image").join(images, _TYPE), "state", current)
         step = error / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns({"effect": effect + step * direction, "residual": residual - step * image})
         last_error, error = error, state.agg(F.sum(residual * residual / scale)).first()[0]
         state = state.withColumn("direction", residual / scale + error / last_error * direction)
-    raise ArithmeticError(f"The type effects did not converge in {MAX_ITERATIONS} iterations")
+    return state.select(_TYPE, "effect")

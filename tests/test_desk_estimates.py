@@ -86,14 +86,15 @@ def test_case_mix_factors_solve_the_penalised_least_squares_problem(spark, data_
     assert_rows(queries.assignee_case_mix_factors(spark, data_dir), ridge_factors(cases))
 
 
-def test_the_solver_for_many_types_reaches_the_same_factors(spark):
+def test_case_mix_factors_for_hundreds_of_types(spark, at_scale):
     cases = [("a", "x", 1), ("a", "x", 3), ("a", "y", 40), ("b", "y", 90), ("b", "z", 2), ("c", "z", 5), ("d", "w", 7)]
+    cases += [("abcde"[number % 5], f"type {number % 601}", 1 + number % 17) for number in range(1500)]
     opened = at("2025-01-13 10:00")
     rows = [
         consultation(assignee=who, consultation_type=kind, resolution_time=opened + timedelta(hours=hours))
         for who, kind, hours in cases
     ]
-    factors = case_mix_factors(layers(spark, consultations=rows).int_consultations, 10, max_direct_types=1)
+    factors = case_mix_factors(layers(spark, consultations=rows).int_consultations, 10)
     assert_rows(factors, ridge_factors(cases))
 
 
