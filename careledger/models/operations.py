@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.functions.basics import ratio
 from careledger.functions.desk import is_repeat_contact, resolved_hours
-from careledger.operators.joins import hot_keys, lookup_join, salted_join
+from careledger.operators.joins import counted_hot_keys, hot_keys, salted_join, stacked
 from careledger.operators.percentiles import histogram, read_percentiles
+from careledger.runtime.scratch import materialize
+from careledger.runtime.sizing import is_small
 
 # What the mart shows of each side.
 CONSULTATION_COLUMNS = (
@@ -52,27 +54,32 @@ def linked_consultations(consultations: DataFrame) -> DataFrame:
     return consultations.where(F.col("order_id").isNotNull())
 
 
-def consultations_per_order(consultations: DataFrame) -> DataFrame:
-    """Per named order, the number of its rows that have a consultation id."""
+def consultations_per_order(consultations: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per named order, the number of its rows that have a consultation id, and any further aggregates."""
     count = F.count("consultation_id").alias("order_consultation_count")
-    return linked_consultations(consultations).groupBy("order_id").agg(count)
+    return linked_consultations(consultations).groupBy("order_id").agg(count, *aggregates)
 
 
-def join_consultation_counts(consultations: DataFrame) -> DataFrame:
-    """Add to each consultation its order's number of consultations; null if it names no order."""
-    counts = consultations_per_order(consultations)
-    return lookup_join(consultations, counts, ["order_id"], spread_by=["consultation_id"])
+def join_order_facts(consultations: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """Add to each consultation its order's number of consultations; null if it names no order.
 
-
-def join_consultations_orders(consultations: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add the columns of ``orders`` to each consultation, once per matching order row.
-
-    ``order_id`` becomes the id of the order found, and the id that was named is ``linked_order_id``.
+    With ``orders``, also add their columns, once per matching row. ``order_id`` then becomes the id of the
+    order found, and the id that was named is ``linked_order_id``. Counts meet the orders first, so the wide
+    consultation rows are shuffled only once, and those without an order not at all.
     """
-    found = orders.withColumn("found_order_id", F.col("order_id"))
-    busy, repeated = hot_keys(consultations, ["order_id"]), hot_keys(orders, ["order_id"])
-    joined = salted_join(consultations, found, ["order_id"], "left", busy, repeated, spread_by=["consultation_id"])
-    return joined.withColumnsRenamed({"order_id": "linked_order_id", "found_order_id": "order_id"})
+    if is_small(consultations):
+        facts, busy, joined, bypassing = consultations_per_order(consultations), None, consultations, []
+    else:
+        counted = materialize(consultations_per_order(consultations, F.count("*").alias("rows")), "contacts")
+        facts, busy = counted.drop("rows"), counted_hot_keys(counted, ["order_id"], "rows")
+        joined, bypassing = linked_consultations(consultations), [consultations.where(F.isnull("order_id"))]
+    repeated, names = None, {}
+    if orders is not None:
+        repeated, names = hot_keys(orders, ["order_id"]), {"order_id": "linked_order_id", "found_order_id": "order_id"}
+        found = orders.withColumn("found_order_id", F.col("order_id"))
+        facts = salted_join(facts, found, ["order_id"], "left", hot_right=repeated)
+    joined = salted_join(joined, facts, ["order_id"], "left", busy, repeated, spread_by=["consultation_id"])
+    return stacked(joined, *bypassing).withColumnsRenamed(names)
 
 
 def mart_ops_kpis(consultations: DataFrame, orders: DataFrame, show_link: bool = False) -> DataFrame:
@@ -82,17 +89,13 @@ def mart_ops_kpis(consultations: DataFrame, orders: DataFrame, show_link: bool =
     count. An order listed twice doubles its consultations. Order amounts repeat per consultation:
     take order KPIs from the orders themselves. ``show_link`` adds the id named as ``linked_order_id``.
     """
-    busy, repeated = hot_keys(consultations, ["order_id"]), hot_keys(orders, ["order_id"])
-    # Counts meet the orders first, so the wide consultation rows are shuffled only once.
-    known_orders = orders.select("order_id", F.col("order_id").alias("found_order_id"), *ORDER_COLUMNS)
-    named = salted_join(consultations_per_order(consultations), known_orders, ["order_id"], "left", hot_right=repeated)
-    return salted_join(consultations, named, ["order_id"], "left", busy, repeated, ["consultation_timestamp"]).select(
+    return join_order_facts(consultations, orders.select("order_id", *ORDER_COLUMNS)).select(
         *CONSULTATION_COLUMNS,
         "order_consultation_count",
         is_repeat_contact("order_consultation_count").alias("is_repeat_contact_order"),
-        F.col("found_order_id").alias("order_id"),
+        "order_id",
         *ORDER_COLUMNS,
-        *([F.col("order_id").alias("linked_order_id")] if show_link else []),
+        *(["linked_order_id"] if show_link else []),
     )
 
 

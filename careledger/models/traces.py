@@ -193,13 +193,13 @@ def consultations_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_consultation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consultation with the number of consultations on its order."""
-    return operations.join_consultation_counts(_of_consultations(spark, data_dir, "order_id"))
+    return operations.join_order_facts(_of_consultations(spark, data_dir, "order_id"))
 
 
 def join_consultations_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consultation with the order id that it names and the order found under that id."""
     orders = _of_orders(spark, data_dir, *operations.ORDER_COLUMNS)
-    return operations.join_consultations_orders(_of_consultations(spark, data_dir, "order_id"), orders)
+    return operations.join_order_facts(_of_consultations(spark, data_dir, "order_id"), orders)
 
 
 def is_repeat_contact_order(spark: SparkSession, data_dir: str) -> DataFrame:

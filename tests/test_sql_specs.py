@@ -12,7 +12,8 @@ from tests.sessions import plans_for_large_inputs
 
 QUERIES = all_queries()
 SPECIFIED = [name for name in QUERIES if has_sql_spec(name)]
-JOBS = [name for name in SPECIFIED if not QUERIES[name].__module__.endswith("traces")]
+# The other traces only select columns of a model.
+JOBS = [name for name in SPECIFIED if name.startswith("join_") or not QUERIES[name].__module__.endswith("traces")]
 
 
 def run_selected(request, spark: SparkSession, data_dir: str) -> dict[str, Future]:
