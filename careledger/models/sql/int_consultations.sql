@@ -1,4 +1,4 @@
--- The category of each status, the stage of each type, and the resolution bands with their limits in hours.
+-- The category of each status and the stage of each type.
 WITH categories (current_status, category) AS (
     VALUES ('done', 'terminal_success'), ('canceled', 'terminal_failure'), ('rejected', 'terminal_failure'),
            ('paymentPending', 'open_payment_blocked'), ('repurchasepaymentpending', 'open_payment_blocked'),
@@ -8,8 +8,6 @@ WITH categories (current_status, category) AS (
     VALUES ('initial', '1_acquisition'), ('imageUpload', '2_intake'), ('checkin', '3_treatment'),
            ('mid2mUpdate', '3_treatment'), ('askYourDoctor', '3_treatment'), ('renewal', '4_renewal'),
            ('repurchase', '5_repurchase'), ('inquiry', '6_support')
-), bands (label, above, up_to) AS (
-    VALUES ('a. same_day', '-inf'::DOUBLE, 24), ('b. within_3d', 24, 72), ('c. within_week', 72, 168)
 ), timed AS (
     SELECT *, (epoch_us(resolution_timestamp) - epoch_us(consultation_timestamp)) // 1000000 AS elapsed,
            sign(elapsed) * ((abs(elapsed) + 18) // 36) / 100 AS hours
@@ -25,9 +23,14 @@ SELECT consultation_id, customer_id, order_id, consultation_timestamp, consultat
        if(current_status ISNULL, NULL, starts_with(status_category, 'open_')) AS is_stuck,
        ifnull(stage, '7_other') AS lifecycle_stage,
        hours AS calendar_resolution_hours,
-       if(is_resolved IS FALSE, NULL, ifnull(label, 'd. over_week')) AS sla_bucket,
+       CASE
+           WHEN is_resolved IS FALSE THEN NULL
+           WHEN hours <= 24 THEN 'a. same_day'
+           WHEN hours <= 72 THEN 'b. within_3d'
+           WHEN hours <= 168 THEN 'c. within_week'
+           ELSE 'd. over_week'
+       END AS sla_bucket,
        is_resolved AND hours > 72 AS is_sla_breached
 FROM timed
 LEFT JOIN categories USING (current_status)
 LEFT JOIN stages USING (consultation_type)
-LEFT JOIN bands ON hours > above AND hours <= up_to

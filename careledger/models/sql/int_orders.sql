@@ -1,8 +1,4 @@
--- The payment-lag bands, with their first and last day.
-WITH bands (label, lowest, highest) AS (
-    VALUES ('a. Invalid', '-inf'::DOUBLE, -1), ('b. 0-30 days', 0, 30), ('c. 31-60 days', 31, 60),
-           ('d. 61-90 days', 61, 90), ('f. 90+ days', 91, 'inf'::DOUBLE)
-), priced AS (
+WITH priced AS (
     SELECT *, if(order_currency = 'CHF', 1.09, 1.00)::DECIMAL(19, 2) AS rate FROM $stg_orders
 )
 SELECT priced.* EXCLUDE (order_refund_amount, order_status, rate),
@@ -16,5 +12,12 @@ SELECT priced.* EXCLUDE (order_refund_amount, order_status, rate),
        (order_paid_date - order_date)::BIGINT AS days_to_payment,
        (order_amount::DECIMAL(19, 2) - order_refund_amount)::DECIMAL(19, 2) AS order_net_revenue,
        (order_net_revenue * rate)::DECIMAL(23, 4) AS order_net_revenue_eur,
-       ifnull(label, 'e. Unpaid') AS days_to_payment_bucket
-FROM priced LEFT JOIN bands ON order_paid_date - order_date BETWEEN lowest AND highest
+       CASE
+           WHEN days_to_payment ISNULL THEN 'e. Unpaid'
+           WHEN days_to_payment < 0 THEN 'a. Invalid'
+           WHEN days_to_payment <= 30 THEN 'b. 0-30 days'
+           WHEN days_to_payment <= 60 THEN 'c. 31-60 days'
+           WHEN days_to_payment <= 90 THEN 'd. 61-90 days'
+           ELSE 'f. 90+ days'
+       END AS days_to_payment_bucket
+FROM priced
