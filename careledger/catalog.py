@@ -7,6 +7,7 @@ optional settings, and returns a DataFrame.
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +28,11 @@ QUERY_MODULES = (
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The queries by name, in the order in which they are defined."""
-    modules = [import_module(f"{__package__}.{name}") for name in QUERY_MODULES]
+    return queries_of(*[import_module(f"{__package__}.{name}") for name in QUERY_MODULES])
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that some modules define, by name."""
     return {
         name: function
         for module in modules

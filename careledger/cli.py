@@ -2,30 +2,38 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from careledger.catalog import all_queries
+from pyspark.sql import DataFrame
+
+from careledger.catalog import all_queries, queries_of
 from careledger.runtime.session import build_session
+from careledger.sources import upkeep
 from careledger.sources.exports import write_csv
 
 # How an option is read, by the type of the parameter behind it. Anything else is text.
-_READERS = {int: int, float: float, date: date.fromisoformat}
+_READERS = {int: int, float: float, date: date.fromisoformat, Sequence[int]: int}
+_FOLDER_HELP = {"data_dir": "the folder of raw tables", "target": "the warehouse folder"}
 _TARGET_HELP = "the warehouse folder; without it, no table is kept"
 
+Commands = Mapping[str, Callable[..., DataFrame]]
+
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Commands) -> argparse.ArgumentParser:
     """One subcommand per query, with an option for each of its settings."""
     parser = argparse.ArgumentParser(prog="careledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in all_queries().items():
+    for name, query in queries.items():
         summary = inspect.getdoc(query).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(query=query)
-        command.add_argument("data_dir", help="the folder of raw tables")
+        _, folder, *settings = inspect.signature(query).parameters.values()
+        command.add_argument(folder.name, help=_FOLDER_HELP[folder.name])
+        command.add_argument("--database", help="where stored tables get their names; default: the session's")
         command.add_argument("--output", help="a new folder for the result; without it, the first rows are printed")
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="of the output")
-        for setting in list(inspect.signature(query).parameters.values())[2:]:
+        for setting in settings:
             command.add_argument(
                 f"--{setting.name.replace('_', '-')}",
                 type=_READERS.get(setting.annotation, str),
@@ -36,11 +44,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: Commands | None = None) -> None:
     """Run the query that the arguments name, and write or print its result."""
-    settings = vars(build_parser().parse_args(arguments))
-    query, output, output_format = (settings.pop(name) for name in ("query", "output", "format"))
-    result = query(build_session(), **settings)
+    settings = vars(build_parser(commands or all_queries() | queries_of(upkeep)).parse_args(arguments))
+    query, output, output_format, database = (settings.pop(name) for name in ("query", "output", "format", "database"))
+    spark = build_session()
+    if database:
+        spark.catalog.setCurrentDatabase(database)
+    result = query(spark, **settings)
     if output is None:
         result.show(truncate=40)
     elif output_format == "csv":

@@ -1,12 +1,15 @@
 """Working off feeds in batches, in the order of their arrival."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.operators.joins import stacked
+from careledger.sources.raw import read_files, read_table, table_files
 from careledger.sources.warehouse import Snapshot, Transaction, Warehouse
 
 DEFAULT_BATCHES = 3
@@ -29,48 +32,49 @@ class IncrementalTable(Protocol):
         """The table's current rows."""
 
 
-def catch_up(
-    job: IncrementalTable, raw_table: Callable[[str], DataFrame], warehouse: Warehouse, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
-    """Cut the job's feeds into time spans of about equal size, commit them one by one, and return its table.
+def catch_up(job: IncrementalTable, data_dir: str, warehouse: Warehouse, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Apply the feed files that are new since the last run, and return the job's table.
 
-    A rerun on the same feeds skips the committed spans. If the feeds have grown, all spans are offered
-    again, because late rows can fall into any of them; only the new rows cause any rework.
+    They are one delivery, which is cut into time spans of about equal size and committed span by span.
+    ``TABLE_files`` lists each delivery's files, so neither they nor the snapshots are read in a later
+    run, except to finish a delivery that was stopped. A file that was rewritten counts as new.
     """
+    if batches < 1:
+        raise ValueError(f"A feed takes at least one batch, not {batches}")
+    spark, ledger = warehouse.root.spark, f"{job.table}_files"
     if not warehouse.holds(job.table):
         with warehouse.transaction() as pending:
-            job.start(pending, *map(raw_table, job.snapshots))
-
-    feeds = [raw_table(name) for name in job.feeds]
-    fingerprint, cuts = _fingerprint_and_cuts(feeds, batches)
-    bookmark = f"spans of {job.table}"
-    progress = warehouse.snapshot().bookmarks.get(bookmark)
-    if not progress or progress["feeds"] != fingerprint:
-        progress = {"feeds": fingerprint, "cuts": cuts, "applied": 0}
-    limits = [None, *progress["cuts"], None]
-    for number in range(progress["applied"], len(limits) - 1):
-        with warehouse.transaction() as pending:
-            job.apply(pending, *[_arrived_in(feed, limits[number], limits[number + 1]) for feed in feeds])
-            pending.bookmarks[bookmark] = {**progress, "applied": number + 1}
+            job.start(pending, *[read_table(spark, data_dir, name) for name in job.snapshots])
+
+    def work_off(files: DataFrame, delivery: int, spans: list | None = None) -> None:
+        feeds = read_files(files, job.feeds)
+        is_new, spans = spans is None, spans or _spans(feeds, batches)
+        for done, span in enumerate(spans, 1):
+            with warehouse.transaction() as pending:
+                if is_new and done == 1:
+                    pending.append(ledger, files.withColumn("delivery", F.lit(delivery)))
+                job.apply(pending, *[_arrived_in(feed, *span) for feed in feeds])
+                pending.bookmarks[ledger] = [delivery, spans[done:]]
+
+    arrived = stacked(*[table_files(spark, data_dir, name) for name in job.feeds])
+    last_delivery, open_spans = warehouse.snapshot().bookmarks.get(ledger, (0, []))
+    if last_delivery:
+        known = warehouse.read(ledger)
+        arrived = arrived.join(known, arrived.columns, "left_anti")
+        if open_spans:
+            work_off(known.where(F.col("delivery") == last_delivery), last_delivery, open_spans)
+    if not last_delivery or not arrived.isEmpty():
+        work_off(arrived, last_delivery + 1)
     return job.rows(warehouse.snapshot())
 
 
-def _fingerprint_and_cuts(feeds: Sequence[DataFrame], batches: int) -> tuple[list[int], list[int]]:
-    """What tells these feeds from grown ones, and the instants between their batches in microseconds."""
-    if batches < 1:
-        raise ValueError(f"A feed takes at least one batch, not {batches}")
-    arrivals = reduce(DataFrame.union, [feed.select(F.unix_micros(_clock(feed)), _position(feed)) for feed in feeds])
-    quantiles = [step / batches for step in range(1, batches + 1)]
-    row_count, checksum, ends = (
-        arrivals.toDF("at", "position")
-        .agg(F.count("*"), F.bit_xor(F.xxhash64("at", "position")), F.percentile_approx("at", quantiles))
-        .first()
-    )
-    return [row_count, checksum], sorted(set(ends[:-1])) if ends else []
-
-
-def _position(feed: DataFrame) -> str:
-    return "change_id" if "change_id" in feed.columns else "event_id"
+def _spans(feeds: Sequence[DataFrame], batches: int) -> list[tuple[int | None, int | None]]:
+    """The instants, in microseconds, between which each batch lies. The outermost two are open."""
+    if batches == 1:
+        return [(None, None)]
+    arrivals = reduce(DataFrame.union, [feed.select(F.unix_micros(_clock(feed)).alias("at")) for feed in feeds])
+    (cuts,) = arrivals.agg(F.percentile_approx("at", [step / batches for step in range(1, batches)])).first()
+    return list(pairwise([None, *sorted(set(cuts or ())), None]))
 
 
 def _clock(feed: DataFrame) -> Column:

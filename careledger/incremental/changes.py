@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger import rules
+from careledger.incremental.keyed import KeyedTable
 from careledger.operators.joins import lookup_join
 from careledger.operators.ordered import first_per_key
-from careledger.sources.warehouse import RowFilter, Snapshot, Transaction
+from careledger.sources.warehouse import Snapshot, Transaction
 
 
 def latest_changes(changes: DataFrame, key: str) -> DataFrame:
@@ -35,7 +36,7 @@ def first_deliveries(stored: Snapshot, batch: DataFrame, key: str, *tables: str)
     Feed positions grow with time, so asking only for the batch's range skips most stored files.
     """
     fresh = batch.dropDuplicates([key])
-    existing = [name for name in tables if name in stored.tables]
+    existing = [name for name in tables if stored.holds(name)]
     if not existing:
         return fresh
     lowest, highest = batch.agg(F.min(key), F.max(key)).first()
@@ -53,35 +54,38 @@ def append_once(pending: Transaction, table: str, batch: DataFrame, key: str) ->
 class Mirror:
     """A stored copy of a source table that follows its change feed.
 
-    Each changed id keeps the position of the change that decided it, even after a delete, so that an
-    older change arriving late cannot undo a newer one.
+    It is a view of ``TABLE_log``, where each changed id keeps the position of the change that decided
+    it, even after a delete, so that an older change arriving late cannot undo a newer one.
     """
 
     table: str
     key: str
 
-    def seed(self, snapshot: DataFrame) -> dict[str, DataFrame]:
-        """The table to store before the first change, by name."""
-        return {self.table: snapshot.withColumns({"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)})}
+    @property
+    def _stored(self) -> KeyedTable:
+        return KeyedTable(f"{self.table}_log", self.key)
 
-    def rows(self, stored: Snapshot, narrow: RowFilter | None = None) -> DataFrame:
-        """The source table's current rows, or those that ``narrow`` keeps."""
-        return live_rows(stored.read(self.table, narrow))
+    def seed(self, pending: Transaction, snapshot: DataFrame) -> None:
+        """Store the table as it is before the first change."""
+        unchanged = {"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
+        self._stored.fill(pending, snapshot.withColumns(unchanged))
+        shown = ", ".join(snapshot.columns)
+        pending.define_view(self.table, f"SELECT {shown} FROM {{{self._stored.name}}} WHERE NOT is_deleted")
 
     def rows_named_in(self, stored: Snapshot, mentions: DataFrame) -> DataFrame:
         """The current rows of the non-null ids that occur in ``mentions``."""
-        return live_rows(stored.read_named_in(self.table, mentions.where(F.isnotnull(self.key)), [self.key]))
+        return live_rows(self._stored.lookup(stored, mentions.select(self.key)))
 
     def merge(self, pending: Transaction, changes: DataFrame) -> DataFrame:
         """Apply a batch. Returns one row for each id that it really changed, deleted ones included."""
-        changed_before = pending.read(self.table, lambda rows: rows.where(F.isnotnull("change_id")))
+        changed_before = self._stored.lookup(pending, changes.select(self.key)).where(F.isnotnull("change_id"))
         decided = changed_before.select(self.key, F.col("change_id").alias("decided_by"))
         newer = (
             latest_changes(changes, self.key)
             .join(decided, self.key, "left")
             .where(F.isnull("decided_by") | (F.col("change_id") > F.col("decided_by")))
         )
-        return pending.upsert(self.table, newer.select(*changed_before.columns), [self.key])
+        return self._stored.upsert(pending, newer.select(*changed_before.columns))
 
 
 def live_rows(mirrored: DataFrame) -> DataFrame:

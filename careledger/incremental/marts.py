@@ -1,28 +1,30 @@
 """The two marts, kept current by reworking only the orders and consultations that a batch touches."""
 
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger.incremental.changes import Mirror, live_rows
-from careledger.incremental.tables import InvoiceRollup
+from careledger.incremental.keyed import KeyedTable
+from careledger.incremental.tables import ORDER_KEY, InvoiceRollup
 from careledger.models.layers import Layers
 from careledger.models.operations import mart_ops_kpis
 from careledger.models.reconciliation import mart_revenue_reconciliation
-from careledger.operators.joins import named_in
-from careledger.runtime.scratch import materialize, scratch_folder
+from careledger.operators.joins import named_in, stacked
 from careledger.runtime.threads import side_by_side
-from careledger.sources.warehouse import ROW_IN_FILE, RowFilter, Snapshot, Transaction
+from careledger.sources.warehouse import Snapshot, Transaction
+
+# An order without an id is out of any feed's reach, and so is a consultation with neither an id nor an order.
+_RECONCILIATION_KEY = f"IF(order_id IS NULL AND total_invoice_events IS NULL, NULL, {ORDER_KEY})"
+_CONTACT_KEY = "nullif(to_json(array(consultation_id, linked_order_id)), '[null,null]')"
 
 
 @dataclass(frozen=True)
 class CurrentReconciliation:
     """The reconciliation mart, with the orders and invoice groups from which it is reworked.
 
-    Rows are replaced per order id. Invoice groups without an id form one more such unit. Orders
-    without an id form another, which no feed can ever touch.
+    Rows are replaced per order id. Invoice groups without an id form one more such unit.
     """
 
     table: str = "current_revenue_reconciliation"
@@ -34,37 +36,35 @@ class CurrentReconciliation:
         return Mirror(f"{self.table}_orders", "order_id")
 
     @property
-    def _groups(self) -> InvoiceRollup:
+    def _rollup(self) -> InvoiceRollup:
         return InvoiceRollup(f"{self.table}_invoice_groups")
 
+    @property
+    def _mart(self) -> KeyedTable:
+        return KeyedTable(self.table, _RECONCILIATION_KEY)
+
     def start(self, pending: Transaction, orders: DataFrame, invoices: DataFrame) -> None:
         """Store the snapshots and their mart."""
-        groups = Layers.of(invoices=invoices).int_invoices_aggregated
-        pending.replace_all({**self._orders.seed(orders), self._groups.table: groups})
-        pending.replace(self.table, self._reconcile(orders, self._groups.rows(pending)))
+        side_by_side(
+            pending.spark, lambda: self._orders.seed(pending, orders), lambda: self._rollup.start(pending, invoices)
+        )
+        self._mart.fill(pending, _reconciliation(orders, self._rollup.rows(pending)))
 
     def apply(self, pending: Transaction, order_changes: DataFrame, invoice_additions: DataFrame) -> None:
         """Apply a batch of each feed."""
         changed_orders, changed_groups = side_by_side(
             pending.spark,
             lambda: self._orders.merge(pending, order_changes),
-            lambda: self._groups.apply(pending, invoice_additions),
+            lambda: self._rollup.apply(pending, invoice_additions),
         )
         touched = changed_orders.select("order_id").union(changed_groups.select("order_id")).distinct()
-        units = touched.withColumn("is_anonymous_order", F.lit(False))
-        groups = pending.read_named_in(self._groups.table, touched, ["order_id"])
-        with scratch_folder(pending.spark, "batch") as work:
-            orders = materialize(self._orders.rows_named_in(pending, touched), "orders", work)
-            pending.upsert(self.table, self._reconcile(orders, groups), units.columns, clear=units)
+        groups = self._rollup.groups.lookup(pending, touched.selectExpr(ORDER_KEY))
+        orders = pending.keep(self._orders.rows_named_in(pending, touched))
+        self._mart.upsert(pending, _reconciliation(orders, groups), clear=touched.selectExpr(ORDER_KEY))
 
     def rows(self, stored: Snapshot) -> DataFrame:
         """The current mart."""
-        return stored.read(self.table).drop("is_anonymous_order")
-
-    @staticmethod
-    def _reconcile(orders: DataFrame, invoice_groups: DataFrame) -> DataFrame:
-        mart = mart_revenue_reconciliation(Layers.of(shop_orders=orders).int_orders, invoice_groups)
-        return mart.withColumn("is_anonymous_order", F.isnull("order_id") & F.isnull("total_invoice_events"))
+        return stored.read(self.table)
 
 
 @dataclass(frozen=True)
@@ -87,10 +87,18 @@ class CurrentOpsMart:
     def _orders(self) -> Mirror:
         return Mirror(f"{self.table}_orders", "order_id")
 
+    @property
+    def _mart(self) -> KeyedTable:
+        return KeyedTable(self.table, _CONTACT_KEY, key_only_columns=("linked_order_id",))
+
     def start(self, pending: Transaction, consultations: DataFrame, orders: DataFrame) -> None:
         """Store the snapshots and their mart."""
-        mart = self._build(consultations, orders)
-        pending.replace_all({**self._consultations.seed(consultations), **self._orders.seed(orders), self.table: mart})
+        side_by_side(
+            pending.spark,
+            lambda: self._consultations.seed(pending, consultations),
+            lambda: self._orders.seed(pending, orders),
+            lambda: self._mart.fill(pending, _operations(consultations, orders)),
+        )
 
     def apply(self, pending: Transaction, consultation_changes: DataFrame, order_changes: DataFrame) -> None:
         """Apply a batch of each feed."""
@@ -99,39 +107,27 @@ class CurrentOpsMart:
             lambda: self._consultations.merge(pending, consultation_changes),
             lambda: self._orders.merge(pending, order_changes),
         )
-        old_and_new = self._consultations.rows_named_in(pending.before, changed).unionByName(live_rows(changed))
-        units = old_and_new.select(_unit("order_id")).union(changed_orders.select(_order_unit("order_id")))
-        with scratch_folder(pending.spark, "batch") as work:
-            touched = materialize(units.distinct(), "units", work)
-            consultations = self._consultations.rows(pending, _in_units(touched, _unit("order_id")))
-            orders = self._orders.rows(pending, _in_units(touched, _order_unit("order_id")))
-            # Written down, so that the stored tables are read once however often the mart reads these rows.
-            consultations, orders = side_by_side(
-                pending.spark,
-                partial(materialize, consultations, "consultations", work),
-                partial(materialize, orders, "orders", work),
-            )
-            pending.upsert(self.table, self._build(consultations, orders), ["unit"], clear=touched)
+        old, new = pending.keep(self._consultations.rows_named_in(pending.before, changed)), live_rows(changed)
+        touched = pending.keep(stacked(old, new, changed_orders).select("order_id").dropna().distinct())
+        # Consultations are bucketed by their own id, so this is the one lookup that may have to shuffle them.
+        linked = named_in(pending.read(self._consultations.table), touched, ["order_id"], ["consultation_id"])
+        consultations, orders = side_by_side(
+            pending.spark,
+            lambda: pending.keep(linked.unionByName(new.where(F.isnull("order_id")))),
+            lambda: pending.keep(self._orders.rows_named_in(pending, touched)),
+        )
+        outdated = old.withColumnRenamed("order_id", "linked_order_id").selectExpr(_CONTACT_KEY)
+        self._mart.upsert(pending, _operations(consultations, orders), clear=outdated)
 
     def rows(self, stored: Snapshot) -> DataFrame:
         """The current mart."""
-        return stored.read(self.table).drop("unit")
-
-    @staticmethod
-    def _build(consultations: DataFrame, orders: DataFrame) -> DataFrame:
-        layers = Layers.of(consultations=consultations, shop_orders=orders)
-        mart = mart_ops_kpis(layers.int_consultations, layers.int_orders, show_link=True)
-        return mart.select("*", _unit("linked_order_id")).drop("linked_order_id")
-
-
-def _order_unit(order_id: str) -> Column:
-    return F.concat(F.lit("order "), order_id)
+        return stored.read(self.table)
 
 
-def _unit(order_id: str) -> Column:
-    """The name of the set of rows that are replaced together with a consultation's."""
-    return F.coalesce(_order_unit(order_id), F.concat(F.lit("consultation "), "consultation_id")).alias("unit")
+def _reconciliation(orders: DataFrame, invoice_groups: DataFrame) -> DataFrame:
+    return mart_revenue_reconciliation(Layers.of(shop_orders=orders).int_orders, invoice_groups)
 
 
-def _in_units(units: DataFrame, unit: Column) -> RowFilter:
-    return lambda rows: named_in(rows.withColumn("unit", unit), units, ["unit"], spread_by=[ROW_IN_FILE])
+def _operations(consultations: DataFrame, orders: DataFrame) -> DataFrame:
+    layers = Layers.of(consultations=consultations, shop_orders=orders)
+    return mart_ops_kpis(layers.int_consultations, layers.int_orders, show_link=True)

@@ -1,10 +1,9 @@
 """Bring tables in the warehouse at ``target`` up to date with the feeds of ``data_dir``.
 
-The first run stores the snapshots. Later runs resume, or pick up what the feeds have gained.
+The first run stores the snapshots. Later runs resume, or read the files that the feeds have gained.
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,35 +20,35 @@ def merge_order_changes(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Upsert new orders, payments, refunds and deletions into the stored orders."""
-    return catch_up(CurrentOrders(), partial(read_table, spark, data_dir), Warehouse(spark, target), batches)
+    return catch_up(CurrentOrders(), data_dir, Warehouse(spark, target), batches)
 
 
 def consultation_status_history(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep a history of every status that a consultation went through, with validity periods."""
-    return catch_up(StatusHistory(), partial(read_table, spark, data_dir), Warehouse(spark, target), batches)
+    return catch_up(StatusHistory(), data_dir, Warehouse(spark, target), batches)
 
 
 def incremental_invoice_rollup(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Fold new and back-dated invoice events into the stored invoice groups."""
-    return catch_up(InvoiceRollup(), partial(read_table, spark, data_dir), Warehouse(spark, target), batches)
+    return catch_up(InvoiceRollup(), data_dir, Warehouse(spark, target), batches)
 
 
 def incremental_reconciliation_mart(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep the reconciliation mart current from the order and invoice feeds."""
-    return catch_up(CurrentReconciliation(), partial(read_table, spark, data_dir), Warehouse(spark, target), batches)
+    return catch_up(CurrentReconciliation(), data_dir, Warehouse(spark, target), batches)
 
 
 def incremental_ops_mart(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep the operations mart current from the consultation and order feeds."""
-    return catch_up(CurrentOpsMart(), partial(read_table, spark, data_dir), Warehouse(spark, target), batches)
+    return catch_up(CurrentOpsMart(), data_dir, Warehouse(spark, target), batches)
 
 
 def reconciliation_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:

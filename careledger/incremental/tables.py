@@ -5,12 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careledger import rules
 from careledger.incremental.changes import Mirror, append_once
-from careledger.models.intermediate import INVOICE_GROUP_KEYS, as_invoice_groups, merge_invoice_groups
+from careledger.incremental.keyed import KeyedTable
+from careledger.models.intermediate import as_invoice_groups, merge_invoice_groups
 from careledger.models.layers import Layers
+from careledger.runtime.threads import side_by_side
 from careledger.service.statuses import status_changes, status_periods
 from careledger.sources.warehouse import Snapshot, Transaction
 
+# An order id as a key in which null is a value too.
+ORDER_KEY = "to_json(array(order_id))"
+
 
 @dataclass(frozen=True)
 class CurrentOrders:
@@ -26,16 +32,19 @@ class CurrentOrders:
 
     def start(self, pending: Transaction, orders: DataFrame) -> None:
         """Store the snapshot."""
-        pending.replace_all(self._mirror.seed(orders))
+        self._mirror.seed(pending, orders)
 
     def apply(self, pending: Transaction, changes: DataFrame) -> None:
         """Merge a batch of order changes."""
-        self._mirror.merge(pending, changes)
-        pending.upsert(f"{self.table}_quarantine", changes.where(F.isnull("order_id")).distinct(), ["change_id"])
+        side_by_side(
+            pending.spark,
+            lambda: self._mirror.merge(pending, changes),
+            lambda: append_once(pending, f"{self.table}_quarantine", changes.where(F.isnull("order_id")), "change_id"),
+        )
 
     def rows(self, stored: Snapshot) -> DataFrame:
         """The current orders."""
-        return self._mirror.rows(stored)
+        return stored.read(self.table)
 
 
 @dataclass(frozen=True)
@@ -46,19 +55,24 @@ class InvoiceRollup:
     snapshots = ("invoices",)
     feeds = ("invoice_additions",)
 
+    @property
+    def groups(self) -> KeyedTable:
+        """The groups by ``ORDER_KEY``. An order has at most one per day and currency."""
+        return KeyedTable(self.table, ORDER_KEY)
+
     def start(self, pending: Transaction, invoices: DataFrame) -> None:
         """Store the snapshot's groups."""
-        pending.replace(self.table, Layers.of(invoices=invoices).int_invoices_aggregated)
+        self.groups.fill(pending, Layers.of(invoices=invoices).int_invoices_aggregated)
 
     def apply(self, pending: Transaction, additions: DataFrame) -> DataFrame:
-        """Fold a batch of events into their groups, and return the groups that changed.
+        """Fold a batch of events into their groups, and return all groups of the orders that changed.
 
         Sums and maxima can be merged, so the groups' earlier events are not read again.
         """
         events = append_once(pending, f"{self.table}_events", additions, "event_id")
         added = as_invoice_groups(Layers.of(invoices=events).int_invoices)
-        so_far = pending.read_named_in(self.table, added, INVOICE_GROUP_KEYS).select(*added.columns)
-        return pending.upsert(self.table, merge_invoice_groups(so_far.unionByName(added)), INVOICE_GROUP_KEYS)
+        so_far = self.groups.lookup(pending, added.selectExpr(ORDER_KEY)).select(*added.columns)
+        return self.groups.upsert(pending, merge_invoice_groups(so_far.unionByName(added)))
 
     def rows(self, stored: Snapshot) -> DataFrame:
         """The current groups."""
@@ -82,11 +96,46 @@ class StatusHistory:
 
     def apply(self, pending: Transaction, changes: DataFrame) -> None:
         """Merge a batch of consultation changes."""
-        log = f"{self.table}_changes"
-        added = append_once(pending, log, status_changes(changes), "change_id")
-        affected = pending.read_named_in(log, added, ["consultation_id"])
-        pending.upsert(self.table, status_periods(affected), ["consultation_id"])
+        log, entries = KeyedTable(f"{self.table}_changes", "consultation_id"), status_changes(changes)
+        if pending.holds(log.name):
+            entries = entries.unionByName(log.lookup(pending, entries.select("consultation_id")))
+        affected = log.upsert(pending, entries.dropDuplicates(["change_id"]))
+        KeyedTable(self.table, "consultation_id").upsert(pending, status_periods(affected))
 
     def rows(self, stored: Snapshot) -> DataFrame:
         """The periods."""
         return stored.read(self.table)
+
+
+@dataclass(frozen=True)
+class OrderCurrencies:
+    """Every currency that each order has ever had, as a narrow table for checking invoices against."""
+
+    table: str = "order_currencies"
+    snapshots = ("shop_orders",)
+    feeds = ("order_changes",)
+
+    @property
+    def _stored(self) -> KeyedTable:
+        return KeyedTable(self.table, "order_id")
+
+    def start(self, pending: Transaction, orders: DataFrame) -> None:
+        """Store the snapshot's currencies."""
+        self._stored.fill(pending, _currencies(orders))
+
+    def apply(self, pending: Transaction, changes: DataFrame) -> None:
+        """Add those of a batch of order changes."""
+        added = _currencies(changes.where(F.col("op") != rules.DELETE))
+        self._stored.upsert(pending, self.rows_named_in(pending, added).union(added).distinct())
+
+    def rows(self, stored: Snapshot) -> DataFrame:
+        """Each distinct ``order_id`` and ``order_currency``."""
+        return stored.read(self.table)
+
+    def rows_named_in(self, stored: Snapshot, mentions: DataFrame) -> DataFrame:
+        """The rows of the order ids that occur in ``mentions``."""
+        return self._stored.lookup(stored, mentions.select("order_id"))
+
+
+def _currencies(orders: DataFrame) -> DataFrame:
+    return orders.where(F.isnotnull("order_id")).select("order_id", "order_currency").distinct()

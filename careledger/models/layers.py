@@ -12,6 +12,13 @@ from careledger.functions.money import Rates
 from careledger.models import intermediate, operations, reconciliation, staging
 from careledger.sources.raw import read_table
 
+# The tables that reports read by period, each with the month by which it is split when it is stored.
+MONTH_COLUMNS = {
+    "int_orders": "order_revenue_month",
+    "mart_revenue_reconciliation": "revenue_month",
+    "mart_ops_kpis": "consultation_month",
+}
+
 
 class Layers:
     """Every model over one set of raw tables.

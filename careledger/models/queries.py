@@ -5,62 +5,65 @@ Each function returns the stored rows.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.models.layers import Layers
+from careledger.models.layers import MONTH_COLUMNS, Layers
 from careledger.sources.warehouse import Warehouse
 
 
 def stg_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the orders with their order and payment times split into instant and date."""
-    return Warehouse(spark, target).replace("stg_orders", Layers.read(spark, data_dir).stg_orders)
+    return _store(spark, data_dir, target, "stg_orders")
 
 
 def stg_invoices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the invoice events with their type and surrogate key."""
-    return Warehouse(spark, target).replace("stg_invoices", Layers.read(spark, data_dir).stg_invoices)
+    return _store(spark, data_dir, target, "stg_invoices")
 
 
 def stg_consultations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the consultations with their opening and resolution times split into instant and date."""
-    return Warehouse(spark, target).replace("stg_consultations", Layers.read(spark, data_dir).stg_consultations)
+    return _store(spark, data_dir, target, "stg_consultations")
 
 
 def stg_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each customer with each country they ordered from."""
-    return Warehouse(spark, target).replace("stg_customers", Layers.read(spark, data_dir).stg_customers)
+    return _store(spark, data_dir, target, "stg_customers")
 
 
 def int_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the orders with EUR amounts, net revenue, revenue period and payment lag."""
-    return Warehouse(spark, target).replace("int_orders", Layers.read(spark, data_dir).int_orders)
+    return _store(spark, data_dir, target, "int_orders")
 
 
 def int_invoices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the invoice events with EUR amounts, net revenue and revenue period."""
-    return Warehouse(spark, target).replace("int_invoices", Layers.read(spark, data_dir).int_invoices)
+    return _store(spark, data_dir, target, "int_invoices")
 
 
 def int_invoices_aggregated(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the invoice events rolled up by order, invoice date and currency."""
-    groups = Layers.read(spark, data_dir).int_invoices_aggregated
-    return Warehouse(spark, target).replace("int_invoices_aggregated", groups)
+    return _store(spark, data_dir, target, "int_invoices_aggregated")
 
 
 def int_consultations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the consultations with status class, lifecycle stage, resolution hours and SLA outcome."""
-    return Warehouse(spark, target).replace("int_consultations", Layers.read(spark, data_dir).int_consultations)
+    return _store(spark, data_dir, target, "int_consultations")
 
 
 def mart_revenue_reconciliation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every paid order beside its invoice groups, with the difference measured and classified."""
-    mart = Layers.read(spark, data_dir).mart_revenue_reconciliation
-    return Warehouse(spark, target).replace("mart_revenue_reconciliation", mart)
+    return _store(spark, data_dir, target, "mart_revenue_reconciliation")
 
 
 def mart_ops_kpis(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every consultation with its SLA flags, its order's attributes and the repeat-contact flag."""
-    return Warehouse(spark, target).replace("mart_ops_kpis", Layers.read(spark, data_dir).mart_ops_kpis)
+    return _store(spark, data_dir, target, "mart_ops_kpis")
 
 
 def mart_assignee_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each assignee's load, resolution rate, stuck rate and median resolution time."""
-    return Warehouse(spark, target).replace("mart_assignee_load", Layers.read(spark, data_dir).mart_assignee_load)
+    return _store(spark, data_dir, target, "mart_assignee_load")
+
+
+def _store(spark: SparkSession, data_dir: str, target: str | None, model: str) -> DataFrame:
+    rows = getattr(Layers.read(spark, data_dir), model)
+    return Warehouse(spark, target).replace(model, rows, MONTH_COLUMNS.get(model))

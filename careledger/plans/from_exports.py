@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careledger.finance.gap import gap_summary
 from careledger.kpis.scorecard import KPI_NAMES, all_kpis
-from careledger.models.layers import Layers
+from careledger.models.layers import MONTH_COLUMNS, Layers
 from careledger.sources.exports import load_exports, read_lines
 from careledger.sources.warehouse import Warehouse
 
@@ -17,8 +17,8 @@ def daily_reconciliation(spark: SparkSession, orders_dir: str, invoices_dir: str
     with warehouse.transaction() as pending:
         load_exports(pending, {"orders": read_lines(spark, orders_dir), "invoices": read_lines(spark, invoices_dir)})
         layers = Layers.of(shop_orders=pending.read("orders"), invoices=pending.read("invoices"))
-        mart = pending.replace("mart_revenue_reconciliation", layers.mart_revenue_reconciliation)
-    return gap_summary(mart, ["revenue_month", "discrepancy_type"])
+        pending.replace_all({"mart_revenue_reconciliation": layers.mart_revenue_reconciliation}, MONTH_COLUMNS)
+    return gap_summary(pending.read("mart_revenue_reconciliation"), ["revenue_month", "discrepancy_type"])
 
 
 def ops_dashboard(spark: SparkSession, orders_dir: str, consultations_dir: str, warehouse: Warehouse) -> DataFrame:
@@ -32,6 +32,7 @@ def ops_dashboard(spark: SparkSession, orders_dir: str, consultations_dir: str,
                 "int_orders": layers.int_orders,
                 "mart_ops_kpis": layers.mart_ops_kpis,
                 "mart_assignee_load": layers.mart_assignee_load,
-            }
+            },
+            MONTH_COLUMNS,
         )
     return all_kpis(pending.read("int_orders"), layers.int_consultations).select(*KPI_NAMES)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careledger.functions.money import EUR_TOTAL
 from careledger.models import intermediate, staging
+from careledger.models.layers import MONTH_COLUMNS
 from careledger.models.operations import mart_ops_kpis
 from careledger.models.reconciliation import mart_revenue_reconciliation
 from careledger.sources.warehouse import Snapshot, Warehouse
@@ -48,7 +49,8 @@ def refresh_marts(orders: DataFrame, invoices: DataFrame, consultations: DataFra
                 "int_invoices": invoice_events,
                 "int_invoices_aggregated": intermediate.int_invoices_aggregated(invoice_events),
                 "int_consultations": intermediate.int_consultations(stored("stg_consultations")),
-            }
+            },
+            MONTH_COLUMNS,
         )
         pending.replace_all(
             {
@@ -56,7 +58,8 @@ def refresh_marts(orders: DataFrame, invoices: DataFrame, consultations: DataFra
                     stored("int_orders"), stored("int_invoices_aggregated")
                 ),
                 "mart_ops_kpis": mart_ops_kpis(stored("int_consultations"), stored("int_orders")),
-            }
+            },
+            MONTH_COLUMNS,
         )
 
 

@@ -23,6 +23,14 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        """The path with its file system, for places where a relative one would mean something else."""
+        return self._files.makeQualified(self._location).toString()
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         entries = self._files.globStatus(self._entry(pattern)) or []
@@ -59,11 +67,23 @@ class Folder:
         return self._hadoop_path(self._location, name)
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named subfolder. It is removed when its ``with`` block ends, or else with the application."""
+class OwnFolder(Folder):
+    """A new, uniquely named subfolder. Nothing else can be in it, so it is the only kind that may be removed."""
 
     def __init__(self, parent: Folder, label: str):
-        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid4().hex}")
+        self.name = f"{label}-{uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._files.delete(self._location, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that is removed when its ``with`` block ends, or else with the application."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent, label)
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
@@ -71,5 +91,5 @@ class TemporaryFolder(Folder):
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._files.delete(self._location, True)
+        self.remove()
         self._files.cancelDeleteOnExit(self._location)

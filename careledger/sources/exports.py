@@ -6,14 +6,18 @@ set aside with the reason, and the others are parsed as CSV under the entity's d
 """
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from careledger.runtime.folders import Folder
+from careledger.operators.joins import lookup_join
+from careledger.runtime.folders import Folder, TemporaryFolder
 from careledger.runtime.scratch import scratch_folder
 from careledger.sources.export_format import (
+    ACCEPTED,
     CSV_OPTIONS,
     SKIPPED,
     VERDICTS,
@@ -25,6 +29,7 @@ from careledger.sources.export_format import (
 )
 from careledger.sources.raw import MICRO_BATCH_BYTES, read_table
 from careledger.sources.schemas import ENTITIES
+from careledger.sources.stored import NULL_PARTITION
 from careledger.sources.warehouse import Transaction
 
 
@@ -39,30 +44,38 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_OPTIONS).csv(path, header=True, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
-def export_folder(spark: SparkSession, data_dir: str, entity: str) -> str:
+def export_folder(spark: SparkSession, data_dir: str, entity: str, landing: Folder | None = None) -> str:
     """Where an entity's export files lie.
 
     That is the subfolder ``ENTITY_csv`` of the data folder. Without one, the files are restored from
-    the raw table of that name, in which they are archived line by line.
+    the raw table of that name, in which they are archived line by line, to ``landing`` if that is given.
     """
     name = f"{entity}_csv"
     if Folder(spark, data_dir).holds(name):
         return f"{data_dir}/{name}"
-    return restore_exports(read_table(spark, data_dir, name))
+    return restore_exports(read_table(spark, data_dir, name), landing and landing / name)
 
 
-def restore_exports(archive: DataFrame) -> str:
-    """Turn an archive of ``file_name`` and ``line`` back into files and return their scratch folder.
+def restore_exports(archive: DataFrame, landing: Folder | None = None) -> str:
+    """Turn an archive of ``file_name`` and ``line`` back into files and return their folder, by default a scratch one.
 
     Each export becomes a folder ``file_name=NAME`` of parts, so a huge one is written in parallel. The
-    name is percent-encoded, as not every file system takes every character.
+    name is percent-encoded, as not every file system takes every character. An export appears whole
+    and only once: those that ``landing`` has already are left alone, so a stream does not see them again.
     """
-    path = f"{scratch_folder(archive.sparkSession, 'exports').path}/files"
+    spark = archive.sparkSession
+    landing = landing or scratch_folder(spark, "exports")
     # Readers drop a byte-order mark from the start of a part, so an empty line goes before one.
     line = F.when(F.col("line").startswith("\ufeff"), F.concat(F.lit("\n"), "line")).otherwise(F.col("line"))
     lines = archive.select(F.url_encode("file_name").alias("file_name"), line.alias("line"))
-    lines.write.partitionBy("file_name").text(path, lineSep="\r\n")
-    return path
+    if landed := [name.removeprefix("file_name=") for name in landing.names("file_name=*")]:
+        names = pa.table({"file_name": ["" if name == NULL_PARTITION else unquote(name) for name in landed]})
+        lines = lookup_join(lines, spark.createDataFrame(names), ["file_name"], "left_anti")
+    with TemporaryFolder(landing, "_restoring") as draft:
+        lines.write.partitionBy("file_name").text(f"{draft.path}/files", lineSep="\r\n")
+        for name in (draft / "files").names("file_name=*"):
+            landing.publish(f"{draft.name}/files/{name}", name)
+    return landing.path
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,12 +103,15 @@ def rejected_lines(lines: DataFrame, entity: str) -> DataFrame:
 
 
 def load_exports(pending: Transaction, lines_by_entity: Mapping[str, DataFrame]) -> None:
-    """Replace each entity's typed table, and ``ENTITY_quarantine`` with its damaged lines."""
-    tables = {}
-    for entity, lines in lines_by_entity.items():
-        tables[entity] = accepted_rows(lines, entity)
-        tables[f"{entity}_quarantine"] = rejected_lines(lines, entity)
-    pending.replace_all(tables)
+    """Replace each entity's typed table, and ``ENTITY_quarantine`` with its damaged lines.
+
+    Every line is read and judged once, into ``ENTITY_lines``. The two are views of that table.
+    """
+    pending.replace_all({f"{entity}_lines": _judged(lines, entity) for entity, lines in lines_by_entity.items()})
+    for entity in lines_by_entity:
+        judged = f"FROM {{{entity}_lines}} WHERE reason"
+        pending.define_view(entity, f"SELECT {', '.join(ENTITIES[entity].names)} {judged} IS NULL")
+        pending.define_view(f"{entity}_quarantine", f"SELECT file_name, reason, line {judged} <> '{SKIPPED}'")
 
 
 def audit_archive(archive: DataFrame, entity: str) -> DataFrame:
@@ -112,6 +128,21 @@ def audit_archive(archive: DataFrame, entity: str) -> DataFrame:
     )
 
 
+def _judged(lines: DataFrame, entity: str) -> DataFrame:
+    """For a sound line its fields, and for any other the line itself and the reason."""
+    line, is_accepted = F.col("line"), F.col("verdict") == ACCEPTED
+    return (
+        lines.withColumn("verdict", verdict(line, entity))
+        .select(
+            "file_name",
+            F.when(~is_accepted, F.col("verdict")).alias("reason"),
+            F.when(~is_accepted, line).alias("line"),
+            F.when(is_accepted, record(line, entity)).alias("record"),
+        )
+        .select("file_name", "reason", "line", "record.*")
+    )
+
+
 def _lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
     if folder.holds("file_name=*"):
         schema, encoded_name = "line string, file_name string", F.coalesce("file_name", F.lit(""))

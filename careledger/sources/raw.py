@@ -1,6 +1,9 @@
 """The raw tables of a data folder. Each is ``NAME.parquet``: one file, or a folder of files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careledger.sources.schemas import RAW_TABLES
 
@@ -13,6 +16,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The files that a raw table has now, with their size and time. None of them is opened."""
+    listed = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+    return listed.select(F.lit(name).alias("table_name"), "path", "length", "modificationTime")
+
+
+def read_files(files: DataFrame, names: Sequence[str]) -> list[DataFrame]:
+    """For each named raw table, the rows of those of its ``table_files`` that are given."""
+    listed = files.select("table_name", "path").collect()
+    return [
+        files.sparkSession.read.schema(RAW_TABLES[name]).parquet(*[path for table, path in listed if table == name])
+        for name in names
+    ]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:

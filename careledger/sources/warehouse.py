@@ -3,130 +3,109 @@
 Overwriting a folder in place destroys the old table before the new one is complete. Here every
 write goes to a new folder, and one small commit file then says which folders make up each table::
 
-    <root>/<table>/<write id>/part-*.parquet
+    <root>/<table>/write-<id>/part-*.parquet
     <root>/_commits/<number>.json
 
-A job that stops before its commit has changed nothing. A warehouse takes one writing job at a
-time. Nothing is ever deleted: ``Warehouse.unused_folders`` lists what a retention policy may drop.
+A job that stops before its commit has changed nothing. After the commit, each table's name in Spark's
+catalog is switched to the new files. A warehouse takes one writing job at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict
 from datetime import date
 from functools import partial
-from itertools import groupby
 from posixpath import dirname
-from uuid import uuid4
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from careledger.operators.joins import named_in, null_safe_lookup, stacked
-from careledger.runtime.folders import Folder
-from careledger.runtime.scratch import scratch_folder
+from careledger.runtime.folders import Folder, OwnFolder
+from careledger.runtime.scratch import materialize, scratch_folder
+from careledger.runtime.sizing import shuffle_partitions
 from careledger.runtime.threads import side_by_side
+from careledger.sources.stored import Table
 
-# Bookkeeping columns of a patch: the order of the upserts, and the mark of a key without rows.
-REVISION = "_revision"
-CLEARED = "_cleared"
-
-# Scans carry each row's position in its file, by which even exact copies can be spread over tasks.
-ROW_IN_FILE = "_row_in_file"
-
-# Whenever a table has gained so many appends or patches of the same rank, they are merged into one.
-MERGE_FAN_IN = 16
-
-RowFilter = Callable[[DataFrame], DataFrame]
-
-
-@dataclass
-class Table:
-    """Where a table's rows lie, relative to the warehouse's root."""
-
-    schema: dict
-    folders: list[str] = field(default_factory=list)
-    partition_column: str | None = None
-    keys: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    revision: int = 0
-    """The number of appends or upserts since it was last written whole. A table takes only one of the two."""
+# Superseded files stay for so many further commits, so that queries which are reading them can finish.
+RETAINED_COMMITS = 2
 
 
 class Snapshot:
-    """The tables as of one commit. Later commits do not alter what it reads."""
+    """The tables and views as of one commit. Later commits do not alter what it reads."""
 
     def __init__(self, root: Folder, commit: Mapping):
         self.spark = root.spark
         self.root = root
         self.tables = {name: Table(**table) for name, table in commit.get("tables", {}).items()}
+        self.views: dict[str, str] = commit.get("views", {})
+        """SQL queries by name, in which ``{name}`` stands for a stored table or an earlier view."""
         self.bookmarks: dict[str, object] = commit.get("bookmarks", {})
         """What each job notes for its next run, such as its last batch. It is committed with the rows."""
 
-    def read(self, name: str, narrow: RowFilter | None = None) -> DataFrame:
-        """The current rows of a table, or those that ``narrow`` keeps.
+    def holds(self, name: str) -> bool:
+        """Tell whether there is a table or view of that name."""
+        return name in self.tables or name in self.views
 
-        Narrowing comes first, so that only the rows that are wanted are checked against the patches.
-        """
-        if name not in self.tables:
-            raise LookupError(f"{self.root.path} has no table {name!r}; it has {sorted(self.tables)}")
-        table = self.tables[name]
-        rows = self._scan(table, table.folders + table.patches)
-        if narrow:
-            rows = narrow(rows)
-        if table.patches:
-            rows = self._not_superseded(rows, table, table.patches).where(F.isnull(CLEARED))
-        return rows.select(*StructType.fromJson(table.schema).names)
-
-    def read_named_in(self, name: str, mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The current rows whose keys, null included, occur in ``mentions``."""
-        return self.read(name, lambda rows: named_in(rows, mentions, keys, spread_by=[ROW_IN_FILE]))
-
-    def create_views(self) -> None:
-        """Make every table available to Spark SQL under its name, for this session."""
-        for name in self.tables:
-            self.read(name).createOrReplaceTempView(name)
-
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema).add(REVISION, "long").add(CLEARED, "boolean")
-        paths = sorted(f"{self.root.path}/{folder}" for folder in folders)
-        if table.partition_column and paths:
-            scans = [
-                self.spark.read.schema(schema).option("basePath", write).parquet(*partitions)
-                for write, partitions in groupby(paths, dirname)
-            ]
-        else:
-            scans = [self.spark.read.schema(schema).parquet(*paths)]
-        return stacked(*[scan.withColumn(ROW_IN_FILE, F.col("_metadata.row_index")) for scan in scans])
-
-    def _not_superseded(self, rows: DataFrame, table: Table, patches: Sequence[str]) -> DataFrame:
-        latest = self._scan(table, patches).groupBy(*table.keys).agg(F.max(REVISION).alias("_latest"))
-        compared = null_safe_lookup(rows, latest, table.keys, spread_by=[ROW_IN_FILE])
-        return compared.where(F.col(REVISION).eqNullSafe(F.col("_latest"))).drop("_latest", ROW_IN_FILE)
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table or view."""
+        if not self.holds(name):
+            raise LookupError(f"{self.root.path} has no table {name!r}; it has {sorted(self.tables | self.views)}")
+        if name in self.tables:
+            return self.tables[name].read(self.root)
+        used = {table for _, table, _, _ in Formatter().parse(self.views[name]) if table}
+        return self.spark.sql(self.views[name], **{table: self.read(table) for table in used})
+
+    def size(self, name: str) -> int:
+        """The bytes that a table takes."""
+        return sum((self.root / folder).size() for folder in self.tables[name].folders)
+
+    def writes(self) -> set[str]:
+        """The paths of the writes that the tables use, wholly or in part."""
+        return {
+            f"{self.root.path}/{dirname(folder) if table.partition_column else folder}"
+            for table in self.tables.values()
+            for folder in table.folders
+        }
 
 
 class Transaction(Snapshot):
     """Writes that become visible together. Its own reads already include them."""
 
-    def __init__(self, root: Folder, commit: Mapping):
+    def __init__(self, root: Folder, commit: Mapping, own_writes: list[OwnFolder], at_end: ExitStack):
         super().__init__(root, deepcopy(commit))
         self.before = Snapshot(root, commit)
         """The tables as they were when the transaction began."""
+        self._own_writes = own_writes
+        self._at_end = at_end
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, as scratch data that lasts until the transaction ends."""
+        return materialize(rows, "rows", self._at_end.enter_context(scratch_folder(self.spark, "batch")))
 
     def replace(self, name: str, rows: DataFrame, partition_column: str | None = None) -> DataFrame:
         """Replace a table whole, optionally split by a date column, and return the stored rows."""
-        folders = self._write(name, rows, partition_column)
-        self.tables[name] = Table(rows.schema.jsonValue(), folders, partition_column)
+        self._put(name, Table(rows.schema.jsonValue(), self._write(name, rows, partition_column), partition_column))
         return self.read(name)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace_all(self, tables: Mapping[str, DataFrame], partition_columns: Mapping[str, str] | None = None) -> None:
         """Replace tables that do not depend on each other, all at the same time."""
-        side_by_side(self.spark, *[partial(self.replace, name, rows) for name, rows in tables.items()])
+        split = (partition_columns or {}).get
+        side_by_side(self.spark, *[partial(self.replace, name, rows, split(name)) for name, rows in tables.items()])
+
+    def replace_bucketed(self, name: str, rows: DataFrame, column: str) -> None:
+        """Replace a table whole, with a bucket per shuffle partition. Joins on ``column`` then leave it in place."""
+        folder, buckets = self._new_folder(name), shuffle_partitions(self.spark)
+        entry = f"careledger_{folder.name.replace('-', '_')}"
+        writer = rows.hint("rebalance", column).write.bucketBy(buckets, column)
+        writer.saveAsTable(entry, format="parquet", path=folder.absolute_path())
+        self.spark.sql(f"DROP TABLE {entry}")
+        self._put(name, Table(rows.schema.jsonValue(), [f"{name}/{folder.name}"], None, column, buckets))
 
     def replace_partition(self, name: str, rows: DataFrame, value: date) -> None:
         """Replace one partition by those ``rows`` that belong to it. No other file is touched."""
@@ -137,48 +116,56 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as stored."""
-        table = self.tables.setdefault(name, Table(rows.schema.jsonValue()))
-        table.revision += 1
-        added = self._write(name, rows)
-        table.folders += added
-        if due := _due_for_merging(table.revision):
-            table.folders[-due:] = self._write(name, self._scan(table, table.folders[-due:]).select(*rows.columns))
-        return self._scan(table, added).select(*rows.columns)
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], clear: DataFrame | None = None) -> DataFrame:
-        """Let ``rows`` replace all stored rows with the same keys, and return them as stored.
-
-        Keys in ``clear`` lose their stored rows even if they get no new ones. Null is a key like
-        any other. Only the new rows are written, as a patch that hides the old ones from readers.
-        """
-        table = self.tables.setdefault(name, Table(rows.schema.jsonValue()))
-        table.keys = list(keys)
-        patch = rows.to(StructType.fromJson(table.schema).toNullable())
-        if clear is not None:
-            patch = patch.unionByName(clear.select(*keys, F.lit(True).alias(CLEARED)), allowMissingColumns=True)
-        table.revision += 1
-        added = self._write(name, patch.withColumn(REVISION, F.lit(table.revision).cast("long")))
-        table.patches += added
-        if due := _due_for_merging(table.revision):
-            newest = table.patches[-due:]
-            table.patches[-due:] = self._write(name, self._not_superseded(self._scan(table, newest), table, newest))
-        return self._scan(table, added).where(F.col(CLEARED).isNull()).select(*rows.columns)
+        added = Table(rows.schema.jsonValue(), self._write(name, rows))
+        self.tables.setdefault(name, Table(added.schema)).folders.extend(added.folders)
+        return added.read(self.root)
+
+    def define_view(self, name: str, query: str) -> None:
+        """Let a name stand for a query over stored tables and earlier views, each written as ``{name}``."""
+        self.tables.pop(name, None)
+        self.views[name] = query
+
+    def _put(self, name: str, table: Table) -> None:
+        self.views.pop(name, None)
+        self.tables[name] = table
+
+    def _new_folder(self, name: str) -> OwnFolder:
+        self._own_writes.append(folder := OwnFolder(self.root / name, "write"))
+        return folder
 
     def _write(self, name: str, rows: DataFrame, partition_column: str | None = None) -> list[str]:
-        folder = f"{name}/{uuid4().hex}"
-        rows.write.parquet(f"{self.root.path}/{folder}", partitionBy=partition_column)
+        folder = self._new_folder(name)
         if partition_column is None:
-            return [folder]
-        return [f"{folder}/{partition}" for partition in (self.root / folder).names(f"{partition_column}=*")]
+            rows.write.parquet(folder.path)
+            return [f"{name}/{folder.name}"]
+        rows.hint("rebalance", partition_column).write.parquet(folder.path, partitionBy=partition_column)
+        return [f"{name}/{folder.name}/{partition}" for partition in folder.names(f"{partition_column}=*")]
 
 
 class Warehouse:
-    """The stored tables under ``root``; without one, in a scratch folder for this application."""
+    """The stored tables under ``root``; without one, in a scratch folder for this application.
+
+    Their names are views in ``database``, by default the session's current one. A scratch warehouse gets names
+    only if it is given a database. What this object wrote is removed ``retained_commits`` commits after it was
+    superseded. It never removes what an earlier run wrote: ``unused_folders`` lists that.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        database: str | None = None,
+        retained_commits: int = RETAINED_COMMITS,
+    ):
+        if retained_commits < 0:
+            raise ValueError(f"At least the current commit is retained, so not {retained_commits} more")
         self.root = Folder(spark, root) if root else scratch_folder(spark, "warehouse")
+        self.database = database or (spark.catalog.currentDatabase() if root else None)
+        self.retained_commits = retained_commits
         self._commits = self.root / "_commits"
         self._last_seen: int | None = None
+        self._own_writes: list[OwnFolder] = []
+        self._named: dict[str, str] = {}
 
     def snapshot(self) -> Snapshot:
         """All tables as of the latest commit."""
@@ -188,38 +175,78 @@ class Warehouse:
         """The rows of one table as of the latest commit."""
         return self.snapshot().read(name)
 
+    def holds(self, name: str) -> bool:
+        """Tell whether a table has been committed."""
+        return self.snapshot().holds(name)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit everything written inside the block at its end, or nothing if it raises."""
         number = self._latest_number()
-        pending = Transaction(self.root, self._load(number))
-        yield pending
+        with ExitStack() as at_end:
+            pending = Transaction(self.root, self._load(number), self._own_writes, at_end)
+            yield pending
         tables = {name: asdict(table) for name, table in pending.tables.items()}
-        commit = json.dumps({"tables": tables, "bookmarks": pending.bookmarks})
+        commit = json.dumps({"tables": tables, "views": pending.views, "bookmarks": pending.bookmarks})
         self._commits.publish_text(_commit_name(number + 1), commit)
+        if self.database:
+            self.publish_names()
+        self._remove_own_superseded_writes()
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_column: str | None = None) -> DataFrame:
         """Replace one table whole and return the stored rows."""
         with self.transaction() as pending:
-            return pending.replace(name, rows)
+            return pending.replace(name, rows, partition_column)
 
-    def holds(self, name: str) -> bool:
-        """Tell whether a table has been committed."""
-        return name in self.snapshot().tables
+    def publish_names(self) -> None:
+        """Point each name in the database at the latest commit. Every commit does; call it for a new catalog.
+
+        Each edition of a table is an external table, and the name is a view that switches between them in one step.
+        """
+        spark, number = self.root.spark, self._latest_number()
+        earlier, stored = (Snapshot(self.root, self._load(commit)) for commit in (number - 1, number))
+        editions = self._editions(stored)
+        names = {name: f"`{self.database}`.`{name}`" for name in stored.tables | stored.views}
+        selections = {name: f"SELECT {table.column_list} FROM {{{name}}}" for name, table in stored.tables.items()}
+        for name, template in (selections | stored.views).items():
+            query = template.format(**names | editions)
+            if self._named.get(name) != query:
+                if name in stored.tables:
+                    stored.tables[name].register(self.root, editions[name])
+                verb = "ALTER" if spark.catalog.tableExists(names[name]) else "CREATE"
+                spark.sql(f"{verb} VIEW {names[name]} AS {query}")
+                self._named[name] = query
+        for edition in set(self._editions(earlier).values()) - set(editions.values()):
+            spark.sql(f"DROP TABLE IF EXISTS {edition}")
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as plain Parquet without patches, which makes it cheaper to read."""
+        """Rewrite a table that has grown by many appends as one folder, which makes it cheaper to read."""
         with self.transaction() as pending:
-            pending.replace(name, pending.read(name), pending.tables[name].partition_column)
+            rows, table = pending.read(name), pending.tables.get(name)
+            if table and len(table.folders) > 1:
+                pending.replace(name, rows, table.partition_column)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned writes. They may be deleted while no job is using the warehouse."""
-        tables = self.snapshot().tables.values()
-        in_use = {folder for table in tables for folder in table.folders + table.patches}
-        in_use |= {dirname(folder) for folder in in_use}
-        names, any_write_id = self.root.names("[!_]*"), "[0-9a-f]" * 32
-        written = [f"{name}/{write}" for name in names for write in (self.root / name).names(any_write_id)]
-        return [f"{self.root.path}/{folder}" for folder in written if folder not in in_use]
+        """Writes that no retained commit uses. They may be deleted while no job is writing to the warehouse."""
+        tables = [self.root / name for name in self.root.names("[!_]*")]
+        written = {f"{table.path}/{write}" for table in tables for write in table.names("write-*")}
+        return sorted(written - self._retained_writes())
+
+    def _editions(self, stored: Snapshot) -> dict[str, str]:
+        def edition(table: Table) -> str:
+            return hashlib.sha256(repr(table).encode()).hexdigest()[:16]
+
+        return {name: f"`{self.database}`.`{name}__{edition(table)}`" for name, table in stored.tables.items()}
+
+    def _retained_writes(self) -> set[str]:
+        commits = [self._load(self._latest_number() - age) for age in range(self.retained_commits + 1)]
+        return {path for commit in commits for path in Snapshot(self.root, commit).writes()}
+
+    def _remove_own_superseded_writes(self) -> None:
+        retained = self._retained_writes()
+        for folder in [folder for folder in self._own_writes if folder.path not in retained]:
+            folder.remove()
+            self._own_writes.remove(folder)
 
     def _latest_number(self) -> int:
         """List the commits once and probe forward from then on, as a stream commits often."""
@@ -231,18 +258,7 @@ class Warehouse:
         return self._last_seen
 
     def _load(self, number: int) -> dict:
-        return json.loads(self._commits.read_text(_commit_name(number))) if number else {}
-
-
-def _due_for_merging(revision: int) -> int:
-    """How many of a table's newest writes to merge now, like the digits that carry in a counter.
-
-    So a stream that has run n batches leaves about log n folders, and has rewritten each row as often.
-    """
-    carries = 0
-    while revision % MERGE_FAN_IN ** (carries + 1) == 0:
-        carries += 1
-    return carries * (MERGE_FAN_IN - 1) + 1 if carries else 0
+        return json.loads(self._commits.read_text(_commit_name(number))) if number > 0 else {}
 
 
 def _commit_name(number: int) -> str:

@@ -9,6 +9,7 @@ from careledger import rules
 from careledger.functions.clock import plus_hours, utc_midnight
 from careledger.functions.desk import is_repeat_contact, stuck_reasons
 from careledger.incremental.changes import Mirror, live_rows
+from careledger.incremental.keyed import KeyedTable
 from careledger.operators.ordered import first_per_key
 from careledger.sources.warehouse import Transaction
 from careledger.streaming.sink import StreamJob
@@ -36,7 +37,8 @@ def stuck_queues(changes: DataFrame, consultations: DataFrame, table: str = "stu
 
     def seed(pending: Transaction) -> None:
         open_cases = consultations.where(is_stuck).select("consultation_id", "assignee", "current_status")
-        pending.replace_all({**cases.seed(open_cases), table: queues(movements(open_cases, 1))})
+        cases.seed(pending, open_cases)
+        pending.replace(table, queues(movements(open_cases, 1)))
 
     def apply(pending: Transaction, batch: DataFrame) -> None:
         changed = cases.merge(pending, batch)
@@ -52,12 +54,12 @@ def repeat_contact_orders(consultations: DataFrame, table: str = "repeat_contact
 
     ``TABLE_tallies`` holds a count and at most four times for every order, however many contacts it has.
     """
-    tallies = f"{table}_tallies"
+    stored, tallies = KeyedTable(table, "order_id"), KeyedTable(f"{table}_tallies", "order_id")
 
     def apply(pending: Transaction, batch: DataFrame) -> None:
-        if tallies in pending.tables:
-            batch = pending.read_named_in(tallies, batch, ["order_id"]).unionByName(batch)
-        updated = pending.upsert(tallies, _merge_tallies(batch), ["order_id"])
+        if pending.holds(tallies.name):
+            batch = tallies.lookup(pending, batch.select("order_id")).unionByName(batch)
+        updated = tallies.upsert(pending, _merge_tallies(batch))
         flagged = updated.where(is_repeat_contact("consultation_count")).select(
             "order_id",
             "consultation_count",
@@ -65,7 +67,7 @@ def repeat_contact_orders(consultations: DataFrame, table: str = "repeat_contact
             F.get("earliest", _REMEMBERED_CONTACTS - 1).alias("third_contact_at"),
             "last_contact_at",
         )
-        pending.upsert(table, flagged, ["order_id"])
+        stored.upsert(pending, flagged)
 
     contacts = consultations.dropna(subset=["order_id", "consultation_id"]).select(
         "order_id",
@@ -107,9 +109,9 @@ def overdue_consultations(changes: DataFrame, hours: int = rules.SLA_HOURS, tabl
     def apply(pending: Transaction, changed: DataFrame) -> None:
         watched = changed.where(F.isnotnull("opened_at"))
         alerts = watched.where(F.isnull("closed_at") | (F.col("closed_at") > F.col("deadline_at")))
-        pending.upsert(table, alerts, ["consultation_id"], clear=watched)
+        KeyedTable(table, "consultation_id").upsert(pending, alerts, clear=watched.select("consultation_id"))
 
-    return StreamJob(table, spans, apply, is_aggregate=True)
+    return StreamJob(table, spans, apply, output_mode="update")
 
 
 def due_before(alerts: DataFrame, closing_date: date) -> DataFrame:

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger import rules
 from careledger.functions.basics import first_match
 from careledger.incremental.changes import append_once, first_deliveries
+from careledger.incremental.tables import OrderCurrencies
 from careledger.models.intermediate import int_invoices
 from careledger.models.staging import stg_consultations, stg_invoices
-from careledger.operators.joins import hot_keys, named_in, salted_join
-from careledger.runtime.scratch import cached
+from careledger.operators.joins import hot_keys, salted_join
 from careledger.sources.exports import accepted_rows, rejected_lines
 from careledger.sources.warehouse import Transaction
 from careledger.streaming.sink import StreamJob
@@ -35,18 +34,18 @@ def invoice_events(additions: DataFrame, table: str = "ingested_invoice_events")
     return StreamJob(table, modelled, lambda pending, batch: append_once(pending, table, batch, "event_id"))
 
 
-def currency_gate(
-    additions: DataFrame, orders: DataFrame, order_changes: DataFrame, table: str = "gated_invoice_events"
-) -> StreamJob:
-    """Append events in a currency that their order has ever had; hold the rest in ``TABLE_quarantine``."""
+def currency_gate(additions: DataFrame, currencies: OrderCurrencies, table: str = "gated_invoice_events") -> StreamJob:
+    """Append events in a currency that their order has ever had; hold the rest in ``TABLE_quarantine``.
+
+    ``currencies`` must be stored in the same warehouse.
+    """
     quarantine = f"{table}_quarantine"
-    order_states = orders.unionByName(order_changes.where(F.col("op") != rules.DELETE).select(*orders.columns))
 
     def apply(pending: Transaction, batch: DataFrame) -> None:
         events = first_deliveries(pending, batch, "event_id", table, quarantine)
-        with cached(currency_verdicts(events, named_in(order_states, batch, ["order_id"]))) as judged:
-            pending.append(table, judged.where(F.col("verdict") == "passed"))
-            pending.append(quarantine, judged.where(F.col("verdict") != "passed"))
+        judged = pending.keep(currency_verdicts(events, currencies.rows_named_in(pending, batch)))
+        pending.append(table, judged.where(F.col("verdict") == "passed"))
+        pending.append(quarantine, judged.where(F.col("verdict") != "passed"))
 
     return StreamJob(table, additions, apply)
 

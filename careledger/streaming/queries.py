@@ -9,7 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger import rules
+from careledger.incremental.batches import catch_up
 from careledger.incremental.marts import CurrentReconciliation
+from careledger.incremental.tables import OrderCurrencies
 from careledger.sources.exports import export_folder, stream_lines
 from careledger.sources.raw import read_table, stream_table
 from careledger.sources.warehouse import Warehouse
@@ -20,8 +22,9 @@ _CLOSING_DATE = date(2025, 8, 1)
 
 def stream_csv_folder_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the valid rows of each consultation export that lands, staged, exactly once."""
-    lines = stream_lines(spark, export_folder(spark, data_dir, "consultations"))
-    return ingest.consultation_exports(lines).catch_up(Warehouse(spark, target))
+    warehouse = Warehouse(spark, target)
+    folder = export_folder(spark, data_dir, "consultations", landing=warehouse.root / "_landed")
+    return ingest.consultation_exports(stream_lines(spark, folder)).catch_up(warehouse)
 
 
 def stream_invoice_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -31,12 +34,9 @@ def stream_invoice_ingest(spark: SparkSession, data_dir: str, target: str | None
 
 def stream_currency_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Pass invoice events in their order's currency, hold back the rest, and list every verdict."""
-    warehouse = Warehouse(spark, target)
-    job = ingest.currency_gate(
-        stream_table(spark, data_dir, "invoice_additions"),
-        read_table(spark, data_dir, "shop_orders"),
-        read_table(spark, data_dir, "order_changes"),
-    )
+    warehouse, currencies = Warehouse(spark, target), OrderCurrencies()
+    catch_up(currencies, data_dir, warehouse, batches=1)
+    job = ingest.currency_gate(stream_table(spark, data_dir, "invoice_additions"), currencies)
     events = job.catch_up(warehouse).unionByName(warehouse.read(f"{job.table}_quarantine"))
     return events.select("event_id", "order_id", "invoice_id", "invoice_currency", "verdict")
 

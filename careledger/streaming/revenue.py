@@ -11,8 +11,9 @@ from careledger.functions.billing import is_single_purchase
 from careledger.functions.clock import utc_date
 from careledger.functions.money import EUR_TOTAL, eur_total, fx_to_eur, net_revenue
 from careledger.incremental.changes import append_once
+from careledger.incremental.keyed import KeyedTable
 from careledger.models.layers import Layers
-from careledger.operators.joins import named_in, stacked
+from careledger.operators.joins import stacked
 from careledger.sources.warehouse import Transaction
 from careledger.streaming.sink import StreamJob
 
@@ -29,8 +30,11 @@ def daily_invoice_revenue(invoices: DataFrame, table: str = "daily_invoice_reven
             eur_total("invoice_net_revenue_eur").alias("net_eur"),
         )
     )
-    keys = ["revenue_date", "invoice_currency"]
-    return StreamJob(table, totals, lambda pending, changed: pending.upsert(table, changed, keys), is_aggregate=True)
+
+    def apply(pending: Transaction, all_days: DataFrame) -> None:
+        pending.replace(table, all_days.repartition(1))
+
+    return StreamJob(table, totals, apply, output_mode="complete")
 
 
 def order_balances(
@@ -44,18 +48,19 @@ def order_balances(
 
     The order side is that of the highest change, else of the snapshot. The invoice side only ever adds.
     """
+    stored = KeyedTable(table, "order_id")
 
     def seed(pending: Transaction) -> None:
         entries = stacked(orders.select("order_id", _order_net()), invoices.select("order_id", _invoice_net()))
         nets = [eur_total(name).alias(name) for name in ("order_net_eur", "invoice_net_eur")]
         unchanged = [F.lit(None).cast("long").alias("change_id"), F.lit(False).alias("is_in_feed")]
-        pending.replace(table, entries.where(F.isnotnull("order_id")).groupBy("order_id").agg(*nets, *unchanged))
+        stored.fill(pending, entries.where(F.isnotnull("order_id")).groupBy("order_id").agg(*nets, *unchanged))
 
     def apply(pending: Transaction, batch: DataFrame) -> None:
         delivered = batch.where(F.isnotnull("event_id")).select("event_id", "order_id", "invoice_net_eur")
         events = append_once(pending, f"{table}_events", delivered, "event_id")
         entries = stacked(events, batch.where(F.isnotnull("change_id")))
-        so_far = pending.read_named_in(table, entries, ["order_id"])
+        so_far = stored.lookup(pending, entries.select("order_id"))
         # The stored row competes with its own change, or as the snapshot with none, which sorts first.
         latest = F.max(F.when(F.isnull("event_id"), F.struct("change_id", "order_net_eur")))
         balances = (
@@ -68,7 +73,7 @@ def order_balances(
                 F.lit(True).alias("is_in_feed"),
             )
         )
-        pending.upsert(table, balances, ["order_id"])
+        stored.upsert(pending, balances)
 
     changes = order_changes.select("change_id", "order_id", _order_net(F.col("op") != rules.DELETE))
     both = stacked(changes, additions.select("event_id", "order_id", _invoice_net()))
@@ -92,7 +97,9 @@ def uninvoiced_payments(
 
     An alert is stored at once and falls due by itself when its deadline passes; see ``due_before``.
     Per order, the state is its first invoice's day and its payment days, so a calendar at most.
+    ``invoices`` is read once, into ``TABLE_billed_before``.
     """
+    stored, billed = KeyedTable(table, "order_id"), KeyedTable(f"{table}_billed_before", "order_id")
     is_billing = F.col("total_invoice_gross") > 0
     payments = order_changes.where((F.col("op") != rules.DELETE) & F.isnotnull("order_paid_date")).select(
         "order_id",
@@ -111,9 +118,12 @@ def uninvoiced_payments(
         )
     )
 
+    def seed(pending: Transaction) -> None:
+        billed.fill(pending, invoices.where(is_billing).select("order_id").distinct())
+
     def apply(pending: Transaction, changed: DataFrame) -> None:
         deadline = F.date_add("paid_date", grace_days)
-        billed_before = named_in(invoices.where(is_billing), changed, ["order_id"]).select("order_id").distinct()
+        billed_before = billed.lookup(pending, changed.select("order_id"))
         alerts = (
             changed.withColumn("paid_date", F.explode("paid_dates"))
             .where(F.isnull("billed_on") | (F.col("billed_on") > deadline))
@@ -125,9 +135,9 @@ def uninvoiced_payments(
                 F.array_contains("priority_dates", F.col("paid_date")).alias("is_priority"),
             )
         )
-        pending.upsert(table, alerts, ["order_id"], clear=changed)
+        stored.upsert(pending, alerts, clear=changed.select("order_id"))
 
-    return StreamJob(table, per_order, apply, is_aggregate=True)
+    return StreamJob(table, per_order, apply, seed, output_mode="update")
 
 
 def due_before(alerts: DataFrame, closing_date: date) -> DataFrame:

@@ -25,8 +25,8 @@ class StreamJob:
     apply: Callable[[Transaction, DataFrame], object]
     seed: Callable[[Transaction], object] | None = None
     """Stores the tables that the first batch starts from."""
-    is_aggregate: bool = False
-    """Whether the stream is a stateful aggregate, whose batches hold the groups that changed."""
+    output_mode: str = "append"
+    """For a stateful aggregate, "update" if a batch holds the groups that changed and "complete" if it holds all."""
 
     def start(self, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as "1 minute", or without one until the input is used up."""
@@ -35,7 +35,7 @@ class StreamJob:
                 self.seed(pending)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.stream.writeStream.outputMode("update" if self.is_aggregate else "append")
+            self.stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, number: self._commit(warehouse, batch, number))
             .option("checkpointLocation", f"{warehouse.root.path}/_checkpoints/{self.table}")
             .trigger(**trigger)
@@ -52,8 +52,8 @@ class StreamJob:
 
     def _commit(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         # A stateful batch is computed exactly once, even if it is stored already: that is when Spark saves its state.
-        with _written_down(batch, warehouse.root.spark) if self.is_aggregate else nullcontext(batch) as rows:
-            if number > warehouse.snapshot().bookmarks.get(self.table, -1):
+        with _written_down(batch, warehouse.root.spark) if self.output_mode == "update" else nullcontext(batch) as rows:
+            if self.output_mode == "complete" or number > warehouse.snapshot().bookmarks.get(self.table, -1):
                 with warehouse.transaction() as pending:
                     self.apply(pending, rows)
                     pending.bookmarks[self.table] = number

@@ -97,6 +97,12 @@ def frame(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows), RAW_TABLES[table])
 
 
+def pairs(spark: SparkSession, rows: Sequence[tuple], key_type: pa.DataType = pa.string()) -> DataFrame:
+    """A table of ``key`` and ``value``."""
+    keys, values = [key for key, _ in rows], [value for _, value in rows]
+    return spark.createDataFrame(pa.table({"key": pa.array(keys, key_type), "value": pa.array(values, pa.int64())}))
+
+
 def layers(spark: SparkSession, **tables: Sequence[dict]) -> Layers:
     """The models over the given raw rows; other tables are empty."""
     return Layers(lambda name: frame(spark, name, tables.get(name, [])))

@@ -1,8 +1,10 @@
 """Steering and inspecting the Spark session in tests."""
 
 import io
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +65,14 @@ def stopping_at_commit(number: int, after_it: bool = False) -> Iterator[None]:
         yield
 
 
+def make_unreadable(data_dir: Path, *tables: str) -> None:
+    """Blank the present files of raw tables on purpose, keeping their size and time, so that reading one fails."""
+    for file in [file for table in tables for file in data_dir.glob(f"{table}.parquet/*.parquet")]:
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def lose_shuffle_output(spark: SparkSession) -> None:
     """Make Spark forget all shuffle files, as it does those of an executor that has died."""
     environment = spark.sparkContext._jsc.sc().env()

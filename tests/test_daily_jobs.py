@@ -31,7 +31,7 @@ def test_a_stopped_refresh_shows_the_old_tables_and_a_restart_replaces_them(
 
     refresh_marts(spark, small_dir, target)
     for table in CONTROL_AMOUNTS:
-        assert_same_rows(warehouse.read(table), specified(table, small_dir))
+        assert_same_rows(spark.table(table), specified(table, small_dir))
 
 
 def test_a_damaged_invoice_line_shows_as_a_missing_invoice_in_every_run(spark, tmp_path, target, warehouse):

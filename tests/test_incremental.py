@@ -4,14 +4,14 @@ from random import Random
 
 import pytest
 
-from careledger.incremental import queries
+from careledger.incremental import keyed, queries
 from careledger.incremental.marts import CurrentOpsMart, CurrentReconciliation
 from careledger.incremental.restatement import PUBLISHED_MART
 from careledger.incremental.tables import CurrentOrders, InvoiceRollup, StatusHistory
 from careledger.sources.raw import read_table
 from tests.builders import addition, at, change, consultation, day, frame, invoice, land, order, write_tables
 from tests.compare import assert_rows, assert_same_rows, specified
-from tests.sessions import Stopped, stopping_at_commit
+from tests.sessions import Stopped, make_unreadable, stopping_at_commit
 
 JOBS = {
     "merge_order_changes": CurrentOrders(),
@@ -34,7 +34,8 @@ def apply(spark, warehouse, job, **feeds):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_may_come_in_any_order_and_twice(spark, warehouse, odd_dir, odd_rows, name):
+def test_batches_may_come_in_any_order_and_twice(spark, warehouse, odd_dir, odd_rows, monkeypatch, name):
+    monkeypatch.setattr(keyed, "FOLD_SHARE", 100)
     job, random = JOBS[name], Random(1)
     with warehouse.transaction() as pending:
         job.start(pending, *[read_table(spark, odd_dir, table) for table in job.snapshots])
@@ -52,11 +53,12 @@ def test_a_stopped_job_resumes_with_its_first_uncommitted_batch(spark, small_dir
     assert len((warehouse.root / "_commits").names("*.json")) == 4
 
 
-def test_a_grown_feed_is_picked_up_even_if_its_new_rows_are_dated_early(spark, tmp_path, target):
+def test_a_later_run_reads_only_the_new_feed_files_even_if_their_rows_are_dated_early(spark, tmp_path, target):
     first = [change(5, "delete", {"order_id": "A"}), change(6, "insert", order("B"), "2025-07-09")]
     data_dir = land(tmp_path, shop_orders=[order("A")], order_changes=first)
     assert_rows(queries.merge_order_changes(spark, data_dir, target).select("order_id"), [("B",)])
 
+    make_unreadable(tmp_path, "shop_orders", "order_changes")
     land(tmp_path, order_changes=[change(1, "insert", order("C"), "2025-06-01"), change(2, "update", order("A"))])
     assert_rows(queries.merge_order_changes(spark, data_dir, target).select("order_id"), [("B",), ("C",)])
 
@@ -83,7 +85,8 @@ def test_a_late_change_splits_a_stored_period(spark, warehouse):
     )
 
 
-def test_only_the_touched_orders_of_the_reconciliation_are_written_again(spark, warehouse, target):
+def test_only_the_touched_orders_of_the_reconciliation_are_written_again(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "FOLD_SHARE", 100)
     job, quiet = CurrentReconciliation(), [f"quiet {number}" for number in range(20)]
     orders = [order(order_id) for order_id in ("late", "reversed", None, *quiet)]
     start(spark, warehouse, job, shop_orders=orders, invoices=[invoice("reversed")])
@@ -99,9 +102,7 @@ def test_only_the_touched_orders_of_the_reconciliation_are_written_again(spark,
     untouched = [(order_id, "3. missing_invoice") for order_id in (None, *quiet)]
     assert_rows(mart.select("order_id", "discrepancy_type"), expected + untouched)
 
-    (patch,) = warehouse.snapshot().tables[job.table].patches
-    written = spark.read.parquet(f"{target}/{patch}").select("order_id").distinct()
-    assert_rows(written, [("late",), ("reversed",), (None,)])
+    assert_rows(warehouse.read(f"{job.table}_changed").select("order_id"), [("late",), ("reversed",), (None,)])
 
 
 def test_moving_a_consultation_changes_the_counts_of_both_orders(spark, warehouse):

@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from careledger.incremental.queries import incremental_reconciliation_mart
 from careledger.sources.raw import read_table, stream_table
 from careledger.streaming import desk, queries, revenue
-from tests.builders import addition, at, change, consultation, day, invoice, land, order
+from tests.builders import addition, archived, at, change, consultation, day, invoice, land, order
 from tests.compare import assert_rows, assert_same_rows, specified
-from tests.sessions import configured, stopping_at_commit
+from tests.sessions import configured, make_unreadable, stopping_at_commit
 
 # Per job: the tables that arrive as streams, and the static ones.
 STREAMS = {
@@ -71,6 +71,37 @@ def test_each_export_file_is_loaded_once(spark, tmp_path, target, warehouse):
     assert_rows(warehouse.read("ingested_consultations_quarantine"), [(name, "bad_width", "K,C") for name in names])
 
 
+def test_each_archived_export_is_loaded_once(spark, tmp_path, target, warehouse):
+    names = ["a b+%41=*.csv", "", "é/2.csv"]
+    # The last line is cut off on purpose.
+    lines = ["K,C,A,2025-01-13 23:30:00,,care_1,checkin,created"] * 2 + ["K,C"]
+    run = partial(queries.stream_csv_folder_ingest, spark, str(tmp_path), target)
+    run_through_stops(run, lambda wave: land(tmp_path, consultations_csv=archived(names[wave], lines)))
+    assert_rows(run().select("file_name"), [(name,) for name in names * 2])
+    assert_rows(warehouse.read("ingested_consultations_quarantine"), [(name, "bad_width", "K,C") for name in names])
+
+
+def test_the_gate_and_the_alerts_read_neither_snapshots_nor_earlier_files_again(spark, tmp_path, target):
+    gate = partial(queries.stream_currency_gate, spark, str(tmp_path), f"{target}/gate")
+    alerts = partial(queries.stream_uninvoiced_alerts, spark, str(tmp_path), f"{target}/alerts")
+    first = {
+        "shop_orders": [order("A")],
+        "invoices": [invoice("A")],
+        "order_changes": [change(1, "insert", order("B"))],
+        "invoice_additions": [addition(1, invoice("C", gross=0))],
+    }
+    land(tmp_path, **first)
+    gate(), alerts()
+    make_unreadable(tmp_path, *first)
+    land(
+        tmp_path,
+        order_changes=[change(2, "update", order("A")), change(3, "insert", order("C", order_currency="CHF"))],
+        invoice_additions=[addition(2, invoice("A", gross=0)), addition(3, invoice("C", gross=0))],
+    )
+    assert_rows(gate().select("event_id", "verdict"), [(1, "unknown_order"), (2, "passed"), (3, "currency_mismatch")])
+    assert_rows(alerts().select("order_id"), [("B",), ("C",)])
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, warehouse):
     for gross in (10, 20, 30):
         data_dir = land(tmp_path, invoices=[invoice(gross=gross)])

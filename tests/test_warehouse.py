@@ -1,27 +1,21 @@
 """Stored tables change whole or not at all."""
 
 from pathlib import Path
-from random import Random
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from careledger.sources import warehouse as storage
+from careledger.sources import upkeep
 from careledger.sources.warehouse import Warehouse
-from tests.builders import day
+from tests.builders import day, pairs
 from tests.compare import assert_rows
-from tests.sessions import Stopped, largest_task_share
+from tests.sessions import Stopped
 
 JANUARY, FEBRUARY = day("2025-01-01"), day("2025-02-01")
 
 
-def pairs(spark, rows, key_type=pa.string()):
-    keys, values = [key for key, _ in rows], [value for _, value in rows]
-    return spark.createDataFrame(pa.table({"key": pa.array(keys, key_type), "value": pa.array(values, pa.int64())}))
-
-
 def test_a_replaced_table_keeps_no_old_row_but_an_open_reader_is_undisturbed(spark, warehouse, target):
     earlier = warehouse.replace("numbers", spark.range(3))
     warehouse.replace("numbers", spark.range(5, 6))
@@ -54,31 +48,13 @@ def test_the_later_of_two_writers_is_refused(spark, warehouse, target):
     assert_rows(warehouse.read("numbers"), [(9,)])
 
 
-def test_upserts_behave_like_edits_of_a_list_across_merged_patches(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MERGE_FAN_IN", 2)
-    random, keys = Random(1), [None, "", "a", "b", "c", "d", "e"]
-    expected = [(key, 0) for key in keys * 2]
-    warehouse.replace("table", pairs(spark, expected))
-    for step in range(1, 7):
-        new_rows, cleared = [(key, step) for key in random.choices(keys, k=3)], random.choice(keys)
-        with warehouse.transaction() as pending:
-            pending.upsert("table", pairs(spark, new_rows), ["key"], clear=pairs(spark, [(cleared, None)]))
-        replaced = {cleared, *dict(new_rows)}
-        expected = [row for row in expected if row[0] not in replaced] + new_rows
-        assert_rows(warehouse.read("table"), expected)
-
-    warehouse.compact("table")
-    assert_rows(warehouse.read("table"), expected)
-    assert not warehouse.snapshot().tables["table"].patches
-
-
-def test_many_appends_are_merged_without_losing_a_row(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MERGE_FAN_IN", 2)
-    for number in range(7):
+def test_many_appends_are_compacted_without_losing_a_row(spark, warehouse, target):
+    for number in range(4):
         with warehouse.transaction() as pending:
             assert_rows(pending.append("log", spark.range(number, number + 1)), [(number,)])
-    assert_rows(warehouse.read("log"), [(number,) for number in range(7)])
-    assert len(warehouse.snapshot().tables["log"].folders) <= 3
+    assert_rows(spark.table("log"), [(number,) for number in range(4)])
+    assert_rows(upkeep.compact_tables(spark, target, max_appends=3).select("table_name", "folders"), [("log", 1)])
+    assert_rows(warehouse.read("log"), [(number,) for number in range(4)])
 
 
 def test_replacing_a_partition_leaves_the_others_files_alone(spark, warehouse):
@@ -92,19 +68,32 @@ def test_replacing_a_partition_leaves_the_others_files_alone(spark, warehouse):
     with warehouse.transaction() as pending:
         pending.replace_partition("table", pairs(spark, [], pa.date32()), JANUARY)
     assert_rows(warehouse.read("table"), [(FEBRUARY, 9), (None, 3)])
+    assert_rows(spark.table("table"), [(FEBRUARY, 9), (None, 3)])
 
 
-def test_only_superseded_writes_are_listed_as_unused(spark, warehouse):
-    old = warehouse.replace("numbers", spark.range(1))
-    warehouse.replace("numbers", spark.range(2))
-    with warehouse.transaction() as pending:
-        pending.replace("months", pairs(spark, [(JANUARY, 1)], pa.date32()), "key")
-    assert [Path(folder).name for folder in warehouse.unused_folders()] == [Path(old.inputFiles()[0]).parent.name]
+def test_repeated_replacing_does_not_grow_the_target(spark, target):
+    warehouse = Warehouse(spark, target, retained_commits=1)
+    for size in range(1, 5):
+        warehouse.replace("refreshed", spark.range(size))
+        assert spark.table("refreshed").count() == size and len(list(Path(target).glob("refreshed/*"))) == min(size, 2)
+    assert len(spark.catalog.listTables(pattern="refreshed*")) == 2
+
 
+def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, target):
+    old = Warehouse(spark, target).replace("numbers", spark.range(1))
+    later_run = Warehouse(spark, target, retained_commits=0)
+    later_run.replace("numbers", spark.range(2))
+    later_run.replace("months", pairs(spark, [(JANUARY, 1)], pa.date32()), "key")
+    assert [Path(folder).name for folder in later_run.unused_folders()] == [Path(old.inputFiles()[0]).parent.name]
+    assert_rows(old, [(0,)])
 
-def test_stored_tables_can_be_queried_by_name(spark, warehouse):
-    warehouse.replace("stored_numbers", spark.range(4))
-    warehouse.snapshot().create_views()
+
+def test_stored_tables_can_be_queried_by_name_in_any_catalog(spark, tmp_path):
+    target = str(tmp_path / "finance's marts")
+    Warehouse(spark, target).replace("stored_numbers", spark.range(4))
+    assert_rows(spark.newSession().sql("SELECT sum(id) FROM stored_numbers"), [(6,)])
+    spark.sql("DROP VIEW stored_numbers")
+    upkeep.register_tables(spark, target)
     assert_rows(spark.sql("SELECT sum(id) FROM stored_numbers"), [(6,)])
 
 
@@ -112,20 +101,3 @@ def test_asking_for_an_unknown_table_names_the_known_ones(spark, warehouse):
     warehouse.replace("numbers", spark.range(1))
     with pytest.raises(LookupError, match="no table 'number'.*'numbers'"):
         warehouse.read("number")
-
-
-def test_narrowing_never_brings_back_a_superseded_row(spark, warehouse):
-    warehouse.replace("table", pairs(spark, [("a", 1), ("b", 1)]))
-    with warehouse.transaction() as pending:
-        pending.upsert("table", pairs(spark, [("a", 2)]), ["key"])
-        assert_rows(pending.read("table", lambda rows: rows.where("value = 1")), [("b", 1)])
-        assert_rows(pending.before.read("table"), [("a", 1), ("b", 1)])
-
-
-def test_a_hot_key_is_split_when_patches_are_too_large_to_broadcast(spark, warehouse, at_scale):
-    key = F.when(F.col("id") % 2 == 0, F.col("id")).cast("string").alias("key")
-    warehouse.replace("table", spark.range(200_000, numPartitions=8).select(key, F.xxhash64("id").alias("value")))
-    with warehouse.transaction() as pending:
-        pending.upsert("table", pairs(spark, [("0", 0)]), ["key"])
-    assert largest_task_share(warehouse.read("table")) < 0.2
-    assert warehouse.read("table").count() == 200_000
