@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger import rules
-from careledger.finance import close, controls, gap, orphans, refunds
+from careledger.finance import close, controls, gap, history, orphans, refunds
 from careledger.models.layers import Layers
 
 
@@ -26,6 +26,11 @@ def revenue_gap_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap.revenue_gap_drilldown(Layers.read(spark, data_dir).mart_revenue_reconciliation)
 
 
+def daily_gap_history(spark: SparkSession, data_dir: str, grace_days: int = rules.INVOICE_GRACE_DAYS) -> DataFrame:
+    """For every past day, the orders on which the two systems disagreed, by how much, and which were overdue."""
+    return history.daily_gap_history(*_orders_and_invoices(spark, data_dir), grace_days)
+
+
 def order_level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per order, over all its rows, invoice dates and currencies."""
     return gap.order_level_reconciliation(*_orders_and_invoices(spark, data_dir))

@@ -75,3 +75,33 @@ def repeat_contact_rate(consultations: DataFrame, by: Sequence[str] = ()) -> Dat
     )
     counts = ("repeat_consultations", "linked_consultations")
     return sums_with_total(groups, by, *counts).withColumn("rate", ratio(*counts))
+
+
+def flagged_repeat_contact_rate(mart: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``repeat_contact_rate`` from the flags of the operations mart, which stay right for any part of its rows."""
+    counts = {
+        "repeat_consultations": F.col("is_repeat_contact_order"),
+        "linked_consultations": F.col("has_linked_order") & F.isnotnull("consultation_id"),
+    }
+    return counts_with_total(mart, by, **counts).withColumn("rate", ratio(*counts))
+
+
+def team_capacity(consultations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: how many assignees had work, their mean and highest load, and their mean rates.
+
+    Every assignee weighs the same in the means. Unassigned rows are nobody's load.
+    """
+    counts = counted_rows("total_consultations", "resolved_count", "stuck_count")
+    return (
+        consultations.where(F.isnotnull("assignee"))
+        .groupBy(*by, "assignee")
+        .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("active_assignees"),
+            F.avg("total_consultations").alias("mean_assignee_load"),
+            F.max("total_consultations").alias("highest_assignee_load"),
+            F.avg(rate("consultation_resolution_rate")).alias("mean_assignee_resolution_rate"),
+            F.avg(rate("stuck_queue_rate")).alias("mean_assignee_stuck_rate"),
+        )
+    )

@@ -1,19 +1,20 @@
-"""The whole tree of KPIs at once, from one pass over the orders and two over the consultations."""
+"""The whole tree of KPIs at once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.functions.clock import month_start
 from careledger.functions.desk import resolved_hours
-from careledger.kpis.consultations import repeat_contact_rate
+from careledger.kpis.consultations import repeat_contact_rate, team_capacity
 from careledger.kpis.measures import RATES, counted_rows, median_and_p90, rate
+from careledger.kpis.orders import repeat_contact_order_rate
 from careledger.operators.joins import stacked
 from careledger.operators.percentiles import percentiles_with_total
 from careledger.operators.totals import IS_TOTAL
 
-# The KPIs by the area that answers for them.
+# The dashboard's KPIs by the area that answers for them.
 KPI_TREE = {
     "volume": ("total_orders", "total_consultations"),
     "headline": ("on_time_rate",),
@@ -23,45 +24,67 @@ KPI_TREE = {
 }
 KPI_NAMES = tuple(name for names in KPI_TREE.values() for name in names)
 
+# The scorecard also has those that the dashboard shows per order or per assignee.
+SCORECARD_TREE = KPI_TREE | {
+    "quality": (*KPI_TREE["quality"], "repeat_contact_order_rate"),
+    "team_capacity": (
+        "active_assignees",
+        "mean_assignee_load",
+        "highest_assignee_load",
+        "mean_assignee_resolution_rate",
+        "mean_assignee_stuck_rate",
+    ),
+}
+
 
-def all_kpis(orders: DataFrame, consultations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One column per KPI, for each group of columns that both tables have, and overall.
+def all_kpis(
+    orders: DataFrame,
+    consultations: DataFrame,
+    by: Sequence[str] = (),
+    repeat_contact: Callable[[DataFrame, Sequence[str]], DataFrame] = repeat_contact_rate,
+) -> DataFrame:
+    """One column per KPI of the dashboard, for each group of columns that both tables have, and overall.
 
     Each KPI is measured at its own grain and not on a join, so an order weighs the same however many
-    consultations it has.
+    consultations it has. That takes one pass over the orders and two over the consultations.
     """
     order_counts = ("total_orders", "paid_orders", "partially_paid_orders")
     desk_counts = ("total_consultations", "on_time_count", "resolved_count", "breached_count", "stuck_count")
     parts = stacked(
         _counts_and_percentiles(orders, by, F.col("days_to_payment"), "days", order_counts),
         _counts_and_percentiles(consultations, by, resolved_hours(), "hours", desk_counts),
-        repeat_contact_rate(consultations, by).withColumnRenamed("rate", "repeat_contact_rate"),
+        repeat_contact(consultations, by).withColumnRenamed("rate", "repeat_contact_rate"),
     )
     rated = parts.withColumns({name: rate(name) for name in RATES})
     return rated.groupBy(IS_TOTAL, *by).agg(*[F.max(name).alias(name) for name in KPI_NAMES])
 
 
 def monthly_kpi_scorecard(orders: DataFrame, consultations: DataFrame) -> DataFrame:
-    """One row per month and KPI, with its ``change`` since the calendar month before.
+    """One row per month and KPI of ``SCORECARD_TREE``, with its ``change`` since the calendar month before.
 
     Orders count in the month in which they were placed and consultations in the one in which they
-    were opened. Rows without that date belong to no month.
+    were opened. Rows without that date belong to no month. Repeat contact counts over all months.
     """
-    months = all_kpis(
-        orders.withColumn("report_month", month_start("order_date")),
-        consultations.withColumn("report_month", F.col("consultation_month")),
-        ["report_month"],
+    by = ["report_month"]
+    placed = orders.withColumn("report_month", month_start("order_date"))
+    opened = consultations.withColumn("report_month", F.col("consultation_month"))
+    parts = stacked(
+        all_kpis(placed, opened, by),
+        repeat_contact_order_rate(placed, opened, by).select(*by, F.col("rate").alias("repeat_contact_order_rate")),
+        team_capacity(opened, by),
     )
     figures = [
-        F.struct(F.lit(area).alias("area"), F.lit(name).alias("kpi"), F.col(name).cast("double").alias("value"))
-        for area, names in KPI_TREE.items()
+        F.struct(F.lit(area).alias("area"), F.lit(name).alias("kpi"), F.max(name).cast("double").alias("value"))
+        for area, names in SCORECARD_TREE.items()
         for name in names
     ]
     month_number = F.year("report_month") * 12 + F.month("report_month")
     month_before = Window.partitionBy("kpi").orderBy(month_number).rangeBetween(-1, -1)
     return (
-        months.where(F.isnotnull("report_month"))
-        .select("report_month", F.inline(F.array(*figures)))
+        parts.where(F.isnotnull("report_month"))
+        .groupBy("report_month")
+        .agg(F.array(*figures).alias("figures"))
+        .select("report_month", F.inline("figures"))
         .withColumn("change", F.col("value") - F.max("value").over(month_before))
     )
 

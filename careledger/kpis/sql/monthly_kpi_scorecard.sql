@@ -21,9 +21,24 @@ WITH of_orders AS (
     GROUP BY report_month
 ), of_repeats AS (
     SELECT consultation_month AS report_month, rate AS repeat_contact_rate FROM $repeat_contact_rate
+), of_repeat_orders AS (
+    SELECT date_trunc('month', order_date)::DATE AS report_month,
+           count() FILTER (order_consultation_count >= 3) / nullif(count(order_id), 0) AS repeat_contact_order_rate
+    FROM $int_orders LEFT JOIN $consultations_per_order USING (order_id)
+    GROUP BY report_month
+), of_assignees AS (
+    SELECT consultation_month AS report_month, count()::DOUBLE AS active_assignees,
+           avg(total_load) AS mean_assignee_load, max(total_load)::DOUBLE AS highest_assignee_load,
+           avg(resolution_rate) AS mean_assignee_resolution_rate, avg(stuck_rate) AS mean_assignee_stuck_rate
+    FROM $assignee_load
+    WHERE assignee NOTNULL
+    GROUP BY report_month
 ), figures AS (
     SELECT *
-    FROM (FROM of_orders FULL JOIN of_consultations USING (report_month) LEFT JOIN of_repeats USING (report_month))
+    FROM (
+        FROM of_orders FULL JOIN of_consultations USING (report_month) LEFT JOIN of_repeats USING (report_month)
+        LEFT JOIN of_repeat_orders USING (report_month) LEFT JOIN of_assignees USING (report_month)
+    )
     UNPIVOT INCLUDE NULLS (value FOR kpi IN (COLUMNS(* EXCLUDE (report_month))))
     WHERE report_month NOTNULL
 )
@@ -33,7 +48,8 @@ SELECT this.report_month,
            WHEN this.kpi = 'on_time_rate' THEN 'headline'
            WHEN this.kpi IN ('order_completion_rate', 'partial_payment_rate', 'median_days', 'p90_days')
                THEN 'order_fulfilment'
-           WHEN this.kpi IN ('stuck_queue_rate', 'repeat_contact_rate') THEN 'quality'
+           WHEN this.kpi IN ('stuck_queue_rate', 'repeat_contact_rate', 'repeat_contact_order_rate') THEN 'quality'
+           WHEN this.kpi LIKE '%assignee%' THEN 'team_capacity'
            ELSE 'desk'
        END AS area,
        this.kpi, this.value, this.value - earlier.value AS change

@@ -75,6 +75,7 @@ DELETE = "delete"
 
 # Service targets.
 SLA_HOURS = 72
+BUSINESS_SLA_HOURS = 27
 REPEAT_CONTACT_THRESHOLD = 3
 INVOICE_GRACE_DAYS = 2
 
@@ -83,7 +84,7 @@ DESK_TIME_ZONE = "Europe/Berlin"
 DESK_OPENS_AT_HOUR = 9
 DESK_CLOSES_AT_HOUR = 18
 
-# Dashboard bands, in days except for the last one, which is in hours.
+# Dashboard bands, in days except for the last two, which are in calendar and in opening hours.
 PAYMENT_LAG_BANDS = Bands(
     {-1: "a. Invalid", 30: "b. 0-30 days", 60: "c. 31-60 days", 90: "d. 61-90 days"},
     above="f. 90+ days",
@@ -100,3 +101,8 @@ RESOLUTION_BANDS = Bands(
     above="d. over_week",
     missing="d. over_week",
 )
+BUSINESS_RESOLUTION_BANDS = Bands(
+    {9: "same_day", 27: "within_3d", 45: "within_week"},
+    above="over_week",
+    missing="over_week",
+)

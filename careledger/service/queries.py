@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careledger import rules
 from careledger.models.layers import Layers
 from careledger.service import case_mix, dashboard, queues, resolution, statuses
 from careledger.sources.raw import read_table
@@ -20,6 +21,11 @@ def business_vs_calendar_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution.business_vs_calendar_sla(Layers.read(spark, data_dir).int_consultations)
 
 
+def business_hours_sla(spark: SparkSession, data_dir: str, hours: float = rules.BUSINESS_SLA_HOURS) -> DataFrame:
+    """The SLA bands and the breach rate against a target in opening hours, by opening month."""
+    return resolution.business_hours_sla(Layers.read(spark, data_dir).int_consultations, ["consultation_month"], hours)
+
+
 def rolling_resolution_sla(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """Day by day, the on-time share and 90th percentile of the trailing four weeks."""
     return resolution.rolling_resolution_sla(Layers.read(spark, data_dir).int_consultations, days)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger import rules
-from careledger.functions.basics import or_zero, quotient, ratio
+from careledger.functions.basics import band_label, or_false, or_zero, quotient, ratio
 from careledger.functions.clock import MICROS_PER_DAY, business_hours, local_weekday, micros_between, utc_midnight
 from careledger.functions.desk import has_credible_end
 from careledger.kpis.measures import median_and_p90
@@ -20,7 +20,7 @@ from careledger.operators.percentiles import (
     ranked_cells,
     read_percentiles,
 )
-from careledger.operators.totals import IS_TOTAL, also_in_total, in_trailing_windows
+from careledger.operators.totals import IS_TOTAL, also_in_total, counts_with_total, in_trailing_windows
 from careledger.runtime.scratch import materialize
 
 CLOCKS = ("calendar", "business")
@@ -60,6 +60,32 @@ def business_vs_calendar_sla(consultations: DataFrame, zone: str = rules.DESK_TI
     )
 
 
+def business_sla_outcomes(consultations: DataFrame, target_hours: float = rules.BUSINESS_SLA_HOURS) -> DataFrame:
+    """The resolved consultations with their opening hours, band and breach flag. Unknown hours do not breach."""
+    hours = business_hours("consultation_timestamp", "resolution_timestamp")
+    return consultations.where("is_resolved").withColumn("business_hours", hours).withColumns(
+        {
+            "business_sla_bucket": band_label("business_hours", rules.BUSINESS_RESOLUTION_BANDS),
+            "is_business_sla_breached": or_false(F.col("business_hours") > target_hours),
+        }
+    )
+
+
+def business_hours_sla(consultations: DataFrame, by: Sequence[str], target_hours: float) -> DataFrame:
+    """Per group and overall: the bands and breaches in opening hours, and the calendar breaches that are none there."""
+    bands = rules.BUSINESS_RESOLUTION_BANDS
+    counts = {
+        "resolved_count": F.lit(True),
+        **{label: F.col("business_sla_bucket") == label for label in (*bands.up_to.values(), bands.above)},
+        "breached_count": F.col("is_business_sla_breached"),
+    }
+    excused = F.col("is_sla_breached") & (F.col("business_hours") <= target_hours)
+    outcomes = business_sla_outcomes(consultations, target_hours)
+    return counts_with_total(outcomes, by, **counts, calendar_only_breaches=excused).select(
+        IS_TOTAL, *by, *counts, ratio("breached_count", "resolved_count").alias("breach_rate"), "calendar_only_breaches"
+    )
+
+
 def rolling_resolution_sla(consultations: DataFrame, days: int) -> DataFrame:
     """For each day with a resolution, the on-time share and exact 90th percentile of the trailing days.
 
