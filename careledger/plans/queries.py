@@ -1,8 +1,15 @@
 """The daily jobs, reading from ``data_dir`` and publishing to the warehouse at ``target``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from careledger.plans import from_exports, refresh
+from careledger.models.layers import MONTH_COLUMNS, Layers
+from careledger.operators.joins import stacked
+from careledger.plans import from_exports, publishing, refresh
+from careledger.plans.period_report import Period, period_report
+from careledger.runtime.scratch import materialize
 from careledger.sources.exports import export_folder
 from careledger.sources.raw import read_table
 from careledger.sources.warehouse import Warehouse
@@ -26,3 +33,37 @@ def ops_dashboard_from_csv(spark: SparkSession, data_dir: str, target: str | Non
     """Load the order and consultation exports, store the dashboard's tables and report the headline KPIs."""
     folders = [export_folder(spark, data_dir, entity) for entity in ("orders", "consultations")]
     return from_exports.ops_dashboard(spark, *folders, Warehouse(spark, target))
+
+
+def publish_marts(
+    spark: SparkSession, data_dir: str, target: str | None = None, retained_editions: int = 0
+) -> DataFrame:
+    """Publish the dashboard's tables by name, replace them with the edition after the feeds, and total both.
+
+    The names are those of the current database or, without a target, of a new one. The first
+    edition's files are removed unless an edition is to be retained.
+    """
+    warehouse = Warehouse(spark, target, None if target else publishing.trial_database(spark), retained_editions)
+    snapshots, totals = Layers.read(spark, data_dir), []
+    for edition, layers in enumerate([snapshots, publishing.after_feeds(snapshots)], 1):
+        publishing.publish_edition(layers, warehouse)
+        read_back = materialize(publishing.monthly_totals(spark, warehouse.database), "totals")
+        totals.append(read_back.select(F.lit(edition).alias("edition"), "*"))
+    return stacked(*totals)
+
+
+def period_report_from_marts(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    periods: Sequence[str] = ("2025-06", "2025-Q2", "all"),
+) -> DataFrame:
+    """Report the gap and the KPIs for months, quarters or ranges such as 2024-11..2025-02, from the stored marts.
+
+    The raw tables are read only if the target does not hold the marts yet.
+    """
+    warehouse, chosen = Warehouse(spark, target), [Period.named(name) for name in dict.fromkeys(periods or ["all"])]
+    if not all(map(warehouse.holds, MONTH_COLUMNS)):
+        publishing.publish_edition(Layers.read(spark, data_dir), warehouse)
+    stored = warehouse.snapshot()
+    return stacked(*[period_report(stored, period) for period in chosen])
