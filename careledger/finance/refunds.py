@@ -1,13 +1,14 @@
 """Tracing refunds without a known order, the largest cause of the gap, to the orders they reverse.
 
 A refund whose order id is merely mistyped is settled by that. For any other, a candidate is an order
-in the same currency, paid by the refund's date, of whose refundable amount the refund is a whole
-percentage. Its likelihood is the product of three factors, all learned from refunds with a known order:
+paid by the refund's date, of whose refundable amount the refund is a whole
+percentage. Its likelihood is the product of four factors, all learned from refunds with a known order:
 
 * the order: certain if the order system shows a refund that was never invoiced; otherwise the
   chance of an unrecorded refund at the order's number of consultations;
 * the amount: how common a refund of that percentage is;
-* the date: how common that delay after the payment is.
+* the date: how common that delay after the payment is;
+* the currency: how common it is for a refund to be booked in its order's currency, or in another.
 
 Thousands of orders share a list price, so refunds are never paired with orders. Candidates travel in
 pools, each reduced to its size, its total likelihood and a shortlist of its best few. Every further
@@ -35,7 +36,7 @@ SHARE_OF_PRICE = "share_of_price"
 
 # All that the likelihood knows about a refund. Refunds that agree in it share one ranking.
 _TRAITS = ["currency", "refund_amount", "dated", "is_backdated"]
-_PRICE = ["evidence", "refundable", "currency"]
+_PRICE = ["evidence", "refundable", "priced_in"]
 _PRICE_PAID = [*_PRICE, "paid_date"]
 _PRICE_REFUNDED = [*_PRICE, "dated", "is_backdated"]
 _CANDIDATE = ["order_id", "customer_id", "paid_date", "consultation_count", "evidence"]
@@ -49,7 +50,7 @@ def attribute_refunds(orders: DataFrame, invoices: DataFrame, consultations: Dat
     """
     refunds = refund_events(invoices)
     profiles = materialize(order_profiles(orders, refunds, consultations), "order-profiles")
-    traced = materialize(lookup_join(refunds, profiles.drop("currency"), ["order_id"], spread_by=["dated"]), "refunds")
+    traced = materialize(lookup_join(refunds, profiles, ["order_id"], spread_by=["dated"]), "refunds")
     known = traced.where(F.isnotnull("evidence"))
     orphans = (
         traced.where(F.isnull("evidence"))
@@ -128,7 +129,7 @@ def order_profiles(orders: DataFrame, refunds: DataFrame, consultations: DataFra
         "order_id",
         "terms.customer_id",
         F.col("terms.order_paid_date").alias("paid_date"),
-        F.col("terms.order_currency").alias("currency"),
+        F.col("terms.order_currency").alias("priced_in"),
         F.col("terms.order_amount").alias("price"),
         "recorded",
         "invoiced",
@@ -183,6 +184,12 @@ def delay_counts(known: DataFrame) -> DataFrame:
     return known.groupBy("is_backdated", delay).agg(F.count("*").alias("times_seen"))
 
 
+def other_currency_share(known: DataFrame) -> float:
+    """The basis of the fourth factor. Before any is seen, one refund in a hundred is taken to be in another currency."""
+    differs = F.col("currency") != F.col("priced_in")
+    return known.agg((F.count_if(differs) + 1) / (F.count(differs) + 100)).first()[0]
+
+
 def _rank(traits: DataFrame, profiles: DataFrame, known: DataFrame, per_refund: int) -> DataFrame:
     """Pool the orders by price and payment day, then by price and refund date, then by kind of refund."""
     paid = materialize(_order_pools(order_weights(profiles), per_refund), "order-pools")
@@ -199,7 +206,9 @@ def _rank(traits: DataFrame, profiles: DataFrame, known: DataFrame, per_refund:
     )
     delay_odds = or_zero("times_seen") + 1 / (F.col("delay") + 1) ** 2
     refunded = _merged_pools(earlier_days, _PRICE_REFUNDED, delay_odds, per_refund)
-    pools = _merged_pools(fitting_prices.join(refunded, _PRICE_REFUNDED), _TRAITS, F.col("amount_odds"), per_refund)
+    mixed_up = other_currency_share(known)
+    odds = F.col("amount_odds") * F.when(F.col("currency") == F.col("priced_in"), 1 - mixed_up).otherwise(mixed_up)
+    pools = _merged_pools(fitting_prices.join(refunded, _PRICE_REFUNDED), _TRAITS, odds, per_refund)
     return (
         pools.select("*", F.posexplode("shortlist").alias("place", "entry"))
         .select(*_TRAITS, "place", "total", "candidate_count", "entry.*")
@@ -232,10 +241,10 @@ def _possible_refunds(pools: DataFrame, known: DataFrame) -> DataFrame:
     exact = F.col("refundable") * F.col("percent").cast("decimal(3,0)") / 100
     in_cents = F.array_distinct(F.array(F.floor(exact, 2).cast(AMOUNT), F.ceil(exact, 2).cast(AMOUNT)))
     return (
-        pools.select("evidence", "refundable")
+        pools.select(*_PRICE)
         .distinct()
         .join(F.broadcast(percent_odds(known)), "evidence")
         .withColumn("refund_amount", F.explode(in_cents))
-        .groupBy("evidence", "refundable", "refund_amount")
+        .groupBy(*_PRICE, "refund_amount")
         .agg(F.sum("amount_odds").alias("amount_odds"))
     )

@@ -88,14 +88,15 @@ def test_shortlisting_gives_the_ranking_of_all_pairs(spark, either_plan, odd_dir
     models = Layers.read(spark, odd_dir)
     events = refunds.refund_events(models.int_invoices)
     profiles = refunds.order_profiles(models.stg_orders, events, models.stg_consultations)
-    known = events.join(profiles.drop("currency"), "order_id")
+    known = events.join(profiles, "order_id")
+    mixed_up = refunds.other_currency_share(known)
     candidates = records(refunds.order_weights(profiles))
     percent_odds = tuples(refunds.percent_odds(known))
     delays = {(is_backdated, delay): count for is_backdated, delay, count in tuples(refunds.delay_counts(known))}
 
     def likelihood(refund, candidate):
         billed, repaid = refund["invoice_date"], refund["refund_date"]
-        if refund["currency"] != candidate["currency"] or not (billed or repaid):
+        if refund["currency"] is None or not (billed or repaid):
             return 0
         delay = ((billed or repaid) - candidate["paid_date"]).days
         if delay < 0:
@@ -106,7 +107,9 @@ def test_shortlisting_gives_the_ranking_of_all_pairs(spark, either_plan, odd_dir
             in_cents = [exact.quantize(Decimal("0.01"), way) for way in (ROUND_FLOOR, ROUND_CEILING)]
             amount_odds += odds * (evidence == candidate["evidence"] and refund["refund_amount"] in in_cents)
         is_backdated = not repaid or bool(billed and billed < repaid)
-        return candidate["weight"] * amount_odds * (delays.get((is_backdated, delay), 0) + 1 / (delay + 1) ** 2)
+        delay_odds = delays.get((is_backdated, delay), 0) + 1 / (delay + 1) ** 2
+        currency_odds = 1 - mixed_up if refund["currency"] == candidate["priced_in"] else mixed_up
+        return candidate["weight"] * amount_odds * delay_odds * currency_odds
 
     rankings = defaultdict(list)
     for row in records(orphan_refund_attribution(spark, odd_dir, per_refund=2).orderBy("candidate_rank")):
@@ -148,3 +151,9 @@ def test_what_counts_as_evidence_for_a_refund(spark, tmp_path):
             (None, 1, None, None),
         ],
     )
+
+
+def test_a_refund_booked_in_the_wrong_currency_is_still_traced(spark, tmp_path):
+    orders = [order("Swiss", refund_amount=49, order_currency="CHF"), order("other price", order_amount=30)]
+    data_dir = write_tables(tmp_path, shop_orders=orders, invoices=[invoice("lost", 0, 49)])
+    assert_rows(orphan_refund_attribution(spark, data_dir).select("order_id", "probability"), [("Swiss", 1.0)])
