@@ -1,5 +1,7 @@
 """Each corpus operator applied to a whole table of ``data_dir``, with one row of findings per document or page."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,10 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the personal data in each document by pseudonyms, and count them by kind."""
-    rewritten = pii.pseudonymise(read_documents(spark, data_dir), spark.conf.get(SECRET_SETTING, TRIAL_SECRET))
+    secret = spark.conf.get(SECRET_SETTING, TRIAL_SECRET)
+    if secret == TRIAL_SECRET:
+        warnings.warn(f"Anyone can undo these pseudonyms until {SECRET_SETTING} is set", stacklevel=2)
+    rewritten = pii.pseudonymise(read_documents(spark, data_dir), secret)
     counts = [occurrences(F.col("pii"), kind.name).alias(f"n_{kind.name}") for kind in pii.KINDS]
     return rewritten.select("doc_id", "text", F.size("pii").alias("n_replaced"), *counts)
 
@@ -70,7 +75,7 @@ def shard_assignments(spark: SparkSession, data_dir: str, shards: int = SHARDS)
         F.crc32(text_or_empty().cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    assigned = sharding.assign_shards(digests, shards, spread_by=["text_crc32", "size"])
+    assigned = sharding.assign_shards(digests, shards, then_by=["text_crc32", "size"])
     return assigned.withColumn("grown_shard", sharding.shard_of(F.col("doc_id"), shards + 1))
 
 

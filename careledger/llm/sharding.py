@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.llm.columns import let, packed
+from careledger.operators.joins import counted_hot_keys
+from careledger.operators.ordered import running_total, with_running
+from careledger.runtime.scratch import materialize
 from careledger.runtime.sizing import shuffle_partitions
 
 # The multiplier of the paper's 64-bit linear congruential generator.
@@ -48,33 +51,32 @@ def shard_of(key: Column, shards: int) -> Column:
     return jump_hash(F.xxhash64(key), shards)
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", spread_by: Sequence[str] = ()) -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", then_by: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` in that shard, which counts from 0 without gaps.
 
-    Slots follow a hash of the key and the ``spread_by`` columns. So a shard is shuffled for training, in an
-    order that no partitioning changes, and it can be cut into even stretches that are numbered side by side.
-    Rows with the same key, or none, share a shard; name columns that tell them apart in ``spread_by`` if they
-    may be many. Rows that agree in those too take consecutive slots. The text is carried but never looked at.
+    Slots follow a hash of the key. So a shard is shuffled for training, in an order that no partitioning changes,
+    and it can be cut into even stretches that are numbered side by side. A stretch that one key overfills is cut
+    further. Rows with the same key, or none, take consecutive slots of one shard, ordered by the ``then_by``
+    columns. The text is carried but never looked at.
     """
     stretches = -(-STRETCHES_PER_PARTITION * shuffle_partitions(rows.sparkSession) // shards)
-    identity = F.struct(key, *spread_by)
     placed = packed(
         rows,
         ("shard", "slot"),
         shard=shard_of(F.col(key), shards),
-        identity=identity,
-        place=F.xxhash64(F.lit("slot"), identity),
+        place=F.xxhash64(F.lit("slot"), key),
+        tie_break=F.struct(key, *then_by),
     ).withColumn("stretch", F.shiftright("place", 64 - stretches.bit_length()))
 
     # One row per stretch: the numbers of shards and partitions bound this table, whatever the input's size.
-    in_shard = Window.partitionBy("shard").orderBy("stretch")
-    lengths = placed.groupBy("shard", "stretch").count()
-    starts = lengths.select("shard", "stretch", (F.sum("count").over(in_shard) - F.col("count")).alias("start"))
-
-    in_stretch = Window.partitionBy("shard", "stretch").orderBy("place", "identity")
-    numbered = placed.withColumn("offset", F.row_number().over(in_stretch) - 1)
-    slot = (F.col("start") + F.col("offset")).alias("slot")
-    return numbered.join(F.broadcast(starts), ["shard", "stretch"], "left").select("row.*", "shard", slot)
+    stretch, in_shard = ["shard", "stretch"], Window.partitionBy("shard").orderBy("stretch")
+    lengths = materialize(placed.groupBy(*stretch).count(), "stretches")
+    starts = lengths.select(*stretch, (F.sum("count").over(in_shard) - F.col("count")).alias("start"))
+
+    overfull = counted_hot_keys(lengths, stretch, "count")
+    numbered = with_running(placed, stretch, ["place", "tie_break"], overfull, number=running_total(F.lit(1)))
+    slot = (F.col("start") + F.col("number") - 1).alias("slot")
+    return numbered.join(F.broadcast(starts), stretch, "left").select("row.*", "shard", slot)
 
 
 def rows_to_move(rows: DataFrame, shards: int, grown_shards: int, key: str = "doc_id") -> DataFrame:

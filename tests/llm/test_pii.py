@@ -87,7 +87,8 @@ def test_round_trip_of_odd_rows_and_columns(spark):
 
 
 def test_sample_data_keeps_no_contact_details_and_all_clean_text(spark, medium_dir):
-    hidden = queries.pseudonymised_documents(spark, medium_dir)
+    with pytest.warns(UserWarning, match=queries.SECRET_SETTING):
+        hidden = queries.pseudonymised_documents(spark, medium_dir)
     assert runs_no_python(hidden)
     originals = dict(spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text").collect())
     for row in hidden.collect():

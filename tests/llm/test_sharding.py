@@ -42,11 +42,16 @@ def test_appended_shards_take_only_their_share(spark):
 
 def test_a_hot_key_is_numbered_by_many_tasks_in_an_order_that_partitions_do_not_change(spark, at_scale):
     docs = spark.range(9000).select(F.when(F.col("id") < 3000, F.col("id")).alias("doc_id"), F.col("id").alias("text"))
-    assigned = sharding.assign_shards(docs, 2, spread_by=["text"])
+    assigned = sharding.assign_shards(docs, 2, then_by=["text"])
     rows = assigned.collect()
     assert slots_are_gapless(rows) and largest_task_share(assigned) < 0.25
     with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert set(sharding.assign_shards(docs.repartition(7), 2, spread_by=["text"]).collect()) == set(rows)
+        assert set(sharding.assign_shards(docs.repartition(7), 2, then_by=["text"]).collect()) == set(rows)
+
+
+def test_even_identical_rows_are_numbered_by_many_tasks(spark, at_scale):
+    assigned = sharding.assign_shards(spark.range(9000, numPartitions=8).select(F.lit(7).alias("doc_id")), 4)
+    assert slots_are_gapless(assigned.collect()) and largest_task_share(assigned) < 0.3
 
 
 def test_odd_rows_and_columns(spark):
