@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careledger.llm.columns import packed
+from careledger.llm.columns import let, packed
 from careledger.llm.minhash import Similarity, buckets, merge_linked, sketch
 from careledger.operators.components import connected_components
 from careledger.operators.joins import counted_hot_keys, lookup_join, salted_join
@@ -164,9 +164,8 @@ class _Linker:
         largest = self.keep(groups.agg(F.max(F.struct("count", "label")).label.alias("label")), "largest")
         outsiders = lookup_join(crowd, largest, ["leader", "label"], "left_anti", ["node"])
 
-        starts = F.sequence(F.lit(1), 8 * F.col("n_shingles").cast("int"), F.lit(8))
-        shingle = F.explode(F.transform(starts, lambda start: F.xxhash64(F.substring("shingles", start, 8))))
-        held = crowd.join(self.sets, "node").select("leader", "node", shingle.alias("shingle"))
+        shingle = F.explode(let(F.col("shingles"), _unpacked)).alias("shingle")
+        held = crowd.join(self.sets, "node").select("leader", "node", shingle)
         owners = held.groupBy("leader", "shingle").agg(F.min("node").alias("node"), F.count("*").alias("owners"))
         private = owners.where("owners = 1").groupBy("leader", "node").agg(F.count("*").alias("private"))
 
@@ -183,13 +182,19 @@ class _Linker:
         def merge(rows: pa.Table) -> pa.Table:
             return merge_linked(rows, percent, min_agreement)
 
-        return seated.join(self.sets, "node").groupBy(*block).applyInArrow(merge, "label long, merged_into long")
+        with_sets = lookup_join(seated, self.sets, ["node"], "inner", spread_by=block)
+        return with_sets.groupBy(*block).applyInArrow(merge, "label long, merged_into long")
 
 
 def _in_role(rows: DataFrame, asks: bool, answers: bool) -> DataFrame:
     return rows.withColumns({"asks": F.lit(asks), "answers": F.lit(answers)})
 
 
+def _unpacked(shingles: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.length(shingles), F.lit(8))
+    return F.transform(starts, lambda start: F.xxhash64(F.substring(shingles, start, 8)))
+
+
 def _own(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
