@@ -12,6 +12,7 @@ from careledger.models.layers import Layers
 from careledger.models.operations import mart_ops_kpis
 from careledger.models.reconciliation import mart_revenue_reconciliation
 from careledger.operators.joins import named_in, stacked
+from careledger.operators.sieve import sift
 from careledger.runtime.threads import side_by_side
 from careledger.sources.warehouse import Snapshot, Transaction
 
@@ -109,8 +110,9 @@ class CurrentOpsMart:
         )
         old, new = pending.keep(self._consultations.rows_named_in(pending.before, changed)), live_rows(changed)
         touched = pending.keep(stacked(old, new, changed_orders).select("order_id").dropna().distinct())
-        # Consultations are bucketed by their own id, so this is the one lookup that may have to shuffle them.
-        linked = named_in(pending.read(self._consultations.table), touched, ["order_id"], ["consultation_id"])
+        # Consultations are bucketed by their own id, so those of an order are sifted out of one scan.
+        suspects, _ = sift(pending.read(self._consultations.table).dropna(subset="order_id"), touched, "order_id")
+        linked = named_in(pending.keep(suspects), touched, ["order_id"], ["consultation_id"])
         consultations, orders = side_by_side(
             pending.spark,
             lambda: pending.keep(linked.unionByName(new.where(F.isnull("order_id")))),
