@@ -65,6 +65,7 @@ def catch_up(job: IncrementalTable, data_dir: str, warehouse: Warehouse, batches
             work_off(known.where(F.col("delivery") == last_delivery), last_delivery, open_spans)
     if not last_delivery or not arrived.isEmpty():
         work_off(arrived, last_delivery + 1)
+    warehouse.publish_names()
     return job.rows(warehouse.snapshot())
 
 

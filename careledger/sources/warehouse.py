@@ -189,8 +189,7 @@ class Warehouse:
         tables = {name: asdict(table) for name, table in pending.tables.items()}
         commit = json.dumps({"tables": tables, "views": pending.views, "bookmarks": pending.bookmarks})
         self._commits.publish_text(_commit_name(number + 1), commit)
-        if self.database:
-            self.publish_names()
+        self.publish_names()
         self._remove_own_superseded_writes()
 
     def replace(self, name: str, rows: DataFrame, partition_column: str | None = None) -> DataFrame:
@@ -199,10 +198,12 @@ class Warehouse:
             return pending.replace(name, rows, partition_column)
 
     def publish_names(self) -> None:
-        """Point each name in the database at the latest commit. Every commit does; call it for a new catalog.
+        """Point each name in the database at the latest commit. Every commit does so, unless it is stopped.
 
         Each edition of a table is an external table, and the name is a view that switches between them in one step.
         """
+        if not self.database:
+            return
         spark, number = self.root.spark, self._latest_number()
         earlier, stored = (Snapshot(self.root, self._load(commit)) for commit in (number - 1, number))
         editions = self._editions(stored)

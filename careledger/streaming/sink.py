@@ -48,6 +48,7 @@ class StreamJob:
         if not warehouse.holds(self.table):
             with warehouse.transaction() as pending:
                 self.apply(pending, self.stream.sparkSession.createDataFrame([], self.stream.schema))
+        warehouse.publish_names()
         return warehouse.read(self.table)
 
     def _commit(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
