@@ -19,6 +19,9 @@ from careledger.runtime.scratch import materialize
 VALUE = "_value"
 WEIGHT = "_weight"
 
+# How finely values are banded on a logarithmic scale. It affects only speed.
+BANDS_PER_LOG_UNIT = 3
+
 
 def histogram(
     rows: DataFrame, keys: Sequence[str], value: Column, copies: Column | int = 1, **conditions: Column
@@ -88,6 +91,11 @@ def ranked_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cells.withColumns({"_through": F.sum(WEIGHT).over(so_far), "_size": F.sum(WEIGHT).over(whole)})
 
 
+def value_band() -> Column:
+    """A coarse band of a histogram's value. A percentile can be located among bands before values are sorted."""
+    return F.floor(F.signum(VALUE) * F.log1p(F.abs(VALUE)) * BANDS_PER_LOG_UNIT)
+
+
 def decides_percentile(fraction: float) -> Column:
     """Whether one of the ``ranked_cells`` holds a value between which the percentile interpolates."""
     position = _position(fraction)

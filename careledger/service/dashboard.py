@@ -7,9 +7,19 @@ from pyspark.sql import functions as F
 
 from careledger.functions.desk import resolved_hours
 from careledger.kpis.measures import counted_rows, median_and_p90, rate
-from careledger.operators.joins import lookup_join
-from careledger.operators.percentiles import VALUE, WEIGHT, histogram, read_percentiles
+from careledger.operators.joins import lookup_join, null_safe_lookup, stacked
+from careledger.operators.percentiles import (
+    VALUE,
+    WEIGHT,
+    decides_percentile,
+    histogram,
+    merge_cells,
+    ranked_cells,
+    read_percentiles,
+    value_band,
+)
 from careledger.operators.totals import in_trailing_windows
+from careledger.runtime.scratch import materialize
 
 CUBE_DIMENSIONS = ("consultation_month", "lifecycle_stage", "product_name")
 
@@ -22,6 +32,7 @@ def ops_kpi_cube(consultations: DataFrame, orders: DataFrame, dimensions: Sequen
 
     ``rolled_up`` has one bit per dimension that is summed over, the first dimension being the highest.
     Percentiles cannot be added up but histograms can, so the rows are read once, into the finest one.
+    Subtotals are built from its coarse bands, and get single durations only for the bands that hold a percentile.
     Where the mart would repeat a consultation for each row of its order, it is weighted instead.
     """
     of_order = [name for name in dimensions if name not in consultations.columns]
@@ -29,16 +40,19 @@ def ops_kpi_cube(consultations: DataFrame, orders: DataFrame, dimensions: Sequen
     rows = lookup_join(consultations, listings, ["order_id"], spread_by=["calendar_resolution_hours"])
     counts = counted_rows("total_consultations", "resolved_count", "stuck_count", "breached_count")
     sums = [F.sum(name).alias(name) for name in counts]
-    levels = [
-        [VALUE, *(name for bit, name in enumerate(dimensions) if kept >> bit & 1)]
-        for kept in range(2 ** len(dimensions))
-    ]
-    cells = (
-        histogram(rows, dimensions, resolved_hours(), F.coalesce("listings", F.lit(1)), **counts)
-        .groupingSets(levels, VALUE, *dimensions)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum(WEIGHT).alias(WEIGHT), *sums)
-    )
     keys, fractions = ["rolled_up", *dimensions], median_and_p90("hours")
+
+    def in_bands(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+        return cells.groupBy(*by, "band").agg(F.min(VALUE).alias(VALUE), F.sum(WEIGHT).alias(WEIGHT), *sums)
+
+    finest = histogram(rows, dimensions, resolved_hours(), F.coalesce("listings", F.lit(1)), **counts)
+    finest = materialize(finest.withColumn("band", value_band()), "durations")
+    bands = ranked_cells(in_bands(_at_every_level(in_bands(finest, dimensions), dimensions), keys), keys)
+    bands = materialize(bands.withColumn("decides", F.greatest(*map(decides_percentile, fractions.values()))), "bands")
+    durations = _at_every_level(finest.select(*dimensions, "band", VALUE, WEIGHT), dimensions)
+    deciding = bands.where("decides").select(*keys, "band")
+    exact = merge_cells(null_safe_lookup(durations, deciding, deciding.columns, "left_semi", [VALUE]), keys)
+    cells = stacked(bands.withColumn(WEIGHT, F.when(F.col("decides"), 0).otherwise(F.col(WEIGHT))), exact)
     return read_percentiles(cells, keys, fractions, *sums).select(
         *keys,
         *counts,
@@ -73,3 +87,10 @@ def customers_in_contact(sketches: DataFrame, days: int) -> DataFrame:
         .where(F.col("latest_day") == F.col("report_date"))
         .drop("latest_day")
     )
+
+
+def _at_every_level(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """List each cell under every value of ``rolled_up``, with null for the dimensions that it sums over."""
+    levelled = cells.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+    is_kept = {name: F.getbit("rolled_up", F.lit(bit)) == 0 for bit, name in enumerate(reversed(dimensions))}
+    return levelled.withColumns({name: F.when(kept, F.col(name)) for name, kept in is_kept.items()})

@@ -19,15 +19,13 @@ from careledger.operators.percentiles import (
     merge_cells,
     ranked_cells,
     read_percentiles,
+    value_band,
 )
 from careledger.operators.totals import IS_TOTAL, also_in_total, counts_with_total, in_trailing_windows
 from careledger.runtime.scratch import materialize
 
 CLOCKS = ("calendar", "business")
 
-# How finely durations are banded on a logarithmic scale. It affects only speed.
-BANDS_PER_LOG_HOUR = 3
-
 
 def business_resolution_hours(consultations: DataFrame, zone: str = rules.DESK_TIME_ZONE) -> DataFrame:
     """Each consultation's duration on the calendar and within the desk's opening hours."""
@@ -94,9 +92,8 @@ def rolling_resolution_sla(consultations: DataFrame, days: int) -> DataFrame:
     a window's percentile lies.
     """
     fraction = 0.9
-    band = F.floor(F.signum(VALUE) * F.log1p(F.abs(VALUE)) * BANDS_PER_LOG_HOUR)
     daily = histogram(_measured(consultations), ["resolution_date"], F.col("calendar_resolution_hours"))
-    daily = materialize(daily.withColumn("band", band), "daily-durations")
+    daily = materialize(daily.withColumn("band", value_band()), "daily-durations")
 
     window_days = F.sequence(F.date_sub("report_date", days - 1), "report_date")
     wanted = ranked_cells(_window_bands(daily, days), ["report_date"]).withColumn(
