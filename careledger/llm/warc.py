@@ -87,7 +87,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     A revisit has no payload until ``resolve_revisits``. A record that is stored twice comes twice.
 
     A damaged record has no payload either, and its problem is ``bad_length``, ``missing_segment``,
-    ``conflicting_segments``, ``bad_total_length``, ``bad_framing`` or ``bad_digest``.
+    ``conflicting_segments``, ``bad_total_length``, ``bad_framing`` or ``bad_digest``. Spark splits
+    uncompressed files, so there a record that holds a nested archive across a split also has a bad length.
     """
 
     def whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
