@@ -185,7 +185,7 @@ def delay_counts(known: DataFrame) -> DataFrame:
 
 
 def other_currency_share(known: DataFrame) -> float:
-    """The basis of the fourth factor. Before any is seen, one refund in a hundred is taken to be in another currency."""
+    """The basis of the fourth factor. Before any refund is seen, it is one in a hundred."""
     differs = F.col("currency") != F.col("priced_in")
     return known.agg((F.count_if(differs) + 1) / (F.count(differs) + 100)).first()[0]
 
