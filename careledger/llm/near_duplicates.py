@@ -23,6 +23,7 @@ from careledger.llm.columns import let, packed
 from careledger.llm.minhash import Similarity, buckets, merge_linked, sketch
 from careledger.operators.components import connected_components
 from careledger.operators.joins import counted_hot_keys, lookup_join, salted_join
+from careledger.operators.sieve import sift
 from careledger.runtime.scratch import materialize, scratch_folder
 
 # A block holds about so many shingles. Each text counts for some more, which also bounds the number of texts.
@@ -58,11 +59,11 @@ def drop_near_duplicates(
     counted = worded.groupBy("identity", (F.col("identity") == F.col("keeper")).alias("stays")).count()
     surplus = materialize(counted.where("NOT stays OR count > 1").drop("count"), "surplus")
 
-    rows = packed(docs, (), identity=_identity())
-    staying = lookup_join(rows, surplus, ["identity"], "left_anti")
+    suspects, cleared = sift(packed(docs, (), identity=_identity()), surplus, "identity")
+    staying = cleared.unionByName(lookup_join(suspects, surplus, ["identity"], "left_anti"))
     repeated_keepers = surplus.where("stays")
     if not repeated_keepers.isEmpty():
-        once = lookup_join(rows, repeated_keepers, ["identity"], "left_semi").dropDuplicates(["identity"])
+        once = lookup_join(suspects, repeated_keepers, ["identity"], "left_semi").dropDuplicates(["identity"])
         staying = staying.unionByName(once)
     return staying.select("row.*")
 
@@ -85,7 +86,8 @@ def _with_keepers(docs: DataFrame, similarity: Similarity, block_shingles: int)
 
         members = _neighbourhoods(nodes, similarity, keep)
         wanted = keep(nodes.join(members, "node", "left_semi").select("identity", "node"), "wanted")
-        candidates = lookup_join(texts, wanted, ["identity"], "inner").dropDuplicates(["node"])
+        suspects, _ = sift(texts, wanted, "identity")
+        candidates = lookup_join(suspects, wanted, ["identity"], "inner").dropDuplicates(["node"])
         sets = candidates.select("node", sketch(F.col("text"), similarity, with_shingles=True).alias("sketch"))
         sets = keep(sets.select("node", "sketch.signature", "sketch.shingles"), "sets")
         components = _Linker(sets, similarity, block_shingles, keep).components(members)
@@ -105,7 +107,8 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity, keep: Keep) -> Dat
     by_bucket = partial(salted_join, keys=["bucket"], how="inner", spread_by=["node"])
     hot = counted_hot_keys(shared, ["bucket"], "count")
     centrality = F.sum("count").over(Window.partitionBy("node"))
-    ranked = keep(by_bucket(banded, shared, hot_left=hot).withColumn("centrality", centrality), "ranked")
+    colliding, _ = sift(banded, shared, "bucket")
+    ranked = keep(by_bucket(colliding, shared, hot_left=hot).withColumn("centrality", centrality), "ranked")
     leaders = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).node.alias("leader"))
     led = by_bucket(ranked, leaders, hot_left=hot)
     return keep(led.select("leader", "node", "n_shingles", "centrality").distinct(), "members")
