@@ -87,7 +87,7 @@ def _with_keepers(docs: DataFrame, similarity: Similarity, block_shingles: int)
         members = _neighbourhoods(nodes, similarity, keep)
         wanted = keep(nodes.join(members, "node", "left_semi").select("identity", "node"), "wanted")
         suspects, _ = sift(texts, wanted, "identity")
-        candidates = lookup_join(suspects, wanted, ["identity"], "inner").dropDuplicates(["node"])
+        candidates = suspects.dropDuplicates(["identity"]).join(wanted, "identity")
         sets = candidates.select("node", sketch(F.col("text"), similarity, with_shingles=True).alias("sketch"))
         sets = keep(sets.select("node", "sketch.signature", "sketch.shingles"), "sets")
         components = _Linker(sets, similarity, block_shingles, keep).components(members)
@@ -135,10 +135,13 @@ class _Linker:
         members = lookup_join(members, blocks, ["leader"], "inner", ["node"])
         block = F.explode(F.when(F.col("node") == F.col("leader"), _every("blocks")).otherwise(F.array(_own("blocks"))))
         seated = members.withColumn("block", block).withColumn("label", F.col("node"))
+        seated = lookup_join(seated, self.sets, ["node"], "inner", spread_by=["block"])
         components = connected_components(self._links(_in_role(seated, asks=True, answers=True), "leader", "block"))
         if blocks.where("blocks > 1").isEmpty():
             return components
         crowd = self.keep(_labelled(members.where("blocks > 1").drop("blocks"), components), "crowd")
+        their_sets, _ = sift(self.sets, crowd, "node")
+        crowd = self.keep(crowd.join(their_sets, "node"), "crowd-sets")
         return connected_components(components.union(self._links_between_blocks(crowd)))
 
     def _links_between_blocks(self, crowd: DataFrame) -> DataFrame:
@@ -168,7 +171,7 @@ class _Linker:
         outsiders = lookup_join(crowd, largest, ["leader", "label"], "left_anti", ["node"])
 
         shingle = F.explode(let(F.col("shingles"), _unpacked)).alias("shingle")
-        held = crowd.join(self.sets, "node").select("leader", "node", shingle)
+        held = crowd.select("leader", "node", shingle)
         owners = held.groupBy("leader", "shingle").agg(F.min("node").alias("node"), F.count("*").alias("owners"))
         private = owners.where("owners = 1").groupBy("leader", "node").agg(F.count("*").alias("private"))
 
@@ -185,8 +188,7 @@ class _Linker:
         def merge(rows: pa.Table) -> pa.Table:
             return merge_linked(rows, percent, min_agreement)
 
-        with_sets = lookup_join(seated, self.sets, ["node"], "inner", spread_by=block)
-        return with_sets.groupBy(*block).applyInArrow(merge, "label long, merged_into long")
+        return seated.groupBy(*block).applyInArrow(merge, "label long, merged_into long")
 
 
 def _in_role(rows: DataFrame, asks: bool, answers: bool) -> DataFrame:
