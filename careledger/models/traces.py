@@ -199,7 +199,8 @@ def join_consultation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_consultations_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consultation with the order id that it names and the order found under that id."""
     orders = _of_orders(spark, data_dir, *operations.ORDER_COLUMNS)
-    return operations.join_order_facts(_of_consultations(spark, data_dir, "order_id"), orders)
+    joined = operations.join_order_facts(_of_consultations(spark, data_dir, "order_id"), orders)
+    return joined.drop("order_consultation_count")
 
 
 def is_repeat_contact_order(spark: SparkSession, data_dir: str) -> DataFrame:
