@@ -50,6 +50,7 @@ def find_leaks(
     be edited. A leak gives the fewest ``edits`` and the code points from ``start`` to ``end`` of the first passage
     that needs no more. A null or empty text has no leaks, and repeated rows have the same. Repeated items count
     once. Items of fewer than ``min_item_words`` words, or none, would be found everywhere and are no evidence.
+    Ids of either table may be null, and either may be empty. An input column ``leaks`` is replaced.
 
     A benchmark of one block is searched without a shuffle. A larger one takes a scan per block and one join.
     """

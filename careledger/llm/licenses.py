@@ -47,7 +47,7 @@ def scan_licenses(
     each family; of equally close ones the longer wins, then the later label.
 
     Whole texts are read, with A-Z in lower case. A null or empty text has no words and empty lists. Rows are
-    scanned one by one, even where ids repeat or are null.
+    scanned one by one, even where ids repeat or are null. Other columns are ignored. An empty table stays empty.
     """
     template_words = [_words(template.text) for template in templates]
     if not 0 < percent <= 100 or not templates or not all(0 < len(words) <= stride for words in template_words):

@@ -49,7 +49,8 @@ def plan_mix(
     excess goes to the others by weight. Null is a source like any other. A source without a weight or without
     tokens has the rate 0, and repeated weights add up.
 
-    One draw can miss a small source's target widely. So of ``seeds`` draws, each source uses the nearest.
+    One draw can miss a small source's target widely. So of ``seeds`` draws, each source uses the nearest,
+    and of equally near ones the first. No documents give an empty plan.
     """
     if budget < 0 or max_repeats <= 0 or seeds < 1:
         raise ValueError("A mix needs a budget of 0 or more, positive repeats and at least one seed")
@@ -73,7 +74,8 @@ def count_copies(docs: DataFrame, plan: DataFrame, key: Column | None = None) ->
     """Add how many ``copies`` of each document the mix takes, and the ``PLAN_COLUMNS`` of its source.
 
     ``key`` must be that of the plan. Rows with equal keys, such as repeated rows, fare alike. Null and empty
-    texts are drawn like any other. A source that the plan lacks gets no copies.
+    texts are drawn like any other, and a long one is never cut. A source that the plan lacks gets no copies.
+    An empty table stays empty. Input columns named like the added ones are replaced.
     """
     keyed = packed(docs, (*PLAN_COLUMNS, "copies"), source=F.col("source"), key=_or_default(key))
     planned = null_safe_lookup(keyed, plan, ["source"], spread_by=["key"])

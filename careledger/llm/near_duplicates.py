@@ -43,7 +43,8 @@ def label_near_duplicates(
 
     A component is named by the smallest id that links reach, and the rows with that id are kept. A text
     that is null or has no words is linked with nothing. Rows are linked by their texts alone, even where
-    ids repeat or are null; a component in which no row has an id is named null.
+    ids repeat or are null; a component in which no row has an id is named null. Texts of any length are
+    compared whole, and a pair right at the limit is linked. Other columns are ignored. An empty table stays empty.
     """
     rows = _with_keepers(docs, similarity, block_shingles)
     doc_id, component_id = F.col("identity.doc_id"), F.col("keeper.doc_id")
@@ -54,7 +55,11 @@ def label_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
-    """Exactly one row of each component, with the smallest id, and all rows without words. Columns are unchanged."""
+    """Exactly one row of each component of ``label_near_duplicates``, and all rows without words.
+
+    The smallest id stays, null last; a hash of the text breaks ties, and of repeated rows one is left.
+    Columns are unchanged, whatever their names.
+    """
     worded = _with_keepers(docs, similarity, block_shingles).where("n_shingles > 0")
     counted = worded.groupBy("identity", (F.col("identity") == F.col("keeper")).alias("stays")).count()
     surplus = materialize(counted.where("NOT stays OR count > 1").drop("count"), "surplus")

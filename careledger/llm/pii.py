@@ -134,7 +134,9 @@ def pseudonymise(docs: DataFrame, secret: str, kinds: Sequence[Kind] = KINDS) ->
     """Replace the personal data in each whole ``text``, and add ``pii``, the kinds of the replaced values in order.
 
     Look-alikes that fail validation and all other text stay as they are. A null text stays null and an empty
-    one empty, both with no kinds. Rows are rewritten one by one, so repeated rows stay equal.
+    one empty, both with no kinds. Rows are rewritten one by one, so ids may be null and repeated rows stay
+    equal. Of two kinds that match at one place, the earlier wins. An empty table stays empty. An input column
+    ``pii`` is replaced.
     """
     return _rewrite(docs, Permutation(secret), kinds)
 

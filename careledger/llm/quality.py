@@ -78,7 +78,9 @@ def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]
     """Add ``rejected_by``, the first of the rules to reject a document, ``kept``, and the signals in ``report``.
 
     Reported signals are computed for every document, and the rules reuse them. Each row is judged by
-    its whole text alone, so repeated rows get equal verdicts. A null text is an empty one, with no words.
+    its whole text alone, however long, so ids may be null and repeated rows get equal verdicts. A null text
+    is an empty one, with no words. A share right at its limit passes. An empty table stays empty. Input
+    columns named like the added ones are replaced.
     """
 
     def verdict(known: Column) -> Column:

@@ -82,7 +82,11 @@ def shard_assignments(spark: SparkSession, data_dir: str, shards: int = SHARDS)
 def archived_pages(
     spark: SparkSession, data_dir: str, archive: str | None = None, segment_bytes: int = 16_384
 ) -> DataFrame:
-    """Write the pages as web archives, read those back, and list what each page's record holds."""
+    """Write the pages as web archives, read those back, and list what each page's record holds.
+
+    The archives are kept in the new folder ``archive`` if one is named. Longer pages than ``segment_bytes`` are
+    stored in segments.
+    """
     archive = archive or f"{scratch_folder(spark, 'archive').path}/pages"
     warc.write_warc(read_pages(spark, data_dir), archive, segment_bytes=segment_bytes)
     records = warc.read_warc(spark, archive).withColumn("payload_bytes", F.length("payload").cast("long"))

@@ -82,7 +82,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -
 
     They are ordered by start, then as their rules are. A rule's matches are the leftmost that do not overlap,
     of which those that fail its checks are dropped; those of different rules may overlap. Each row's whole text
-    is scanned by itself, so repeated rows get equal spans. A null or empty text has none.
+    is scanned by itself, so ids may be null and repeated rows get equal spans. A null or empty text has none.
+    An empty table stays empty. An input column ``secrets`` is replaced.
     """
 
     @F.arrow_udf(SPANS)

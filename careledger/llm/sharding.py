@@ -57,7 +57,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", then_by: Se
     Slots follow a hash of the key. So a shard is shuffled for training, in an order that no partitioning changes,
     and it can be cut into even stretches that are numbered side by side. A stretch that one key overfills is cut
     further. Rows with the same key, or none, take consecutive slots of one shard, ordered by the ``then_by``
-    columns. The text is carried but never looked at.
+    columns. A text, be it null, empty or long, is carried but never looked at. An empty table stays empty.
+    Input columns named like the added ones are replaced.
     """
     stretches = -(-STRETCHES_PER_PARTITION * shuffle_partitions(rows.sparkSession) // shards)
     placed = packed(

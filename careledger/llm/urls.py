@@ -50,7 +50,8 @@ def judge_urls(
 
     A URL that no rule fits is blocked if its probability is above ``block_above``, so a tie is allowed. Without a
     ``model``, one is fitted to all URLs that the rules decide. Whole URLs are scored, a null one as the empty
-    string, and repeated rows get equal verdicts.
+    string, and repeated rows get equal verdicts. No other column is read, and those named like the added ones
+    are replaced. An empty table stays empty.
     """
     ruled = apply_rules(pages, rules)
     model = model or fit_url_model(ruled.select("url", (F.col("verdict") == BLOCK).alias("is_rejected")))
