@@ -2,6 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its result
 is written as Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor repeats no earlier stage.
+Every stage reads whole texts, passes on further columns of any name, and turns no documents into none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,36 @@ from careledger.runtime.scratch import materialize, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects."""
+    """Drop the documents that a quality rule rejects, null and empty texts among them. Repeated rows fare alike."""
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    """Keep one document of each group whose five-word shingles are at least 80% alike.
+
+    The smallest id stays, null last, and of repeated rows one. Texts without words are in no group and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null and empty texts stay, and repeated rows fare alike."""
     return decontaminate(docs, read_benchmark(spark, sf_dir))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents until each source has its share of the words."""
+    """Repeat and thin the documents until each source has its share of the words.
+
+    Null is the last source. Null and empty texts count no words, and rows with the same id are drawn alike.
+    """
     return mix_sources(docs, plan_mix(docs, weights_in_turn(docs, SOURCE_WEIGHTS)))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's shard and its slot there."""
+    """Add each row's ``shard`` and its ``slot`` there, in place of any columns of those names.
+
+    Rows with the same id, or none, take consecutive slots of one shard. The text plays no part.
+    """
     return assign_shards(docs, SHARDS)
 
 
