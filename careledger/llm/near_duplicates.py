@@ -1,12 +1,13 @@
 """Near-duplicate detection with MinHash, for groups of copies of any size.
 
 1. Every text is sketched, and texts with equal shingle sets become one node.
-2. Nodes that share a band are candidates. Each bucket follows its most central node, and all buckets with
-   the same leader form one neighbourhood, so a text travels once per leader instead of once per band.
+2. Nodes that share a band are candidates. A bucket's head is its most central node, and its leader the most
+   central head that this node has. All buckets with the same leader form one neighbourhood, so a text travels
+   about once instead of once per band.
 3. A neighbourhood is cut into blocks that fit a task, each with the leader. Links are tested on the
    signatures and confirmed on the full sets. A block returns only enough links to join its groups.
-4. Where there were several blocks, the members outside the largest group are also tested against the other
-   blocks, unless the shingles that they share with nobody already rule a link out.
+4. Where there were several blocks, the members outside the largest group get a second test: against those
+   with whom they share a rare shingle, and against those small enough to be linked without one.
 5. Large-star and small-star steps turn the links into components.
 
 No bucket is capped and no pairs are listed.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from careledger.llm.columns import let, packed
 from careledger.llm.minhash import Similarity, buckets, merge_linked, sketch
 from careledger.operators.components import connected_components
-from careledger.operators.joins import counted_hot_keys, lookup_join, salted_join
+from careledger.operators.joins import counted_hot_keys, lookup_join, salted_join, stacked
 from careledger.operators.sieve import sift
 from careledger.runtime.scratch import materialize, scratch_folder
 
@@ -30,7 +31,10 @@ from careledger.runtime.scratch import materialize, scratch_folder
 BLOCK_SHINGLES = 1_000_000
 SHINGLES_PER_TEXT = 1000
 
-# Members of a crowded neighbourhood are looked up by size, in classes that are this factor apart.
+# In a neighbourhood of several blocks, a shingle is rare if no more than this share of the members, or one, has it.
+RARE_SHARE = 0.02
+
+# Its members are also looked up by size, in classes that are this factor apart.
 SIZE_CLASS_RATIO = 1.02
 
 Keep = Callable[[DataFrame, str], DataFrame]
@@ -114,9 +118,11 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity, keep: Keep) -> Dat
     centrality = F.sum("count").over(Window.partitionBy("node"))
     colliding, _ = sift(banded, shared, "bucket")
     ranked = keep(by_bucket(colliding, shared, hot_left=hot).withColumn("centrality", centrality), "ranked")
-    leaders = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).node.alias("leader"))
-    led = by_bucket(ranked, leaders, hot_left=hot)
-    return keep(led.select("leader", "node", "n_shingles", "centrality").distinct(), "members")
+    standing = F.struct("centrality", "node")
+    heads = ranked.groupBy("bucket").agg(F.max(standing).alias("head"))
+    headed = keep(by_bucket(ranked, heads, hot_left=hot).drop("bucket", "count").distinct(), "headed")
+    leaders = headed.groupBy(standing).agg(F.max("head").node).toDF("head", "leader")
+    return keep(lookup_join(headed, leaders, ["head"], "inner", ["node"]).drop("head").distinct(), "members")
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -136,7 +142,8 @@ class _Linker:
 
     def components(self, members: DataFrame) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
-        blocks = self.keep(members.groupBy("leader").agg(self.blocks_needed.alias("blocks")), "blocks")
+        sizes = [self.blocks_needed.alias("blocks"), F.count("*").alias("members")]
+        blocks = self.keep(members.groupBy("leader").agg(*sizes), "blocks")
         members = lookup_join(members, blocks, ["leader"], "inner", ["node"])
         block = F.explode(F.when(F.col("node") == F.col("leader"), _every("blocks")).otherwise(F.array(_own("blocks"))))
         seated = members.withColumn("block", block).withColumn("label", F.col("node"))
@@ -145,14 +152,15 @@ class _Linker:
         if blocks.where("blocks > 1").isEmpty():
             return components
         crowd = self.keep(_labelled(members.where("blocks > 1").drop("blocks"), components), "crowd")
-        their_sets, _ = sift(self.sets, crowd, "node")
-        crowd = self.keep(crowd.join(their_sets, "node"), "crowd-sets")
         return connected_components(components.union(self._links_between_blocks(crowd)))
 
     def _links_between_blocks(self, crowd: DataFrame) -> DataFrame:
-        cell = ["leader", "size_class"]
-        hosts = crowd.withColumn("size_class", _size_class(F.col("n_shingles")))
-        guests = self.keep(self._outsiders_by_size_class(crowd), "guests")
+        """Test each cell's guests against its hosts, on a grid of blocks where there are many."""
+        cell, sets = ["leader", "cell"], self.keep(sift(self.sets, crowd, "node")[0], "crowd-sets")
+        stakes = self._rare_shingles(crowd, sets)
+        by_shingle = crowd.join(stakes.where("owners > 1").select("node", *cell), ["leader", "node"])
+        hosts = crowd.withColumn("cell", _size_class(F.col("n_shingles"))).unionByName(by_shingle)
+        guests = self.keep(self._guests(crowd, stakes), "guests")
         host_blocks = hosts.groupBy(*cell).agg(self.blocks_needed.alias("host_blocks"))
         guest_blocks = guests.groupBy(*cell).agg(self.blocks_needed.alias("guest_blocks"))
         grids = self.keep(host_blocks.join(guest_blocks, cell), "grids")
@@ -163,29 +171,42 @@ class _Linker:
 
         asking = _in_role(seated(guests, "guest_blocks", "host_blocks"), asks=True, answers=False)
         answering = _in_role(seated(hosts, "host_blocks", "guest_blocks"), asks=False, answers=True)
-        return self._links(asking.unionByName(answering), *cell, "guest_blocks", "host_blocks")
+        everyone = asking.unionByName(answering).join(sets, "node")
+        return self._links(everyone, *cell, "guest_blocks", "host_blocks")
+
+    def _rare_shingles(self, crowd: DataFrame, sets: DataFrame) -> DataFrame:
+        """How many rare shingles each member has in each ``cell``. Shingles with the same ``owners`` form one."""
+        held = crowd.join(sets, "node").withColumn("shingle", F.explode(let(F.col("shingles"), _within_neighbourhood)))
+        owned = held.groupBy("shingle", "members").agg(
+            F.count("*").alias("owners"), F.bit_xor(F.xxhash64("node")).alias("cell")
+        )
+        rare = self.keep(owned.where(F.col("owners") <= F.ceil(F.col("members") * RARE_SHARE)).drop("members"), "rare")
+        suspects, _ = sift(held.select("leader", "node", "shingle"), rare, "shingle")
+        stakes = lookup_join(suspects, rare, ["shingle"], "inner", ["node"]).groupBy("leader", "node", "owners", "cell")
+        return self.keep(stakes.count(), "stakes")
 
-    def _outsiders_by_size_class(self, crowd: DataFrame) -> DataFrame:
-        """The members outside their neighbourhood's largest group, once for each size class that may hold a partner.
+    def _guests(self, crowd: DataFrame, stakes: DataFrame) -> DataFrame:
+        """The members outside their neighbourhood's largest group, once for each cell that may hold a partner.
 
-        A link needs an overlap of t / (1 + t) of both sizes together, and only shared shingles can overlap.
-        That bounds the partner's size. It leaves no class at all to texts that merely quote the same passage.
+        A link needs an overlap of t / (1 + t) of both sizes together. So the more of a member's shingles a partner
+        lacks, the smaller it must be. The cells of the rare shingles are visited from the rarest on, until no size
+        is left for a partner who is in none of them. If sizes are left after all of them, their classes are visited.
         """
+        member, percent, size = ["leader", "node"], self.similarity.percent, F.col("n_shingles")
+        least = F.ceil(size * percent / 100)
+        most = F.floor((size - F.coalesce("lacked", F.lit(0))) * (100 + percent) / percent) - size
+
         groups = crowd.groupBy("leader", "label").count().groupBy("leader")
         largest = self.keep(groups.agg(F.max(F.struct("count", "label")).label.alias("label")), "largest")
         outsiders = lookup_join(crowd, largest, ["leader", "label"], "left_anti", ["node"])
 
-        shingle = F.explode(let(F.col("shingles"), _unpacked)).alias("shingle")
-        held = crowd.select("leader", "node", shingle)
-        owners = held.groupBy("leader", "shingle").agg(F.min("node").alias("node"), F.count("*").alias("owners"))
-        private = owners.where("owners = 1").groupBy("leader", "node").agg(F.count("*").alias("private"))
-
-        percent, size = self.similarity.percent, F.col("n_shingles")
-        least = F.ceil(size * percent / 100)
-        most = F.floor((size - F.coalesce("private", F.lit(0))) * (100 + percent) / percent) - size
-        hopeful = outsiders.join(private, ["leader", "node"], "left").where(least <= most)
-        classes = F.sequence(_size_class(least), _size_class(most))
-        return hopeful.select(*crowd.columns, F.explode(classes).alias("size_class"))
+        rarer = Window.partitionBy(*member).orderBy("owners", "cell").rowsBetween(Window.unboundedPreceding, -1)
+        in_turn = stakes.withColumn("lacked", F.sum("count").over(rarer)).where("owners > 1")
+        by_shingle = outsiders.join(in_turn, member).where(least <= most)
+        beyond = outsiders.join(stakes.groupBy(*member).agg(F.sum("count").alias("lacked")), member, "left")
+        classes = F.explode(F.sequence(_size_class(least), _size_class(most)))
+        by_size = beyond.where(least <= most).withColumn("cell", classes)
+        return stacked(by_shingle, by_size).select(*crowd.columns, "cell")
 
     def _links(self, seated: DataFrame, *block: str) -> DataFrame:
         percent, min_agreement = self.similarity.percent, self.similarity.min_agreement
@@ -200,9 +221,10 @@ def _in_role(rows: DataFrame, asks: bool, answers: bool) -> DataFrame:
     return rows.withColumns({"asks": F.lit(asks), "answers": F.lit(answers)})
 
 
-def _unpacked(shingles: Column) -> Column:
+def _within_neighbourhood(shingles: Column) -> Column:
+    """A packed set as an array of keys that differ from leader to leader."""
     starts = F.sequence(F.lit(1), F.length(shingles), F.lit(8))
-    return F.transform(starts, lambda start: F.xxhash64(F.substring(shingles, start, 8)))
+    return F.transform(starts, lambda start: F.xxhash64("leader", F.substring(shingles, start, 8)))
 
 
 def _own(blocks: str) -> Column:

@@ -74,6 +74,19 @@ def test_no_link_is_lost_where_a_group_is_cut_into_blocks(spark, at_scale):
     assert labelled(spark, rows, CLOSE, block_shingles=15_000) == by_all_pairs(rows, CLOSE)
 
 
+def test_stragglers_find_the_one_copy_that_bridges_to_the_group(spark):
+    def changed(*edits):
+        return " ".join(dict(edits).get(place, word) for place, word in enumerate(prose(8, 100).split()))
+
+    # Two changed words keep a link and three break it. Each straggler has the two of its bridge and two more.
+    bridges = [[(5 + number % 20, f"a{number}"), (30, f"b{number}")] for number in range(60)]
+    stragglers = [[*edits, (50, f"c{number}"), (70, f"d{number}")] for number, edits in enumerate(bridges)]
+    rows = list(enumerate(changed(*edits) for edits in [[], *bridges[:50], *stragglers]))
+    expected = by_all_pairs(rows, CLOSE)
+    assert labelled(spark, rows, CLOSE, block_shingles=3000) == expected
+    assert sum(component == 0 for _, _, component, _ in expected) == 101
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(6, 100), prose(7, 100)
     rows = [(3, text), (2, f"{text} end"), (2, f"{text} end"), (None, text), (None, other), (None, other)]
