@@ -23,6 +23,30 @@ DAY_RADICES = [17, 4297]
 _BEFORE = r"(?<![A-Za-z0-9])(?<!\d\.)"
 _AFTER = r"(?!(?!T\d\d:)[A-Za-z0-9]|\.\d)"
 
+# The letters of an email address: ASCII and the accented Latin ones.
+_LATIN = r"A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\u024F"
+
+# The countries whose IBANs have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -34,7 +58,7 @@ class Kind:
 
 
 def _email(value: Column, permutation: Permutation) -> Column:
-    """The top-level domain stays."""
+    """The top-level domain and the accented letters stay."""
     name = permutation.of_characters(F.regexp_replace(value, r"\.[A-Za-z]++$", ""), "email")
     return F.concat_ws(".", name, F.substring_index(value, ".", -1))
 
@@ -56,6 +80,16 @@ def _card(value: Column, permutation: Permutation) -> Column:
     return _in_same_layout(value, renumber)
 
 
+def _iban_pattern() -> str:
+    """The country's length is tried first, so that a following ``BIC`` or amount is not taken for a part of it."""
+    sized = [
+        rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ]
+    any_length = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(sized)}|{any_length})"
+
+
 def _iban(value: Column, permutation: Permutation) -> Column:
     """The country stays, and the check digits are computed anew modulo 97."""
 
@@ -120,8 +154,12 @@ def _date(value: Column, permutation: Permutation) -> Column:
 
 
 KINDS = (
-    Kind("email", r"(?<![._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
+    Kind(
+        "email",
+        rf"(?<![{_LATIN}._%+-])[{_LATIN}0-9._%+-]++@(?:[{_LATIN}0-9-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}",
+        _email,
+    ),
+    Kind("iban", _iban_pattern(), _iban),
     Kind("card", r"[2-6]\d{12,18}|\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     Kind("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}", _phone),

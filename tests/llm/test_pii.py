@@ -61,6 +61,18 @@ def test_equal_values_stay_linked_across_spellings(pseudonyms):
     assert (pseudonyms["29.02.2024"], pseudonyms["02/29/2024"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
 
 
+def test_an_iban_ends_at_its_length_and_an_address_includes_its_accents(spark):
+    iban, address = "AT61 1904 3002 3457 3201", "jörg.müller@bücher.example"
+    texts = [iban, f"{iban} BIC", f"{iban} 1000 EUR", address]
+    hidden = pii.pseudonymise(documents(spark, enumerate(texts)), "secret").collect()
+    assert [row.pii for row in hidden] == [["iban"]] * 3 + [["email"]]
+    alone, *followed, other_address = (row.text for row in hidden)
+    assert alone != iban and followed == [f"{alone} BIC", f"{alone} 1000 EUR"]
+    assert shape(other_address) == shape(address) and not re.search("jörg|müller|bücher", other_address)
+    restored = pii.reidentify(documents(spark, [(None, row.text) for row in hidden]), "secret")
+    assert [row.text for row in restored.collect()] == texts
+
+
 def test_the_network_is_a_permutation_that_depends_on_the_secret(spark):
     digits = F.array(F.col("id") % 7, F.col("id") % 10, F.col("id") % 13)
     images = [Permutation(secret).of_digits(digits, F.lit([7, 10, 13]), "test") for secret in ("one", "other")]
