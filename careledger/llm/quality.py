@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.llm.blocklist import learn_blocklist
 from careledger.llm.columns import first_case, let, text_or_empty
-from careledger.llm.signals import SIGNALS
+from careledger.llm.signals import INSULTS, SIGNALS, listed_words
 
 SAMPLE_ROWS = 1000
 
@@ -47,9 +48,19 @@ def share_above(name: str, part: str, whole: str, percent: float, at_least: int
     return Rule(name, rejects)
 
 
+def abusive(blocklist: Sequence[str] = ()) -> Rule:
+    """Reject when two words or more, and over one in a hundred, are ``INSULTS`` or on a lower-case ``blocklist``."""
+
+    def rejects(signal: Signal) -> Column:
+        found = listed_words(text_or_empty(), sorted({*INSULTS, *blocklist})).cast("long")
+        return let(found, lambda count: (count >= 2) & (100 * count > signal("n_words")))
+
+    return Rule("abusive", rejects)
+
+
 TOO_SHORT = Rule("too_short", lambda signal: signal("n_words") < 20)
 REPETITIVE = share_above("repetitive", "n_repeat_words", "n_words", 30)
-DEFAULT_RULES = (
+JUNK_RULES = (
     TOO_SHORT,
     REPETITIVE,
     Rule("odd_word_length", lambda signal: ~F.try_divide(signal("word_chars"), signal("n_words")).between(3, 12)),
@@ -57,8 +68,13 @@ DEFAULT_RULES = (
     share_above("duplicate_lines", "n_dup_lines", "n_lines", 30, at_least=3),
     share_above("shouting", "n_capitals", "word_chars", 40),
     share_above("digits", "n_digits", "word_chars", 50),
-    share_above("abusive", "n_insults", "n_words", 1, at_least=2),
 )
+DEFAULT_RULES = (*JUNK_RULES, abusive())
+
+
+def rules_for(docs: DataFrame, labels: DataFrame | None) -> tuple[Rule, ...]:
+    """The ``DEFAULT_RULES``, with the abusive words that ``learn_blocklist`` finds if there are ``labels``."""
+    return DEFAULT_RULES if labels is None else (*JUNK_RULES, abusive(learn_blocklist(docs, labels)))
 
 
 def judge_quality(

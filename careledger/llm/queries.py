@@ -9,7 +9,7 @@ from careledger.llm import decontamination, licenses, mixing, pii, quality, secr
 from careledger.llm.columns import occurrences, text_or_empty, word_count
 from careledger.llm.minhash import Similarity
 from careledger.llm.near_duplicates import label_near_duplicates
-from careledger.llm.tables import read_benchmark, read_documents, read_pages
+from careledger.llm.tables import read_benchmark, read_documents, read_labels, read_pages
 from careledger.runtime.scratch import materialize, scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -31,7 +31,8 @@ TRIAL_SECRET = "for trials only"
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document and say whether the quality rules keep it."""
     signals = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality.judge_quality(read_documents(spark, data_dir), report=signals)
+    docs = read_documents(spark, data_dir)
+    judged = quality.judge_quality(docs, quality.rules_for(docs, read_labels(spark, data_dir)), signals)
     base_failed = quality.TOO_SHORT.rejects(F.col) | quality.REPETITIVE.rejects(F.col)
     return judged.select("doc_id", *signals, base_failed.alias("base_failed"), "kept")
 

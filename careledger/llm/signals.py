@@ -1,6 +1,6 @@
 """Counts that tell prose from junk, each as a Spark expression of a text that is not null."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from careledger.llm.columns import BLANK, WORD, let, matches_of, total, word_cou
 
 REPEAT_WINDOW = 8
 
-# Common English insults. A corpus in other languages needs a list of its own.
+# Common English insults. ``learn_blocklist`` finds those of other languages in labelled documents.
 INSULTS = (
     "clown", "cretin", "disgusting", "dumb", "idiot", "imbecile", "jerk", "loser", "moron", "pathetic", "scum",
     "stupid", "trash", "worthless",
@@ -21,6 +21,16 @@ def characters_in(text: Column, character_class: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
 
 
+def letter_runs(text: Column) -> Column:
+    """A text's runs of letters, in lower case."""
+    return matches_of(F.lower(text), r"\p{L}+")
+
+
+def listed_words(text: Column, words: Sequence[str]) -> Column:
+    """How many of a text's ``letter_runs`` are among ``words``."""
+    return F.size(F.filter(letter_runs(text), lambda run: run.isin(*words)))
+
+
 def filled_lines(text: Column) -> Column:
     """The lines that hold a word."""
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANK}]"))
@@ -74,5 +84,4 @@ SIGNALS: dict[str, Callable[[Column], Column]] = {
     "n_lines": lambda text: F.size(filled_lines(text)),
     "n_dup_lines": duplicate_lines,
     "n_repeat_words": repeated_words,
-    "n_insults": lambda text: F.regexp_count(text, F.lit(rf"(?<!\p{{L}})(?i:{'|'.join(INSULTS)})(?!\p{{L}})")),
 }

@@ -2,12 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careledger.runtime.folders import Folder
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts to train on, with at least ``doc_id``, ``text`` and ``source``."""
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """Whether some of the documents are ``toxic``, by ``doc_id``; None if the folder has no labels."""
+    if not Folder(spark, data_dir).holds("labels.parquet"):
+        return None
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawled web pages, with ``page_id``, ``url`` and ``html``."""
     return spark.read.parquet(f"{data_dir}/pages.parquet")
