@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from careledger.llm.decontamination import decontaminate
 from careledger.llm.mixing import mix_sources, plan_mix, weights_in_turn
 from careledger.llm.near_duplicates import drop_near_duplicates
-from careledger.llm.quality import drop_low_quality
+from careledger.llm.quality import drop_low_quality, rules_for
 from careledger.llm.queries import SHARDS, SOURCE_WEIGHTS
 from careledger.llm.sharding import assign_shards
-from careledger.llm.tables import read_benchmark, read_documents
+from careledger.llm.tables import read_benchmark, read_documents, read_labels
 from careledger.runtime.scratch import materialize, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, null and empty texts among them. Repeated rows fare alike."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, rules_for(docs, read_labels(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
