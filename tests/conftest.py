@@ -17,7 +17,7 @@ pytest.register_assert_rewrite("tests.compare")
 
 def sample_dir(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample sets sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
