@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careledger.llm.blocklist import learn_blocklist
-from careledger.llm.columns import first_case, let, text_or_empty
-from careledger.llm.signals import INSULTS, SIGNALS, listed_words
+from careledger.llm.columns import WORD, first_case, let, matches_of, text_or_empty
+from careledger.llm.signals import INSULTS, SIGNALS, Text, listed_words
 
 SAMPLE_ROWS = 1000
 
@@ -87,7 +87,7 @@ def judge_quality(
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with their columns unchanged."""
     ordered = order_rules(rules, profile_rules(docs, rules))
-    return docs.where(let(_measured(()), lambda known: _first_rejection(ordered, _lookup(known, ()))).isNull())
+    return docs.where(_with_signals((), lambda signal: _first_rejection(ordered, signal)).isNull())
 
 
 def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] = ()) -> DataFrame:
@@ -99,11 +99,10 @@ def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]
     columns named like the added ones are replaced.
     """
 
-    def verdict(known: Column) -> Column:
-        signal = _lookup(known, report)
+    def verdict(signal: Signal) -> Column:
         return F.struct(*[signal(name).alias(name) for name in report], _first_rejection(rules, signal).alias("rule"))
 
-    judged = docs.withColumn("kept", let(_measured(report), verdict))
+    judged = docs.withColumn("kept", _with_signals(report, verdict))
     reported = {name: F.col("kept")[name] for name in report}
     return judged.withColumns({**reported, "rejected_by": F.col("kept").rule, "kept": F.col("kept").rule.isNull()})
 
@@ -116,8 +115,7 @@ def profile_rules(
     The executors read their clock between the rules, so the times hold no scheduling or scanning.
     """
 
-    def trial(known: Column) -> Column:
-        signal = _lookup(known, report)
+    def trial(signal: Signal) -> Column:
         return F.array(
             *[
                 F.struct(_clock().alias("began"), rule.rejects(signal).alias("rejects"), _clock().alias("ended"))
@@ -130,7 +128,7 @@ def profile_rules(
     sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
     trials = F.col("trials")
     times = [F.sum(trials[at].ended - trials[at].began) for at in range(len(rules))]
-    outcomes = sample.select(let(_measured(report), trial).alias("trials")).groupBy(trials.rejects)
+    outcomes = sample.select(_with_signals(report, trial).alias("trials")).groupBy(trials.rejects)
     names = [rule.name for rule in rules]
     return [
         Outcome(frozenset(name for name, rejects in zip(names, verdicts) if rejects), count, dict(zip(names, spent)))
@@ -161,21 +159,17 @@ def _clock() -> Column:
     return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
 
-def _compute(name: str) -> Column:
-    return SIGNALS[name](text_or_empty()).cast("long")
+def _with_signals(report: Sequence[str], body: Callable[[Signal], Column]) -> Column:
+    """Evaluate ``body`` with a lookup of the signals. Those in ``report`` are computed first, the others on demand."""
 
+    def with_words(words: Column) -> Column:
+        def compute(name: str) -> Column:
+            return SIGNALS[name](Text(text_or_empty(), words)).cast("long")
 
-def _up_front(report: Sequence[str]) -> list[str]:
-    """Most rules divide by the word count, so it is never left to a single rule."""
-    return list(dict.fromkeys(("n_words", *report)))
+        reported = F.struct(*[compute(name).alias(name) for name in report])
+        return let(reported, lambda known: body(lambda name: known[name] if name in report else compute(name)))
 
-
-def _measured(report: Sequence[str]) -> Column:
-    return F.struct(*[_compute(name).alias(name) for name in _up_front(report)])
-
-
-def _lookup(known: Column, report: Sequence[str]) -> Signal:
-    return lambda name: known[name] if name in _up_front(report) else _compute(name)
+    return let(matches_of(text_or_empty(), WORD), with_words)
 
 
 def _first_rejection(rules: Sequence[Rule], signal: Signal) -> Column:

@@ -1,12 +1,15 @@
 """Counts that tell prose from junk, each as a Spark expression of a text that is not null."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from careledger.llm.columns import BLANK, WORD, let, matches_of, total, word_count
+from careledger.llm.columns import BLANK, let, matches_of, total
 
+# A power of two, as runs are hashed by doubling.
 REPEAT_WINDOW = 8
 
 # Common English insults. ``learn_blocklist`` finds those of other languages in labelled documents.
@@ -16,6 +19,13 @@ INSULTS = (
 )
 
 
+class Text(NamedTuple):
+    """A ``whole`` text and the array of its ``words``, which is made once for all signals."""
+
+    whole: Column
+    words: Column
+
+
 def characters_in(text: Column, character_class: str) -> Column:
     """How many of a text's code points belong to a character class."""
     return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
@@ -41,47 +51,62 @@ def duplicate_lines(text: Column) -> Column:
     return let(filled_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def repeated_words(text: Column) -> Column:
+def repeated_words(words: Column) -> Column:
     """How many words lie in a run of ``REPEAT_WINDOW`` words that the text has twice or more.
 
-    Most texts have no two runs with the same hash and are done at that. The others have their runs
-    sorted and compared word for word, so the count is exact and takes n log n steps.
+    Most texts have no two runs with the same hash and are done at that. In the others, the runs that share a
+    hash are compared word for word, so the count is exact and takes n log n steps.
     """
 
-    def count(windows: Column) -> Column:
-        all_differ = F.size(F.array_distinct(F.transform(windows, lambda run: F.xxhash64(run)))) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(_repeated_starts(windows), _covered_words))
+    def run_at(start: Column) -> Column:
+        return _keyed(F.concat_ws(" ", *[F.get(words, start + offset) for offset in range(REPEAT_WINDOW)]), start)
+
+    def count(hashes: Column) -> Column:
+        suspects = _starts_of_repeats(F.transform(hashes, _keyed))
+        confirmed = F.sort_array(_starts_of_repeats(F.transform(suspects, run_at)))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(confirmed, _covered_words))
+
+    return let(_run_hashes(words), count)
+
+
+def _run_hashes(words: Column) -> Column:
+    """A hash for each run. Every word is read once, and each further pass doubles the length of the runs."""
+
+    def doubled(shorter: Column, width: int) -> Column:
+        def joined(head: Column, tail: Column) -> Column:
+            return F.shiftleft(head, 4 * width).bitwiseXOR(tail)
+
+        return let(shorter, lambda hashes: F.zip_with(hashes, F.slice(hashes, width + 1, F.size(hashes)), joined))
 
-    return let(let(matches_of(text, WORD), _windows), count)
+    widths = [2**step for step in range(REPEAT_WINDOW.bit_length() - 1)]
+    hashes = reduce(doubled, widths, F.transform(words, lambda word: F.crc32(word.cast("binary"))))
+    return F.slice(hashes, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
 
 
-def _windows(words: Column) -> Column:
-    count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
-    return F.arrays_zip(*[F.slice(words, offset + 1, count) for offset in range(REPEAT_WINDOW)])
+def _keyed(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
 
 
-def _repeated_starts(windows: Column) -> Column:
+def _starts_of_repeats(keyed_runs: Column) -> Column:
     def with_equal_neighbour(runs: Column) -> Column:
         return F.filter(
-            runs, lambda run, at: (run.words == F.get(runs, at - 1).words) | (run.words == F.get(runs, at + 1).words)
+            runs, lambda run, at: (run.key == F.get(runs, at - 1).key) | (run.key == F.get(runs, at + 1).key)
         )
 
-    # The hash comes first, so that sorting rarely has to compare words.
-    numbered = F.transform(windows, lambda run, at: F.struct(F.xxhash64(run), run.alias("words"), at.alias("start")))
-    return F.sort_array(let(F.sort_array(numbered), with_equal_neighbour).start)
+    return let(F.sort_array(keyed_runs), with_equal_neighbour).start
 
 
 def _covered_words(starts: Column) -> Column:
     return total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))))
 
 
-SIGNALS: dict[str, Callable[[Column], Column]] = {
-    "n_words": word_count,
-    "word_chars": lambda text: F.length(F.regexp_replace(text, f"[{BLANK}]+", "")),
-    "n_symbols": lambda text: characters_in(text, "[#*$%&|<>]"),
-    "n_capitals": lambda text: characters_in(text, r"\p{Lu}"),
-    "n_digits": lambda text: characters_in(text, "[0-9]"),
-    "n_lines": lambda text: F.size(filled_lines(text)),
-    "n_dup_lines": duplicate_lines,
-    "n_repeat_words": repeated_words,
+SIGNALS: dict[str, Callable[[Text], Column]] = {
+    "n_words": lambda text: F.size(text.words),
+    "word_chars": lambda text: F.length(F.array_join(text.words, "")),
+    "n_symbols": lambda text: characters_in(text.whole, "[#*$%&|<>]"),
+    "n_capitals": lambda text: characters_in(text.whole, r"\p{Lu}"),
+    "n_digits": lambda text: characters_in(text.whole, "[0-9]"),
+    "n_lines": lambda text: F.size(filled_lines(text.whole)),
+    "n_dup_lines": lambda text: duplicate_lines(text.whole),
+    "n_repeat_words": lambda text: repeated_words(text.words),
 }

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from zlib import crc32
 
 import pytest
 
@@ -33,6 +34,13 @@ def test_signals_equal_plain_counting(spark):
     assert {row[0]: row[1:] for row in judged.collect()} == dict(enumerate(map(counted, texts)))
 
 
+def test_runs_with_equal_hashes_but_other_words_are_no_repeats(spark):
+    assert crc32(b"plumless") == crc32(b"buckeroo")
+    one, other = (f"{word} {prose(0, 7)}" for word in ("plumless", "buckeroo"))
+    docs = documents(spark, enumerate([f"{one} and {other}", f"{one} and {other} or {one}"]))
+    assert [row.n_repeat_words for row in quality.apply_cascade(docs, [], SIGNALS).collect()] == [0, 16]
+
+
 # Junk of each kind, made up for the test.
 JUNK = {
     "too_short": prose(1, 19),
