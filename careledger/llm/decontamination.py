@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from careledger.llm.columns import packed, text_or_empty
 from careledger.llm.hashing import window_hashes, word_hashes
 from careledger.operators.joins import lookup_join, stacked
-from careledger.runtime.scratch import materialize
+from careledger.runtime.scratch import materialize, scratch_folder
 
 ERROR_PERCENT = 20
 MIN_ITEM_WORDS = 5
@@ -52,10 +52,11 @@ def find_leaks(
     once. Items of fewer than ``min_item_words`` words, or none, would be found everywhere and are no evidence.
     Ids of either table may be null, and either may be empty. An input column ``leaks`` is replaced.
 
-    A benchmark of one block is searched without a shuffle. A larger one takes a scan per block and one join.
+    A benchmark of one block is searched without a shuffle. A larger one takes a scan per block, one after the
+    other, and one join. So ``block_chars`` bounds the memory needed, however large the benchmark is.
     """
-    searches = _searches(benchmark, error_percent, min_item_words, block_chars)
-    return _with_leaks(packed(docs, ("leaks",), text=text_or_empty()), searches).select("row.*", "leaks")
+    texts = packed(docs, ("leaks",), text=text_or_empty())
+    return _with_leaks(texts, benchmark, error_percent, min_item_words, block_chars).select("row.*", "leaks")
 
 
 def decontaminate(
@@ -66,8 +67,8 @@ def decontaminate(
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with their columns unchanged."""
-    searches = _searches(benchmark, error_percent, min_item_words, block_chars)
-    return _with_leaks(packed(docs, (), text=text_or_empty()), searches).where(F.size("leaks") == 0).select("row.*")
+    found = _with_leaks(packed(docs, (), text=text_or_empty()), benchmark, error_percent, min_item_words, block_chars)
+    return found.where(F.size("leaks") == 0).select("row.*")
 
 
 def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -91,36 +92,42 @@ def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     return best
 
 
-def _searches(benchmark: DataFrame, error_percent: int, min_item_words: int, block_chars: int) -> list[Column]:
-    """For each block of the benchmark, the expression that finds its items in the column ``text``."""
+def _with_leaks(
+    texts: DataFrame, benchmark: DataFrame, error_percent: int, min_item_words: int, block_chars: int
+) -> DataFrame:
     if not 0 <= error_percent < 100 or min_item_words < 1:
         raise ValueError("The error budget must be from 0 to 99 percent, and an item must have a word")
-    items = benchmark.select("item_id", "text").where(F.isnotnull("text")).distinct()
-    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
+    items = benchmark.select("item_id", "text").where(F.isnotnull("text"))
+    blocks = (items.distinct().agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
 
     def search_for(block: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
         index = _PieceIndex(own, error_percent, min_item_words)
 
         @F.arrow_udf(LEAKS)
-        def search(texts: pa.Array) -> pa.Array:
-            return pa.array([index.leaks(text.as_py()) for text in texts], _ARROW_LEAKS)
+        def search(batch: pa.Array) -> pa.Array:
+            return pa.array([index.leaks(text.as_py()) for text in batch], _ARROW_LEAKS)
 
         return search("text")
 
-    return [search_for(block) for block in range(blocks)]
-
-
-def _with_leaks(texts: DataFrame, searches: Sequence[Column]) -> DataFrame:
-    if len(searches) == 1:
-        return texts.withColumn("leaks", F.sort_array(searches[0]))
+    if blocks == 1:
+        return texts.withColumn("leaks", F.sort_array(search_for(0)))
     keyed = texts.withColumn("digest", F.sha2("text", 256))
-    found = stacked(*[keyed.select("digest", F.explode(search).alias("leak")) for search in searches])
-    per_text = materialize(found.groupBy("digest").agg(F.sort_array(F.collect_set("leak")).alias("leaks")), "leaks")
-    joined = lookup_join(keyed.drop("text"), per_text, ["digest"])
+    joined = lookup_join(keyed.drop("text"), _leaks_by_digest(keyed, map(search_for, range(blocks))), ["digest"])
     return joined.withColumn("leaks", F.coalesce("leaks", F.array().cast(LEAKS)))
 
 
+def _leaks_by_digest(keyed: DataFrame, searches: Iterator[Column]) -> DataFrame:
+    """Each search's finds are written down before the next is made, so the blocks' indexes never pile up."""
+    with scratch_folder(keyed.sparkSession, "leaks") as scratch:
+        found = [
+            materialize(keyed.select("digest", F.explode(search).alias("leak")), f"block-{number}", scratch)
+            for number, search in enumerate(searches)
+        ]
+        leaks = F.sort_array(F.collect_set("leak")).alias("leaks")
+        return materialize(stacked(*found).groupBy("digest").agg(leaks), "leaks")
+
+
 def _words(text: str) -> np.ndarray:
     return word_hashes(" ".join(_WORD.findall(text)).casefold().encode().split())
 

@@ -1,5 +1,6 @@
 """Benchmark matching against the textbook edit distance."""
 
+import gc
 import random
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from careledger.llm import queries
+from careledger.llm import decontamination, queries
 from careledger.llm.decontamination import best_match, decontaminate, find_leaks
 from tests.llm.corpus import clashes_survive, documents, frame, prose, with_clashes
 
@@ -51,6 +52,21 @@ def test_no_match_within_the_budget_is_missed(spark, block_chars):
     assert len(rows) == len(texts) and {edits for *_, edits in measured} >= {0, 1, 2, 3, 4}
 
 
+def test_the_indexes_of_a_large_benchmark_are_not_held_together(spark, monkeypatch):
+    index_type, held = decontamination._PieceIndex, []
+
+    def counting(*arguments):
+        gc.collect()
+        held.append(sum(type(thing) is index_type for thing in gc.get_objects()))
+        return index_type(*arguments)
+
+    monkeypatch.setattr(decontamination, "_PieceIndex", counting)
+    items = [(number, prose(number, 20)) for number in range(8)]
+    docs = documents(spark, [*items, (None, items[0][1]), (8, prose(8, 20)), (9, None)])
+    assert {row.doc_id for row in decontaminate(docs, benchmark(spark, items), block_chars=300).collect()} == {8, 9}
+    assert len(held) == 4 and max(held) <= held[0] + 1
+
+
 def test_spans_point_into_the_original_text(spark):
     passages = ["WHICH river\nflows -- through the OLD town of STRASSE and why"]
     passages.append(QUESTION[:-1].replace("old", "very new"))
