@@ -25,6 +25,8 @@ MAX_JUMPS = 100
 # Slots are numbered in stretches of a shard, so many to a shuffle partition that they spread evenly.
 STRETCHES_PER_PARTITION = 16
 
+ROWS_PER_FILE = 50_000
+
 _LOW_HALF = 2**32 - 1
 
 
@@ -80,6 +82,21 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", then_by: Se
     return numbered.join(F.broadcast(starts), stretch, "left").select("row.*", "shard", slot)
 
 
+def write_shards(assigned: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write the rows of ``assign_shards`` to a new folder, so that a data loader can stream a shard or seek a slot.
+
+    The subfolder ``shard=S/first_slot=N`` holds one Parquet file with ``rows_per_file`` slots from N on, in order.
+    Only a shard's last file is shorter. Files are written side by side, so no task handles a whole shard. Rows are
+    stored as they are, null or repeated, and a shard without rows has no folder. A column ``first_slot`` is replaced.
+    """
+    if rows_per_file < 1:
+        raise ValueError(f"A file takes at least one row, not {rows_per_file}")
+    file = ["shard", "first_slot"]
+    filed = assigned.withColumn("first_slot", F.col("slot") - F.col("slot") % rows_per_file)
+    in_order = filed.repartition(*file).sortWithinPartitions(*file, "slot")
+    in_order.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*file).parquet(path)
+
+
 def rows_to_move(rows: DataFrame, shards: int, grown_shards: int, key: str = "doc_id") -> DataFrame:
     """The rows that change shard when shards are appended, with their old ``shard`` and their ``grown_shard``."""
     both = rows.withColumns({"shard": shard_of(F.col(key), shards), "grown_shard": shard_of(F.col(key), grown_shards)})

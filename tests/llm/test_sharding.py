@@ -4,7 +4,9 @@ import random
 from collections import Counter, defaultdict
 from zlib import crc32
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from careledger.llm import queries, sharding
@@ -62,6 +64,27 @@ def test_odd_rows_and_columns(spark):
     assert sharding.assign_shards(documents(spark, []), 4).collect() == []
 
 
+def test_written_files_hold_consecutive_slots_in_order(spark, tmp_path):
+    docs = documents(spark, [(None, None), (1, ""), (1, ""), *((number, prose(number, 3)) for number in range(97))])
+    assigned = sharding.assign_shards(with_clashes(docs, "first_slot"), 3, then_by=["text"])
+    sharding.write_shards(assigned, str(tmp_path / "shards"), rows_per_file=16)
+    for shard, length in Counter(row.shard for row in assigned.collect()).items():
+        for first in range(0, length, 16):
+            (file,) = (tmp_path / "shards" / f"shard={shard}" / f"first_slot={first}").glob("*.parquet")
+            assert pq.ParquetFile(file).read()["slot"].to_pylist() == list(range(first, min(first + 16, length)))
+    stored, columns = spark.read.parquet(str(tmp_path / "shards")), ["doc_id", "text", "shard", "slot"]
+    assert Counter(stored.select(columns).collect()) == Counter(assigned.select(columns).collect())
+    assert clashes_survive(stored.collect())
+
+
+def test_no_rows_give_no_files_and_an_existing_folder_is_refused(spark, tmp_path):
+    nothing = sharding.assign_shards(documents(spark, []), 3)
+    sharding.write_shards(nothing, str(tmp_path / "shards"))
+    assert not list(tmp_path.rglob("*.parquet"))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        sharding.write_shards(nothing, str(tmp_path / "shards"))
+
+
 def test_sample_data(spark, medium_dir):
     assigned = queries.shard_assignments(spark, medium_dir)
     rows = assigned.collect()
