@@ -1,6 +1,9 @@
 """The checks that credential formats embed so that scanners can tell real ones from look-alikes."""
 
+import base64
+import binascii
 import hashlib
+import re
 import string
 import zlib
 from functools import reduce
@@ -13,6 +16,9 @@ BECH32 = "qpzry9x8gf2tvdw0s3jn54khce6mua7l"
 # The generator of the Bech32 code, from BIP 173.
 BECH32_GENERATOR = (0x3B6A57B2, 0x26508E6D, 0x1EA119FA, 0x3D4233DD, 0x2A1462B3)
 
+# The start value and the generator of the CRC-24 in OpenPGP's armour, from RFC 4880.
+CRC24_START, CRC24_GENERATOR = 0xB704CE, 0x1864CFB
+
 
 def ends_in_crc32(token: str) -> bool:
     """Tell whether the last six characters of ``prefix_body`` are the CRC-32 of the body before them, in base 62."""
@@ -39,5 +45,46 @@ def is_bech32(token: str) -> bool:
     return residue == 1
 
 
+def is_whole_key(pem: str) -> bool:
+    """Tell whether a PEM block holds an OpenSSH key, or a DER sequence of just the length that it declares."""
+    raw = _decoded(re.sub(r"\\[nr]", "", pem.split("-----")[2]))
+    if len(raw) < 2 or raw[0] != 0x30:
+        return raw.startswith(b"openssh-key-v1\0")
+    length_bytes = max(raw[1] - 0x80, 0)
+    declared = int.from_bytes(raw[2 : 2 + length_bytes]) if length_bytes else raw[1]
+    return len(raw) == 2 + length_bytes + declared
+
+
+def is_sound_armour(armour: str) -> bool:
+    """Tell whether OpenPGP armour starts with a packet and agrees with its CRC-24, which newer writers leave out."""
+    lines = [line.strip() for line in armour.split("\n") if ": " not in line and "-----" not in line]
+    raw = _decoded("".join(line for line in lines if not line.startswith("=")))
+    stated = {int.from_bytes(_decoded(line[1:])) for line in lines if line.startswith("=") and len(line) == 5}
+    return raw[:1] >= b"\x80" and stated <= {crc24(raw)}
+
+
+def names_its_algorithm(token: str) -> bool:
+    """Tell whether the header of a JSON web token has the field ``alg``, as RFC 7515 demands."""
+    return bool(re.search(rb'"alg"\s*:\s*"', _decoded(token.partition(".")[0])))
+
+
+def crc24(data: bytes) -> int:
+    """The checksum of OpenPGP's armour."""
+    remainder = CRC24_START
+    for byte in data:
+        remainder ^= byte << 16
+        for _ in range(8):
+            remainder = (remainder << 1) ^ (CRC24_GENERATOR * (remainder >> 23))
+    return remainder
+
+
+def _decoded(text: str) -> bytes:
+    """The bytes of base 64 in either alphabet, with or without padding and line breaks; none if it is cut off."""
+    try:
+        return base64.urlsafe_b64decode(text + "==")
+    except binascii.Error:
+        return b""
+
+
 def _number(digits: str, alphabet: str) -> int:
     return reduce(lambda number, digit: number * len(alphabet) + alphabet.index(digit), digits, 0)

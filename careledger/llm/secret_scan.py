@@ -72,9 +72,31 @@ CHECKSUM_RULES = (
         keywords=("AGE-SECRET-KEY-1",),
         is_valid=checksums.is_bech32,
     ),
+    SecretRule(
+        "pgp_key",
+        r"-----BEGIN (PGP PRIVATE KEY BLOCK)-----\r?\n(?:\w++: .{0,200}\n){0,8}[A-Za-z0-9+/=\s]++-----END \1-----",
+        keywords=("-----BEGIN PGP PRIVATE",),
+        is_valid=checksums.is_sound_armour,
+    ),
+)
+
+# Published formats without a checksum, whose encoded content has a structure to check instead.
+STRUCTURED_RULES = (
+    SecretRule(
+        "private_key",
+        r"-----BEGIN ((?:RSA |DSA |EC |OPENSSH )?PRIVATE KEY)-----[A-Za-z0-9+/=\s\\]++-----END \1-----",
+        keywords=("-----BEGIN ",),
+        is_valid=checksums.is_whole_key,
+    ),
+    SecretRule(
+        "web_token",
+        r"(?<![\w-])eyJ[\w-]++\.[\w-]++\.[\w-]{20,}+",
+        keywords=("eyJ",),
+        is_valid=checksums.names_its_algorithm,
+    ),
 )
 
-DEFAULT_RULES = GENERIC_RULES + CHECKSUM_RULES
+DEFAULT_RULES = GENERIC_RULES + CHECKSUM_RULES + STRUCTURED_RULES
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:

@@ -1,5 +1,6 @@
 """The secret scan against plain regular expressions. Every credential here is made up for the test."""
 
+import base64
 import hashlib
 import random
 import re
@@ -53,6 +54,41 @@ def test_only_tokens_with_a_right_checksum_count(spark):
     assert [row.secrets for row in rows] == [[(kind, 2, 2 + len(token))] for kind, token in tokens.items()]
 
 
+def armoured(label, content, head="", tail=""):
+    return f"-----BEGIN {label}-----\n{head}{base64.encodebytes(content).decode()}{tail}-----END {label}-----"
+
+
+def web_token(header):
+    return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in (header, b"{}", b"\xff" * 32))
+
+
+def test_keys_and_web_tokens_count_only_if_their_content_is_sound(spark):
+    assert checksums.crc24(b"123456789") == 0x21CF02
+    sequence, packet, pgp = b"\x30\x82\x01\x00" + bytes(256), b"\x95" + bytes(99), "PGP PRIVATE KEY BLOCK"
+    checksum = f"={base64.b64encode(checksums.crc24(packet).to_bytes(3)).decode()}\n"
+    sound = [
+        ("private_key", armoured("RSA PRIVATE KEY", sequence)),
+        ("private_key", armoured("PRIVATE KEY", sequence).replace("\n", "\\n")),
+        ("private_key", armoured("EC PRIVATE KEY", b"\x30\x2e" + bytes(46))),
+        ("private_key", armoured("OPENSSH PRIVATE KEY", b"openssh-key-v1" + bytes(50))),
+        ("pgp_key", armoured(pgp, packet, "Comment: madé up\n\n", checksum).replace("\n", "\r\n")),
+        ("pgp_key", armoured(pgp, packet, "\n")),
+        ("web_token", web_token(b'{"typ":"JWT","alg":"HS256"}')),
+    ]
+    look_alikes = [
+        armoured("RSA PRIVATE KEY", sequence[:-3]),
+        armoured("PRIVATE KEY", b"", "paste your own key here\n"),
+        armoured("PUBLIC KEY", sequence),
+        armoured(pgp, packet + b"\1", "\n", checksum),
+        armoured(pgp, b"", "\n"),
+        web_token(b'{"name":"no header"}'),
+        "eyJ-" * 50_000 + "-----BEGIN PRIVATE KEY-----" * 10_000,
+    ]
+    texts = [f"é {text} end" for text in [*(secret for _, secret in sound), *look_alikes]]
+    found = [row.secrets for row in find_secrets(documents(spark, enumerate(texts))).collect()]
+    assert found == [[(kind, 2, 2 + len(secret))] for kind, secret in sound] + [[]] * len(look_alikes)
+
+
 def test_odd_rows_and_columns(spark):
     leak, long = "token = '" + "0f" * 12 + "' end", prose(0, 50_000) + " " + "AKIA" * 50_000
     docs = with_clashes(documents(spark, [(None, None), (1, ""), (2, leak), (2, leak), (3, long)]), "secrets")
