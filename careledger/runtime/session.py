@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -12,19 +14,25 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# No event is dropped as late, so stream state grows and belongs on disk, not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # The jobs give the same results under any settings. These only affect speed and display.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Where adaptive execution has measured that every partition fits, a hash join saves sorting by long ids.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # No event is dropped as late, so stream state grows and belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
 }
 
+_CHANGING_SETTINGS = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. What ``settings`` or ``spark-submit`` specify wins over ``SQL_DEFAULTS``."""
@@ -37,3 +45,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if not specified.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Give a session those ``defaults`` that its owner has not set, for the duration of a short block."""
+    with _CHANGING_SETTINGS:
+        missing = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in missing:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)

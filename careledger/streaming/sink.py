@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from careledger.runtime.scratch import cached, materialize, scratch_folder
+from careledger.runtime.session import STATE_ON_DISK, unless_set
 from careledger.sources.warehouse import Transaction, Warehouse
 
 
@@ -29,18 +30,22 @@ class StreamJob:
     """For a stateful aggregate, "update" if a batch holds the groups that changed and "complete" if it holds all."""
 
     def start(self, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as "1 minute", or without one until the input is used up."""
+        """Run a batch every ``interval``, such as "1 minute", or without one until the input is used up.
+
+        State is kept in RocksDB unless the session names another store.
+        """
         if self.seed and not warehouse.holds(self.table):
             with warehouse.transaction() as pending:
                 self.seed(pending)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, number: self._commit(warehouse, batch, number))
             .option("checkpointLocation", f"{warehouse.root.path}/_checkpoints/{self.table}")
             .trigger(**trigger)
-            .start()
         )
+        with unless_set(self.stream.sparkSession, STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self, warehouse: Warehouse) -> DataFrame:
         """Process all input that has arrived since the last run, and return the main table."""

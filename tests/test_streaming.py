@@ -1,6 +1,7 @@
 """Streams store every row exactly once, whatever the order of arrival, the batches and the stops."""
 
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -57,6 +58,19 @@ def test_stops_and_shuffled_arrival_change_nothing(spark, tmp_path, target, odd_
     assert_same_rows(result, specified(name, odd_dir))
 
 
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_state_is_on_disk_unless_the_session_chooses_otherwise(spark, odd_dir, target, chosen):
+    plain, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    if chosen:
+        plain.conf.set(setting, f"org.apache.spark.sql.execution.streaming.state.{chosen}")
+    before = plain.conf.get(setting, None)
+    result = queries.stream_daily_invoice_revenue(plain, odd_dir, target)
+    assert_same_rows(result, specified("stream_daily_invoice_revenue", odd_dir))
+    (first_batch,) = Path(target).glob("_checkpoints/*/offsets/0")
+    assert (chosen or "RocksDBStateStoreProvider") in first_batch.read_text()
+    assert plain.conf.get(setting, None) == before
+
+
 def test_each_export_file_is_loaded_once(spark, tmp_path, target, warehouse):
     folder = tmp_path / "consultations_csv"
     folder.mkdir()
