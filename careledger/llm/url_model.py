@@ -1,84 +1,100 @@
 """Telling unwanted URLs from wanted ones by the ratio of two character language models.
 
-Each class has a variable-order Markov model: all its URLs are counted, and a context is kept for a
-character only where the two are frequent together, so the depth follows the data. Witten-Bell
-interpolation passes the remaining mass to the next shorter context. A URL's score is the difference of the
-log-likelihoods per character, and isotonic regression on held-out URLs turns that into a probability.
+Each class has a variable-order Markov model: every gram of its URLs is counted, and a character is predicted from
+the longest context that was seen, so the depth follows the data. Witten-Bell interpolation passes the remaining
+mass to the next shorter context. A URL's score is the difference of the log-likelihoods per character, and
+isotonic regression on held-out URLs turns that into a probability.
+
+Rare contexts learn noisy labels by heart. Instead of dropping them, the shorter context gets a prior weight, and
+the held-out URLs decide how much.
+
+The counts grow with the input and stay a Spark table. URLs are scored in blocks, each joined with just the counts
+that it needs, so a task's memory depends on the size of a block and not on that of the model.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import lru_cache
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.operators.joins import lookup_join
+from careledger.runtime.scratch import materialize, scratch_folder
+
 MAX_CONTEXT = 5
 
-# A context and its character are kept if they make up this share of their class's characters. So a model has at
-# most (MAX_CONTEXT + 1) / MIN_SHARE entries, however many URLs there are.
-MIN_SHARE = 2e-5
+# A block holds distinct URLs of about so many characters. That divides the work and changes no score.
+BLOCK_CHARACTERS = 100_000
 
 # One distinct URL in so many is held out of the counts to calibrate the score.
 CALIBRATION_FOLDS = 5
 
+# The prior weights on trial, in observations. 0 is plain Witten-Bell, and the first of equally good ones is taken.
+PRIORS = (0, 4, 16, 64, 256, 1024)
+
 # The probability of a character before any context is known, and the marks before and after a URL.
 _UNSEEN = 1 / 256
 _START, _END = "\x02", "\x03"
 
 
-@dataclass
 class MarkovModel:
-    """Each frequent context's ``direct`` probability of a character, and the ``escape`` mass for shorter contexts."""
-
-    direct: dict[str, float] = field(default_factory=dict)
-    escape: dict[str, float] = field(default_factory=dict)
+    """One class's model, as far as the given rows of ``UrlModel.counts`` describe it."""
 
-    def add(self, gram: str, probability: float) -> None:
-        """Note the probability of a gram's last character after the others."""
-        self.direct[gram] = probability
-        self.escape[gram[:-1]] = self.escape.get(gram[:-1], 1.0) - probability
+    def __init__(self, counts: pa.Table, is_rejected: bool):
+        own = counts.filter(counts["is_rejected"].to_numpy() == is_rejected)
+        grams = own["gram"].to_pylist()
+        self.seen, self.followed, self.followers = (
+            dict(zip(grams, own[name].to_numpy().tolist())) for name in ("seen", "followed", "followers")
+        )
 
-    def probability(self, gram: str) -> float:
+    def probability(self, gram: str, prior: float) -> float:
         """The smoothed probability of a gram's last character after the others."""
         estimate = _UNSEEN
         for start in reversed(range(len(gram))):
-            estimate = self.direct.get(gram[start:], 0.0) + self.escape.get(gram[start:-1], 1.0) * estimate
+            context = gram[start:-1]
+            if followers := self.followers.get(context):
+                seen, escape = self.seen.get(gram[start:], 0), followers + prior
+                estimate = (seen + escape * estimate) / (self.followed[context] + escape)
         return estimate
 
 
 @dataclass
 class UrlModel:
-    """The two Markov models, and the ``levels`` of probability that the scores in ``steps`` separate."""
+    """The ``counts`` of both Markov models, and the ``levels`` of probability that the scores in ``steps`` separate.
 
-    accepted: MarkovModel
-    rejected: MarkovModel
+    For each ``is_rejected`` and ``gram``, the counts say how often it was ``seen``, how often it was ``followed``
+    by a character, and by how many different ``followers``. They are scratch data of the application that fitted them.
+    """
+
+    counts: DataFrame
     max_context: int
+    prior: float = 0
     steps: tuple[float, ...] = ()
     levels: tuple[float, ...] = (0.5,)
 
-    def score(self, url: Column) -> Column:
-        """By how many nats per character a URL is likelier as a rejected one than as an accepted one."""
-        accepted, rejected, width = self.accepted, self.rejected, self.max_context + 1
-
-        @F.arrow_udf("double")
-        def score_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            @lru_cache(maxsize=2**18)
-            def evidence(gram: str) -> float:
-                return math.log(rejected.probability(gram) / accepted.probability(gram))
-
-            def mean_evidence(url: str) -> float:
-                starts = range(len(url) - width + 1)
-                return sum(evidence(url[start : start + width]) for start in starts) / len(starts)
-
-            for urls in batches:
-                yield pa.array(map(mean_evidence, urls.to_pylist()), pa.float64())
-
-        return score_all(_framed(url, self.max_context))
+    def with_scores(self, rows: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
+        """Add as ``score`` by how many nats per character each ``url`` is likelier as a rejected one."""
+        return self.with_trial_scores(rows, [self.prior], block_characters).withColumn("score", F.col("score")[0])
+
+    def with_trial_scores(
+        self, rows: DataFrame, priors: Sequence[float], block_characters: int = BLOCK_CHARACTERS
+    ) -> DataFrame:
+        """Like ``with_scores``, but ``score`` is an array with one for each of the ``priors``."""
+        # Numbered columns clash with no working name, and unlike a struct's fields they are read only if used later.
+        given = rows.drop("score")
+        numbered = [f"column_{at}" for at in range(len(given.columns))]
+        framed = given.select("*", _framed(F.col("url"), self.max_context)).toDF(*numbered, "url")
+        with scratch_folder(rows.sparkSession, "urls") as scratch:
+            urls = materialize(framed.select("url").distinct(), "urls", scratch)
+            blocks = (urls.agg(F.sum(F.length("url"))).first()[0] or 0) // block_characters + 1
+            dealt = urls.withColumn("block", F.pmod(F.xxhash64("url"), F.lit(blocks)))
+            scores = materialize(_score_blocks(dealt, self.counts, self.max_context + 1, priors), "scores")
+        return lookup_join(framed, scores, ["url"]).select(*numbered, "score").toDF(*given.columns, "score")
 
     def probability(self, score: Column) -> Column:
         """The calibrated probability that a URL is one to reject, from the column that holds its score."""
@@ -86,7 +102,7 @@ class UrlModel:
         return F.lit(list(self.levels))[F.size(climbed)]
 
 
-def fit_url_model(labelled: DataFrame, max_context: int = MAX_CONTEXT, min_share: float = MIN_SHARE) -> UrlModel:
+def fit_url_model(labelled: DataFrame, max_context: int = MAX_CONTEXT) -> UrlModel:
     """Learn from all rows of ``url`` and ``is_rejected``; those without a label are left out.
 
     Case is ignored, a null URL is the empty one, and repeated rows count again. Without held-out
@@ -94,16 +110,18 @@ def fit_url_model(labelled: DataFrame, max_context: int = MAX_CONTEXT, min_share
     """
     urls = labelled.where(F.isnotnull("is_rejected")).select("url", "is_rejected")
     is_held_out = F.pmod(F.xxhash64(F.lower("url")), F.lit(CALIBRATION_FOLDS)) == 0
-    model = UrlModel(MarkovModel(), MarkovModel(), max_context)
-    grams = _frequent_grams(urls.where(~is_held_out), max_context, min_share)
-    for is_rejected, gram, probability in sorted(grams.collect()):
-        (model.rejected if is_rejected else model.accepted).add(gram, probability)
+    model = UrlModel(materialize(_count_grams(urls.where(~is_held_out), max_context), "counts"), max_context)
 
     # Smoothing bounds the scores, and with them the length of their rounded histogram.
-    held_out = urls.where(is_held_out).select(F.round(model.score(F.col("url")), 3).alias("score"), "is_rejected")
-    histogram = sorted(held_out.groupBy("score").agg(F.count_if("is_rejected"), F.count("*")).collect())
-    if 0 < sum(rejected for _, rejected, _ in histogram) < sum(count for *_, count in histogram):
-        model.steps, model.levels = _rising_shares(histogram)
+    held_out = model.with_trial_scores(urls.where(is_held_out), PRIORS)
+    trials = held_out.select("is_rejected", F.posexplode("score").alias("trial", "score"))
+    counted = trials.groupBy("trial", F.round("score", 3)).agg(F.count_if("is_rejected"), F.count("*"))
+    histograms = sorted(counted.collect())
+    if 0 < sum(rejected for *_, rejected, _ in histograms) < sum(count for *_, count in histograms):
+        fits = {prior: _rising_pools([row[1:] for row in histograms if PRIORS[row.trial] == prior]) for prior in PRIORS}
+        model.prior, pools = min(fits.items(), key=lambda fit: _squared_error(fit[1]))
+        model.steps = tuple((below.highest + above.lowest) / 2 for below, above in pairwise(pools))
+        model.levels = tuple(pool.rejected / pool.urls for pool in pools)
     return model
 
 
@@ -111,23 +129,56 @@ def _framed(url: Column, max_context: int) -> Column:
     return F.concat_ws("", F.lit(_START * max_context), F.lower(url), F.lit(_END))
 
 
-def _frequent_grams(urls: DataFrame, max_context: int, min_share: float) -> DataFrame:
+def _count_grams(urls: DataFrame, max_context: int) -> DataFrame:
     longest = F.regexp_extract_all(_framed(F.col("url"), max_context), F.lit(f"(?s)(?=(.{{{max_context + 1}}}))."), 1)
     counted = urls.select("is_rejected", F.explode(longest).alias("gram")).groupBy("is_rejected", "gram").count()
     endings = F.array(*[F.right("gram", F.lit(length + 1)) for length in range(max_context + 1)])
     all_lengths = counted.withColumn("gram", F.explode(endings))
     grams = all_lengths.groupBy("is_rejected", "gram").agg(F.sum("count").alias("seen"))
 
-    # A context has one row per distinct character, and there are two classes.
-    context = Window.partitionBy("is_rejected", F.left("gram", F.length("gram") - 1))
-    floors = grams.groupBy("is_rejected").agg((min_share * F.sum("seen") / (max_context + 1)).alias("floor"))
-    smoothed = grams.withColumn("probability", F.col("seen") / F.sum(F.col("seen") + 1).over(context))
-    frequent = smoothed.join(F.broadcast(floors), "is_rejected").where(F.col("seen") >= F.col("floor"))
-    return frequent.select("is_rejected", "gram", "probability")
+    def tally(gram: Column, seen: Column, followed: Column, followers: int) -> Column:
+        counts = seen.alias("seen"), followed.alias("followed"), F.lit(followers).alias("followers")
+        return F.struct(gram.alias("gram"), *counts)
 
+    gram, seen, never = F.col("gram"), F.col("seen"), F.lit(0).cast("long")
+    itself_and_context = F.array(tally(gram, seen, never, 0), tally(F.left(gram, F.length(gram) - 1), never, seen, 1))
+    sums = [F.sum(name).alias(name) for name in ("seen", "followed", "followers")]
+    return grams.select("is_rejected", F.inline(itself_and_context)).groupBy("is_rejected", "gram").agg(*sums)
 
-def _rising_shares(histogram: list[tuple[float, int, int]]) -> tuple[tuple[float, ...], tuple[float, ...]]:
-    """Pool adjacent scores until the share of rejected URLs rises from pool to pool. Returns steps and levels."""
+
+def _score_blocks(urls: DataFrame, counts: DataFrame, width: int, priors: Sequence[float]) -> DataFrame:
+    """Each framed ``url``'s ``score`` per prior. A ``block`` asks for a gram once, however many of its URLs have it."""
+
+    def grams_of(url: str) -> list[str]:
+        return [url[start : start + width] for start in range(len(url) - width + 1)]
+
+    def ask(block: pa.Table) -> pa.Table:
+        longest = {gram for url in block["url"].to_pylist() for gram in grams_of(url)}
+        endings = {gram[start:] for gram in longest for start in range(width)}
+        grams = sorted(endings | {ending[:-1] for ending in endings})
+        return pa.table({"block": pa.repeat(block["block"][0], len(grams)), "gram": grams})
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        accepted, rejected = MarkovModel(found, is_rejected=False), MarkovModel(found, is_rejected=True)
+
+        def scores_under(prior: float) -> list[float]:
+            @cache
+            def evidence(gram: str) -> float:
+                return math.log(rejected.probability(gram, prior) / accepted.probability(gram, prior))
+
+            return [sum(map(evidence, grams)) / len(grams) for grams in map(grams_of, block["url"].to_pylist())]
+
+        scores = pa.array(zip(*map(scores_under, priors)), pa.list_(pa.float64()))
+        return pa.table({"url": block["url"], "score": scores})
+
+    asked = urls.groupBy("block").applyInArrow(ask, "block long, gram string")
+    answered = lookup_join(asked, counts, ["gram"], "inner", spread_by=["block"])
+    together = urls.groupBy("block").cogroup(answered.groupBy("block"))
+    return together.applyInArrow(score, "url string, score array<double>")
+
+
+def _rising_pools(histogram: list[tuple[float, int, int]]) -> list["_Pool"]:
+    """Pool adjacent scores until the share of rejected URLs rises from pool to pool."""
     pools = []
     for score, rejected, count in histogram:
         pool = _Pool(score, score, rejected, count)
@@ -135,8 +186,12 @@ def _rising_shares(histogram: list[tuple[float, int, int]]) -> tuple[tuple[float
             below = pools.pop()
             pool = _Pool(below.lowest, pool.highest, below.rejected + pool.rejected, below.urls + pool.urls)
         pools.append(pool)
-    steps = tuple((below.highest + above.lowest) / 2 for below, above in pairwise(pools))
-    return steps, tuple(pool.rejected / pool.urls for pool in pools)
+    return pools
+
+
+def _squared_error(pools: list["_Pool"]) -> float:
+    """The summed squared differences between each URL's label and its pool's share of rejected URLs."""
+    return sum(pool.rejected * (pool.urls - pool.rejected) / pool.urls for pool in pools)
 
 
 class _Pool(NamedTuple):

@@ -55,7 +55,7 @@ def judge_urls(
     """
     ruled = apply_rules(pages, rules)
     model = model or fit_url_model(ruled.select("url", (F.col("verdict") == BLOCK).alias("is_rejected")))
-    scored = ruled.withColumn("score", model.score(F.col("url")))
+    scored = model.with_scores(ruled)
     probability = model.probability(F.col("score"))
     verdict = F.coalesce("verdict", F.when(probability > block_above, BLOCK).otherwise(ALLOW))
     return scored.withColumns({"block_probability": probability, "verdict": verdict})

@@ -1,15 +1,18 @@
 """URL rules by hand, and the language models by their laws and on held-out URLs. The URLs are made up."""
 
+import math
 import random
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from careledger.llm import queries
-from careledger.llm.url_model import fit_url_model
+from careledger.llm.url_model import PRIORS, MarkovModel, fit_url_model
 from careledger.llm.urls import ALLOW, BLOCK, UrlRule, apply_rules, judge_urls
 from tests.llm.corpus import clashes_survive, frame, pages, prose, with_clashes
+from tests.sessions import plan_of
 
 RULINGS = {
     "https://WWW.Example.ORG/es/1?q=/x#y": ("www.example.org", "/es/1", "example.org/es/", BLOCK),
@@ -37,7 +40,7 @@ def invented_urls(seed, count):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_url_model(frame(spark, invented_urls(1, 4000), url=pa.string(), is_rejected=pa.bool_()), min_share=2e-4)
+    return fit_url_model(frame(spark, invented_urls(1, 4000), url=pa.string(), is_rejected=pa.bool_()))
 
 
 def test_the_longest_rule_wins(spark):
@@ -52,17 +55,57 @@ def test_blocking_wins_a_tie(spark):
 
 @pytest.mark.parametrize("context", ["https", "-casi", "never"])
 def test_probabilities_of_the_next_character_add_up_to_one(model, context):
-    assert sum(model.rejected.probability(context + chr(code)) for code in range(256)) == pytest.approx(1)
-
-
-def test_only_frequent_contexts_are_deep(model):
-    assert "casino" in model.rejected.direct and len(model.rejected.direct) <= 6 / 2e-4
-    assert all(gram[1:] in model.rejected.direct for gram in model.rejected.direct if len(gram) > 1)
+    rejected = MarkovModel(model.counts.toArrow(), is_rejected=True)
+    for prior in PRIORS:
+        assert sum(rejected.probability(context + chr(code), prior) for code in range(256)) == pytest.approx(1)
+
+
+def test_only_seen_contexts_are_deep(model):
+    grams = {row.gram for row in model.counts.where("is_rejected AND seen > 0").collect()}
+    assert "casino" in grams and "casinx" not in grams
+    assert all(gram[1:] in grams for gram in grams if len(gram) > 1)
+
+
+def test_a_hot_host_leaves_the_rare_ones_their_contexts(spark):
+    hosts = {prose(number, 1): number % 2 == 0 for number in range(40)}
+    rows = [(f"http://{host}.test/{page}", is_spam) for host, is_spam in hosts.items() for page in range(8)]
+    hot = spark.range(200_000).select(F.concat(F.lit("http://hot.test/"), F.col("id") % 7), F.col("id") % 2 == 0)
+    fitted = fit_url_model(frame(spark, rows, url=pa.string(), is_rejected=pa.bool_()).union(hot))
+    judged = judge_urls(pages(spark, enumerate(f"http://{host}.test/9" for host in hosts)), [], fitted)
+    assert [row.verdict == BLOCK for row in judged.orderBy("page_id").collect()] == list(hosts.values())
+
+
+def test_scores_are_those_of_all_counts_in_blocks_of_any_size(spark, model, either_plan):
+    def steps(url):
+        framed = "\x02" * 5 + (url or "").lower() + "\x03"
+        return [([framed[at - depth : at] for depth in range(6)], framed[at]) for at in range(5, len(framed))]
+
+    def likelihood(is_rejected, contexts, character):
+        estimate = 1 / 256
+        for seen in filter(None, (after[is_rejected, context] for context in contexts)):
+            escape = len(seen) + model.prior
+            estimate = (seen[character] + escape * estimate) / (seen.total() + escape)
+        return math.log(estimate)
+
+    after = defaultdict(Counter)
+    labelled = frame(spark, invented_urls(1, 4000), url=pa.string(), is_rejected=pa.bool_())
+    for url, is_rejected in labelled.where("pmod(xxhash64(lower(url)), 5) != 0").collect():
+        for contexts, character in steps(url):
+            for context in contexts:
+                after[is_rejected, context][character] += 1
+
+    urls = [url for url, _ in invented_urls(3, 100)] + [None, "", "HTTP://É.test/😀\n"] + ["https://hot.test/"] * 100
+    expected = [
+        sum(likelihood(True, *step) - likelihood(False, *step) for step in steps(url)) / len(steps(url)) for url in urls
+    ]
+    for block_characters in (300, 10**6):
+        scored = model.with_scores(pages(spark, enumerate(urls)), block_characters).orderBy("page_id")
+        assert [row.score for row in scored.collect()] == pytest.approx(expected, abs=1e-12)
 
 
 def test_held_out_urls_are_told_apart_with_calibrated_probabilities(spark, model):
     unseen = frame(spark, invented_urls(2, 2000), url=pa.string(), is_rejected=pa.bool_())
-    scored = unseen.withColumn("score", model.score(F.col("url")))
+    scored = model.with_scores(unseen)
     rows = scored.select("is_rejected", model.probability(F.col("score"))).collect()
     assert sum(label == (chance > 0.5) for label, chance in rows) > 0.86 * len(rows)
     for side in (True, False):
@@ -73,7 +116,7 @@ def test_held_out_urls_are_told_apart_with_calibrated_probabilities(spark, model
 def test_the_model_decides_only_where_no_rule_fits(spark, model):
     urls = ["https://bada-casino.test/1", "https://bada-museum.test/1", "https://bada-casino.test/2"]
     judged = judge_urls(pages(spark, enumerate(urls)), [UrlRule(ALLOW, "test", "/2")], model)
-    assert [row.verdict for row in judged.collect()] == [BLOCK, ALLOW, ALLOW]
+    assert [row.verdict for row in judged.orderBy("page_id").collect()] == [BLOCK, ALLOW, ALLOW]
 
 
 def test_odd_rows_and_columns_without_anything_to_calibrate_on(spark):
@@ -84,6 +127,8 @@ def test_odd_rows_and_columns_without_anything_to_calibrate_on(spark):
 
 
 def test_every_page_of_the_sample_data_gets_a_verdict(spark, medium_dir):
-    rows = queries.url_verdicts(spark, medium_dir).collect()
+    judged = queries.url_verdicts(spark, medium_dir)
+    assert "html" not in plan_of(judged)
+    rows = judged.collect()
     assert len(rows) == spark.read.parquet(f"{medium_dir}/pages.parquet").count()
     assert {row.verdict for row in rows if row.rule is None} == {ALLOW, BLOCK}
