@@ -1,54 +1,116 @@
 """The word list of the quality rule against abuse, learnt from labelled documents in whatever languages they have."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.llm.columns import text_or_empty
 from careledger.llm.signals import letter_runs
+from careledger.operators.components import connected_components
+from careledger.operators.joins import lookup_join
+from careledger.runtime.folders import TemporaryFolder
 from careledger.runtime.scratch import materialize, scratch_folder
 
 SAMPLE_LABELS = 20_000
-MAX_WORDS = 1000
+
+# Texts are near copies if this share of their MinHash minima agree. That is looser than what near-dedup removes,
+# as joining two texts here costs a word one vote and no document.
+SHINGLE_WORDS = 3
+BANDS, BAND_ROWS = 32, 2
+MIN_AGREEMENT = 0.5
 
 # A word is a suspect once so many toxic texts hold it, and so many times as many toxic ones as clean ones.
 MIN_TOXIC_TEXTS = 3
 MIN_ODDS = 4
 
-# All listed words together make up at most this share of the words of clean texts.
+# Each listed word makes up at most this share of the words of clean texts.
 CLEAN_SHARE = 0.001
 
+# A harmless word leans as far to the toxic texts as a listed one with about this probability at most.
+MAX_CHANCE = 0.01
+
+# Every text is taken to hold this word, so its counts are the numbers of texts.
+_ANY_WORD = ""
+
 
 def learn_blocklist(
-    docs: DataFrame, labels: DataFrame, sample_labels: int = SAMPLE_LABELS, max_words: int = MAX_WORDS
+    docs: DataFrame, labels: DataFrame, sample_labels: int = SAMPLE_LABELS, max_words: int | None = None
 ) -> list[str]:
-    """Up to ``max_words`` words that mark the documents which ``labels`` (``doc_id``, ``toxic``) calls toxic.
+    """All words that mark the documents which ``labels`` (``doc_id``, ``toxic``) calls toxic.
 
-    The list is fitted on the whole texts of at most ``sample_labels`` labelled ids, picked by hash. Words come by
-    falling odds, then by code point, until they would exceed ``CLEAN_SHARE``. That keeps a much copied toxic text
-    from putting its harmless words on the list at the cost of clean documents.
+    The list is fitted on the whole texts of at most ``sample_labels`` labelled ids, picked by hash. A group of
+    equal texts and near copies counts as one text per label, so copying makes no harmless word a suspect. Each
+    word is judged by its own counts alone. They come by falling odds, then by code point, and a caller who wants
+    only the first few can give ``max_words``.
 
-    Null ids and null labels are ignored, an id with both labels is toxic, and equal texts count once. Null and
-    empty texts have no words. Other columns are ignored. Without examples of both kinds the list is empty.
+    Null ids and null labels are ignored, and an id with both labels is toxic. Null and empty texts have no words.
+    Other columns are ignored. Without examples of both kinds the list is empty.
     """
     sample = F.broadcast(_sample(labels, sample_labels))
-    examples = docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic").distinct()
-    held = examples.select("toxic", F.explode(F.array_distinct(letter_runs(text_or_empty()))).alias("word"))
+    texts = docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic").distinct()
+    node = F.xxhash64("text", "toxic").alias("node")
+    worded = texts.select(node, "toxic", letter_runs(text_or_empty()).alias("words"))
     toxic, clean = F.col("toxic"), F.col("clean")
-    counted = held.groupBy("word").agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
     with scratch_folder(docs.sparkSession, "blocklist") as scratch:
-        counts = materialize(counted, "counts", scratch)
-        allowance = CLEAN_SHARE * (counts.agg(F.sum(clean)).first()[0] or 0)
-        suspects = counts.where((toxic >= MIN_TOXIC_TEXTS) & (toxic >= MIN_ODDS * clean))
-        ranked = suspects.orderBy(F.desc(toxic / (clean + 1)), "word").take(max_words)
-
-    listed = []
-    for suspect in ranked:
-        # One more than was seen, as a word that the sampled clean texts lack can still be in others.
-        allowance -= suspect.clean + 1
-        if allowance < 0:
-            break
-        listed.append(suspect.word)
-    return listed
+        examples = materialize(worded, "examples", scratch)
+        counts = materialize(_word_counts(examples, _near_copies(examples, scratch)), "counts", scratch)
+        words = counts.where(F.col("word") != _ANY_WORD)
+        toxic_words, clean_words = words.agg(F.sum(toxic), F.sum(clean)).first()
+        if not (toxic_words and clean_words):
+            return []
+        _, toxic_texts, clean_texts = counts.where(F.col("word") == _ANY_WORD).first()
+        listed = words.where(_marks_toxic_texts(toxic_words, clean_words, toxic_texts, clean_texts)).collect()
+    return [row.word for row in sorted(listed, key=lambda row: (-row.toxic / (row.clean + 1), row.word))][:max_words]
+
+
+def _marks_toxic_texts(toxic_words: int, clean_words: int, toxic_texts: int, clean_texts: int) -> Column:
+    """Whether a word's ``toxic`` and ``clean`` counts put it on the list, given the sizes of both classes."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    # A text counts a word once, so one that most texts hold was used more often. This is the Poisson estimate.
+    toxic_uses = -toxic_texts * F.log1p(-toxic / (toxic_texts + 1))
+    clean_uses = -clean_texts * F.log1p(-clean / (clean_texts + 1))
+
+    def surprise(count: Column, words: int) -> Column:
+        expected = (toxic_uses + clean_uses) * (words / (toxic_words + clean_words))
+        return F.when(count > 0, count * F.log(count / expected)).otherwise(0)
+
+    is_suspect = (toxic >= MIN_TOXIC_TEXTS) & (toxic >= MIN_ODDS * clean) & (toxic / toxic_words > clean / clean_words)
+    # One more than was seen, as a word that the sampled clean texts lack can still be in others.
+    is_rare_when_clean = clean + 1 <= CLEAN_SHARE * clean_words
+    # Chernoff's bound. Where many labels are toxic, a rare harmless word easily occurs in toxic texts alone.
+    chance = F.exp(-surprise(toxic_uses, toxic_words) - surprise(clean_uses, clean_words))
+    return is_suspect & is_rare_when_clean & (chance <= MAX_CHANCE)
+
+
+def _word_counts(examples: DataFrame, groups: DataFrame) -> DataFrame:
+    """How many ``toxic`` and ``clean`` texts hold each ``word``. A group holds the words of all its members, once."""
+    grouped = examples.join(groups, "node", "left")
+    word = F.explode(F.array_append(F.array_distinct("words"), _ANY_WORD)).alias("word")
+    alone = grouped.where(F.isnull("component")).select("toxic", word)
+    copied = grouped.where(F.isnotnull("component")).select("component", "toxic", word).distinct().drop("component")
+    toxic = F.col("toxic")
+    return alone.union(copied).groupBy("word").agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
+
+
+def _near_copies(examples: DataFrame, scratch: TemporaryFolder) -> DataFrame:
+    """The ``component`` of each ``node`` whose signature agrees with that of the first in one of its buckets.
+
+    An estimate is enough for counting votes, and unlike ``label_near_duplicates`` it needs no Python on the executors.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)))
+    shingles = F.transform(starts, lambda at: F.xxhash64(*[F.get("words", at + step) for step in range(SHINGLE_WORDS)]))
+    minima = F.array(*[F.min(F.hash(F.lit(seed), "shingle")) for seed in range(BANDS * BAND_ROWS)])
+    signed = examples.select("node", F.explode(shingles).alias("shingle")).groupBy("node").agg(minima.alias("minima"))
+    signatures = materialize(signed, "signatures", scratch)
+
+    bands = F.sequence(F.lit(0), F.lit(BANDS - 1))
+    buckets = F.transform(bands, lambda band: F.xxhash64(band, F.slice("minima", band * BAND_ROWS + 1, BAND_ROWS)))
+    banded = signatures.select("node", F.explode(buckets).alias("bucket"))
+    headed = banded.select("node", F.min("node").over(Window.partitionBy("bucket")).alias("head"))
+    pairs = materialize(headed.where("node != head").distinct(), "pairs", scratch)
+    with_heads = lookup_join(pairs, signatures.toDF("head", "head_minima"), ["head"], "inner", ["node"])
+    agreeing = F.size(F.array_remove(F.zip_with("minima", "head_minima", lambda own, other: own == other), False))
+    links = with_heads.join(signatures, "node").where(agreeing >= MIN_AGREEMENT * BANDS * BAND_ROWS)
+    return connected_components(links.select("node", "head"))
 
 
 def _sample(labels: DataFrame, size: int) -> DataFrame:

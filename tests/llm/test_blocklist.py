@@ -1,5 +1,7 @@
 """The learnt list of abusive words, on hand-built cases and on held-out labels. The insults here are made up."""
 
+import random
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -42,6 +44,25 @@ def test_copies_of_a_toxic_text_do_not_flood_the_list(spark):
     assert listed[:2] == ["grök", "wuxx"] and len(listed) <= 5
 
 
+def test_a_large_group_of_near_copies_does_not_crowd_out_other_insults(spark):
+    words = f"{prose('copied', 80)} zorg".split()
+    edited = [[*words[: number % 80], prose(f"edit {number}", 1), *words[number % 80 + 1 :]] for number in range(300)]
+    others = [f"{prose(seed, 30)} zorg" for seed in ("one", "two")]
+    toxic = [*TOXIC, *others, *map(" ".join, edited)]
+    assert learn_blocklist(*labelled(spark, CLEAN, toxic)) == ["grök", "wuxx", "zorg"]
+
+
+def test_every_insult_is_listed_however_many_there_are(spark):
+    insults = sorted({f"x{word}" for word in prose("insults", 1200).split()})
+    toxic = [" ".join(random.Random(seed).sample(insults, len(insults))) for seed in range(5)]
+    assert len(insults) > 1000 and learn_blocklist(*labelled(spark, CLEAN, toxic)) == insults
+
+
+def test_rare_harmless_words_stay_off_the_list_when_most_labels_are_toxic(spark):
+    toxic = [f"{prose(-number, 200)} {prose(f'shared {number // 3}', 5)} grök" for number in range(1, 61)]
+    assert learn_blocklist(*labelled(spark, CLEAN, toxic)) == ["grök"]
+
+
 def test_odd_rows_and_columns(spark):
     docs, labels = labelled(spark, [*CLEAN, None, "", "la " * 100_000], [*TOXIC[:2], None])
     docs = docs.union(documents(spark, [(None, "zorg"), (98, "zorg a"), (99, TOXIC[2])]))
