@@ -97,12 +97,12 @@ def archived_pages(
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and locate the credentials in each document."""
+    """Count and locate the credentials in each document. An assignment's span begins at its keyword."""
     kinds = [rule.kind for rule in secret_scan.GENERIC_RULES]
     found = F.col("secrets")
     counts = [occurrences(found.kind, kind).alias(f"n_{kind}") for kind in kinds]
     generic = secret_scan.describe_spans(F.filter(found, lambda span: span.kind.isin(kinds)))
-    return secret_scan.find_secrets(read_documents(spark, data_dir)).select(
+    return secret_scan.find_secrets(read_documents(spark, data_dir), whole_match=True).select(
         "doc_id", *counts, F.sha2(generic, 256).alias("base_sha256"), secret_scan.describe_spans(found).alias("spans")
     )
 

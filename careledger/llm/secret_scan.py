@@ -99,18 +99,20 @@ STRUCTURED_RULES = (
 DEFAULT_RULES = GENERIC_RULES + CHECKSUM_RULES + STRUCTURED_RULES
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, whole_match: bool = False) -> DataFrame:
     """Add ``secrets``: each one's ``kind``, ``start`` and exclusive ``end`` in code points from 0.
 
     They are ordered by start, then as their rules are. A rule's matches are the leftmost that do not overlap,
     of which those that fail its checks are dropped; those of different rules may overlap. Each row's whole text
     is scanned by itself, so ids may be null and repeated rows get equal spans. A null or empty text has none.
     An empty table stays empty. An input column ``secrets`` is replaced.
+
+    A span covers the secret alone or, with ``whole_match``, all that its rule matched, such as the name it is given.
     """
 
     @F.arrow_udf(SPANS)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(rules)
+        scanner = _Scanner(rules, whole_match)
         for texts in batches:
             yield pa.array([scanner.spans(text.as_py()) for text in texts], _ARROW_SPANS)
 
@@ -138,8 +140,9 @@ def describe_spans(spans: Column) -> Column:
 class _Scanner:
     """The rules as one task compiles them."""
 
-    def __init__(self, rules: Sequence[SecretRule]):
+    def __init__(self, rules: Sequence[SecretRule], whole_match: bool = False):
         self.rules = rules
+        self.whole_match = whole_match
         self.patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
         self.keywords = ahocorasick.Automaton()
         for number, rule in enumerate(rules):
@@ -190,4 +193,4 @@ class _Scanner:
             if hit >= consumed and (match := pattern.match(text, hit)):
                 consumed, secret = match.end(), match[group]
                 if len(secret) >= rule.min_length and (rule.is_valid is None or rule.is_valid(secret)):
-                    yield match.span(group)
+                    yield match.span(0 if self.whole_match else group)

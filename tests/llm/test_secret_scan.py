@@ -14,9 +14,9 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 PLAIN = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 
 
-def by_plain_search(text):
+def by_plain_search(text, whole_match=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in PLAIN
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -99,10 +99,19 @@ def test_odd_rows_and_columns(spark):
     assert find_secrets(documents(spark, [])).collect() == []
 
 
+def test_the_report_locates_an_assignment_from_its_keyword_and_measures_only_its_value(spark, tmp_path):
+    texts = ["😀 Token = '" + "0f" * 12 + "'", "api_key:AKIA" + "X" * 16, "password=short", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(1, 0, 1, "assign:2:35,hex:11:35"), (1, 1, 0, "assign:0:28,access:8:28"), *[(0, 0, 0, "")] * 2]
+    assert [row[1:] for row in sorted(queries.secret_findings(spark, str(tmp_path)).collect())] == [
+        (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed) for *counts, listed in expected
+    ]
+
+
 def test_sample_data(spark, medium_dir):
     texts = dict(spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text").collect())
     for row in queries.secret_findings(spark, medium_dir).collect():
-        spans = by_plain_search(texts.pop(row.doc_id))
+        spans = by_plain_search(texts.pop(row.doc_id), whole_match=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN]
         assert list(row[1:]) == [*counts, hashlib.sha256(listed.encode()).hexdigest(), listed]
