@@ -40,6 +40,7 @@ _PRICE = ["evidence", "refundable", "priced_in"]
 _PRICE_PAID = [*_PRICE, "paid_date"]
 _PRICE_REFUNDED = [*_PRICE, "dated", "is_backdated"]
 _CANDIDATE = ["order_id", "customer_id", "paid_date", "consultation_count", "evidence"]
+_SUMS = ["total", "candidate_count"]
 
 
 def attribute_refunds(orders: DataFrame, invoices: DataFrame, consultations: DataFrame, per_refund: int) -> DataFrame:
@@ -190,22 +191,53 @@ def other_currency_share(known: DataFrame) -> float:
     return known.agg((F.count_if(differs) + 1) / (F.count(differs) + 100)).first()[0]
 
 
+def contending_days(refund_days: DataFrame, paid: DataFrame, delays: DataFrame, per_refund: int) -> DataFrame:
+    """For each price and refund date, the payment days that can reach its shortlist, with the sums over all days.
+
+    The pairs of days only pass through aggregates of plain numbers, so they are never sorted or stored. They
+    are dealt into ``per_refund`` lanes. The lanes' best entries would fill a shortlist, so a day that
+    cannot match the worst of them is out. While a lane is empty, all days stay.
+    """
+
+    def with_earlier_days(days: DataFrame, pools: DataFrame) -> DataFrame:
+        # The calendar bounds the delays, and the rows that either side has for one price.
+        return (
+            days.join(pools, _PRICE)
+            .withColumn("delay", F.datediff("dated", "paid_date"))
+            .where(F.col("delay") >= 0)
+            .join(F.broadcast(delays), ["is_backdated", "delay"], "left")
+            .withColumn("delay_odds", or_zero("times_seen") + 1 / (F.col("delay") + 1) ** 2)
+        )
+
+    paid = paid.withColumn("least_cost", F.array_min("shortlist.cost"))
+    cost = F.col("least_cost") * F.col("delay_odds")
+    bounds = (
+        with_earlier_days(refund_days, paid)
+        .groupBy(*_PRICE_REFUNDED, (F.col("delay") % per_refund).alias("lane"))
+        .agg(
+            F.sum(F.col("total") * F.col("delay_odds")).alias("total"),
+            F.sum("candidate_count").alias("candidate_count"),
+            F.min(cost).alias("best"),
+        )
+        .groupBy(*_PRICE_REFUNDED)
+        .agg(
+            *[F.sum(name).alias(name) for name in _SUMS],
+            F.when(F.count("*") == per_refund, F.max("best")).alias("cutoff"),
+        )
+    )
+    return with_earlier_days(bounds, paid.drop(*_SUMS)).where(F.isnull("cutoff") | (cost <= F.col("cutoff")))
+
+
 def _rank(traits: DataFrame, profiles: DataFrame, known: DataFrame, per_refund: int) -> DataFrame:
     """Pool the orders by price and payment day, then by price and refund date, then by kind of refund."""
     paid = materialize(_order_pools(order_weights(profiles), per_refund), "order-pools")
     fitting_prices = materialize(traits.join(_possible_refunds(paid, known), "refund_amount"), "fitting-prices")
 
-    # The calendar bounds the delays, and the rows that either side has for one price.
-    earlier_days = (
-        fitting_prices.select(*_PRICE_REFUNDED)
-        .distinct()
-        .join(paid, _PRICE)
-        .withColumn("delay", F.datediff("dated", "paid_date"))
-        .where(F.col("delay") >= 0)
-        .join(F.broadcast(delay_counts(known)), ["is_backdated", "delay"], "left")
+    refund_days = fitting_prices.select(*_PRICE_REFUNDED).distinct()
+    contenders = contending_days(refund_days, paid, delay_counts(known), per_refund)
+    refunded = contenders.groupBy(*_PRICE_REFUNDED).agg(
+        *[F.first(name).alias(name) for name in _SUMS], _merged_shortlist(F.col("delay_odds"), per_refund)
     )
-    delay_odds = or_zero("times_seen") + 1 / (F.col("delay") + 1) ** 2
-    refunded = _merged_pools(earlier_days, _PRICE_REFUNDED, delay_odds, per_refund)
     mixed_up = other_currency_share(known)
     odds = F.col("amount_odds") * F.when(F.col("currency") == F.col("priced_in"), 1 - mixed_up).otherwise(mixed_up)
     pools = _merged_pools(fitting_prices.join(refunded, _PRICE_REFUNDED), _TRAITS, odds, per_refund)
@@ -228,14 +260,18 @@ def _order_pools(candidates: DataFrame, per_refund: int) -> DataFrame:
 
 def _merged_pools(pools: DataFrame, keys: list[str], factor: Column, per_refund: int) -> DataFrame:
     """Multiply each pool's likelihoods by its factor and merge those of a key, which must be few."""
-    entries = F.transform("shortlist", lambda entry: entry.withField("cost", entry["cost"] * factor))
     return pools.groupBy(*keys).agg(
         F.sum(F.col("total") * factor).alias("total"),
         F.sum("candidate_count").alias("candidate_count"),
-        F.slice(F.sort_array(F.flatten(F.collect_list(entries))), 1, per_refund).alias("shortlist"),
+        _merged_shortlist(factor, per_refund),
     )
 
 
+def _merged_shortlist(factor: Column, per_refund: int) -> Column:
+    entries = F.transform("shortlist", lambda entry: entry.withField("cost", entry["cost"] * factor))
+    return F.slice(F.sort_array(F.flatten(F.collect_list(entries))), 1, per_refund).alias("shortlist")
+
+
 def _possible_refunds(pools: DataFrame, known: DataFrame) -> DataFrame:
     """Every whole percentage of each refundable amount, rounded either way to cents, with its odds."""
     exact = F.col("refundable") * F.col("percent").cast("decimal(3,0)") / 100

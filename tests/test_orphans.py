@@ -125,6 +125,20 @@ def test_shortlisting_gives_the_ranking_of_all_pairs(spark, either_plan, odd_dir
             assert row["candidate_count"] == len(scores)
 
 
+def test_of_many_payment_days_all_are_summed_but_only_the_best_are_merged(spark):
+    price = ["'share_of_price' AS evidence", "49 AS refundable", "'EUR' AS priced_in"]
+    pool = ["1D AS total", "1L AS candidate_count", "array(named_struct('cost', -1D)) AS shortlist"]
+    paid = spark.range(500).selectExpr(*price, "date_sub(DATE '2025-06-30', int(id)) AS paid_date", *pool)
+    refund_days = spark.range(1).selectExpr(*price, "DATE '2025-06-20' AS dated", "true AS is_backdated")
+    delays = spark.range(1).selectExpr("true AS is_backdated", "32 AS delay", "5L AS times_seen")
+
+    days = records(refunds.contending_days(refund_days, paid, delays, per_refund=3))
+
+    total = pytest.approx(5 + sum(1 / (delay + 1) ** 2 for delay in range(490)))
+    assert sorted(row["delay"] for row in days) == [0, 1, 32]
+    assert [(row["candidate_count"], row["total"]) for row in days] == [(490, total)] * 3
+
+
 def test_what_counts_as_evidence_for_a_refund(spark, tmp_path):
     orders = [
         order("TYPO", order_amount=70),
