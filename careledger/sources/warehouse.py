@@ -35,6 +35,9 @@ from careledger.sources.stored import Table
 # Superseded files stay for so many further commits, so that queries which are reading them can finish.
 RETAINED_COMMITS = 2
 
+# Most of a table's bytes are ids, which Spark's default codec hardly shrinks.
+COMPRESSION = "zstd"
+
 
 class Snapshot:
     """The tables and views as of one commit. Later commits do not alter what it reads."""
@@ -89,7 +92,10 @@ class Transaction(Snapshot):
         return materialize(rows, "rows", self._at_end.enter_context(scratch_folder(self.spark, "batch")))
 
     def replace(self, name: str, rows: DataFrame, partition_column: str | None = None) -> DataFrame:
-        """Replace a table whole, optionally split by a date column, and return the stored rows."""
+        """Replace a table whole, optionally split by a date column, and return the stored rows.
+
+        Nothing is shuffled for the split: each task writes a file for every date that it holds.
+        """
         self._put(name, Table(rows.schema.jsonValue(), self._write(name, rows, partition_column), partition_column))
         return self.read(name)
 
@@ -103,7 +109,7 @@ class Transaction(Snapshot):
         folder, buckets = self._new_folder(name), shuffle_partitions(self.spark)
         entry = f"careledger_{folder.name.replace('-', '_')}"
         writer = rows.hint("rebalance", column).write.bucketBy(buckets, column)
-        writer.saveAsTable(entry, format="parquet", path=folder.absolute_path())
+        writer.saveAsTable(entry, format="parquet", path=folder.absolute_path(), compression=COMPRESSION)
         self.spark.sql(f"DROP TABLE {entry}")
         self._put(name, Table(rows.schema.jsonValue(), [f"{name}/{folder.name}"], None, column, buckets))
 
@@ -112,7 +118,7 @@ class Transaction(Snapshot):
         table = self.tables[name]
         column = table.partition_column
         kept = [folder for folder in table.folders if not folder.endswith(f"/{column}={value}")]
-        table.folders = kept + self._write(name, rows.where(F.col(column) == value), column)
+        table.folders = kept + self._write(name, rows.where(F.col(column) == value).hint("rebalance", column), column)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as stored."""
@@ -135,10 +141,9 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, partition_column: str | None = None) -> list[str]:
         folder = self._new_folder(name)
+        rows.write.parquet(folder.path, partitionBy=partition_column, compression=COMPRESSION)
         if partition_column is None:
-            rows.write.parquet(folder.path)
             return [f"{name}/{folder.name}"]
-        rows.hint("rebalance", partition_column).write.parquet(folder.path, partitionBy=partition_column)
         return [f"{name}/{folder.name}/{partition}" for partition in folder.names(f"{partition_column}=*")]
 
 
@@ -225,7 +230,8 @@ class Warehouse:
         with self.transaction() as pending:
             rows, table = pending.read(name), pending.tables.get(name)
             if table and len(table.folders) > 1:
-                pending.replace(name, rows, table.partition_column)
+                column = table.partition_column
+                pending.replace(name, rows.hint("rebalance", column) if column else rows, column)
 
     def unused_folders(self) -> list[str]:
         """Writes that no retained commit uses. They may be deleted while no job is writing to the warehouse."""

@@ -2,7 +2,7 @@
 
 import io
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -79,6 +79,18 @@ def lose_shuffle_output(spark: SparkSession) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The number of rows that the jobs of ``work`` write to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    earlier = set(tracker.getJobIdsForGroup())
+    work()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan with each operator's details."""
     with redirect_stdout(io.StringIO()) as printed:

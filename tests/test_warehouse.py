@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from careledger.sources import upkeep
 from careledger.sources.warehouse import Warehouse
 from tests.builders import day, pairs
 from tests.compare import assert_rows
-from tests.sessions import Stopped
+from tests.sessions import Stopped, shuffled_rows
 
 JANUARY, FEBRUARY = day("2025-01-01"), day("2025-02-01")
 
@@ -101,3 +102,12 @@ def test_asking_for_an_unknown_table_names_the_known_ones(spark, warehouse):
     warehouse.replace("numbers", spark.range(1))
     with pytest.raises(LookupError, match="no table 'number'.*'numbers'"):
         warehouse.read("number")
+
+
+def test_a_table_is_split_by_month_without_a_shuffle_and_stored_compactly(spark, warehouse, target):
+    month = F.when(F.col("id") % 2 == 0, JANUARY).when(F.col("id") % 4 == 1, FEBRUARY)
+    rows = spark.range(1000).withColumn("month", month)
+    assert shuffled_rows(spark, lambda: warehouse.replace("dated", rows, "month")) == 0
+    assert_rows(spark.table("dated").groupBy("month").count(), [(JANUARY, 500), (FEBRUARY, 250), (None, 250)])
+    files = Path(target).glob("dated/*/month=*/*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
