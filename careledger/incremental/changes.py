@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from careledger import rules
 from careledger.incremental.keyed import KeyedTable
-from careledger.operators.joins import lookup_join
+from careledger.operators.joins import lookup_join, stacked
 from careledger.operators.ordered import first_per_key
+from careledger.operators.sieve import sift
+from careledger.runtime.sizing import is_small
 from careledger.sources.warehouse import Snapshot, Transaction
 
 
@@ -19,10 +21,14 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
 
 
 def with_changes(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """A snapshot as it is after a whole change feed, computed in one go and not stored."""
-    latest = latest_changes(changes, key)
-    untouched = lookup_join(snapshot, changes.select(key).distinct(), [key], "left_anti")
-    return latest.where(~F.col("is_deleted")).select(*snapshot.columns).unionByName(untouched)
+    """A snapshot as it is after a whole change feed, computed in one go and not stored.
+
+    Where the changed ids are too many to broadcast, only the rows that may have one of them are shuffled.
+    """
+    latest, changed = latest_changes(changes, key), changes.select(key).distinct()
+    suspects, *cleared = [snapshot] if is_small(changed) else sift(snapshot, changes.dropna(subset=key), key)
+    untouched = lookup_join(suspects, changed, [key], "left_anti")
+    return stacked(latest.where(~F.col("is_deleted")).select(*snapshot.columns), untouched, *cleared)
 
 
 def with_additions(invoices: DataFrame, additions: DataFrame) -> DataFrame:

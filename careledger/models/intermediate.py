@@ -91,10 +91,11 @@ def merge_invoice_groups(groups: DataFrame, rates: Rates = rules.EUR_RATES) -> D
     )
 
 
-def int_consultations(staged: DataFrame) -> DataFrame:
+def int_consultations(staged: DataFrame, link: str = "order_id") -> DataFrame:
     """Consultations with status class and flags, lifecycle stage, resolution hours and SLA outcome.
 
     Hours are given wherever both times are known, whatever the status, and may be negative.
+    ``link`` is the column with the order that a consultation names.
     """
     classified = staged.select(
         *_columns_through(staged, "consultation_date"),
@@ -104,7 +105,7 @@ def int_consultations(staged: DataFrame) -> DataFrame:
         "assignee",
         "consultation_type",
         "current_status",
-        F.col("order_id").isNotNull().alias("has_linked_order"),
+        F.col(link).isNotNull().alias("has_linked_order"),
         desk.status_category("current_status").alias("status_category"),
         *[flag.alias(name) for name, flag in desk.status_flags("current_status").items()],
         desk.lifecycle_stage("consultation_type").alias("lifecycle_stage"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from careledger.functions.basics import ratio
 from careledger.functions.desk import is_repeat_contact, resolved_hours
-from careledger.operators.joins import counted_hot_keys, hot_keys, salted_join, stacked
+from careledger.models.intermediate import int_consultations
+from careledger.operators.joins import counted_hot_keys, hot_keys, salted_chain, salted_join, stacked
 from careledger.operators.percentiles import histogram, read_percentiles
 from careledger.runtime.scratch import materialize
 from careledger.runtime.sizing import is_small
@@ -73,23 +74,35 @@ def join_order_facts(consultations: DataFrame, orders: DataFrame | None = None)
         counted = materialize(consultations_per_order(consultations, F.count("*").alias("rows")), "contacts")
         facts, busy = counted.drop("rows"), counted_hot_keys(counted, ["order_id"], "rows")
         joined, bypassing = linked_consultations(consultations), [consultations.where(F.isnull("order_id"))]
-    repeated, names = None, {}
+    lookups, repeated, names = [facts], None, {}
     if orders is not None:
         repeated, names = hot_keys(orders, ["order_id"]), {"order_id": "linked_order_id", "found_order_id": "order_id"}
-        found = orders.withColumn("found_order_id", F.col("order_id"))
-        facts = salted_join(facts, found, ["order_id"], "left", hot_right=repeated)
-    joined = salted_join(joined, facts, ["order_id"], "left", busy, repeated, spread_by=["consultation_id"])
+        lookups.append(orders.withColumn("found_order_id", F.col("order_id")))
+    if repeated is None:
+        joined = salted_chain(joined, lookups, "order_id", busy, spread_by=["consultation_id"])
+    else:
+        facts = salted_join(*lookups, ["order_id"], "left", hot_right=repeated)
+        joined = salted_join(joined, facts, ["order_id"], "left", busy, repeated, spread_by=["consultation_id"])
     return stacked(joined, *bypassing).withColumnsRenamed(names)
 
 
-def mart_ops_kpis(consultations: DataFrame, orders: DataFrame, show_link: bool = False) -> DataFrame:
+def mart_ops_kpis(
+    consultations: DataFrame, orders: DataFrame, show_link: bool = False, staged: bool = False
+) -> DataFrame:
     """Every consultation with its SLA flags, its order's attributes and the repeat-contact flag.
 
     ``order_id`` is that of the order found, so a link to an unknown order shows a null id beside a
     count. An order listed twice doubles its consultations. Order amounts repeat per consultation:
     take order KPIs from the orders themselves. ``show_link`` adds the id named as ``linked_order_id``.
+
+    Consultations that are only ``staged`` get their business rules after the join. That shuffles less
+    if the whole mart is wanted, and more if a report needs only a few of its flags.
     """
-    return join_order_facts(consultations, orders.select("order_id", *ORDER_COLUMNS)).select(
+    joined = join_order_facts(consultations, orders.select("order_id", *ORDER_COLUMNS))
+    if staged:
+        facts = ["linked_order_id", "order_consultation_count", *ORDER_COLUMNS]
+        joined = int_consultations(joined.select(*facts, *consultations.columns), link="linked_order_id")
+    return joined.select(
         *CONSULTATION_COLUMNS,
         "order_consultation_count",
         is_repeat_contact("order_consultation_count").alias("is_repeat_contact_order"),

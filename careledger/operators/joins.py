@@ -105,6 +105,20 @@ def salted_join(
     return joined
 
 
+def salted_chain(
+    rows: DataFrame, lookups: Sequence[DataFrame], key: str, hot: DataFrame | None, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Left-join ``rows``, whose ``hot_keys`` are given, to the left join of ``lookups`` with few rows per key.
+
+    All tables are salted before the first join, so each is shuffled once and no join's result again.
+    """
+    keys = [key]
+    if hot is not None:
+        rows, keys = _deal(rows, hot, "_salt", spread_by).drop("_salt_pieces"), [key, "_salt"]
+        lookups = [_copy(lookup, hot, "_salt").drop("_salt_copies") for lookup in lookups]
+    return rows.join(reduce(lambda left, right: left.join(right, keys, "left"), lookups), keys, "left").drop("_salt")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, left_semi or left_anti join without salt in which null keys match each other."""
     renamed = {key: f"_other_{key}" for key in keys}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careledger.incremental.changes import with_additions, with_changes
 from careledger.models.layers import MONTH_COLUMNS, Layers
+from careledger.models.operations import mart_ops_kpis
 from careledger.operators.joins import stacked
 from careledger.runtime.scratch import scratch_folder
 from careledger.sources.stored import location_clause
@@ -20,8 +21,13 @@ MONTHLY_TOTALS_SQL = """
 
 def publish_edition(layers: Layers, warehouse: Warehouse) -> None:
     """Replace the modelled orders and both marts together, each split by its month."""
+    tables = {
+        "int_orders": layers.int_orders,
+        "mart_revenue_reconciliation": layers.mart_revenue_reconciliation,
+        "mart_ops_kpis": mart_ops_kpis(layers.stg_consultations, layers.int_orders, staged=True),
+    }
     with warehouse.transaction() as pending:
-        pending.replace_all({name: getattr(layers, name) for name in MONTH_COLUMNS}, MONTH_COLUMNS)
+        pending.replace_all(tables, MONTH_COLUMNS)
 
 
 def after_feeds(layers: Layers) -> Layers:

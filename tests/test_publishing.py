@@ -5,11 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from careledger.incremental.changes import with_changes
+from careledger.models.layers import Layers
+from careledger.models.operations import join_order_facts, mart_ops_kpis
 from careledger.plans.period_report import Period
 from careledger.plans.queries import period_report_from_marts, publish_marts
 from tests.builders import change, consultation, day, invoice, order, write_tables
-from tests.compare import assert_rows, tuples
-from tests.sessions import Stopped, plan_of, stopping_at_commit
+from tests.compare import assert_rows, assert_same_rows, specified, tuples
+from tests.sessions import Stopped, plan_of, shuffled_rows, stopping_at_commit
 
 JANUARY, JULY = day("2025-01-01"), day("2025-07-01")
 
@@ -55,3 +58,24 @@ def test_periods_are_named_by_month_quarter_or_range():
     ]
     with pytest.raises(ValueError, match="a quarter"):
         Period.named("2025-Q5")
+
+
+def test_a_feed_is_applied_without_shuffling_the_rows_that_it_leaves_alone(spark, at_scale):
+    snapshot = spark.range(10_000).selectExpr("nullif(id, 0) AS key", "'old' AS state")
+    op = "IF(id = 1, 'delete', 'update') AS op"
+    changes = spark.range(10).selectExpr("id AS change_id", op, "nullif(id, 0) AS key", "'new' AS state")
+    merged = with_changes(snapshot, changes, "key")
+    assert 0 < shuffled_rows(spark, merged.toArrow) < 100
+    assert_rows(merged, [(key or None, "new" if 1 < key < 10 else "old") for key in range(10_000) if key != 1])
+
+
+def test_a_busy_order_does_not_make_the_other_orders_travel_twice(spark, at_scale):
+    contacts = spark.range(12_000).selectExpr("id AS consultation_id", "IF(id < 10000, id, 0) AS order_id")
+    joined = join_order_facts(contacts, spark.range(10_000).toDF("order_id"))
+    assert 32_000 <= shuffled_rows(spark, joined.toArrow) < 33_000
+
+
+def test_the_mart_is_the_same_if_the_rules_follow_the_join(spark, either_plan, odd_dir):
+    layers = Layers.read(spark, odd_dir)
+    mart = mart_ops_kpis(layers.stg_consultations, layers.int_orders, staged=True)
+    assert_same_rows(mart, specified("mart_ops_kpis", odd_dir))
