@@ -66,10 +66,11 @@ class Mirror:
 
     table: str
     key: str
+    bucketed: bool = True
 
     @property
     def _stored(self) -> KeyedTable:
-        return KeyedTable(f"{self.table}_log", self.key)
+        return KeyedTable(f"{self.table}_log", self.key, bucketed=self.bucketed)
 
     def seed(self, pending: Transaction, snapshot: DataFrame) -> None:
         """Store the table as it is before the first change."""

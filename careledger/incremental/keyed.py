@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careledger.operators.sieve import sift, sift_sql
 from careledger.sources.warehouse import Snapshot, Transaction
 
 ROW_KEY = "row_key"
@@ -26,6 +27,9 @@ class KeyedTable:
     """An SQL expression whose values are near unique. Rows for which it is null are never looked up or replaced."""
     key_only_columns: tuple[str, ...] = ()
     """Columns that the key needs and the table does not show."""
+    bucketed: bool = True
+    """Without buckets, the base is not shuffled when it is stored or folded. Instead, each read sifts out
+    the rows that may have a changed or wanted key and shuffles those."""
 
     def fill(self, pending: Transaction, rows: DataFrame) -> None:
         """Replace the table whole."""
@@ -34,6 +38,8 @@ class KeyedTable:
     def lookup(self, stored: Snapshot, keys: DataFrame) -> DataFrame:
         """The current rows of the keys in a table of one column."""
         wanted, base = _as_row_keys(keys), stored.read(self._base)
+        if not self.bucketed:
+            base, _ = sift(base, wanted, ROW_KEY)
         if not stored.holds(self._changed):
             return _among(base, wanted).drop(ROW_KEY)
         unchanged = _among(wanted, stored.read(self._listing(stored)), "left_anti")
@@ -52,7 +58,7 @@ class KeyedTable:
         if clear is not None:
             keys = keys.union(_as_row_keys(clear))
         if pending.holds(self._changed):
-            changed = batch.unionByName(_among(pending.read(self._changed), keys, "left_anti"))
+            changed = batch.unionByName(self._without(pending.read(self._changed), keys))
             keys = keys.union(pending.read(self._listing(pending)).select(ROW_KEY))
         tables = {self._changed: changed}
         if clear is not None or pending.holds(self._changed_keys):
@@ -66,9 +72,13 @@ class KeyedTable:
     def fold(self, pending: Transaction) -> None:
         """Replace the base by the current rows, so that no row counts as changed any more."""
         if pending.holds(self._changed):
-            unchanged = _among(pending.read(self._base), pending.read(self._listing(pending)), "left_anti")
+            unchanged = self._without(pending.read(self._base), pending.read(self._listing(pending)))
             self._replace_base(pending, pending.read(self._changed).unionByName(unchanged))
 
+    def has_buckets(self, stored: Snapshot) -> bool:
+        """Tell whether the base was stored in buckets."""
+        return bool(stored.tables[self._base].buckets)
+
     @property
     def _base(self) -> str:
         return f"{self.name}_base"
@@ -89,8 +99,17 @@ class KeyedTable:
         row_key = F.coalesce(_row_key(F.expr(self.key)), F.xxhash64(*rows.columns).cast("string"))
         return rows.withColumn(ROW_KEY, row_key).drop(*self.key_only_columns)
 
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        if self.bucketed:
+            return _among(rows, keys, "left_anti")
+        suspects, cleared = sift(rows, keys, ROW_KEY)
+        return cleared.unionByName(_among(suspects, keys.select(ROW_KEY).distinct(), "left_anti"))
+
     def _replace_base(self, pending: Transaction, rows: DataFrame) -> None:
-        pending.replace_bucketed(self._base, rows, ROW_KEY)
+        if self.bucketed:
+            pending.replace_bucketed(self._base, rows, ROW_KEY)
+        else:
+            pending.replace(self._base, rows)
         for name in (self._changed, self._changed_keys):
             pending.tables.pop(name, None)
         self._define_view(pending)
@@ -99,12 +118,15 @@ class KeyedTable:
         shown = ", ".join(f"`{name}`" for name in pending.tables[self._base].columns.names if name != ROW_KEY)
         query = f"SELECT {shown} FROM {{{self._base}}}"
         if pending.holds(self._changed):
-            query = f"""
+            suspects, listing, current = f"{{{self._base}}}", f"{{{self._listing(pending)}}}", [f"{{{self._changed}}}"]
+            if not self.bucketed:
+                suspects, cleared = (f"({side})" for side in sift_sql(suspects, listing, ROW_KEY))
+                current.append(cleared)
+            unchanged = f"""
                 SELECT /*+ SHUFFLE_HASH(changed) */ {shown}
-                FROM {{{self._base}}} LEFT ANTI JOIN {{{self._listing(pending)}}} AS changed USING ({ROW_KEY})
-                UNION ALL
-                SELECT {shown} FROM {{{self._changed}}}
+                FROM {suspects} LEFT ANTI JOIN {listing} AS changed USING ({ROW_KEY})
             """
+            query = " UNION ALL ".join([unchanged, *[f"SELECT {shown} FROM {part}" for part in current]])
         pending.define_view(self.name, query)
 
 

@@ -11,14 +11,15 @@ from careledger.incremental.tables import ORDER_KEY, InvoiceRollup
 from careledger.models.layers import Layers
 from careledger.models.operations import mart_ops_kpis
 from careledger.models.reconciliation import mart_revenue_reconciliation
-from careledger.operators.joins import named_in, stacked
+from careledger.operators.joins import lookup_join, stacked
 from careledger.operators.sieve import sift
 from careledger.runtime.threads import side_by_side
 from careledger.sources.warehouse import Snapshot, Transaction
 
 # An order without an id is out of any feed's reach, and so is a consultation with neither an id nor an order.
 _RECONCILIATION_KEY = f"IF(order_id IS NULL AND total_invoice_events IS NULL, NULL, {ORDER_KEY})"
-_CONTACT_KEY = "nullif(to_json(array(consultation_id, linked_order_id)), '[null,null]')"
+# An order's consultations share up to 1024 keys: few enough to list cheaply, and enough to spread a catch-all order.
+_CONTACT_KEY = "coalesce(string(pmod(hash(consultation_id), 1024)) || ':' || linked_order_id, ':' || consultation_id)"
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,7 @@ class CurrentOpsMart:
 
     All consultations of an order share its contact count, so they are replaced together, both for the
     order that a consultation leaves and for the one that it joins. An unlinked one is replaced alone.
+    These tables are the largest, so they are stored as they are computed, without a shuffle into buckets.
     """
 
     table: str = "current_ops_kpis"
@@ -82,15 +84,15 @@ class CurrentOpsMart:
 
     @property
     def _consultations(self) -> Mirror:
-        return Mirror(f"{self.table}_consultations", "consultation_id")
+        return Mirror(f"{self.table}_consultations", "consultation_id", bucketed=False)
 
     @property
     def _orders(self) -> Mirror:
-        return Mirror(f"{self.table}_orders", "order_id")
+        return Mirror(f"{self.table}_orders", "order_id", bucketed=False)
 
     @property
     def _mart(self) -> KeyedTable:
-        return KeyedTable(self.table, _CONTACT_KEY, key_only_columns=("linked_order_id",))
+        return KeyedTable(self.table, _CONTACT_KEY, key_only_columns=("linked_order_id",), bucketed=False)
 
     def start(self, pending: Transaction, consultations: DataFrame, orders: DataFrame) -> None:
         """Store the snapshots and their mart."""
@@ -103,19 +105,21 @@ class CurrentOpsMart:
 
     def apply(self, pending: Transaction, consultation_changes: DataFrame, order_changes: DataFrame) -> None:
         """Apply a batch of each feed."""
+        if self._mart.has_buckets(pending):
+            # A mart that was stored in buckets has other row keys, which no batch would replace.
+            mirrored = [pending.read(mirror.table) for mirror in (self._consultations, self._orders)]
+            self._mart.fill(pending, _operations(*mirrored))
         changed, changed_orders = side_by_side(
             pending.spark,
             lambda: self._consultations.merge(pending, consultation_changes),
             lambda: self._orders.merge(pending, order_changes),
         )
-        old, new = pending.keep(self._consultations.rows_named_in(pending.before, changed)), live_rows(changed)
+        replaced = self._consultations.rows_named_in(pending.before, changed)
+        old, new = pending.keep(replaced.select("consultation_id", "order_id")), live_rows(changed)
         touched = pending.keep(stacked(old, new, changed_orders).select("order_id").dropna().distinct())
-        # Consultations are bucketed by their own id, so those of an order are sifted out of one scan.
-        suspects, _ = sift(pending.read(self._consultations.table).dropna(subset="order_id"), touched, "order_id")
-        linked = named_in(pending.keep(suspects), touched, ["order_id"], ["consultation_id"])
         consultations, orders = side_by_side(
             pending.spark,
-            lambda: pending.keep(linked.unionByName(new.where(F.isnull("order_id")))),
+            lambda: pending.keep(self._linked_to(pending, touched).unionByName(new.where(F.isnull("order_id")))),
             lambda: pending.keep(self._orders.rows_named_in(pending, touched)),
         )
         outdated = old.withColumnRenamed("order_id", "linked_order_id").selectExpr(_CONTACT_KEY)
@@ -125,6 +129,13 @@ class CurrentOpsMart:
         """The current mart."""
         return stored.read(self.table)
 
+    def _linked_to(self, pending: Transaction, orders: DataFrame) -> DataFrame:
+        """Sift out the consultations of some orders, and drop those of the few other orders that slip through."""
+        linked = pending.read(self._consultations.table).dropna(subset="order_id")
+        suspects = pending.keep(sift(linked, orders, "order_id")[0])
+        strangers = pending.keep(suspects.select("order_id").distinct().join(orders, "order_id", "left_anti"))
+        return lookup_join(suspects, strangers, ["order_id"], "left_anti", spread_by=["consultation_id"])
+
 
 def _reconciliation(orders: DataFrame, invoice_groups: DataFrame) -> DataFrame:
     return mart_revenue_reconciliation(Layers.of(shop_orders=orders).int_orders, invoice_groups)
@@ -132,4 +143,4 @@ def _reconciliation(orders: DataFrame, invoice_groups: DataFrame) -> DataFrame:
 
 def _operations(consultations: DataFrame, orders: DataFrame) -> DataFrame:
     layers = Layers.of(consultations=consultations, shop_orders=orders)
-    return mart_ops_kpis(layers.int_consultations, layers.int_orders, show_link=True)
+    return mart_ops_kpis(layers.stg_consultations, layers.int_orders, show_link=True, staged=True)

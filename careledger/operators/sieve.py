@@ -5,9 +5,7 @@ small enough to broadcast however many keys there are. It turns away 97% of the
 keys. With far more keys it lets everything through, and the exact join behind it does all the work.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORDS = 2**21
@@ -16,12 +14,23 @@ BITS_PER_KEY = 3
 
 def sift(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may occur in ``others``, and the rest, whose key certainly does not."""
-    hashed = F.xxhash64(key)
-    word = F.pmod(hashed, F.lit(WORDS))
-    places = [F.shiftright(hashed, 58 - 6 * bit).bitwiseAND(63).cast("int") for bit in range(BITS_PER_KEY)]
-    mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
-
+    word, mask = map(F.expr, _word_and_mask(key))
     sieve = others.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
     probed = rows.join(F.broadcast(sieve), word == F.col("sieve_word"), "left")
     passes = F.col("sieve_bits").bitwiseAND(mask).eqNullSafe(mask)
     return probed.where(passes).drop(*sieve.columns), probed.where(~passes).drop(*sieve.columns)
+
+
+def sift_sql(rows: str, others: str, key: str) -> tuple[str, str]:
+    """The two sides of ``sift`` as SQL queries over named tables, for use in a view."""
+    word, mask = _word_and_mask(key)
+    sieve = f"SELECT {word} AS sieve_word, bit_or({mask}) AS sieve_bits FROM {others} GROUP BY {word}"
+    probed = f"SELECT /*+ BROADCAST(sieve) */ sifted.* FROM {rows} AS sifted LEFT JOIN ({sieve}) AS sieve"
+    passes = f"(sieve_bits & {mask}) <=> {mask}"
+    return tuple(f"{probed} ON {word} = sieve_word WHERE {side}" for side in (passes, f"NOT ({passes})"))
+
+
+def _word_and_mask(key: str) -> tuple[str, str]:
+    hashed = f"xxhash64(`{key}`)"
+    bits = [f"shiftleft(1L, int(shiftright({hashed}, {58 - 6 * bit}) & 63))" for bit in range(BITS_PER_KEY)]
+    return f"pmod({hashed}, {WORDS})", f"({' | '.join(bits)})"

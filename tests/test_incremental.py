@@ -8,10 +8,11 @@ from careledger.incremental import keyed, queries
 from careledger.incremental.marts import CurrentOpsMart, CurrentReconciliation
 from careledger.incremental.restatement import PUBLISHED_MART
 from careledger.incremental.tables import CurrentOrders, InvoiceRollup, StatusHistory
+from careledger.models.layers import Layers
 from careledger.sources.raw import read_table
 from tests.builders import addition, at, change, consultation, day, frame, invoice, land, order, write_tables
 from tests.compare import assert_rows, assert_same_rows, specified
-from tests.sessions import Stopped, make_unreadable, stopping_at_commit
+from tests.sessions import Stopped, make_unreadable, shuffled_rows, stopping_at_commit
 
 JOBS = {
     "merge_order_changes": CurrentOrders(),
@@ -117,6 +118,23 @@ def test_moving_a_consultation_changes_the_counts_of_both_orders(spark, warehous
     )
 
 
+def test_storing_the_operations_mart_shuffles_no_consultation_that_needs_no_join(spark, warehouse):
+    job, contacts = CurrentOpsMart(), [consultation(f"K{number}", order_id=None) for number in range(500)]
+    assert shuffled_rows(spark, lambda: start(spark, warehouse, job, consultations=contacts)) < 50
+    assert job.rows(warehouse.snapshot()).count() == 500
+
+
+def test_an_operations_mart_in_buckets_is_taken_over_without_leftover_rows(spark, warehouse):
+    job = CurrentOpsMart()
+    snapshots = {"consultations": [consultation("K1", order_id="A")], "shop_orders": [order("B")]}
+    start(spark, warehouse, job, **snapshots)
+    layers = Layers.of(**{name: frame(spark, name, rows) for name, rows in snapshots.items()})
+    with warehouse.transaction() as pending:
+        keyed.KeyedTable(job.table, "consultation_id").fill(pending, layers.mart_ops_kpis)
+    mart = apply(spark, warehouse, job, consultation_changes=[change(1, "update", consultation("K1", order_id="B"))])
+    assert_rows(mart.select("consultation_id", "order_id"), [("K1", "B")])
+
+
 def test_restating_a_month_leaves_the_others_as_published(spark, tmp_path, target, warehouse):
     paid = {"may": "2025-05-05", "june": "2025-06-05", "moved": "2025-06-06"}
     data_dir = write_tables(

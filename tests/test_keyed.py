@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from careledger.incremental import keyed
 from careledger.incremental.keyed import KeyedTable
+from careledger.operators import sieve
 from tests.builders import pairs
 from tests.compare import assert_rows
 from tests.sessions import largest_task_share, plan_of
@@ -60,3 +61,20 @@ def test_the_base_is_neither_sampled_nor_shuffled_and_null_keys_are_spread(spark
         assert not re.search(rf"\) (Exchange|Sort)\nInput.*{base_column}", plan)
     assert max(tracker.getJobIdsForGroup()) == last_job
     assert (whole.count(), found.count()) == (200_000, 2) and largest_task_share(whole) < 0.2
+
+
+@pytest.mark.parametrize("words", [1, sieve.WORDS])
+def test_a_table_without_buckets_is_exact_however_many_rows_slip_through(spark, warehouse, monkeypatch, words):
+    monkeypatch.setattr(keyed, "FOLD_SHARE", 100)
+    monkeypatch.setattr(sieve, "WORDS", words)
+    table = KeyedTable("plain", TABLE.key, bucketed=False)
+    with warehouse.transaction() as pending:
+        table.fill(pending, pairs(spark, [(str(key), 0) for key in range(300)]))
+        table.upsert(pending, pairs(spark, [(str(key), 1) for key in range(200)]))
+        table.upsert(pending, pairs(spark, [(str(key), 2) for key in range(100)]), clear=keys(spark, "199", "299"))
+    expected = [(str(key), 2 - key // 100) for key in range(299) if key != 199]
+    assert_rows(spark.table(table.name), expected)
+    assert_rows(table.lookup(warehouse.snapshot(), keys(spark, "0", "199", "200")), [("0", 2), ("200", 0)])
+    with warehouse.transaction() as pending:
+        table.fold(pending)
+    assert_rows(warehouse.read(table.name), expected)
